@@ -1,0 +1,66 @@
+"""The highest and lowest price of a symbol between two days, for many such periods at once."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lotbook.functions.numbers import cents, from_ticks, or_zero, ticks
+from lotbook.operators.bars import positive_bars
+from lotbook.operators.keyed import lookup
+
+
+def _packed_histories(bars: DataFrame, column: str) -> DataFrame:
+    """One row per symbol: its ``_days`` and ``_ticks`` in order, and ``_bars_through`` each day.
+
+    ``_bars_through`` has an entry for every calendar day from the one before the first bar to the last.
+    """
+    bar = F.struct(F.col("bar_date").alias("day"), ticks(F.col(column)).alias("ticks"))
+    history = bars.groupBy("symbol").agg(F.sort_array(F.collect_list(bar)).alias("bars"))
+    history = history.select("symbol", F.col("bars.day").alias("_days"), F.col("bars.ticks").alias("_ticks"))
+
+    def days_since_previous(day: Column, index: Column) -> Column:
+        return F.array_repeat(index, F.coalesce(F.datediff(day, F.get("_days", index - 1)), F.lit(1)))
+
+    counts = F.array_append(F.flatten(F.transform("_days", days_since_previous)), F.size("_days"))
+    return history.withColumn("_bars_through", counts)
+
+
+def _bars_through(day: Column) -> Column:
+    offset = F.datediff(day, F.col("_days")[0]) + 1
+    return F.col("_bars_through")[F.greatest(F.lit(0), F.least(offset, F.size("_bars_through") - 1))]
+
+
+def with_price_range(rows: DataFrame, bars: DataFrame, column: str, first: Column, last: Column) -> DataFrame:
+    """Add ``bars``, ``high``, ``low`` and the first ``high_date`` of each row's symbol and period.
+
+    Joining each period to its days would multiply the rows by hundreds. Instead a row meets its
+    symbol's daily prices once, as an array that the calendar bounds, and reads a slice of it.
+    """
+    joined = lookup(rows, _packed_histories(bars, column), ["symbol"], "left")
+    located = joined.withColumn("_skipped", _bars_through(F.date_sub(first, 1))).withColumn(
+        "bars", F.greatest(or_zero(_bars_through(last) - F.col("_skipped")), F.lit(0))
+    )
+    sliced = located.withColumn(
+        "_period", F.when(F.col("bars") > 0, F.slice("_ticks", F.col("_skipped") + 1, F.col("bars")))
+    ).withColumn("_high", F.array_max("_period"))
+    high_place = F.col("_skipped") + F.array_position("_period", F.col("_high")).cast("int")
+    return sliced.select(
+        *rows.columns,
+        F.col("bars").cast("long"),
+        from_ticks(F.col("_high")).alias("high"),
+        from_ticks(F.array_min("_period")).alias("low"),
+        F.element_at("_days", high_place).alias("high_date"),
+    )
+
+
+def sale_timing(trades: DataFrame, prices: DataFrame) -> DataFrame:
+    """The best and worst close while each sale's shares were held, and what the best would have added."""
+    sales = trades.where("is_sale")
+    closes = positive_bars(prices, "close_price")
+    return with_price_range(sales, closes, "close_price", F.col("purchase_date"), F.col("sell_date")).select(
+        "trade_id",
+        "bars",
+        F.col("high").alias("best_close"),
+        F.col("low").alias("worst_close"),
+        F.col("high_date").alias("best_date"),
+        cents(F.col("shares") * (F.col("high") - F.col("sell_price"))).alias("missed_gain"),
+    )
