@@ -11,7 +11,8 @@ def trimmed(text: Column | str) -> Column:
 
 def canonical(text: Column | str) -> Column:
     """The form in which account names and symbols are compared."""
-    return F.upper(trimmed(text))
+    # Written so that Spark can tell whether the result is null without converting the case.
+    return F.when(F.trim(text) != "", F.upper(F.trim(F.coalesce(text, F.lit("")))))
 
 
 def canonical_literal(name: str) -> Column:

@@ -24,6 +24,8 @@ SPIKE = 0.5
 # The features, and the number of earlier months over which each is a mean.
 LOOKBACKS = {"move_1m": 1, "move_3m": 3, "move_12m": 12}
 _MIN_EXAMPLES = 100
+# The lookbacks overlap, so a little shrinkage keeps their weights steady.
+_RIDGE = 0.01
 
 
 def monthly_moves(prices: DataFrame) -> DataFrame:
@@ -75,7 +77,8 @@ class VolatilityModel:
             # Errors grow with the level, so the liveliest symbols would otherwise decide the fit.
             (1 / (F.col("move_12m") + 1e-3)).alias("weight"),
         )
-        regression = LinearRegression(fitIntercept=False, regParam=0.05, solver="normal", weightCol="weight")
+        # Spark takes the penalty in the label's units.
+        regression = LinearRegression(fitIntercept=False, regParam=_RIDGE * spread, solver="normal", weightCol="weight")
         return cls(regression.fit(examples).coefficients.toArray().tolist())
 
     def predicted_move(self) -> Column:

@@ -57,7 +57,7 @@ def duplicate_trades(ledger: DataFrame) -> DataFrame:
 
 def oversold_lots(trades: DataFrame) -> DataFrame:
     """Lots with more shares sold than bought, and the sale at which they first ran out."""
-    oversold = lot_balances(trades, ["account"]).where(F.col("current_shares") < 0)
+    oversold = lot_balances(trades).where(F.col("current_shares") < 0)
     lot = [*ACCOUNT_LOT_KEY, "shares_purchased", "shares_sold"]
     all_sales = trades.where("is_sale").select(*ACCOUNT_LOT_KEY, "sell_date", "trade_id", "shares")
     sales = lookup(all_sales, oversold.select(*lot), ACCOUNT_LOT_KEY)

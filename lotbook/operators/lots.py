@@ -1,7 +1,5 @@
 """Matching sales to tax lots, and the holdings that remain."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,19 +11,19 @@ from lotbook.operators.trades import account_movements
 from lotbook.schemas import ACCOUNT_LOT_KEY, HOLDING_KEY, LOT_KEY
 
 
-def lot_balances(movements: DataFrame, scope: Sequence[str], *sums: rules.Rules) -> DataFrame:
-    """Shares and cost left per ``scope`` and lot key, with any further ``sums``.
+def lot_balances(movements: DataFrame, scope: str = "account") -> DataFrame:
+    """The lots within each value of ``scope``, with the shares and cost that are left of them.
 
     Purchases and sales meet in one aggregation and not in a join, so a lot with very many rows is
-    reduced before the shuffle. Keys that only sales name stay, with ``is_lot`` false and no balance.
+    reduced before the shuffle.
     """
-    lots = movements.groupBy(*scope, *LOT_KEY).agg(*rules.columns(rules.LOT_SUMS, *sums))
-    return lots.select("*", *rules.columns(rules.LOT_BALANCES))
+    lots = movements.groupBy(scope, *LOT_KEY).agg(*rules.columns(rules.LOT_SUMS))
+    return lots.where("is_lot").drop("is_lot").select("*", *rules.columns(rules.LOT_BALANCES))
 
 
 def account_lots(ledger: DataFrame) -> DataFrame:
     """Every account's lots with their balances."""
-    return lot_balances(account_movements(ledger), ["account"]).where("is_lot").drop("is_lot")
+    return lot_balances(account_movements(ledger))
 
 
 def shares_per_lot(movements: DataFrame, name: str) -> DataFrame:

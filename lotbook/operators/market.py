@@ -6,11 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotbook.functions.dates import TRADING_DAYS_PER_YEAR
-from lotbook.functions.numbers import TICKS_PER_UNIT, price_ratio, ticks, without_noise
+from lotbook.functions.numbers import TICKS_PER_UNIT, from_ticks, price_ratio, ticks, without_noise
 from lotbook.operators.bars import bar_returns, daily_bars, positive_bars, symbol_history
 from lotbook.operators.benchmark import is_benchmark, usable_series, with_level
 from lotbook.operators.keyed import present, top_per_key
-from lotbook.operators.price_ranges import with_price_range
 from lotbook.schemas import BAR_KEY, BAR_VALUES
 
 AVERAGE_LENGTHS = (50, 200)
@@ -63,14 +62,18 @@ def monthly_bars(prices: DataFrame) -> DataFrame:
 
 def rolling_statistics(prices: DataFrame) -> DataFrame:
     """Each bar's moving averages, trailing high and low, and annualized volatility."""
-    history = symbol_history()
-    so_far = history.rowsBetween(Window.unboundedPreceding, 0)
-    bars = bar_returns(prices).withColumns(
-        {
-            "place": F.row_number().over(history),
-            "ticks_so_far": F.sum(ticks(F.col("adj_close"))).over(so_far),
-            "spread": F.stddev_samp("daily_return").over(history.rowsBetween(1 - VOLATILITY_LENGTH, 0)),
-        }
+    history = Window.partitionBy("symbol").orderBy("day")
+    trailing_weeks = history.rangeBetween(-7 * RANGE_WEEKS, 0)
+    bars = (
+        positive_bars(prices, "adj_close")
+        .select(*BAR_KEY, F.unix_date("bar_date").alias("day"), ticks(F.col("adj_close")).alias("ticks"))
+        .withColumns(
+            {
+                "place": F.row_number().over(history),
+                "ticks_so_far": F.sum("ticks").over(history.rowsBetween(Window.unboundedPreceding, 0)),
+                "daily_return": F.col("ticks") / F.lag("ticks").over(history) - 1,
+            }
+        )
     )
 
     def moving_average(length: int) -> Column:
@@ -78,18 +81,16 @@ def rolling_statistics(prices: DataFrame) -> DataFrame:
         window_ticks = F.col("ticks_so_far") - F.lag("ticks_so_far", length, 0).over(history)
         return F.when(F.col("place") >= length, window_ticks / (length * TICKS_PER_UNIT))
 
-    averages = {f"average_{length}": moving_average(length) for length in AVERAGE_LENGTHS}
-    day = F.col("bar_date")
-    closes = positive_bars(prices, "adj_close")
-    ranged = with_price_range(bars.withColumns(averages), closes, "adj_close", day - 7 * RANGE_WEEKS, day)
+    spread = F.stddev_samp("daily_return").over(history.rowsBetween(1 - VOLATILITY_LENGTH, 0))
     volatility = without_noise(F.col("spread") * sqrt(TRADING_DAYS_PER_YEAR))
-    return ranged.select(
+    statistics = bars.select(
         *BAR_KEY,
-        *averages,
-        F.col("high").alias(f"high_{RANGE_WEEKS}w"),
-        F.col("low").alias(f"low_{RANGE_WEEKS}w"),
-        F.when(F.col("place") > VOLATILITY_LENGTH, volatility).alias(f"volatility_{VOLATILITY_LENGTH}"),
+        *[moving_average(length).alias(f"average_{length}") for length in AVERAGE_LENGTHS],
+        from_ticks(F.max("ticks").over(trailing_weeks)).alias(f"high_{RANGE_WEEKS}w"),
+        from_ticks(F.min("ticks").over(trailing_weeks)).alias(f"low_{RANGE_WEEKS}w"),
+        F.when(F.col("place") > VOLATILITY_LENGTH, spread).alias("spread"),
     )
+    return statistics.withColumn(f"volatility_{VOLATILITY_LENGTH}", volatility).drop("spread")
 
 
 def max_drawdowns(prices: DataFrame) -> DataFrame:

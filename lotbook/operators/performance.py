@@ -22,8 +22,9 @@ from lotbook.operators.lots import account_lots, lot_balances, open_holdings
 from lotbook.operators.trades import account_movements, share_movements, with_execution
 from lotbook.schemas import HOLDING_KEY
 
-# The benchmark levels that the rules read from a ledger row, and the days they are taken on.
-_TRADE_LEVELS = {"benchmark_bought": "purchase_date", "benchmark_sold": "sell_date"}
+# The benchmark levels that the rules read from a lot and from a sale, and the days they are taken on.
+_LOT_LEVELS = {"benchmark_bought": "purchase_date"}
+_SALE_LEVELS = {**_LOT_LEVELS, "benchmark_sold": "sell_date"}
 
 
 def _marks(latest: DataFrame, *scope: str) -> DataFrame:
@@ -37,31 +38,36 @@ def _valued_on(lots: DataFrame, prices: DataFrame, benchmark: str, as_of: date)
     return lots.withColumns({"as_of": F.lit(as_of), "benchmark_now": now})
 
 
-def _lots_with_sales(levelled: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Lot balances that carry their sales' sums along, so that one pass gives both kinds of profit."""
-    rows = levelled.select("*", *rules.columns(rules.SALE_VALUES))
-    return lot_balances(rows, [*scope, "benchmark_bought"], rules.SALE_SUMS)
+def _valued_sales(movements: DataFrame, series: DataFrame) -> DataFrame:
+    sales = with_level(movements.where("is_sale"), series, **_SALE_LEVELS)
+    return sales.select("*", *rules.columns(rules.SALE_VALUES))
 
 
-def _holding_totals(marked_lots: DataFrame, scope: Sequence[str]) -> DataFrame:
+def _sale_sums(valued_sales: DataFrame, scope: str) -> DataFrame:
+    return valued_sales.groupBy(scope, "symbol").agg(*rules.columns(rules.SALE_SUMS))
+
+
+def _holding_totals(marked_lots: DataFrame, valued_sales: DataFrame, scope: str) -> DataFrame:
+    """Both sides are grouped by holding, so they join without another shuffle."""
     return (
         marked_lots.select("*", *rules.columns(rules.LOT_VALUES))
-        .groupBy(*scope, "symbol")
-        .agg(*rules.columns(rules.HOLDING_SUMS, rules.SALE_SUMS_ROLLED_UP))
+        .groupBy(scope, "symbol")
+        .agg(*rules.columns(rules.HOLDING_SUMS))
+        .join(_sale_sums(valued_sales, scope), [scope, "symbol"], "full")
         .select("*", *rules.columns(rules.HOLDING_TOTALS))
     )
 
 
-def _reported(holdings: DataFrame, movements: DataFrame, scope: Sequence[str]) -> DataFrame:
+def _reported(holdings: DataFrame, movements: DataFrame, scope: str) -> DataFrame:
     unnamed_lots = lot_balances(movements.where(F.col("symbol").isNull()), scope)
-    unnamed = unnamed_lots.groupBy(*scope).agg(F.sum("current_shares").alias("unnamed_shares"))
-    return lookup(holdings, unnamed, scope, "left").where(rules.IS_REPORTED)
+    unnamed = unnamed_lots.groupBy(scope).agg(F.sum("current_shares").alias("unnamed_shares"))
+    return lookup(holdings, unnamed, [scope], "left").where(rules.IS_REPORTED)
 
 
 def lots_with_benchmark(ledger: DataFrame, prices: DataFrame, benchmark: str) -> DataFrame:
     """Every account's lots with ``benchmark_bought``, the level on exactly their purchase day."""
     series = benchmark_series(prices, benchmark)
-    return with_level(account_lots(ledger), series, benchmark_bought="purchase_date")
+    return with_level(account_lots(ledger), series, **_LOT_LEVELS)
 
 
 def lot_positions(ledger: DataFrame, prices: DataFrame, benchmark: str, as_of: date) -> DataFrame:
@@ -98,15 +104,9 @@ def unrealized_lots(ledger: DataFrame, prices: DataFrame, benchmark: str, as_of:
     )
 
 
-def _valued_sales(ledger: DataFrame, prices: DataFrame, benchmark: str) -> DataFrame:
-    sales = account_movements(ledger).where("is_sale")
-    levelled = with_level(sales, benchmark_series(prices, benchmark), **_TRADE_LEVELS)
-    return levelled.select("*", *rules.columns(rules.SALE_VALUES))
-
-
 def realized_sales(ledger: DataFrame, prices: DataFrame, benchmark: str) -> DataFrame:
     """Each sale's cost, proceeds and years held, with the benchmark's level on both its days."""
-    return _valued_sales(ledger, prices, benchmark).select(
+    return _valued_sales(account_movements(ledger), benchmark_series(prices, benchmark)).select(
         "trade_id",
         *HOLDING_KEY,
         "shares",
@@ -118,24 +118,22 @@ def realized_sales(ledger: DataFrame, prices: DataFrame, benchmark: str) -> Data
 
 def realized_totals(ledger: DataFrame, prices: DataFrame, benchmark: str) -> DataFrame:
     """All sales totalled per account and symbol, whether or not they match a lot."""
-    sales = _valued_sales(ledger, prices, benchmark)
-    sums = sales.groupBy(*HOLDING_KEY).agg(*rules.columns(rules.SALE_SUMS))
-    return sums.select(*HOLDING_KEY, *rules.columns(rules.REALIZED_TOTALS))
+    sales = _valued_sales(account_movements(ledger), benchmark_series(prices, benchmark))
+    return _sale_sums(sales, "account").select(*HOLDING_KEY, *rules.columns(rules.REALIZED_TOTALS))
 
 
 def holding_totals(ledger: DataFrame, prices: DataFrame, benchmark: str, as_of: date) -> DataFrame:
-    """The sums and metrics of every account and symbol with trades, reported or not."""
-    series = benchmark_series(prices, benchmark)
-    levelled = with_level(account_movements(ledger), series, **_TRADE_LEVELS)
-    lots = _lots_with_sales(levelled, ["account"])
-    marked = lookup(lots, _marks(latest_bars(prices)), ["symbol"], "left")
-    return _holding_totals(_valued_on(marked, prices, benchmark, as_of), ["account"])
+    """The sums and metrics of every account and named symbol with trades, reported or not."""
+    named = ledger.where(present("symbol"))
+    lots = lookup(lots_with_benchmark(named, prices, benchmark), _marks(latest_bars(prices)), ["symbol"], "left")
+    sales = _valued_sales(account_movements(named), benchmark_series(prices, benchmark))
+    return _holding_totals(_valued_on(lots, prices, benchmark, as_of), sales, "account")
 
 
 def reported_holdings(ledger: DataFrame, prices: DataFrame, benchmark: str, as_of: date) -> DataFrame:
     """The ``holding_totals`` that the performance view shows: open with bars, or closed."""
     totals = holding_totals(ledger, prices, benchmark, as_of)
-    return _reported(totals, account_movements(ledger), ["account"])
+    return _reported(totals, account_movements(ledger), "account")
 
 
 def metrics_by_account(ledger: DataFrame, prices: DataFrame, benchmark: str, as_of: date) -> DataFrame:
@@ -162,10 +160,9 @@ def metrics_on_dates(
     All dates share one plan. Prices are cut down to each period's last bar before they are repeated
     for the later dates.
     """
-    movements = with_execution(share_movements(ledger))
-    as_of = F.explode(_dates_from("trade_date", dates))
-    levelled = with_level(movements, benchmark_series(prices, benchmark), **_TRADE_LEVELS)
-    lots = _lots_with_sales(levelled.withColumn("as_of", as_of), ["as_of"])
+    series = benchmark_series(prices, benchmark)
+    movements = with_execution(share_movements(ledger)).withColumn("as_of", F.explode(_dates_from("trade_date", dates)))
+    lots = with_level(lot_balances(movements, "as_of"), series, **_LOT_LEVELS)
 
     period = F.get(_dates_from("bar_date", dates), 0).alias("period")
     bars = prices.where(F.col("bar_date") <= max(dates)).select("symbol", *RECENCY, "adj_close", period)
@@ -177,22 +174,28 @@ def metrics_on_dates(
 
     marked = lookup(lots, marks, ["as_of", "symbol"], "left")
     marked = marked.join(F.broadcast(one_level_per_date), "as_of", "left")
-    totals = _holding_totals(marked, ["as_of"])
-    reported = _reported(totals, movements.withColumn("as_of", as_of), ["as_of"])
-    return reported.select("as_of", *rules.METRIC_COLUMNS)
+    # A sale may name a purchase day that was still to come, and whose level was not yet known.
+    level_known_then = F.when(F.col("purchase_date") <= F.col("as_of"), F.col("benchmark_bought"))
+    sales = _valued_sales(movements, series).withColumn("benchmark_bought", level_known_then)
+    totals = _holding_totals(marked, sales, "as_of")
+    return _reported(totals, movements, "as_of").select("as_of", *rules.METRIC_COLUMNS)
 
 
 def benchmark_gain_nearest_day(ledger: DataFrame, prices: DataFrame, benchmark: str) -> DataFrame:
     """Each holding's benchmark profit, taking the last known level for days without one."""
     series = usable_series(prices, benchmark)
-    levelled = with_last_known_level(account_movements(ledger), series, **_TRADE_LEVELS)
-    return (
-        _lots_with_sales(levelled, ["account"])
+    lots = (
+        with_last_known_level(account_lots(ledger), series, **_LOT_LEVELS)
         .withColumn("benchmark_now", series_ends(series)["last"]["adj_close"])
-        .select("*", *rules.columns(rules.LOT_BENCHMARK_PROFIT))
+        .select(*HOLDING_KEY, *rules.columns(rules.LOT_BENCHMARK_PROFIT))
+    )
+    sales = with_last_known_level(account_movements(ledger).where("is_sale"), series, **_SALE_LEVELS)
+    return (
+        sales.select(*HOLDING_KEY, *_SALE_LEVELS, *rules.columns(rules.SALE_VALUES))
+        .unionByName(lots, allowMissingColumns=True)
         .groupBy(*HOLDING_KEY)
         .agg(
             cents(F.sum("unr_sp500_pl")).alias("tot_unr_sp_pl"),
-            cents(F.sum("sale_benchmark_gain")).alias("tot_real_sp_pl"),
+            cents(F.expr(rules.SALE_SUMS["sale_benchmark_gain"])).alias("tot_real_sp_pl"),
         )
     )

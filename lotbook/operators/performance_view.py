@@ -19,7 +19,8 @@ def performance_query(
     """One row of metrics per symbol over the two named tables, whose text need not be tidy.
 
     Without an ``account`` all rows form one portfolio, and equal lots of different accounts merge.
-    Without ``as_of`` lots are aged to the day on which the view is read.
+    Without ``as_of`` lots are aged to the day on which the view is read. Lots meet prices on
+    the symbol's hash too, for the reason given at ``lotbook.operators.keyed.lookup``.
     """
     is_benchmark = f"symbol = {_canonical(sql_string(benchmark))}"
     in_scope = "TRUE" if account is None else f"{_canonical('account')} = {_canonical(sql_string(account))}"
@@ -45,41 +46,33 @@ def performance_query(
             FROM bars WHERE bar_date IS NOT NULL
         ),
         marks AS (
-            SELECT symbol, TRUE AS has_bars,
+            SELECT symbol AS marked, TRUE AS has_bars,
                 max_by(adj_close, struct(bar_date, prices_id)) AS recent_price
             FROM bars GROUP BY symbol
         ),
-        levelled AS (
-            SELECT /*+ BROADCAST(bought, sold) */ movements.*, {select_list(rules.SALE_VALUES)},
-                bought.level AS benchmark_bought, sold.level AS benchmark_sold
-            FROM movements
-            LEFT JOIN levels bought ON bought.bar_date = purchase_date
-            LEFT JOIN levels sold ON sold.bar_date = sell_date
-        ),
         lots AS (
             SELECT *, {select_list(rules.LOT_BALANCES)}, {valuation_date} AS as_of,
                 (SELECT IF(bar.is_benchmark, bar.adj_close, NULL) FROM last_bar) AS benchmark_now
-            FROM (
-                SELECT {lot_key}, benchmark_bought, {select_list(rules.LOT_SUMS, rules.SALE_SUMS)}
-                FROM levelled GROUP BY {lot_key}, benchmark_bought
-            )
+            FROM (SELECT {lot_key}, {select_list(rules.LOT_SUMS)} FROM movements GROUP BY {lot_key})
         ),
-        unnamed_lots AS (
-            SELECT {select_list(rules.LOT_BALANCES)}
-            FROM (
-                SELECT {lot_key}, {select_list(rules.LOT_SUMS)}
-                FROM movements WHERE symbol IS NULL GROUP BY {lot_key}
-            )
+        valued_lots AS (
+            SELECT /*+ BROADCAST(bought) */ *, {select_list(rules.LOT_VALUES)}
+            FROM lots
+            LEFT JOIN levels AS bought (purchase_date, benchmark_bought) USING (purchase_date)
+            LEFT JOIN marks ON xxhash64(symbol) = xxhash64(marked) AND symbol = marked
         ),
-        sums AS (
-            SELECT symbol, {select_list(rules.HOLDING_SUMS, rules.SALE_SUMS_ROLLED_UP)}
-            FROM (SELECT *, {select_list(rules.LOT_VALUES)} FROM lots LEFT JOIN marks USING (symbol))
-            GROUP BY symbol
+        valued_sales AS (
+            SELECT /*+ BROADCAST(bought, sold) */ *, {select_list(rules.SALE_VALUES)}
+            FROM movements
+            LEFT JOIN levels AS bought (purchase_date, benchmark_bought) USING (purchase_date)
+            LEFT JOIN levels AS sold (sell_date, benchmark_sold) USING (sell_date)
+            WHERE is_sale
         ),
         totals AS (
             SELECT *, {select_list(rules.HOLDING_TOTALS)},
-                (SELECT sum(current_shares) FROM unnamed_lots) AS unnamed_shares
-            FROM sums
+                (SELECT sum(current_shares) FROM lots WHERE symbol IS NULL) AS unnamed_shares
+            FROM (SELECT symbol, {select_list(rules.HOLDING_SUMS)} FROM valued_lots GROUP BY symbol)
+            FULL JOIN (SELECT symbol, {select_list(rules.SALE_SUMS)} FROM valued_sales GROUP BY symbol) USING (symbol)
         )
         SELECT {", ".join(rules.METRIC_COLUMNS)} FROM totals WHERE {rules.IS_REPORTED}
     """

@@ -42,7 +42,10 @@ def _quotient(dividend: str, divisor: str) -> str:
 
 
 def _years(start: str, end: str) -> str:
-    return _cents(_quotient(f"datediff({end}, {start})", str(DAYS_PER_YEAR)))
+    # Gives the same as _cents(_quotient(...)) for any two dates, at a small part of the cost.
+    days = f"datediff({end}, {start})"
+    hundredths = f"floor((rint(abs({days}) * 1e6 / {DAYS_PER_YEAR}) + 5e3) / 1e4)"
+    return _cents(f"CAST(sign({days}) * {hundredths} AS int) * 0.01")
 
 
 def _benchmark_gain(invested: str, level: str) -> str:
@@ -55,26 +58,22 @@ def _only(condition: str, value: str) -> str:
 
 _NAMES_A_LOT = " AND ".join(f"{part} IS NOT NULL" for part in LOT_KEY)
 
-# Per ledger row; null on purchases.
 SALE_VALUES: Rules = {
-    "real_cost_basis": _only("is_sale", _cents("shares * purchase_price")),
-    "real_returns": _only("is_sale", _cents("shares * sell_price")),
-    "real_years_held": _only("is_sale", _years("purchase_date", "sell_date")),
+    "real_cost_basis": _cents("shares * purchase_price"),
+    "real_returns": _cents("shares * sell_price"),
+    "real_years_held": _years("purchase_date", "sell_date"),
 }
 
-# Over any group of ledger rows. A sale counts here whether or not it matches a lot.
+# Over the sales of a holding, whether or not they match a lot.
 SALE_SUMS: Rules = {
-    "sales": "count_if(is_sale)",
-    "sale_shares": f"sum({_only('is_sale', 'shares')})",
+    "sales": "count(*)",
+    "sale_shares": "sum(shares)",
     "sale_basis": "sum(real_cost_basis)",
     "sale_proceeds": "sum(real_returns)",
     "sale_benchmark_gain": f"sum({_benchmark_gain('real_cost_basis', 'benchmark_sold')})",
     "sale_share_years": "sum(shares * real_years_held)",
 }
 
-# The same sums over a coarser group, from those of its parts.
-SALE_SUMS_ROLLED_UP: Rules = {name: f"sum({name})" for name in SALE_SUMS}
-
 REALIZED_TOTALS: Rules = {
     "sold_shares": _shares("sale_shares"),
     "tot_real_cost_basis": _cents("sale_basis"),
@@ -87,7 +86,7 @@ REALIZED_TOTALS: Rules = {
 LOT_SUMS: Rules = {
     "is_lot": "bool_or(NOT is_sale)",
     "shares_purchased": _shares(f"sum({_only('NOT is_sale', 'shares')})"),
-    "shares_sold": _only(_NAMES_A_LOT, _shares(SALE_SUMS["sale_shares"])),
+    "shares_sold": _only(_NAMES_A_LOT, _shares(f"sum({_only('is_sale', 'shares')})")),
 }
 
 LOT_BALANCES: Rules = {

@@ -98,15 +98,16 @@ class OrderedGroups:
             .agg(*[aggregates[name].alias(name) for name in columns])
         )
         pieces_passed = _rows_passed(self._keys, ["_piece"], direction)
-        carry = [each.aggregate(name).over(pieces_passed).alias(name) for name, each in columns.items()]
+        # The cast keeps a decimal sum of sums narrow enough to be added to without losing decimals.
+        carry = [
+            each.aggregate(name).over(pieces_passed).cast(piece_totals.schema[name].dataType).alias(name)
+            for name, each in columns.items()
+        ]
         carries = materialize(piece_totals.select(*piece_key, F.struct(*carry).alias("_carry")))
 
         passed = _rows_passed(piece_key, order, direction)
         results = {
-            name: each.combine(F.col("_carry")[name], aggregates[name].over(passed)).cast(
-                piece_totals.schema[name].dataType
-            )
-            for name, each in columns.items()
+            name: each.combine(F.col("_carry")[name], aggregates[name].over(passed)) for name, each in columns.items()
         }
         carried = pieces.join(F.broadcast(carries), piece_key, "left")
         return carried.withColumns(results).select(*rows.columns, *columns)

@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotbook.functions.text import canonical, trimmed
+from lotbook.operators.trades import TRADE_TYPES
 
 
 def tidy_ledger(portfolio: DataFrame) -> DataFrame:
     """Ledger rows with canonical account and symbol, and the type in lower case."""
+    kind = F.col("transaction_type")
     return portfolio.withColumns(
         {
-            "transaction_type": F.lower(trimmed("transaction_type")),
+            # Each filter on the type repeats this expression, so the usual spellings take a short cut.
+            "transaction_type": F.when(kind.isin(*TRADE_TYPES), kind).otherwise(F.lower(trimmed(kind))),
             "account": canonical("account"),
             "symbol": canonical("symbol"),
         }

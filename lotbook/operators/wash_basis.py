@@ -6,11 +6,12 @@ and the sales from a block on one day form one sale. However many trades a holdi
 limits its blocks and sales; Spark does the reducing, and spreads the result back over the lots.
 """
 
-from bisect import bisect_left
+from bisect import bisect, bisect_left
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby, islice
-from operator import itemgetter
+from operator import attrgetter
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -26,24 +27,34 @@ from lotbook.session import ship_with_tasks
 from lotbook.sources.scratch import materialize
 
 _BLOCK_KEY = [*HOLDING_KEY, "purchase_date"]
+_AMOUNTS = ["loss_disallowed", "loss_carried_in", "deferred_loss", "carried_days"]
 _ADJUSTMENTS = pa.schema(
     {
         "account": pa.string(),
         "symbol": pa.string(),
         "purchase_date": pa.date32(),
-        "loss_disallowed": pa.float64(),
-        "loss_carried_in": pa.float64(),
-        "deferred_loss": pa.float64(),
-        "carried_days": pa.float64(),
+        **dict.fromkeys(_AMOUNTS, pa.float64()),
     }
 )
 _BATCH_ROWS = 10_000
 
 
+class _Event(NamedTuple):
+    """A sale from a block or, without ``sold_on`` and ``gain``, the block's purchase. Days count from 1970."""
+
+    account: str
+    symbol: str
+    sold_on: int | None
+    bought_on: int
+    shares: int
+    gain: float | None
+
+
 @dataclass(slots=True)
 class _Block:
     """One day's purchases. Shares are whole ten-thousandths; ``spare`` ones have replaced nothing yet."""
 
+    bought_on: int
     held: int
     spare: int
     loss_disallowed: float = 0.0
@@ -67,38 +78,45 @@ class _Block:
         self.carried_days += days_held * shares / self.held
 
 
-def _follow_holding(events: Iterable[tuple]) -> dict[int, _Block]:
-    """Apply one holding's events, blocks first and then sales by day, and return the blocks by day."""
-    blocks: dict[int, _Block] = {}
-    days: list[int] = []
-    for *_, sold_on, bought_on, shares, gain in events:
-        if sold_on is None:
-            blocks[bought_on] = _Block(held=shares, spare=shares)
-            days.append(bought_on)
-            continue
-        source = blocks[bought_on]
-        sold = min(shares, source.held)
-        loss = source.sell(sold) - gain * (sold / shares) if sold else 0.0
-        unreplaced = sold if loss > 0 else 0
-        first = bisect_left(days, sold_on - WASH_WINDOW_DAYS)
-        for day in islice(days, first, None) if unreplaced else ():
-            if not unreplaced or day > sold_on + WASH_WINDOW_DAYS:
-                break
-            replaced = 0 if day == bought_on else min(unreplaced, blocks[day].spare)
-            if replaced:
-                washed = loss * (replaced / sold)
-                blocks[day].replace(replaced, washed, sold_on - bought_on + source.carried_days)
-                source.loss_disallowed += washed
-                unreplaced -= replaced
+def _wash(source: _Block, shares: int, loss: float, sold_on: int, nearby: Iterable[_Block]) -> None:
+    """Move the loss on sold shares into the spare shares of other blocks, earliest first."""
+    days_held = sold_on - source.bought_on + source.carried_days
+    unreplaced = shares
+    for block in nearby:
+        if block is not source and (replaced := min(unreplaced, block.spare)):
+            washed = loss * (replaced / shares)
+            block.replace(replaced, washed, days_held)
+            source.loss_disallowed += washed
+            unreplaced -= replaced
+
+
+def _follow_holding(events: Iterable[_Event]) -> list[_Block]:
+    """Apply one holding's events, its blocks first and then its sales by day, and return the blocks."""
+    days = groupby(events, key=attrgetter("sold_on"))
+    _, purchases = next(days)
+    blocks = [_Block(each.bought_on, held=each.shares, spare=each.shares) for each in purchases]
+    bought_on = [block.bought_on for block in blocks]
+    for sold_on, sales in days:
+        # All of a day's sales leave first, so that shares sold together do not replace each other.
+        losses = []
+        for sale in sales:
+            source = blocks[bisect_left(bought_on, sale.bought_on)]
+            sold = min(sale.shares, source.held)
+            if sold and (loss := source.sell(sold) - sale.gain * (sold / sale.shares)) > 0:
+                losses.append((source, sold, loss))
+        first, last = bisect_left(bought_on, sold_on - WASH_WINDOW_DAYS), bisect(bought_on, sold_on + WASH_WINDOW_DAYS)
+        for source, sold, loss in losses:
+            _wash(source, sold, loss, sold_on, blocks[first:last])
     return blocks
 
 
 def _adjusted_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    events = (event for batch in batches for event in zip(*batch.to_pydict().values(), strict=True))
+    events = (_Event(*row) for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+    adjustments = attrgetter("bought_on", *_AMOUNTS)
     rows = (
-        (*holding, day, block.loss_disallowed, block.loss_carried_in, block.deferred_loss, block.carried_days)
-        for holding, its_events in groupby(events, key=itemgetter(0, 1))
-        for day, block in _follow_holding(its_events).items()
+        (*holding, *adjustments(block))
+        for holding, its_events in groupby(events, key=attrgetter(*HOLDING_KEY))
+        for block in _follow_holding(its_events)
         if block.loss_disallowed or block.loss_carried_in
     )
     while chunk := list(islice(rows, _BATCH_ROWS)):
@@ -124,6 +142,7 @@ def _block_adjustments(blocks: DataFrame, sales: DataFrame) -> DataFrame:
     return (
         sold.unionByName(bought, allowMissingColumns=True)
         .join(losing, HOLDING_KEY, "left_semi")
+        .select(*_Event._fields)
         .repartition(*HOLDING_KEY)
         .sortWithinPartitions(*HOLDING_KEY, "sold_on", "bought_on")
         .mapInArrow(ship_with_tasks(_adjusted_blocks), from_arrow_schema(_ADJUSTMENTS))
@@ -143,9 +162,7 @@ def adjusted_basis(trades: DataFrame) -> DataFrame:
     timely = trades.where(F.col("trade_date") >= F.col("purchase_date"))
     remaining = share_count(F.greatest("current_shares", F.lit(0)))
     lots = materialize(
-        lot_balances(timely, ["account"])
-        .where("is_lot")
-        .select(
+        lot_balances(timely).select(
             *ACCOUNT_LOT_KEY,
             F.col("shares_purchased").alias("purchased"),
             remaining.alias("remaining"),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotbook.operators import correlations, market, price_ranges, risk
+from lotbook.operators import correlations, market, risk, timing
 from lotbook.operators.lots import long_holdings
 from lotbook.plans.inputs import Books
 from lotbook.settings import DEFAULTS, Settings
@@ -39,7 +39,7 @@ def benchmark_beta(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 def sale_timing(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How each sale's price compares with the best and worst closes of its holding period."""
     books = Books(spark, data_dir)
-    return price_ranges.sale_timing(books.trades, books.prices)
+    return timing.sale_timing(books.trades, books.prices)
 
 
 def holding_correlations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from lotbook.schemas import SCHEMAS
-from lotbook.sources.files import child, exists
+from lotbook.sources.files import child, exists, literal_pattern
 from lotbook.sources.tables import table_path
 
 ROW_NUMBER = "sheet_row"
@@ -20,6 +20,7 @@ ROW_NUMBER = "sheet_row"
 CSV_DIALECT = {
     "header": True,
     "multiLine": True,
+    "lineSep": "\n",
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -36,11 +37,11 @@ def _check_header(header: Sequence[str], required: Sequence[str], source: str) -
         raise HeaderError(f"{source} must name each of these columns once: {', '.join(unclear)}")
 
 
-def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
-    """Group an export's files by their header. Executors find it; one line per file comes back."""
-    lines = spark.read.text(path)
+def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """Group an export's files by their first line. Executors find it; one line per file comes back."""
+    lines = spark.read.text(path, lineSep=CSV_DIALECT["lineSep"])
     first_lines = (
-        lines.where((F.col("_metadata.file_block_start") == 0) & F.col("value").contains(ROW_NUMBER))
+        lines.where(F.col("_metadata.file_block_start") == 0)
         .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("position"))
         .groupBy("file_path")
         .agg(F.min_by("value", "position"))
@@ -48,11 +49,24 @@ def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], li
     header_lines = {urlsplit(uri).path: line for uri, line in first_lines.collect()}
     files = defaultdict(list)
     for uri in sorted(lines.inputFiles()):
-        header = next(csv.reader([header_lines.get(urlsplit(uri).path, "")]))
-        files[tuple(header)].append(unquote(uri))
+        files[header_lines.get(urlsplit(uri).path, "")].append(unquote(uri))
     return files
 
 
+def _read_alike(spark: SparkSession, files: Sequence[str], header_line: str, wanted: Sequence[str]) -> DataFrame:
+    """The cells of files that share a header line, as text."""
+    header = next(csv.reader([header_line]))
+    _check_header(header, wanted, files[0])
+    names = [name if name in wanted else f"_unused_{place}" for place, name in enumerate(header)]
+    reader = spark.read.schema(StructType([StructField(name, StringType()) for name in names]))
+    cells = reader.options(**CSV_DIALECT).csv([literal_pattern(file) for file in files])
+    if not header_line.endswith("\r"):
+        return cells
+    # Told that lines end in CR LF, Spark would rewrite those inside cells too; so the CR is taken off here.
+    is_blank_line = F.col(names[0]).eqNullSafe("\r") & F.coalesce(*names[1:]).isNull()
+    return cells.where(~is_blank_line).withColumn(names[-1], F.regexp_replace(names[-1], r"\r\z", ""))
+
+
 def _as_tab(rows: DataFrame, schema: StructType) -> DataFrame:
     cells = [F.nullif(F.col(name), F.lit("")).alias(name) for name in schema.names if name != ROW_NUMBER]
     return rows.select(F.col(ROW_NUMBER).cast("long"), *cells)
@@ -68,12 +82,10 @@ def read_csv_tab(spark: SparkSession, path: str, tab: str) -> DataFrame:
         HeaderError: if a file lacks a column of the tab, or there are no files.
     """
     schema = SCHEMAS[tab]
-    parts = []
-    for header, files in _files_by_header(spark, path).items():
-        _check_header(header, schema.names, files[0])
-        names = [name if name in schema.names else f"_unused_{at}" for at, name in enumerate(header)]
-        as_text = StructType([StructField(name, StringType()) for name in names])
-        parts.append(_as_tab(spark.read.schema(as_text).options(**CSV_DIALECT).csv(files), schema))
+    parts = [
+        _as_tab(_read_alike(spark, files, header_line, schema.names), schema)
+        for header_line, files in _files_by_header(spark, path).items()
+    ]
     if not parts:
         raise HeaderError(f"{path} holds no exported files")
     return reduce(DataFrame.unionByName, parts)

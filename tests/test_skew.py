@@ -1,0 +1,75 @@
+"""The building blocks that keep one hot key from ending up in one task."""
+
+import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from lotbook.operators.keyed import last_per_key, lookup
+from lotbook.operators.running import MAX_GROUP_ROWS_CONF, OrderedGroups, highest, lowest, numbered, total
+from lotbook.plans.inputs import Books
+from tests.compare import assert_rows
+
+ROWS = 12_000
+
+
+@pytest.fixture
+def skewed(spark):
+    """Half of the rows have key 0. Days tie and are sometimes null, as are values."""
+    return spark.range(ROWS, numPartitions=8).selectExpr(
+        "id",
+        "IF(id % 2 = 0, 0, id % 997) AS key",
+        "nullif(pmod(hash(id), 5), 0) AS day",
+        "nullif(CAST(hash(id, 1) % 50 AS decimal(12,4)), 0) AS value",
+    )
+
+
+@pytest.mark.parametrize("max_group_rows", [500, 1_000_000])
+@pytest.mark.parametrize(("sweep", "direction"), [(OrderedGroups.before, F.asc), (OrderedGroups.after, F.desc)])
+def test_running_aggregates_equal_a_plain_window(skewed, set_conf, max_group_rows, sweep, direction):
+    set_conf(MAX_GROUP_ROWS_CONF, max_group_rows)
+    columns = {"sum": total("value"), "max": highest(F.struct("value", "id")), "min": lowest("value")}
+    result = sweep(OrderedGroups(skewed, ["key"]), skewed, ["day", "id"], **columns)
+
+    passed = Window.partitionBy("key").orderBy(direction("day"), direction("id"))
+    passed = passed.rowsBetween(Window.unboundedPreceding, -1)
+    plain = [F.sum("value"), F.max(F.struct("value", "id")), F.min("value")]
+    assert_rows(result, skewed.select("*", *[aggregate.over(passed) for aggregate in plain]))
+
+
+def test_hot_group_is_spread_over_the_tasks(skewed, set_conf):
+    set_conf(MAX_GROUP_ROWS_CONF, 500)
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
+    result = OrderedGroups(skewed, ["key"]).before(skewed, ["day", "id"], earlier=total(F.lit(1)))
+    per_task = result.groupBy(F.spark_partition_id()).agg(F.count("earlier")).collect()
+    assert max(rows for _, rows in per_task) < ROWS / 4
+
+
+def test_lookup_lets_spark_split_a_hot_key_between_two_aggregations(skewed, set_conf, capsys):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    set_conf("spark.sql.adaptive.skewJoin.skewedPartitionFactor", 2)
+    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    sizes = skewed.groupBy("key").count()
+    result = lookup(skewed, sizes, ["key"]).groupBy("key").agg(F.sum(F.col("id") * F.col("count")))
+    assert_rows(result, skewed.groupBy("key").agg(F.sum("id") * F.count("*")))
+    result.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
+def test_last_row_per_key_is_picked_before_the_shuffle_too(skewed, capsys):
+    last_per_key(skewed, ["key"], ["day", "id"]).explain()
+    assert "1, Partial" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("count", [0, 1, ROWS])
+def test_rows_are_numbered_densely_across_partitions(spark, set_conf, count):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = numbered(spark.range(0, 7 * count, 7), [F.desc("id")], "number")
+    assert_rows(rows, enumerate(reversed(range(0, 7 * count, 7)), 1))
+
+
+def test_filters_and_columns_reach_the_scan(spark, sample_dir, capsys):
+    Books(spark, sample_dir).trades.select("symbol").explain("formatted")
+    plan = capsys.readouterr().out
+    assert "GreaterThan(shares,0.0000)" in plan
+    assert "trade_id" not in plan
