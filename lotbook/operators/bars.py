@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lotbook.functions.numbers import or_zero, price_ratio
 from lotbook.operators.keyed import last_per_key, present
-from lotbook.operators.running import OrderedGroups, total
+from lotbook.operators.running import after, swept, total
 from lotbook.schemas import BAR_KEY
 
 # Of a symbol's rows, the last in this order is its latest bar.
@@ -60,5 +60,5 @@ def latest_bars(prices: DataFrame) -> DataFrame:
 def recency_ranks(prices: DataFrame) -> DataFrame:
     """Every loaded bar with its ``recency`` within the symbol: 1 for the latest, undated bars last."""
     named = prices.where(present("symbol")).select("prices_id", *BAR_KEY, "adj_close")
-    counted = OrderedGroups(named, ["symbol"]).after(named, RECENCY, later=total(F.lit(1)))
+    counted = swept(named, ["symbol"], after(RECENCY, later=total(F.lit(1))))
     return counted.select(*named.columns, (or_zero("later") + 1).alias("recency"))

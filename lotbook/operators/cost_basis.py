@@ -1,14 +1,14 @@
 """Realized gains by tax year, and cost basis under other rules than the lot that a sale names.
 
 First-in-first-out and average cost are usually loops over a holding's trades. Both are restated
-here as running sums and maxima, which ``OrderedGroups`` can spread over many tasks.
+here as running sums and maxima, which can be spread over many tasks.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotbook.functions.numbers import cents, money_sum, or_zero, share_count
-from lotbook.operators.running import OrderedGroups, highest, lowest, total
+from lotbook.operators.running import Step, after, before, highest, lowest, swept, total
 from lotbook.operators.trades import on_purchases, on_sales, signed, trade_amount
 from lotbook.schemas import HOLDING_KEY
 
@@ -39,33 +39,29 @@ def gains_by_year(trades: DataFrame) -> DataFrame:
     )
 
 
-def _with_cover(trades: DataFrame, holdings: OrderedGroups) -> DataFrame:
+def _cover_steps() -> list[Step]:
     """Add the shares ``held`` before each trade and ``covered`` by a sale, and earlier purchases' sums.
 
     A sale cannot take more than is held. The shares ignored for that reason so far equal the
     deepest that the plain net position has been below zero, so adding them back gives those held.
     """
     net = signed(F.col("shares"))
-    summed = holdings.before(
-        trades,
-        TRADE_ORDER,
-        net_before=total(net),
-        bought_before=total(on_purchases("shares")),
-        paid_before=total(on_purchases(trade_amount())),
-    )
-    floored = holdings.before(summed, TRADE_ORDER, deepest=lowest(or_zero("net_before") + net))
     held = share_count(or_zero("net_before") - F.least("deepest", F.lit(0)))
-    return floored.withColumns({"held": held, "covered": on_sales(F.least("shares", held))})
-
-
-def fifo_gains(trades: DataFrame) -> DataFrame:
-    """Each sale's cost if it takes the oldest shares still held, beside that of the lot it names.
-
-    Lay a holding's purchased shares end to end. A sale takes a stretch of that line, and its cost is
-    the money paid up to the stretch's end less that paid up to its start. Each of the two points is
-    sorted in among the purchases to find the one that it falls in, so sales and lots are never paired.
-    """
-    holdings = OrderedGroups(trades, HOLDING_KEY)
+    return [
+        lambda rows: rows.drop("transaction_type", "purchase_date", "sell_date"),
+        before(
+            TRADE_ORDER,
+            net_before=total(net),
+            bought_before=total(on_purchases("shares")),
+            paid_before=total(on_purchases(trade_amount())),
+        ),
+        before(TRADE_ORDER, deepest=lowest(share_count(or_zero("net_before") + net))),
+        lambda rows: rows.withColumns({"held": held, "covered": on_sales(F.least("shares", held))}),
+    ]
+
+
+def _points_on_share_line(covered_trades: DataFrame) -> DataFrame:
+    """A ``point`` for the start of each purchase, and for the start and the end of each sale."""
     bought, covered = share_count(or_zero("bought_before")), F.col("covered")
     start = share_count(bought - F.col("held"))
     purchase = F.struct(
@@ -74,49 +70,52 @@ def fifo_gains(trades: DataFrame) -> DataFrame:
         F.col("purchase_price").alias("price"),
     )
     ends = F.when(F.col("is_sale"), F.array(start, share_count(start + covered))).otherwise(F.array(bought))
-    sale = {
-        "covered_shares": covered,
-        "uncovered_shares": share_count(F.col("shares") - covered),
-        "named_basis": cents(covered * F.col("purchase_price")),
-        "proceeds": cents(covered * F.col("sell_price")),
-    }
-    points = _with_cover(trades, holdings).select(
+    return covered_trades.select(
         "trade_id",
         *HOLDING_KEY,
         "is_sale",
-        *[value.alias(name) for name, value in sale.items()],
+        covered.alias("covered_shares"),
+        share_count(F.col("shares") - covered).alias("uncovered_shares"),
+        cents(covered * F.col("purchase_price")).alias("named_basis"),
+        cents(covered * F.col("sell_price")).alias("proceeds"),
         on_purchases(purchase).alias("purchase"),
         F.posexplode(ends).alias("is_end", "point"),
     )
-    placed = holdings.before(points, ["point", "is_sale", "trade_id"], within=highest("purchase"))
 
+
+def _sales_between_points(points: DataFrame) -> DataFrame:
     into_purchase = F.col("point") - F.col("within.start")
     paid = or_zero(F.col("within.paid") + into_purchase * F.col("within.price")).cast(_EXACT_AMOUNT)
     basis = cents(F.sum(F.when(F.col("is_end") == 1, paid).otherwise(-paid)))
-    sales = placed.where("is_sale").groupBy("trade_id", *HOLDING_KEY, *sale).agg(basis.alias("fifo_basis"))
-    return sales.select(
-        "trade_id",
-        *HOLDING_KEY,
-        "covered_shares",
-        "uncovered_shares",
-        "fifo_basis",
-        "named_basis",
-        "proceeds",
-        cents(F.col("proceeds") - F.col("fifo_basis")).alias("fifo_gain"),
+    return (
+        points.where("is_sale")
+        .groupBy("trade_id", *HOLDING_KEY, "covered_shares", "uncovered_shares")
+        .agg(basis.alias("fifo_basis"), *[F.max(name).alias(name) for name in ("named_basis", "proceeds")])
+        .withColumn("fifo_gain", cents(F.col("proceeds") - F.col("fifo_basis")))
     )
 
 
+def fifo_gains(trades: DataFrame) -> DataFrame:
+    """Each sale's cost if it takes the oldest shares still held, beside that of the lot it names.
+
+    Lay a holding's purchased shares end to end. A sale takes a stretch of that line, and its cost is
+    the money paid up to the stretch's end less that paid up to its start. Each of the two points is
+    sorted in among the purchases to find the one that it falls in, so sales and lots are never paired.
+    """
+    find_purchase = before(["point", "is_sale", "trade_id"], within=highest("purchase"))
+    return swept(trades, HOLDING_KEY, *_cover_steps(), _points_on_share_line, find_purchase, _sales_between_points)
+
+
 def average_cost(trades: DataFrame) -> DataFrame:
     """Each holding's shares and cost when every sale removes its share of the pooled cost.
 
     A sale scales the pool by the part of the shares that it leaves, so what remains of a purchase's
     cost is that cost times the product of those parts over all later sales: a sum of logarithms.
     """
-    holdings = OrderedGroups(trades, HOLDING_KEY)
     covered = F.col("covered")
     left = F.col("held") - covered
     log_part_left = F.when(left > 0, -F.log1p(covered.cast("double") / left)).when(left == 0, float("-inf"))
-    rows = holdings.after(_with_cover(trades, holdings), TRADE_ORDER, log_left=total(log_part_left))
+    rows = swept(trades, HOLDING_KEY, *_cover_steps(), after(TRADE_ORDER, log_left=total(log_part_left)))
 
     cost = on_purchases(trade_amount()).cast("double")
     shares = share_count(F.sum(F.coalesce(-covered, "shares")))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lotbook.functions.numbers import or_zero
 from lotbook.operators.keyed import last_per_key, lookup
-from lotbook.operators.running import OrderedGroups, lowest, total
+from lotbook.operators.running import after, before, lowest, swept, total
 from lotbook.schemas import TRADE_VALUES
 from lotbook.sources.scratch import materialize
 
@@ -85,8 +85,11 @@ def revised_history(history: DataFrame, edits: DataFrame) -> DataFrame:
     stored = of_edited_trades(history, edits).withColumnRenamed("valid_from", "edited_at")
     versions = materialize(stored.select(*arrived.columns).unionByName(arrived).distinct())
 
-    by_trade = OrderedGroups(versions, ["trade_id"])
     is_edit = F.col("edit_id").isNotNull().cast("int")
-    placed = by_trade.before(versions, VERSION_ORDER, earlier_edits=total(is_edit))
-    placed = by_trade.after(placed, VERSION_ORDER, next_edit=lowest("edited_at"))
+    placed = swept(
+        versions,
+        ["trade_id"],
+        before(VERSION_ORDER, earlier_edits=total(is_edit)),
+        after(VERSION_ORDER, next_edit=lowest("edited_at")),
+    )
     return _as_history(placed, or_zero("earlier_edits") + is_edit, F.col("next_edit"))

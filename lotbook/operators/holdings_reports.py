@@ -9,7 +9,7 @@ from lotbook.functions.flags import first_that_holds
 from lotbook.functions.numbers import cents, money_sum, or_zero, share_count
 from lotbook.operators.cash import latest_balances
 from lotbook.operators.keyed import lookup, top_per_key
-from lotbook.operators.running import OrderedGroups, total
+from lotbook.operators.running import before, swept, total
 from lotbook.schemas import HOLDING_KEY
 from lotbook.sources.scratch import materialize
 
@@ -59,11 +59,10 @@ def allocation_weights(long_holdings: DataFrame) -> DataFrame:
     """Each holding's rank and share of its account's value, and the share of all up to its rank."""
     holdings = materialize(long_holdings)
     value = F.col("market_value")
-    ranked = OrderedGroups(holdings, ["account"]).before(
+    ranked = swept(
         holdings.withColumn("descending_value", -value),
-        ["descending_value", "symbol"],
-        larger=total(F.lit(1)),
-        larger_value=total(value),
+        ["account"],
+        before(["descending_value", "symbol"], larger=total(F.lit(1)), larger_value=total(value)),
     )
     totals = holdings.groupBy("account").agg(F.sum(value).cast("double").alias("account_value"))
     return lookup(ranked, totals, ["account"]).select(

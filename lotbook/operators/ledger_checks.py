@@ -10,7 +10,7 @@ from lotbook.functions.numbers import or_zero
 from lotbook.operators.bars import daily_bars, symbol_history
 from lotbook.operators.keyed import lookup, present, top_per_key
 from lotbook.operators.lots import lot_balances
-from lotbook.operators.running import OrderedGroups, highest, lowest, total
+from lotbook.operators.running import after, before, highest, lowest, swept, total
 from lotbook.operators.trades import BUY, REINVESTMENT, SELL, TRADE_TYPES, is_type, share_movements
 from lotbook.schemas import ACCOUNT_LOT_KEY, HOLDING_KEY, TRADE_VALUES
 from lotbook.sources.scratch import materialize
@@ -60,12 +60,11 @@ def oversold_lots(trades: DataFrame) -> DataFrame:
     oversold = lot_balances(trades).where(F.col("current_shares") < 0)
     lot = [*ACCOUNT_LOT_KEY, "shares_purchased", "shares_sold"]
     all_sales = trades.where("is_sale").select(*ACCOUNT_LOT_KEY, "sell_date", "trade_id", "shares")
-    sales = lookup(all_sales, oversold.select(*lot), ACCOUNT_LOT_KEY)
+    sales = materialize(lookup(all_sales, oversold.select(*lot), ACCOUNT_LOT_KEY))
 
     order = ["sell_date", "trade_id"]
     return (
-        OrderedGroups(all_sales, ACCOUNT_LOT_KEY)
-        .before(sales, order, sold_before=total("shares"))
+        swept(sales, ACCOUNT_LOT_KEY, before(order, sold_before=total("shares")))
         .where(or_zero("sold_before") + F.col("shares") > F.col("shares_purchased"))
         .groupBy(*lot)
         .agg(F.min(F.struct(*order)).alias("first"))
@@ -105,11 +104,13 @@ def _nearest_lots(wanted: DataFrame, lots: DataFrame) -> DataFrame:
     )
     day_key = [*HOLDING_KEY, "suggested_date"]
     sized_like = offers.select(*day_key).union(wanted.select(*HOLDING_KEY, "purchase_date"))
-    by_day, order = OrderedGroups(sized_like, day_key), ["purchase_price", "purchase_date"]
-    # An offer has no purchase_date, so it sorts before a probe of the same price.
-    merged = probes.unionByName(offers, allowMissingColumns=True)
-    merged = by_day.before(merged, order, below=highest("offered"))
-    merged = by_day.after(merged, order, above=lowest("offered"))
+    merged = swept(
+        probes.unionByName(offers, allowMissingColumns=True),
+        day_key,
+        before(["purchase_price", "offered"], below=highest("offered")),
+        after(["purchase_price", "offered"], above=lowest("offered")),
+        sized_like=sized_like,
+    )
 
     candidates = (
         merged.where(present("purchase_date"))

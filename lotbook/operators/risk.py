@@ -10,7 +10,7 @@ from lotbook.operators.bars import bar_returns
 from lotbook.operators.benchmark import usable_series
 from lotbook.operators.keyed import lookup, present, top_per_key
 from lotbook.operators.market import benchmark_fits, benchmark_returns
-from lotbook.operators.running import OrderedGroups, total
+from lotbook.operators.running import before, swept, total
 from lotbook.schemas import HOLDING_KEY
 from lotbook.sources.scratch import materialize
 
@@ -84,9 +84,8 @@ def minimum_variance_weights(long_holdings: DataFrame, prices: DataFrame, benchm
     oriented = lookup(holdings, signs, ["account"]).withColumn(
         "beta", F.when(F.col("is_mirrored"), -beta).otherwise(beta)
     )
-    summed = OrderedGroups(holdings, ["account"]).before(
-        oriented, ["beta", "symbol"], linear=total(beta * precision), square=total(beta * beta * precision)
-    )
+    lower_betas = before(["beta", "symbol"], linear=total(beta * precision), square=total(beta * beta * precision))
+    summed = swept(oriented, ["account"], lower_betas, sized_like=holdings)
     under_limit = (beta <= 0) | (market * beta * or_zero("linear") < 1 + market * or_zero("square"))
 
     inverse_limit = F.max(market) * F.sum(beta * precision) / (1 + F.max(market) * F.sum(beta * beta * precision))

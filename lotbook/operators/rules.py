@@ -106,9 +106,8 @@ LOT_BENCHMARK_PROFIT: Rules = {"unr_sp500_pl": _cents(_benchmark_gain("unr_cost_
 
 LOT_VALUES: Rules = {**LOT_AGE, **LOT_PROFIT, **LOT_BENCHMARK_PROFIT}
 
-# Over the lots of a holding. An oversold holding is open too.
+# Over the lots of a holding.
 HOLDING_SUMS: Rules = {
-    "is_open": "zeroifnull(sum(current_shares)) <> 0",
     "is_priced": "count(has_bars) > 0",
     "held_shares": _shares("sum(current_shares)"),
     "held_basis": "sum(unr_cost_basis)",
@@ -126,7 +125,9 @@ UNREALIZED_TOTALS: Rules = {
     "avg_unr_yrs_held": _cents(_quotient("held_share_years", "held_shares")),
 }
 
+# From a holding's sums over lots and over sales, either of which it may lack. Oversold is open too.
 HOLDING_TOTALS: Rules = {
+    "is_open": "zeroifnull(held_shares) <> 0",
     **UNREALIZED_TOTALS,
     **REALIZED_TOTALS,
     "tot_cost_basis": _cents(

@@ -5,8 +5,9 @@ holding's trades or a trade's edits have no such bound. Here a large group is cu
 its order; each piece gets its own window, and the totals of earlier pieces are carried into it.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -18,10 +19,13 @@ from lotbook.sources.scratch import materialize
 MAX_GROUP_ROWS_CONF = "spark.lotbook.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
 
-# Bounds both broadcasts: one holds the cuts, the other a row per piece.
+# These bound all that is collected or broadcast: the large groups' keys, the cuts, and a row per piece.
+# A group that is not among the largest so many has at most that small a part of the rows.
+MAX_LARGE_GROUPS = 2**13
 MAX_CUTS = 2**16 - 1
 _PROBES_PER_FULL_GROUP = 256
 _CUTS_PER_FULL_GROUP = 8
+_PIECE = "_piece"
 
 # monotonically_increasing_id() keeps a row's position within its partition in this many low bits.
 _POSITION_BITS = 33
@@ -51,86 +55,112 @@ def lowest(value: Column | str) -> Running:
     return Running(value, F.min, F.least)
 
 
-def _rows_passed(keys: Sequence[str], order: Sequence[str], direction: Callable) -> WindowSpec:
-    window = Window.partitionBy(*keys).orderBy(*map(direction, order))
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+@dataclass(frozen=True)
+class Sweep:
+    """New ``columns`` that aggregate the rows passed on the way through a group, without the present one."""
+
+    order: Sequence[str]
+    direction: Callable[[str], Column]
+    columns: Mapping[str, Running]
+
+    def passed(self, keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+        """The window of the rows passed."""
+        window = Window.partitionBy(*keys).orderBy(*map(self.direction, order))
+        return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def before(order: Sequence[str], **columns: Running) -> Sweep:
+    """Aggregate the group's rows before this one in ``order``."""
+    return Sweep(order, F.asc, columns)
+
+
+def after(order: Sequence[str], **columns: Running) -> Sweep:
+    """Aggregate the group's rows after this one in ``order``."""
+    return Sweep(order, F.desc, columns)
+
+
+Step = Sweep | Callable[[DataFrame], DataFrame]
 
 
-class OrderedGroups:
-    """Exact running aggregates within the groups of non-null ``keys``.
+def swept(rows: DataFrame, keys: Sequence[str], *steps: Step, sized_like: DataFrame | None = None) -> DataFrame:
+    """Apply sweeps, and any transformations between them, within the groups of non-null ``keys``.
 
-    Creating it estimates the group sizes of ``rows``, which runs a small job. It can then be used on
-    any rows whose groups are about that large. If no group is too large, plain windows do the work.
-    Samples decide only whether and where to cut; they never affect a result.
+    A small job first estimates the group sizes, from ``sized_like`` if ``rows`` are costly to compute.
+    Large groups are then cut into pieces, and all others take plain windows. Samples decide only
+    whether and where to cut; both ways give the same exact result.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self._keys = list(keys)
-        allowed = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_CONF, str(DEFAULT_MAX_GROUP_ROWS)))
-        rate = min(1.0, _PROBES_PER_FULL_GROUP / allowed)
-        sizes = rows.select(*keys).sample(rate, seed=0).groupBy(*keys).count()
-        largest, all_rows = sizes.agg(F.max("count") / rate, F.sum("count") / rate).first()
-        self._cut_rate = None
-        if largest is not None and largest > allowed:
-            self._cut_rate = min(0.5, _CUTS_PER_FULL_GROUP / allowed, MAX_CUTS / 2 / all_rows)
-
-    def before(self, rows: DataFrame, order: Sequence[str], **columns: Running) -> DataFrame:
-        """Add columns that aggregate the group's rows before this one in ``order``."""
-        return self._sweep(rows, order, F.asc, columns)
-
-    def after(self, rows: DataFrame, order: Sequence[str], **columns: Running) -> DataFrame:
-        """Add columns that aggregate the group's rows after this one in ``order``."""
-        return self._sweep(rows, order, F.desc, columns)
-
-    def _sweep(
-        self, rows: DataFrame, order: Sequence[str], direction: Callable, columns: dict[str, Running]
-    ) -> DataFrame:
-        aggregates = {name: each.aggregate(each.value) for name, each in columns.items()}
-        if self._cut_rate is None:
-            passed = _rows_passed(self._keys, order, direction)
-            return rows.withColumns({name: aggregates[name].over(passed) for name in columns})
-
-        piece_key = [*self._keys, "_piece"]
-        pieces = self._in_pieces(rows, order)
-        piece_totals = (
-            pieces.where("_was_cut")
-            .groupBy(*piece_key)
-            .agg(*[aggregates[name].alias(name) for name in columns])
-        )
-        pieces_passed = _rows_passed(self._keys, ["_piece"], direction)
-        # The cast keeps a decimal sum of sums narrow enough to be added to without losing decimals.
-        carry = [
-            each.aggregate(name).over(pieces_passed).cast(piece_totals.schema[name].dataType).alias(name)
-            for name, each in columns.items()
-        ]
-        carries = materialize(piece_totals.select(*piece_key, F.struct(*carry).alias("_carry")))
-
-        passed = _rows_passed(piece_key, order, direction)
-        results = {
-            name: each.combine(F.col("_carry")[name], aggregates[name].over(passed)) for name, each in columns.items()
-        }
-        carried = pieces.join(F.broadcast(carries), piece_key, "left")
-        return carried.withColumns(results).select(*rows.columns, *columns)
-
-    def _in_pieces(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-        """Add ``_piece``: how many of its group's cuts lie at or before the row."""
-        position = F.struct(*order)
-        cuts = materialize(
-            rows.select(*self._keys, position.alias("_cut"))
-            .sample(self._cut_rate, seed=0)
-            .limit(MAX_CUTS)
-            .groupBy(*self._keys)
-            .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
-            .where(F.size("_cuts") > 1)
-        )
-        most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0] or 1
-        pieces = rows.join(F.broadcast(cuts), self._keys, "left").withColumn("_piece", F.lit(0))
-        # A binary search, unrolled so that it stays in generated code.
-        for bit in reversed(range(most_cuts.bit_length())):
-            further = F.col("_piece") + 2**bit
-            reached = F.get("_cuts", further - 1) <= position
-            pieces = pieces.withColumn("_piece", F.when(reached, further).otherwise(F.col("_piece")))
-        return pieces.withColumn("_was_cut", F.col("_cuts").isNotNull()).drop("_cuts")
+    def apply_steps(part: DataFrame, sweep: Callable[..., DataFrame]) -> DataFrame:
+        part = part.select(*rows.columns)
+        for step in steps:
+            part = sweep(part, keys, step) if isinstance(step, Sweep) else step(part)
+        return part.drop(*[name for name in part.columns if name.startswith(_PIECE)])
+
+    spark = rows.sparkSession
+    allowed = int(spark.conf.get(MAX_GROUP_ROWS_CONF, str(DEFAULT_MAX_GROUP_ROWS)))
+    sizes = _large_groups(rows if sized_like is None else sized_like, keys, allowed).toArrow()
+    if not sizes.num_rows:
+        return apply_steps(rows, _sweep_whole)
+
+    large = F.broadcast(spark.createDataFrame(sizes))
+    cut_rate = min(0.5, _CUTS_PER_FULL_GROUP / allowed, MAX_CUTS / 2 / sum(sizes["_rows"].to_pylist()))
+    in_pieces = apply_steps(rows.join(large, list(keys), "left_semi"), partial(_sweep_in_pieces, cut_rate=cut_rate))
+    return apply_steps(rows.join(large, list(keys), "left_anti"), _sweep_whole).unionByName(in_pieces)
+
+
+def _large_groups(rows: DataFrame, keys: Sequence[str], allowed: int) -> DataFrame:
+    rate = min(1.0, _PROBES_PER_FULL_GROUP / allowed)
+    sizes = rows.select(*keys).sample(rate, seed=0).groupBy(*keys).agg((F.count("*") / rate).alias("_rows"))
+    return sizes.where(F.col("_rows") > allowed).orderBy(F.desc("_rows")).limit(MAX_LARGE_GROUPS)
+
+
+def _sweep_whole(rows: DataFrame, keys: Sequence[str], sweep: Sweep) -> DataFrame:
+    passed = sweep.passed(keys, sweep.order)
+    return rows.withColumns({name: each.aggregate(each.value).over(passed) for name, each in sweep.columns.items()})
+
+
+def _sweep_in_pieces(rows: DataFrame, keys: Sequence[str], sweep: Sweep, cut_rate: float) -> DataFrame:
+    # The piece stays on the rows, so that a later sweep in the same order need not cut again.
+    piece = "_".join([_PIECE, *sweep.order])
+    pieces = materialize(rows)
+    if piece not in rows.columns:
+        pieces = _with_piece(pieces, keys, sweep.order, cut_rate).withColumnRenamed(_PIECE, piece)
+    piece_key, columns = [*keys, piece], sweep.columns.items()
+    totals = pieces.groupBy(*piece_key).agg(*[each.aggregate(each.value).alias(name) for name, each in columns])
+
+    # The cast keeps a decimal sum of sums narrow enough to be added to without losing decimals.
+    carry = [
+        each.aggregate(name).over(sweep.passed(keys, [piece])).cast(totals.schema[name].dataType).alias(name)
+        for name, each in columns
+    ]
+    carries = materialize(totals.select(*piece_key, F.struct(*carry).alias("_carry")))
+    # A fixed count: rows of one group compress so well that Spark would merge their partitions again.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        _sweep_whole(pieces.repartition(partitions, *piece_key), piece_key, sweep)
+        .join(F.broadcast(carries), piece_key)
+        .select(*pieces.columns, *[each.combine(F.col("_carry")[name], F.col(name)).alias(name) for name, each in columns])
+    )
+
+
+def _with_piece(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cut_rate: float) -> DataFrame:
+    """Number each row's piece by how many of its group's cuts lie at or before the row."""
+    position = F.struct(*order)
+    cuts = materialize(
+        rows.select(*keys, position.alias("_cut"))
+        .sample(cut_rate, seed=0)
+        .limit(MAX_CUTS)
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
+    )
+    most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0] or 1
+    pieces = rows.join(F.broadcast(cuts), list(keys), "left").withColumn(_PIECE, F.lit(0))
+    # A binary search, unrolled so that it stays in generated code.
+    for bit in reversed(range(most_cuts.bit_length())):
+        further = F.col(_PIECE) + 2**bit
+        reached = F.get("_cuts", further - 1) <= position
+        pieces = pieces.withColumn(_PIECE, F.when(reached, further).otherwise(F.col(_PIECE)))
+    return pieces.drop("_cuts")
 
 
 def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lotbook.functions.numbers import or_zero
 from lotbook.operators.keyed import lookup, present
-from lotbook.operators.running import OrderedGroups, total
+from lotbook.operators.running import before, swept, total
 from lotbook.operators.trades import account_movements
 from lotbook.schemas import HOLDING_KEY
 from lotbook.sources.scratch import materialize
@@ -53,9 +53,8 @@ def _least_overlap(size: Column, share: Fraction) -> Column:
 def _candidates(members: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs of different sets that may reach the threshold; ``set_b`` is never the larger one."""
     crowds = members.groupBy("symbol").agg(F.count("*").alias("crowd"))
-    ranked = OrderedGroups(members, ["set"]).before(
-        lookup(members, crowds, ["symbol"]), ["crowd", "symbol"], rarer=total(F.lit(1))
-    )
+    count_rarer = before(["crowd", "symbol"], rarer=total(F.lit(1)))
+    ranked = swept(lookup(members, crowds, ["symbol"]), ["set"], count_rarer, sized_like=members)
     # The overlap of a pair is at most the symbols left from the rarest one that it shares.
     ranked = ranked.withColumn("left", F.col("size") - or_zero("rarer")).drop("rarer")
     of_both = threshold / (1 + threshold)

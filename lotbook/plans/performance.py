@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotbook.operators import bars, benchmark, lots, performance, rules
-from lotbook.operators.keyed import present
 from lotbook.operators.performance_view import performance_query
 from lotbook.operators.trades import account_movements, in_account
 from lotbook.plans.inputs import Books
@@ -37,8 +36,7 @@ def _reported(books: Books, settings: Settings) -> DataFrame:
 
 
 def _open_totals(books: Books, settings: Settings) -> DataFrame:
-    named = books.ledger.where(present("symbol"))
-    totals = performance.holding_totals(named, books.prices, settings.benchmark, settings.valuation_date)
+    totals = performance.holding_totals(books.ledger, books.prices, settings.benchmark, settings.valuation_date)
     return totals.where("is_open")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lotbook.operators.keyed import last_per_key, lookup
-from lotbook.operators.running import MAX_GROUP_ROWS_CONF, OrderedGroups, highest, lowest, numbered, total
+from lotbook.operators.running import MAX_GROUP_ROWS_CONF, after, before, highest, lowest, numbered, swept, total
 from lotbook.plans.inputs import Books
 from tests.compare import assert_rows
 
@@ -24,11 +24,11 @@ def skewed(spark):
 
 
 @pytest.mark.parametrize("max_group_rows", [500, 1_000_000])
-@pytest.mark.parametrize(("sweep", "direction"), [(OrderedGroups.before, F.asc), (OrderedGroups.after, F.desc)])
+@pytest.mark.parametrize(("sweep", "direction"), [(before, F.asc), (after, F.desc)])
 def test_running_aggregates_equal_a_plain_window(skewed, set_conf, max_group_rows, sweep, direction):
     set_conf(MAX_GROUP_ROWS_CONF, max_group_rows)
     columns = {"sum": total("value"), "max": highest(F.struct("value", "id")), "min": lowest("value")}
-    result = sweep(OrderedGroups(skewed, ["key"]), skewed, ["day", "id"], **columns)
+    result = swept(skewed, ["key"], sweep(["day", "id"], **columns))
 
     passed = Window.partitionBy("key").orderBy(direction("day"), direction("id"))
     passed = passed.rowsBetween(Window.unboundedPreceding, -1)
@@ -39,7 +39,7 @@ def test_running_aggregates_equal_a_plain_window(skewed, set_conf, max_group_row
 def test_hot_group_is_spread_over_the_tasks(skewed, set_conf):
     set_conf(MAX_GROUP_ROWS_CONF, 500)
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
-    result = OrderedGroups(skewed, ["key"]).before(skewed, ["day", "id"], earlier=total(F.lit(1)))
+    result = swept(skewed, ["key"], before(["day", "id"], earlier=total(F.lit(1))))
     per_task = result.groupBy(F.spark_partition_id()).agg(F.count("earlier")).collect()
     assert max(rows for _, rows in per_task) < ROWS / 4
 
