@@ -17,6 +17,7 @@ def _add_settings(command: argparse.ArgumentParser, *, keeps_tables: bool) -> No
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
     command.add_argument("data_dir", help="folder of the input tables")
     command.add_argument("--output-dir", required=keeps_tables, help="shared folder for the tables kept")
+    command.add_argument("--warehouse-dir", help="where the batch loads the three tables and jobs read them")
     command.add_argument("--account", default=DEFAULTS.account, help="account of single-account reports")
     command.add_argument("--benchmark", default=DEFAULTS.benchmark, help="symbol to compare with")
     command.add_argument("--benchmark-start", default=DEFAULTS.benchmark_start, help="its first day", **day)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lotbook.functions.numbers import NEGLIGIBLE, or_zero
 from lotbook.session import run_together
-from lotbook.sources.scratch import materialize
+from lotbook.sources.scratch import materialize, persisted
 
 FEATURES = ["mean_move", "correlation"]
 # k-means can settle in a poor optimum, so the best of several seeded starts is kept.
@@ -26,7 +26,7 @@ def _standardized(name: str, moments: Row) -> Column:
 
 
 def _best_model(points: DataFrame, clusters: int) -> KMeansModel:
-    starts = [KMeans(k=clusters, seed=seed, initSteps=1, maxIter=100, tol=1e-3) for seed in range(STARTS)]
+    starts = [KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3) for seed in range(STARTS)]
     models = run_together(points.sparkSession, [partial(start.fit, points) for start in starts])
     return min(models, key=lambda model: round(model.summary.trainingCost, 6))
 
@@ -45,11 +45,8 @@ def risk_clusters(fits: DataFrame, clusters: int) -> DataFrame:
     points = symbols.withColumn("features", array_to_vector(F.array(*map(_standardized, FEATURES, measured))))
     # The seeded starts repeat only if the points lie in the same partitions in the same order.
     arranged = points.repartition(ceil(count / _SYMBOLS_PER_TASK), "symbol").sortWithinPartitions("symbol")
-    arranged = arranged.select("features").persist()
-    try:
+    with persisted(arranged):
         model = _best_model(arranged, clusters)
-    finally:
-        arranged.unpersist()
 
     centres = [tuple(centre) for centre in model.clusterCenters()]
     labels = F.lit([sorted(centres).index(centre) for centre in centres])

@@ -21,16 +21,17 @@ def activity_rollup(trades: DataFrame) -> DataFrame:
     """Trades, symbols and amounts per account and month, with subtotals up to the whole ledger."""
     periods = ["account", "trade_year", "trade_month"]
     amounts = {"bought": BUY, "reinvested": REINVESTMENT, "sold": SELL}
-    rows = trades.select(
-        *HOLDING_KEY,
-        F.year("trade_date").alias("trade_year"),
-        F.month("trade_date").alias("trade_month"),
-        *[F.when(is_type(kind), cents(trade_amount())).alias(name) for name, kind in amounts.items()],
-    )
-    totals = rows.rollup(*periods).agg(
-        F.count("*").alias("trades"),
-        F.count_distinct("symbol").alias("symbols"),
-        *[money_sum(name).alias(name) for name in amounts],
+    # A rollup repeats each of its input rows per level, so they are reduced first.
+    totals = (
+        trades.withColumns({"trade_year": F.year("trade_date"), "trade_month": F.month("trade_date")})
+        .groupBy(*periods, "symbol", "transaction_type")
+        .agg(F.count("*").alias("trades"), money_sum(cents(trade_amount())).alias("amount"))
+        .rollup(*periods)
+        .agg(
+            F.sum("trades").alias("trades"),
+            F.count_distinct("symbol").alias("symbols"),
+            *[money_sum(F.when(is_type(kind), F.col("amount"))).alias(name) for name, kind in amounts.items()],
+        )
     )
     levels = {
         "month": present("trade_month"),

@@ -18,8 +18,6 @@ PRICE_LIMIT = 10 ** (STORED_NUMBER.precision - STORED_NUMBER.scale)
 ALERT_BELOW, ALERT_ABOVE = 0.95, 1.05
 # A trade priced outside these multiples of its day's middle price is suspect.
 SUSPECT_BELOW, SUSPECT_ABOVE = 0.8, 1.25
-# The trades of one symbol and day are spread over this many partitions of the join's state.
-JOIN_SALTS = 4
 
 # Of a symbol's quotes, and of a day's deliveries, the last in this order counts.
 QUOTE_ORDER = ["bar_date", "fetched_at", "source_id"]
@@ -80,26 +78,27 @@ def price_alerts(closes: DataFrame) -> DataFrame:
     return moves.withColumn("direction", direction).where(present("direction"))
 
 
-def checked_trades(edits: DataFrame, feed: DataFrame) -> DataFrame:
-    """Each newly entered trade's price against the middle of every delivered bar of its symbol and day."""
+def entered_trades(edits: DataFrame) -> DataFrame:
+    """The symbol, day and price of each purchase or sale that an edit inserts."""
     entered = share_movements(tidy_ledger(tidy_edits(edits).where(F.col("edit_kind") == INSERT)))
-    trades = (
+    return (
         with_execution(entered)
         .select("edit_id", "trade_id", "symbol", F.col("trade_date").alias("bar_date"), "trade_price")
         .where(present(*BAR_KEY, "trade_price"))
-        .dropDuplicates(["edit_id"])
-        .withColumn("salt", F.pmod(F.hash("edit_id"), F.lit(JOIN_SALTS)))
     )
+
+
+def middle_prices(feed: DataFrame) -> DataFrame:
+    """The ``middle`` of each delivered bar that has a possible range."""
     low, high = finite(F.col("low_price")), finite(F.col("high_price"))
-    bars = (
-        tidy_prices(feed)
-        .where(present("symbol") & (low > 0) & (low <= high))
-        .select("delivery_id", *BAR_KEY, ((low + high) / 2).alias("middle"))
-        .dropDuplicates(["delivery_id"])
-        .withColumn("salt", F.explode(F.lit(list(range(JOIN_SALTS)))))
-    )
+    usable = tidy_prices(feed).where(present("symbol") & (low > 0) & (low <= high))
+    return usable.select("delivery_id", *BAR_KEY, ((low + high) / 2).alias("middle"))
+
+
+def checked_trades(trades: DataFrame, middles: DataFrame) -> DataFrame:
+    """Each entered trade's price against the middle of every delivered bar of its symbol and day."""
     ratio = F.col("trade_price") / F.col("middle")
-    return trades.join(bars, [*BAR_KEY, "salt"]).select(
+    return lookup(trades, middles, BAR_KEY).select(
         "edit_id",
         "delivery_id",
         "trade_id",

@@ -8,17 +8,17 @@ VALUE_SKETCH_BITS = 14
 
 
 def _statistics(name: str) -> Column:
-    # Hashing first lets the sketch take every type, and empty text, which it would skip.
-    hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
     return F.struct(
         F.lit(name).alias("column_name"),
         F.count("*").alias("row_count"),
         (F.count("*") - F.count(name)).alias("null_count"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(hashed, VALUE_SKETCH_BITS)).alias("distinct_values"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(name, VALUE_SKETCH_BITS)).alias("distinct_values"),
     )
 
 
 def column_profile(table: DataFrame) -> DataFrame:
     """Exact row and null counts and an estimate of the distinct values, one row per column."""
-    profile = table.agg(F.array(*map(_statistics, table.columns)).alias("columns"))
+    # Hashing first lets the sketch take every type, and empty text, which it would skip.
+    hashed = table.withColumns({name: F.when(F.col(name).isNotNull(), F.xxhash64(name)) for name in table.columns})
+    profile = hashed.agg(F.array(*map(_statistics, table.columns)).alias("columns"))
     return profile.select(F.inline("columns"))

@@ -139,7 +139,8 @@ def _sweep_in_pieces(rows: DataFrame, keys: Sequence[str], sweep: Sweep, cut_rat
     return (
         _sweep_whole(pieces.repartition(partitions, *piece_key), piece_key, sweep)
         .join(F.broadcast(carries), piece_key)
-        .select(*pieces.columns, *[each.combine(F.col("_carry")[name], F.col(name)).alias(name) for name, each in columns])
+        .withColumns({name: each.combine(F.col("_carry")[name], F.col(name)) for name, each in columns})
+        .select(*pieces.columns, *sweep.columns)
     )
 
 

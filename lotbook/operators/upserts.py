@@ -20,6 +20,8 @@ def changed_rows(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> D
     Both sides have one row per key. Null values are equal to each other.
     """
     values = F.struct(*[name for name in source.columns if name not in keys])
-    compared = source.join(target.select(*keys, values.alias("stored")), list(keys), "left")
+    # Narrowing the target first lets Spark scan it for a small source; an outer join would shuffle it whole.
+    stored = target.join(source, list(keys), "left_semi").select(*keys, values.alias("stored"))
+    compared = source.join(stored, list(keys), "left")
     outcome = first_that_holds({"inserted": ~present("stored"), "updated": values != F.col("stored")})
     return compared.select(*source.columns, outcome.alias("outcome")).where(present("outcome"))

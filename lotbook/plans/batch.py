@@ -1,7 +1,7 @@
 """The daily batch, whole and stage by stage: extract, clean, load, publish."""
 
 import logging
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,22 +11,23 @@ from lotbook.operators import cleaning
 from lotbook.operators import price_history as history
 from lotbook.operators.performance_view import performance_query
 from lotbook.operators.running import numbered
-from lotbook.schemas import BAR_KEY, SCHEMAS
+from lotbook.schemas import BAR_KEY, SCHEMAS, WAREHOUSE_TABLES
 from lotbook.session import run_together
 from lotbook.settings import DEFAULTS, Settings
-from lotbook.sources.catalog import Warehouse
+from lotbook.sources.catalog import Database
 from lotbook.sources.exports import read_tab
 from lotbook.sources.files import child
 from lotbook.sources.layers import CLEAN, RAW, Layers
 from lotbook.sources.scratch import output_folder
 from lotbook.sources.tables import read_table
+from lotbook.sources.warehouse import add_load, latest_load
 
 log = logging.getLogger(__name__)
 
 STAGES = ("extract", "clean", "load", "publish")
 METRICS_VIEW = "portfolio_metrics"
 
-# The warehouse tables, and the order in which their rows are numbered.
+# The order in which each table's rows are numbered.
 LOAD_ORDER = {"portfolio": ["sheet_row"], "cash": ["sheet_row"], "prices": BAR_KEY}
 
 
@@ -42,11 +43,13 @@ class DailyBatch:
         self._data_dir = data_dir
         self._settings = settings
         self.layers = Layers(spark, output_folder(spark, settings, "batch"))
+        self.warehouse_dir = settings.warehouse_dir or child(self.layers.root, "warehouse")
 
-    @property
-    def warehouse(self) -> Warehouse:
-        """The database that the batch loads."""
-        return Warehouse(self._spark, self._settings.database, child(self.layers.root, "warehouse"))
+    @cached_property
+    def database(self) -> Database:
+        """Where reporting tools find the tables and the view by name."""
+        # Dropping a database deletes its folder, so that must not be the one with the loads.
+        return Database(self._spark, self._settings.database, child(self.warehouse_dir, "database"))
 
     def run(self, first: str = STAGES[0], last: str = STAGES[-1]) -> None:
         """Run the stages from ``first`` through ``last``. A failure is raised and ends the run."""
@@ -69,7 +72,7 @@ class DailyBatch:
         def from_raw(dataset: str) -> None:
             self.clean_dataset(dataset, self.layers.read(RAW, dataset))
 
-        run_together(self._spark, [partial(from_raw, dataset) for dataset in LOAD_ORDER])
+        run_together(self._spark, [partial(from_raw, dataset) for dataset in WAREHOUSE_TABLES])
 
     def load(self) -> None:
         """Replace the rows of the three tables by the clean layer's, numbered from 1."""
@@ -77,14 +80,16 @@ class DailyBatch:
         def with_ids(table: str) -> DataFrame:
             return numbered(self.layers.read(CLEAN, table), LOAD_ORDER[table], SCHEMAS[table].names[0])
 
-        self.warehouse.refresh({table: partial(with_ids, table) for table in LOAD_ORDER})
+        self._attach(add_load(self._spark, self.warehouse_dir, with_ids))
 
     def publish(self) -> None:
         """Define the account's performance view over the tables."""
-        warehouse, settings = self.warehouse, self._settings
-        tables = warehouse.name_of("portfolio"), warehouse.name_of("prices")
+        tables, settings = (self.database.name_of("portfolio"), self.database.name_of("prices")), self._settings
+        if not self._spark.catalog.tableExists(tables[0]):
+            # A run that resumes here may have a catalog that did not outlive the run that loaded.
+            self._attach(latest_load(self._spark, self.warehouse_dir))
         query = performance_query(*tables, settings.account, settings.benchmark, settings.valuation_date)
-        warehouse.publish(METRICS_VIEW, query)
+        self.database.publish(METRICS_VIEW, query)
 
     def extract_tab(self, dataset: str) -> DataFrame:
         """Store the ``portfolio`` or ``cash`` tab, cell for cell, in the raw layer."""
@@ -110,12 +115,16 @@ class DailyBatch:
         layout = {"portfolio": TRADE_TAB, "cash": CASH_TAB}[dataset]
         return self.layers.store_screened(dataset, cleaning.screen_tab(raw, layout))
 
+    def _attach(self, load: str) -> None:
+        for table in WAREHOUSE_TABLES:
+            self.database.attach(table, load)
+
 
 def daily_batch(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run all stages of the batch and read the performance view over the fresh tables."""
     batch = DailyBatch(spark, data_dir, settings)
     batch.run()
-    return batch.warehouse.read(METRICS_VIEW)
+    return batch.database.read(METRICS_VIEW)
 
 
 def extract_trade_tab(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -174,9 +183,8 @@ def load_warehouse(spark: SparkSession, data_dir: str, settings: Settings = DEFA
         "cash": ["cash_id AS id", "account", "cash_date AS row_date", "cash_amount AS amount"],
         "prices": ["prices_id AS id", "symbol", "bar_date AS row_date", "adj_close AS amount"],
     }
-    warehouse = batch.warehouse
     parts = [
-        warehouse.read(table).selectExpr(f"'{table}' AS table_name", *columns)
+        batch.database.read(table).selectExpr(f"'{table}' AS table_name", *columns)
         for table, columns in listed.items()
     ]
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)

@@ -33,7 +33,7 @@ def merge_ledger_edits(spark: SparkSession, data_dir: str, settings: Settings =
     The table remembers which edit made each row, and keeps deleted trades as markers, so an older
     edit that arrives in a later run changes nothing.
     """
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir, settings)
     ledger = StoredTable(spark, output_folder(spark, settings, "merged_ledger"), ["trade_id"])
     ledger.create_if_absent(edits.opening_versions(books.table("portfolio")))
     arrived = edits.edit_versions(books.table("ledger_edits"))
@@ -44,7 +44,7 @@ def merge_ledger_edits(spark: SparkSession, data_dir: str, settings: Settings =
 
 def ledger_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store all versions of all trades with the time each was valid; late edits go in between."""
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir, settings)
     history = StoredTable(spark, output_folder(spark, settings, "ledger_history"), ["trade_id", "version"])
     history.create_if_absent(edits.opening_history(books.table("portfolio")))
     history.merge(edits.revised_history(history.read(), books.table("ledger_edits")))
@@ -58,7 +58,7 @@ def refresh_metrics_incrementally(
 
     An edit touches the account that it names and the one that its trade was in before.
     """
-    books, folder = Books(spark, data_dir), output_folder(spark, settings, "account_metrics")
+    books, folder = Books(spark, data_dir, settings), output_folder(spark, settings, "account_metrics")
     stored = StoredTable(spark, child(folder, "metrics"), HOLDING_KEY)
     ledger = EditedLedger(books.table("portfolio"), child(folder, "edits"))
 
@@ -80,7 +80,7 @@ def _upsert(table: StoredTable, opening: DataFrame, source: Callable[[], DataFra
 
 def upsert_prices(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Merge both feeds' latest bars into the stored prices; ``outcome`` is a bar's last change."""
-    books, folder = Books(spark, data_dir), output_folder(spark, settings, "merged_prices")
+    books, folder = Books(spark, data_dir, settings), output_folder(spark, settings, "merged_prices")
     feeds = books.table("price_feed"), books.table("index_feed")
     screened = cleaning.screen_bars(price_history.combined_feeds(*feeds, settings.benchmark))
     return _upsert(
@@ -92,7 +92,7 @@ def upsert_prices(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 def upsert_cash(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Merge the cash tab's balances into the stored ones; ``outcome`` is a balance's last change."""
-    books, folder = Books(spark, data_dir), output_folder(spark, settings, "merged_cash")
+    books, folder = Books(spark, data_dir, settings), output_folder(spark, settings, "merged_cash")
     screened = cleaning.screen_tab(books.table("raw_cash"), CASH_TAB)
     return _upsert(
         StoredTable(spark, child(folder, "table"), BALANCE_KEY),
@@ -103,7 +103,7 @@ def upsert_cash(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 
 def price_fetch_plan(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The date ranges to request from the vendor so that each traded symbol's history is whole."""
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir, settings)
     return price_history.fetch_plan(
         books.ledger, books.prices, settings.benchmark, settings.benchmark_start, settings.last_closed_day
     )
@@ -111,5 +111,5 @@ def price_fetch_plan(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 def price_restatements(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Symbols whose history must be fetched again because the vendor has changed adjusted closes."""
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir, settings)
     return price_history.restatements(books.prices, books.table("price_feed"))

@@ -1,39 +1,49 @@
-"""The warehouse tables of a data folder, in the form that the operators take."""
+"""A job's input tables, in the form that the operators take."""
+
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lotbook.operators.tidy import tidy_cash, tidy_ledger, tidy_prices
 from lotbook.operators.trades import complete_trades
+from lotbook.schemas import WAREHOUSE_TABLES
+from lotbook.settings import Settings
 from lotbook.sources.tables import read_table
+from lotbook.sources.warehouse import latest_load
 
 
 class Books:
-    """Lazy, tidied readers of ``portfolio``, ``prices`` and ``cash``."""
+    """Lazy readers of the input tables.
+
+    ``portfolio``, ``cash`` and ``prices`` come from ``tables_dir``: the warehouse's last load if the
+    settings name a warehouse, and otherwise ``data_dir``, like the tabs, feeds and edits.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings):
         self._spark = spark
         self._data_dir = data_dir
+        self.tables_dir = latest_load(spark, settings.warehouse_dir) if settings.warehouse_dir else data_dir
 
     def table(self, name: str) -> DataFrame:
         """Any input table, exactly as stored."""
-        return read_table(self._spark, self._data_dir, name)
+        return read_table(self._spark, self.tables_dir if name in WAREHOUSE_TABLES else self._data_dir, name)
 
-    @property
+    @cached_property
     def ledger(self) -> DataFrame:
-        """All ledger rows."""
+        """All ledger rows, tidied."""
         return tidy_ledger(self.table("portfolio"))
 
-    @property
+    @cached_property
     def trades(self) -> DataFrame:
         """The ledger's complete purchases and sales."""
         return complete_trades(self.ledger)
 
-    @property
+    @cached_property
     def prices(self) -> DataFrame:
-        """All loaded bars."""
+        """All loaded bars, tidied."""
         return tidy_prices(self.table("prices"))
 
-    @property
+    @cached_property
     def cash(self) -> DataFrame:
-        """All noted cash balances."""
+        """All noted cash balances, tidied."""
         return tidy_cash(self.table("cash"))

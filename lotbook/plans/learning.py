@@ -24,7 +24,7 @@ def _between(rows: DataFrame, day: str, after: date, through: date) -> DataFrame
 
 def symbol_risk_clusters(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Sort symbols into four asset classes by how much they move and how closely with the benchmark."""
-    return risk_clusters(benchmark_fits(Books(spark, data_dir).prices, settings.benchmark), ASSET_CLASSES)
+    return risk_clusters(benchmark_fits(Books(spark, data_dir, settings).prices, settings.benchmark), ASSET_CLASSES)
 
 
 def sale_propensity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -34,7 +34,7 @@ def sale_propensity(spark: SparkSession, data_dir: str, settings: Settings = DEF
     only from lots whose outcomes were known before that half year began.
     """
     learn_through, score_after, score_through, _ = settings.quarter_ends(7)[::2]
-    lots = labelled_lots(Books(spark, data_dir).trades)
+    lots = labelled_lots(Books(spark, data_dir, settings).trades)
     lots = materialize(lots.where(F.col("purchase_date") <= score_through))
     model = PropensityModel.fit(lots.where(F.col("purchase_date") <= learn_through))
     scored = _between(lots, "purchase_date", score_after, score_through)
@@ -44,7 +44,7 @@ def sale_propensity(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def volatility_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each symbol's forecast and actual mean daily move, per month of the last four full quarters."""
     learn_through, *_, score_through = settings.quarter_ends(5)
-    months = materialize(monthly_moves(Books(spark, data_dir).prices))
+    months = materialize(monthly_moves(Books(spark, data_dir, settings).prices))
     model = VolatilityModel.fit(months.where(F.col("month_start") <= learn_through))
     return _between(months, "month_start", learn_through, score_through).select(
         "symbol", "month_start", "previous_move", "actual_move", model.predicted_move().alias("predicted_move")
@@ -53,5 +53,5 @@ def volatility_forecast(spark: SparkSession, data_dir: str, settings: Settings =
 
 def trade_anomaly_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """All ledger entries ranked for review by how odd their price, amount, date and fields are."""
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir, settings)
     return anomaly_scores(books.ledger, books.prices)

@@ -12,51 +12,51 @@ TOP_HOLDINGS = 10
 
 def daily_returns(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Return from bar to bar and growth since the first, for each symbol and for the benchmark."""
-    return market.daily_returns(Books(spark, data_dir).prices, settings.benchmark)
+    return market.daily_returns(Books(spark, data_dir, settings).prices, settings.benchmark)
 
 
 def monthly_bars(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Open, high, low, close and volume per symbol and month."""
-    return market.monthly_bars(Books(spark, data_dir).prices)
+    return market.monthly_bars(Books(spark, data_dir, settings).prices)
 
 
 def rolling_price_statistics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The 50-bar and 200-bar averages, 52-week range and 21-bar volatility as of each bar."""
-    return market.rolling_statistics(Books(spark, data_dir).prices)
+    return market.rolling_statistics(Books(spark, data_dir, settings).prices)
 
 
 def max_drawdown(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The most that each symbol ever lost from a peak, and the days of peak, trough and recovery."""
-    return market.max_drawdowns(Books(spark, data_dir).prices)
+    return market.max_drawdowns(Books(spark, data_dir, settings).prices)
 
 
 def benchmark_beta(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each symbol's beta, yearly alpha, correlation and tracking error against the benchmark."""
-    fits = market.benchmark_fits(Books(spark, data_dir).prices, settings.benchmark)
+    fits = market.benchmark_fits(Books(spark, data_dir, settings).prices, settings.benchmark)
     return fits.select("symbol", "pairs", "beta", "alpha", "correlation", "tracking_error")
 
 
 def sale_timing(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How each sale's price compares with the best and worst closes of its holding period."""
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir, settings)
     return timing.sale_timing(books.trades, books.prices)
 
 
 def holding_correlations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The correlations of daily returns among each account's ten largest holdings."""
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir, settings)
     holdings = long_holdings(books.ledger, books.prices)
     return correlations.top_holding_correlations(holdings, books.prices, TOP_HOLDINGS)
 
 
 def account_value_at_risk(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """What each account's present holdings would have lost on the worst 5 percent of recent days."""
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir, settings)
     return risk.value_at_risk(long_holdings(books.ledger, books.prices), books.prices, settings.benchmark)
 
 
 def minimum_variance_weights(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The weights at which each account's present holdings would fluctuate least."""
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir, settings)
     holdings = long_holdings(books.ledger, books.prices)
     return risk.minimum_variance_weights(holdings, books.prices, settings.benchmark)

@@ -16,19 +16,19 @@ MIN_SYMBOLS = 5
 
 def approx_active_accounts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """About how many accounts traded each symbol in a month, and in the year up to it."""
-    return activity.active_accounts(Books(spark, data_dir).trades)
+    return activity.active_accounts(Books(spark, data_dir, settings).trades)
 
 
 def approx_sale_quantiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Low, median and high returns on sales and the median days held, per symbol and overall."""
-    return activity.sale_quantiles(Books(spark, data_dir).trades)
+    return activity.sale_quantiles(Books(spark, data_dir, settings).trades)
 
 
 def most_traded_symbols(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each quarter's symbols with one percent or more of its trades."""
-    return activity.frequent_symbols(Books(spark, data_dir).trades, FREQUENT_PERCENT)
+    return activity.frequent_symbols(Books(spark, data_dir, settings).trades, FREQUENT_PERCENT)
 
 
 def similar_accounts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Pairs of accounts with seven in ten symbols in common: model portfolios, or one ledger twice."""
-    return similarity.similar_accounts(Books(spark, data_dir).ledger, MIN_SIMILARITY, MIN_SYMBOLS)
+    return similarity.similar_accounts(Books(spark, data_dir, settings).ledger, MIN_SIMILARITY, MIN_SYMBOLS)

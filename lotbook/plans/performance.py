@@ -9,10 +9,9 @@ from lotbook.operators.trades import account_movements, in_account
 from lotbook.plans.inputs import Books
 from lotbook.schemas import ACCOUNT_LOT_KEY, HOLDING_KEY
 from lotbook.settings import DEFAULTS, Settings
-from lotbook.sources.catalog import Warehouse
+from lotbook.sources.catalog import Database
 from lotbook.sources.scratch import output_folder
 from lotbook.sources.snapshots import store_snapshots
-from lotbook.sources.tables import table_path
 
 BACKFILL_QUARTERS = 12
 
@@ -20,13 +19,15 @@ BACKFILL_QUARTERS = 12
 def _publish_view(
     spark: SparkSession, data_dir: str, settings: Settings, view: str, account: str | None
 ) -> DataFrame:
-    """Publish over the folder's tables, in a database apart from the one that the batch loads."""
-    warehouse = Warehouse(spark, f"{settings.database}_books", output_folder(spark, settings, "books"))
+    """Publish in a database of its own, so that the batch's tables and view are left alone."""
+    tables_dir = Books(spark, data_dir, settings).tables_dir
+    database = Database(spark, f"{settings.database}_books", output_folder(spark, settings, "books"))
     for table in ("portfolio", "prices"):
-        warehouse.attach(table, table_path(data_dir, table))
-    tables = warehouse.name_of("portfolio"), warehouse.name_of("prices")
+        database.attach(table, tables_dir)
+    tables = database.name_of("portfolio"), database.name_of("prices")
     query = performance_query(*tables, account, settings.benchmark, settings.valuation_date)
-    return warehouse.publish(view, query)
+    database.publish(view, query)
+    return database.read(view)
 
 
 def _reported(books: Books, settings: Settings) -> DataFrame:
@@ -56,7 +57,7 @@ def portfolio_metrics_by_account(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The performance view of each account, all in one table."""
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir, settings)
     return performance.metrics_by_account(
         books.ledger, books.prices, settings.benchmark, settings.valuation_date
     )
@@ -66,7 +67,7 @@ def portfolio_metrics_by_quarter(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, quarters: int = BACKFILL_QUARTERS
 ) -> DataFrame:
     """Store one account's performance as of each recent quarter end; other snapshots are kept."""
-    books, dates = Books(spark, data_dir), settings.quarter_ends(quarters)
+    books, dates = Books(spark, data_dir, settings), settings.quarter_ends(quarters)
     ledger = in_account(books.ledger, settings.account)
     metrics = performance.metrics_on_dates(ledger, books.prices, settings.benchmark, dates)
     return store_snapshots(metrics, output_folder(spark, settings, "quarterly_metrics"), dates)
@@ -74,60 +75,60 @@ def portfolio_metrics_by_quarter(
 
 def open_positions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The performance of the symbols that each account still holds."""
-    reported = _reported(Books(spark, data_dir), settings)
+    reported = _reported(Books(spark, data_dir, settings), settings)
     return reported.where("is_open").select("account", *rules.METRIC_COLUMNS)
 
 
 def closed_positions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The performance of the symbols that each account has sold out of."""
-    reported = _reported(Books(spark, data_dir), settings)
+    reported = _reported(Books(spark, data_dir, settings), settings)
     return reported.where("NOT is_open").select("account", *rules.METRIC_COLUMNS)
 
 
 def unrealized_totals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Cost, paper profit, benchmark profit and mean age of each open holding with prices."""
-    totals = _open_totals(Books(spark, data_dir), settings)
+    totals = _open_totals(Books(spark, data_dir, settings), settings)
     return totals.where("is_priced").select(*HOLDING_KEY, *rules.UNREALIZED_TOTALS)
 
 
 def vanished_symbols(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The cost and realized profit that the view omits because an open symbol has no bars."""
-    unpriced = _open_totals(Books(spark, data_dir), settings).where("NOT is_priced")
+    unpriced = _open_totals(Books(spark, data_dir, settings), settings).where("NOT is_priced")
     return unpriced.select(*HOLDING_KEY, "current_shares", "tot_unr_cost_basis", "tot_real_pl")
 
 
 def lot_purchases(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The shares bought or reinvested into each lot."""
-    purchases = account_movements(Books(spark, data_dir).ledger).where("NOT is_sale")
+    purchases = account_movements(Books(spark, data_dir, settings).ledger).where("NOT is_sale")
     return lots.shares_per_lot(purchases, "shares_purchased")
 
 
 def lot_sales(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The shares sold from each lot that a sale names, whether or not that lot exists."""
-    sales = account_movements(Books(spark, data_dir).ledger).where("is_sale")
+    sales = account_movements(Books(spark, data_dir, settings).ledger).where("is_sale")
     return lots.shares_per_lot(sales, "shares_sold")
 
 
 def lot_match(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each lot's purchased shares beside those sold from it."""
-    matched = lots.account_lots(Books(spark, data_dir).ledger)
+    matched = lots.account_lots(Books(spark, data_dir, settings).ledger)
     return matched.select(*ACCOUNT_LOT_KEY, "shares_purchased", "shares_sold")
 
 
 def lot_positions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """What is left of each lot, what it cost, how old it is, and the benchmark then and now."""
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir, settings)
     return performance.lot_positions(books.ledger, books.prices, settings.benchmark, settings.valuation_date)
 
 
 def open_holdings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The net shares of each symbol in each account, negative where more was sold than bought."""
-    return lots.open_holdings(Books(spark, data_dir).ledger)
+    return lots.open_holdings(Books(spark, data_dir, settings).ledger)
 
 
 def unrealized_lots(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The paper profit of each lot of an open holding, and the benchmark's on the same money."""
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir, settings)
     return performance.unrealized_lots(
         books.ledger, books.prices, settings.benchmark, settings.valuation_date
     )
@@ -135,40 +136,40 @@ def unrealized_lots(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 def realized_sales(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Cost, proceeds and holding time of each sale, with the benchmark on its two days."""
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir, settings)
     return performance.realized_sales(books.ledger, books.prices, settings.benchmark)
 
 
 def realized_totals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Realized profit per account and symbol, also for symbols that the view does not show."""
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir, settings)
     return performance.realized_totals(books.ledger, books.prices, settings.benchmark)
 
 
 def latest_price(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The adjusted close on each symbol's latest bar, at which its holdings are valued."""
-    return bars.latest_bars(Books(spark, data_dir).prices)
+    return bars.latest_bars(Books(spark, data_dir, settings).prices)
 
 
 def price_rank(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each symbol's loaded bars numbered from the latest back."""
-    return bars.recency_ranks(Books(spark, data_dir).prices)
+    return bars.recency_ranks(Books(spark, data_dir, settings).prices)
 
 
 def benchmark_series(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The benchmark's adjusted close on each day on which it has a bar."""
-    return benchmark.benchmark_series(Books(spark, data_dir).prices, settings.benchmark).drop("symbol")
+    return benchmark.benchmark_series(Books(spark, data_dir, settings).prices, settings.benchmark).drop("symbol")
 
 
 def latest_benchmark_price(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The last date of the price table and the benchmark's level on it, null if it has none."""
-    level = benchmark.closing_level(Books(spark, data_dir).prices, settings.benchmark)
+    level = benchmark.closing_level(Books(spark, data_dir, settings).prices, settings.benchmark)
     return level.withColumnRenamed("benchmark_now", "sp500_price")
 
 
 def benchmark_at_purchase(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The benchmark's level on exactly the day on which each lot was bought."""
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir, settings)
     levelled = performance.lots_with_benchmark(books.ledger, books.prices, settings.benchmark)
     return levelled.select(*ACCOUNT_LOT_KEY, F.col("benchmark_bought").alias("sp500_cost_basis"))
 
@@ -177,5 +178,5 @@ def benchmark_gain_nearest_day(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Benchmark profit per holding that also counts trades on days without a benchmark bar."""
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir, settings)
     return performance.benchmark_gain_nearest_day(books.ledger, books.prices, settings.benchmark)

@@ -10,12 +10,13 @@ from lotbook.operators import ledger_checks, price_checks
 from lotbook.operators.cleaning import faulty_cells
 from lotbook.operators.profile import column_profile
 from lotbook.plans.inputs import Books
+from lotbook.schemas import WAREHOUSE_TABLES
 from lotbook.settings import DEFAULTS, Settings
 
 
 def rejected_cells(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The cells of both tabs that keep their rows from being loaded, and what is wrong with each."""
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir, settings)
     per_tab = [
         faulty_cells(books.table(tab), layout).select(F.lit(tab).alias("tab"), "*")
         for tab, layout in {"raw_portfolio": TRADE_TAB, "raw_cash": CASH_TAB}.items()
@@ -25,57 +26,57 @@ def rejected_cells(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 def ledger_rule_violations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Trades with an unknown type, missing or impossible values, or fields of the wrong type of trade."""
-    return ledger_checks.rule_violations(Books(spark, data_dir).ledger)
+    return ledger_checks.rule_violations(Books(spark, data_dir, settings).ledger)
 
 
 def orphan_sales(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Sales that reduce no lot because they misname it, each with the lot most likely meant."""
-    return ledger_checks.orphan_sales(Books(spark, data_dir).ledger)
+    return ledger_checks.orphan_sales(Books(spark, data_dir, settings).ledger)
 
 
 def oversold_lots(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Lots that sales have overdrawn, and the first sale to do so."""
-    return ledger_checks.oversold_lots(Books(spark, data_dir).trades)
+    return ledger_checks.oversold_lots(Books(spark, data_dir, settings).trades)
 
 
 def duplicate_trades(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Ledger rows that are copies of an earlier entry."""
-    return ledger_checks.duplicate_trades(Books(spark, data_dir).ledger)
+    return ledger_checks.duplicate_trades(Books(spark, data_dir, settings).ledger)
 
 
 def off_market_trades(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Trades priced over five percent outside the market's range of the day."""
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir, settings)
     return ledger_checks.off_market_trades(books.trades, books.prices)
 
 
 def unpriced_holdings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Open holdings that cannot be valued, or only at an old price."""
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir, settings)
     return price_checks.unpriced_holdings(books.ledger, books.prices)
 
 
 def missing_benchmark_days(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Days whose trades drop out of the benchmark comparison for lack of a usable level."""
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir, settings)
     return price_checks.missing_benchmark_days(books.ledger, books.prices, settings.benchmark)
 
 
 def faulty_bars(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Loaded bars with missing or impossible values, or that a later load repeats or contradicts."""
-    return price_checks.faulty_bars(Books(spark, data_dir).prices)
+    return price_checks.faulty_bars(Books(spark, data_dir, settings).prices)
 
 
 def price_gaps(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The runs of trading days that are absent from the middle of a symbol's history."""
-    return price_checks.price_gaps(Books(spark, data_dir).prices, settings.benchmark)
+    return price_checks.price_gaps(Books(spark, data_dir, settings).prices, settings.benchmark)
 
 
 def warehouse_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rows, nulls and estimated distinct values of each column of the three tables, as stored."""
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir, settings)
     per_table = [
         column_profile(books.table(name)).select(F.lit(name).alias("table_name"), "*")
-        for name in ("portfolio", "cash", "prices")
+        for name in WAREHOUSE_TABLES
     ]
     return reduce(DataFrame.unionByName, per_table)

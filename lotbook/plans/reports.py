@@ -28,24 +28,24 @@ def _reported(books: Books, settings: Settings) -> DataFrame:
 
 def account_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The headline of each account: what it is worth, what it has made, and how that compares."""
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir, settings)
     return holdings_reports.account_summary(_reported(books, settings), books.cash)
 
 
 def allocation_weights(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each account's holdings by falling value, with their single and cumulative weights."""
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir, settings)
     return holdings_reports.allocation_weights(lots.long_holdings(books.ledger, books.prices))
 
 
 def best_and_worst_holdings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The five symbols of each account with the most profit beyond the benchmark's, and the least."""
-    return holdings_reports.best_and_worst(_reported(Books(spark, data_dir), settings), PLACES)
+    return holdings_reports.best_and_worst(_reported(Books(spark, data_dir, settings), settings), PLACES)
 
 
 def symbol_exposure(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How much of each symbol all accounts hold together, and how concentrated that is."""
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir, settings)
     return holdings_reports.symbol_exposure(lots.valued_holdings(books.ledger, books.prices))
 
 
@@ -56,17 +56,17 @@ def holding_age_bands(spark: SparkSession, data_dir: str, settings: Settings = D
 
 def reinvested_dividends(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The dividends put back into each holding, year by year."""
-    return activity.reinvested_dividends(Books(spark, data_dir).trades)
+    return activity.reinvested_dividends(Books(spark, data_dir, settings).trades)
 
 
 def trading_activity_rollup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Amounts bought, reinvested and sold by month, year, account and overall."""
-    return activity.activity_rollup(Books(spark, data_dir).trades)
+    return activity.activity_rollup(Books(spark, data_dir, settings).trades)
 
 
 def monthly_cash_balances(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each account's closing and mean cash for every month, also those in which none was noted."""
-    return cash.monthly_balances(Books(spark, data_dir).cash, settings.period_end)
+    return cash.monthly_balances(Books(spark, data_dir, settings).cash, settings.period_end)
 
 
 def dashboard_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -75,7 +75,7 @@ def dashboard_report(spark: SparkSession, data_dir: str, settings: Settings = DE
     It has a ``line`` for each holding, one for each ``section`` (open, closed, cash) and a total.
     All give value, cost, profit, benchmark profit and dividends, and the ratios that follow from them.
     """
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir, settings)
     amounts = dashboard.report_amounts(
         portfolio_metrics(spark, data_dir, settings),
         in_account(books.trades, settings.account),
@@ -92,7 +92,7 @@ def build_star_schema(spark: SparkSession, data_dir: str, settings: Settings = D
     Raises:
         ValueError: if a stored fact has a key that its dimension lacks.
     """
-    books, folder = Books(spark, data_dir), output_folder(spark, settings, "star")
+    books, folder = Books(spark, data_dir, settings), output_folder(spark, settings, "star")
     tables = books.ledger, books.cash, books.prices
 
     def store(contents: dict[str, DataFrame], prefix: str = "") -> dict[str, DataFrame]:

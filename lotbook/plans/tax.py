@@ -10,30 +10,30 @@ from lotbook.settings import DEFAULTS, Settings
 
 def realized_gains_by_year(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each account's statement of short-term and long-term gains and losses per year."""
-    return cost_basis.gains_by_year(Books(spark, data_dir).trades)
+    return cost_basis.gains_by_year(Books(spark, data_dir, settings).trades)
 
 
 def fifo_realized_gains(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each sale's gain under first-in-first-out, to compare with the lot that the ledger chose."""
-    return cost_basis.fifo_gains(Books(spark, data_dir).trades)
+    return cost_basis.fifo_gains(Books(spark, data_dir, settings).trades)
 
 
 def average_cost_basis(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each holding's remaining and sold cost under the moving average rule that funds use."""
-    return cost_basis.average_cost(Books(spark, data_dir).trades)
+    return cost_basis.average_cost(Books(spark, data_dir, settings).trades)
 
 
 def wash_sales(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Losses that may not be deducted because the symbol was bought again within thirty days."""
-    return washes.wash_sales(Books(spark, data_dir).trades)
+    return washes.wash_sales(Books(spark, data_dir, settings).trades)
 
 
 def wash_sale_adjusted_basis(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each lot's basis and holding period once washed losses have moved into their replacements."""
-    return wash_basis.adjusted_basis(Books(spark, data_dir).trades)
+    return wash_basis.adjusted_basis(Books(spark, data_dir, settings).trades)
 
 
 def dividend_reconciliation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The dividend that prices imply for each holder, beside the reinvestment booked that day."""
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir, settings)
     return dividends.reconciliation(books.trades, books.prices)

@@ -10,14 +10,14 @@ from lotbook.settings import DEFAULTS, Settings
 
 def daily_portfolio_value(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One account's positions at the last known close, plus its cash, for each trading day."""
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir, settings)
     trades, cash = in_account(books.trades, settings.account), in_account(books.cash, settings.account)
     return valuation.daily_value(trades, cash, books.prices, settings.benchmark)
 
 
 def month_end_account_values(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """What each account was worth at each month's end, and the net money spent on it by then."""
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir, settings)
     return valuation.month_end_values(books.trades, books.prices, settings.period_end)
 
 
@@ -25,13 +25,13 @@ def benchmark_shadow_portfolio(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each account's month-end worth had it bought and sold the benchmark for the same money."""
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir, settings)
     return valuation.shadow_portfolio(books.trades, books.prices, settings.benchmark, settings.period_end)
 
 
 def time_weighted_return(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each account's growth per year regardless of when money was added, beside the benchmark's."""
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir, settings)
     return account_returns.time_weighted_returns(
         books.trades, books.prices, settings.benchmark, settings.period_end
     )
@@ -39,10 +39,10 @@ def time_weighted_return(spark: SparkSession, data_dir: str, settings: Settings
 
 def money_weighted_return(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The yearly growth at which each account's purchases and sales compound to its closing value."""
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir, settings)
     return account_returns.money_weighted_returns(books.trades, books.prices, settings.period_end)
 
 
 def holding_spells(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each period from an account's opening a position to its selling out."""
-    return valuation.holding_spells(Books(spark, data_dir).trades)
+    return valuation.holding_spells(Books(spark, data_dir, settings).trades)

@@ -16,6 +16,8 @@ STORED_NUMBER = DecimalType(12, 4)
 SHARE_COUNT = DecimalType(18, 4)
 MONEY = DecimalType(18, 2)
 
+WAREHOUSE_TABLES = ["portfolio", "cash", "prices"]
+
 PRICE_COLUMNS = ["open_price", "high_price", "low_price", "close_price", "adj_close"]
 BAR_VALUES = [*PRICE_COLUMNS, "volume"]
 

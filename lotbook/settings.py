@@ -21,6 +21,8 @@ class Settings:
         feed_end: collect only bars before this day; ``None`` collects all.
         valuation_date: the day on which holdings are valued and aged.
         database: catalog database of the warehouse tables and their views.
+        warehouse_dir: where the batch loads ``portfolio``, ``cash`` and ``prices``, and other jobs read
+            them. With ``None`` the batch loads below its output and other jobs read their data folder.
         output_dir: shared folder under which jobs keep their tables. Runs with the same folder
             carry on from each other; ``None`` gives each run a new one in ``spark.checkpoint.dir``.
         trigger_interval: how often streams look for new files, such as ``"1 minute"``; with
@@ -33,6 +35,7 @@ class Settings:
     feed_end: date | None = None
     valuation_date: date = date(2022, 2, 1)
     database: str = "lotbook"
+    warehouse_dir: str | None = None
     output_dir: str | None = None
     trigger_interval: str | None = None
 

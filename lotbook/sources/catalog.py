@@ -1,59 +1,37 @@
 """Tables and views that reporting tools can read by name."""
 
-from collections.abc import Callable, Mapping
-from functools import partial
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
 
 from lotbook.functions.text import sql_name, sql_string
 from lotbook.schemas import SCHEMAS
-from lotbook.session import run_together
-from lotbook.sources.files import child, qualified
-
+from lotbook.sources.files import qualified
+from lotbook.sources.tables import table_path
 
-class Warehouse:
-    """A database in the session's catalog whose tables are Parquet folders.
 
-    A refresh writes new folders and then points the tables at them. Readers see the old rows until
-    the new ones are complete, and the folders of earlier loads are left as they are.
-    """
+class Database:
+    """A database in the session's catalog whose tables point at Parquet data that it does not own."""
 
-    def __init__(self, spark: SparkSession, database: str, folder: str):
+    def __init__(self, spark: SparkSession, name: str, folder: str):
         self._spark = spark
-        self._database = database
-        self._folder = qualified(spark, folder)
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(database)} LOCATION {sql_string(self._folder)}")
+        self._name = name
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(name)} LOCATION {sql_string(qualified(spark, folder))}")
 
     def name_of(self, table: str) -> str:
         """The full, quoted name of one of the database's tables or views."""
-        return sql_name(self._database, table)
+        return sql_name(self._name, table)
 
     def read(self, table: str) -> DataFrame:
         """The present rows of a table or view."""
         return self._spark.table(self.name_of(table))
 
-    def attach(self, table: str, path: str) -> None:
-        """Make the Parquet data at ``path`` the table's content, creating the table if it is absent."""
-        name, location = self.name_of(table), sql_string(qualified(self._spark, path))
-        columns = SCHEMAS[table].toDDL()
+    def attach(self, table: str, data_dir: str) -> None:
+        """Switch a table to its data in ``data_dir``, creating it with its declared types if it is absent."""
+        name, columns = self.name_of(table), SCHEMAS[table].toDDL()
+        location = sql_string(qualified(self._spark, table_path(data_dir, table)))
         self._spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION {location}")
         self._spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
         self._spark.catalog.refreshTable(name)
 
-    def refresh(self, contents: Mapping[str, Callable[[], DataFrame]]) -> None:
-        """Replace all rows of the named tables. None is switched unless all could be written."""
-        load = f"load-{uuid4().hex}"
-
-        def stage(table: str) -> None:
-            rows = contents[table]().select(*SCHEMAS[table].names).to(SCHEMAS[table])
-            rows.write.parquet(child(self._folder, table, load))
-
-        run_together(self._spark, [partial(stage, table) for table in contents])
-        for table in contents:
-            self.attach(table, child(self._folder, table, load))
-
-    def publish(self, view: str, query: str) -> DataFrame:
+    def publish(self, view: str, query: str) -> None:
         """Store a query as a view, replacing an older one. It reads the tables anew each time."""
         self._spark.sql(f"CREATE OR REPLACE VIEW {self.name_of(view)} AS {query}")
-        return self.read(view)

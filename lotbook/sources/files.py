@@ -48,9 +48,15 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*[F.lit(None).cast(each.dataType).alias(each.name) for each in schema]).limit(0)
 
 
-def read_if_present(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """A Parquet folder's rows; none if nothing has been written there yet."""
-    return spark.read.schema(schema).parquet(folder) if exists(spark, folder) else no_rows(spark, schema)
+def write_new(rows: DataFrame, folder: str) -> DataFrame:
+    """Write the rows to a Parquet folder that must not exist yet, and read them back."""
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether ``write_new`` finished writing the folder."""
+    return exists(spark, child(folder, "_SUCCESS"))
 
 
 def overwrite(rows: DataFrame, folder: str) -> DataFrame:

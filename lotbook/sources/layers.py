@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotbook.operators.cleaning import accepted_rows, rejected_rows
 from lotbook.sources.files import child, overwrite
+from lotbook.sources.scratch import persisted
 
 RAW, CLEAN, QUARANTINE = "raw", "clean", "quarantine"
 
@@ -37,9 +38,6 @@ class Layers:
         finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> DataFrame:
         """Quarantine the rejected rows; ``finish`` the others, store them as clean and read them back."""
-        screened = screened.persist()
-        try:
+        with persisted(screened):
             self.store(QUARANTINE, dataset, rejected_rows(screened))
             return self.store(CLEAN, dataset, finish(accepted_rows(screened)))
-        finally:
-            screened.unpersist()

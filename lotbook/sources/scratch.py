@@ -1,12 +1,14 @@
 """Working folders on the storage that all executors share."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lotbook.settings import Settings
-from lotbook.sources.files import child
+from lotbook.sources.files import child, write_new
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -39,7 +41,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The result outlives any executor, and later steps get column pruning and a true size.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "step")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return write_new(rows, new_folder(rows.sparkSession, "step"))
+
+
+@contextmanager
+def persisted(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows on the executors while several actions use them. Lost parts are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

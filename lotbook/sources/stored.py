@@ -88,18 +88,15 @@ class StoredTable:
         """The names of the last complete full copy and of the complete change sets after it."""
         live = []
         for name in reversed(files.names_in(self._spark, self._folder)):
-            if files.exists(self._spark, files.child(self._folder, name, "_SUCCESS")):
+            if files.is_complete(self._spark, files.child(self._folder, name)):
                 live.insert(0, name)
                 if name.endswith(_FULL):
                     return live
         return []
 
     def _write(self, rows: DataFrame, number: int, kind: str) -> DataFrame:
-        name = f"{number:010d}-{uuid4().hex}-{kind}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(files.child(self._folder, name))
         self._schemas[kind] = rows.schema
-        return self._scan(kind, [name])
+        return files.write_new(rows, files.child(self._folder, f"{number:010d}-{uuid4().hex}-{kind}"))
 
     def _scan(self, kind: str, names: Sequence[str]) -> DataFrame:
         reader = self._spark.read

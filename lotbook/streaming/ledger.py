@@ -8,42 +8,45 @@ from lotbook.operators import cleaning
 from lotbook.operators.lots import open_holdings
 from lotbook.operators.monitoring import hourly_activity
 from lotbook.operators.tidy import tidy_ledger
+from lotbook.plans.inputs import Books
 from lotbook.schemas import HOLDING_KEY, TRADE_VALUES
 from lotbook.settings import DEFAULTS, Settings
+from lotbook.sources.batch_log import BatchLog
 from lotbook.sources.edited_ledger import EditedLedger
-from lotbook.sources.files import child, read_if_present
-from lotbook.sources.layers import CLEAN, QUARANTINE, Layers
-from lotbook.sources.scratch import output_folder
+from lotbook.sources.files import child
+from lotbook.sources.layers import CLEAN, QUARANTINE
+from lotbook.sources.scratch import output_folder, persisted
 from lotbook.sources.stored import StoredTable
-from lotbook.sources.tables import read_table, stream_table
+from lotbook.sources.tables import stream_table
 from lotbook.streaming.runner import for_each_batch, run_stream
 
 
 def stream_ledger_ingest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Clean the trades tab's files as they arrive, and list every row with whether it was ``accepted``.
 
-    Each micro-batch adds its own partition to the clean table and to the quarantine. A batch that is
-    delivered again overwrites its partitions, so no row is doubled.
+    Loadable rows are appended to a clean table, and the others, as they were typed, to a quarantine.
     """
-    layers = Layers(spark, output_folder(spark, settings, "ledger_ingest"))
-    screened = cleaning.screen_tab(stream_table(spark, data_dir, "raw_portfolio"), TRADE_TAB)
+    folder = output_folder(spark, settings, "ledger_ingest")
+    raw = stream_table(spark, data_dir, "raw_portfolio")
+    screened = cleaning.screen_tab(raw, TRADE_TAB)
+    clean = BatchLog(spark, child(folder, CLEAN), cleaning.accepted_rows(screened).schema)
+    quarantine = BatchLog(spark, child(folder, QUARANTINE), raw.schema)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        layers.store_screened(child("portfolio", f"batch={batch_id}"), batch)
+        with persisted(batch):
+            clean.append(cleaning.accepted_rows(batch), batch_id)
+            quarantine.append(cleaning.rejected_rows(batch), batch_id)
 
-    run_stream(screened.writeStream.foreachBatch(append), layers.root, settings)
-
-    clean = read_if_present(spark, layers.path(CLEAN, "portfolio"), cleaning.accepted_rows(screened).schema)
-    held = read_if_present(spark, layers.path(QUARANTINE, "portfolio"), cleaning.rejected_rows(screened).schema)
-    return clean.select("sheet_row", F.lit(True).alias("accepted"), *TRADE_VALUES).unionByName(
-        held.select("sheet_row", F.lit(False).alias("accepted")), allowMissingColumns=True
-    )
+    run_stream(screened.writeStream.foreachBatch(append), folder, settings)
+    accepted = clean.read().select("sheet_row", F.lit(True).alias("accepted"), *TRADE_VALUES)
+    rejected = quarantine.read().select("sheet_row", F.lit(False).alias("accepted"))
+    return accepted.unionByName(rejected, allowMissingColumns=True)
 
 
 def stream_holdings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep a table of open holdings current, recomputing those that each batch of edits touches."""
     folder = output_folder(spark, settings, "live_holdings")
-    opening = read_table(spark, data_dir, "portfolio")
+    opening = Books(spark, data_dir, settings).table("portfolio")
     holdings = StoredTable(spark, child(folder, "holdings"), HOLDING_KEY)
     holdings.create_if_absent(open_holdings(tidy_ledger(opening)))
     ledger = EditedLedger(opening, child(folder, "edits"))

@@ -1,5 +1,7 @@
 """Streams over the vendor's price feed."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from lotbook.operators.monitoring import (
     QUOTE_ORDER,
     account_values,
     checked_trades,
+    entered_trades,
+    middle_prices,
     price_alerts,
     usable_quotes,
 )
@@ -18,7 +22,8 @@ from lotbook.plans.inputs import Books
 from lotbook.schemas import BAR_KEY, HOLDING_KEY
 from lotbook.session import run_together
 from lotbook.settings import DEFAULTS, Settings
-from lotbook.sources.files import child, read_if_present
+from lotbook.sources.batch_log import BatchLog
+from lotbook.sources.files import child
 from lotbook.sources.scratch import output_folder
 from lotbook.sources.stored import StoredTable
 from lotbook.sources.tables import stream_table
@@ -33,7 +38,7 @@ def _keep_newest(table: StoredTable, batch: DataFrame, order: list[str]) -> Data
 
 def stream_market_value(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep the latest prices current, and revalue the accounts that hold a symbol when it gets a bar."""
-    books, folder = Books(spark, data_dir), output_folder(spark, settings, "live_values")
+    books, folder = Books(spark, data_dir, settings), output_folder(spark, settings, "live_values")
     holdings = StoredTable(spark, child(folder, "holdings"), HOLDING_KEY)
     quotes = StoredTable(spark, child(folder, "quotes"), ["symbol"])
     values = StoredTable(spark, child(folder, "values"), ["account"])
@@ -80,12 +85,24 @@ def stream_price_alerts(spark: SparkSession, data_dir: str, settings: Settings =
 def stream_trade_price_check(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Join new trades to their day's bars as both arrive, appending each pair once to a table.
 
-    Either side may be any amount late, so the join has no watermark and keeps both in its state.
+    Either side may be any amount late, so neither can ever be forgotten. They are therefore kept in
+    tables and not in the state of a stream join, which could only grow and cannot split a hot key.
     """
     folder = output_folder(spark, settings, "trade_price_checks")
-    checked = checked_trades(
-        stream_table(spark, data_dir, "ledger_edits"), stream_table(spark, data_dir, "price_feed")
-    )
-    table = child(folder, "checks")
-    run_stream(checked.writeStream.format("parquet").option("path", table), folder, settings)
-    return read_if_present(spark, table, checked.schema)
+    trade_stream = entered_trades(stream_table(spark, data_dir, "ledger_edits"))
+    bar_stream = middle_prices(stream_table(spark, data_dir, "price_feed"))
+    trades = BatchLog(spark, child(folder, "trades"), trade_stream.schema)
+    bars = BatchLog(spark, child(folder, "bars"), bar_stream.schema)
+    checks = BatchLog(spark, child(folder, "checks"), checked_trades(trade_stream, bar_stream).schema)
+
+    def check(batch: DataFrame, batch_id: int) -> None:
+        sides = {"edit_id": trades, "delivery_id": bars}
+        new_trades, new_bars = run_together(
+            spark, [partial(log.append_unseen, batch.where(present(key)), key, batch_id) for key, log in sides.items()]
+        )
+        of_earlier_trades = checked_trades(trades.read(before=batch_id), new_bars)
+        checks.append(checked_trades(new_trades, bars.read()).unionByName(of_earlier_trades), batch_id)
+
+    both = trade_stream.unionByName(bar_stream, allowMissingColumns=True)
+    run_stream(both.writeStream.foreachBatch(check), folder, settings)
+    return checks.read()

@@ -35,13 +35,16 @@ def _in_order(rows: Iterable[Sequence]) -> list[tuple]:
     return sorted(map(tuple, rows), key=key)
 
 
+def _tolerant(value: object) -> object:
+    return pytest.approx(value, rel=1e-9, abs=1e-9) if isinstance(value, float) else value
+
+
 def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
     """Both have the same rows in any order: doubles up to noise, everything else exactly."""
     got, wanted = (_in_order(rows.collect() if isinstance(rows, DataFrame) else rows) for rows in (actual, expected))
     for got_row, wanted_row in zip(got, wanted, strict=False):
         if got_row != wanted_row:
-            tolerant = [pytest.approx(value, rel=1e-9, abs=1e-9) if isinstance(value, float) else value for value in wanted_row]
-            assert list(got_row) == tolerant, f"{got_row} is not {wanted_row}"
+            assert got_row == tuple(map(_tolerant, wanted_row)), f"{got_row} is not {wanted_row}"
     assert len(got) == len(wanted), f"{len(got)} rows are not {len(wanted)}"
 
 

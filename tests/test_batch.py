@@ -8,8 +8,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from lotbook.plans import batch as batch_jobs
-from lotbook.plans.batch import LOAD_ORDER, METRICS_VIEW, STAGES, DailyBatch
-from lotbook.schemas import SCHEMAS
+from lotbook.plans.batch import METRICS_VIEW, STAGES, DailyBatch
+from lotbook.plans.performance import open_holdings
+from lotbook.schemas import SCHEMAS, WAREHOUSE_TABLES
 from lotbook.sources.layers import CLEAN, QUARANTINE, RAW
 from tests.compare import assert_rows
 from tests.rows import INDEX, bar, buy, write_tables
@@ -28,7 +29,7 @@ def inputs(folder, shares="10"):
 
 
 def tables(batch: DailyBatch) -> dict[str, list]:
-    return {name: sorted(batch.warehouse.read(name).collect()) for name in LOAD_ORDER}
+    return {name: sorted(batch.database.read(name).collect()) for name in WAREHOUSE_TABLES}
 
 
 @pytest.fixture
@@ -39,15 +40,17 @@ def loaded(spark, tmp_path, kept):
 
 
 def test_layers_and_tables_have_their_own_forms(loaded):
-    assert {"Date", "Open", "High", "Low", "Close", "Adj Close", "Volume"} < set(loaded.layers.read(RAW, "prices").columns)
+    headers = set(loaded.layers.read(RAW, "prices").columns)
+    assert headers > {"Date", "Open", "High", "Low", "Close", "Adj Close", "Volume"}
     assert_rows(loaded.layers.read(QUARANTINE, "portfolio").select("sheet_row", "shares"), [(2, "many")])
     assert {name: len(rows) for name, rows in tables(loaded).items()} == {"portfolio": 1, "cash": 1, "prices": 4}
-    assert all(loaded.warehouse.read(name).schema == SCHEMAS[name] for name in LOAD_ORDER)
+    assert all(loaded.database.read(name).schema == SCHEMAS[name] for name in WAREHOUSE_TABLES)
 
 
 def test_run_stopped_after_every_stage_gives_the_same_tables(spark, tmp_path, kept, loaded):
     unbroken = tables(loaded)
     for stage in STAGES:
+        spark.sql("DROP DATABASE IF EXISTS lotbook CASCADE")
         DailyBatch(spark, str(tmp_path / "monday"), kept).run(first=stage, last=stage)
     assert tables(loaded) == unbroken
 
@@ -71,6 +74,8 @@ def test_load_that_fails_on_one_table_leaves_all_three_as_they_were(spark, tmp_p
     with pytest.raises(Exception, match="disk full"):
         DailyBatch(spark, inputs(tmp_path / "tuesday", shares="25"), kept).run()
     assert tables(loaded) == before
+    from_warehouse = replace(kept, warehouse_dir=loaded.warehouse_dir)
+    assert_rows(open_holdings(spark, str(tmp_path / "tuesday"), from_warehouse), [("ROTH IRA", "X", 10, 1)])
 
 
 def test_failed_extract_stops_the_run(spark, tmp_path, kept):

@@ -39,7 +39,8 @@ def test_fifo_equals_taking_shares_from_a_queue(spark, data_dir):
                 if taken < shares:
                     queue.appendleft((shares - taken, price))
             covered = trade["shares"] - missing
-            basis, named, proceeds = map(cents, (cost, covered * trade["purchase_price"], covered * trade["sell_price"]))
+            basis = cents(cost)
+            named, proceeds = (cents(covered * trade[price]) for price in ("purchase_price", "sell_price"))
             expected.append((trade["trade_id"], *holding, covered, missing, basis, named, proceeds, proceeds - basis))
     assert_rows(tax.fifo_realized_gains(spark, data_dir), expected)
 

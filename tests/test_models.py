@@ -68,8 +68,8 @@ def test_volatility_forecast_beats_last_month_without_seeing_the_future(spark, s
     result = learning.volatility_forecast(spark, sample_dir)
     assert_matches_sql(result.drop("predicted_move"), sample_dir, "scored_months")
     months = result.toPandas()
-    error, naive_error = ((months[name] - months.actual_move).abs().mean() for name in ("predicted_move", "previous_move"))
-    assert error <= 0.95 * naive_error
+    errors = months[["predicted_move", "previous_move"]].sub(months.actual_move, axis=0).abs().mean()
+    assert errors.predicted_move <= 0.95 * errors.previous_move
 
     prices = stored_rows(sample_dir, "prices")
     for row in prices:
@@ -91,7 +91,8 @@ def test_forecasts_cope_with_little_and_odd_history(spark, awkward_dir, tmp_path
 
 def test_planted_typing_mistakes_rise_to_the_top(spark, sample_dir, tmp_path):
     ledger = stored_rows(sample_dir, "portfolio")
-    buys = [row for row in ledger if row["transaction_type"] == "buy" and 0 < (row["shares"] or 0) < 1e4 and row["purchase_price"]]
+    buys = [row for row in ledger if row["transaction_type"] == "buy" and row["purchase_price"]]
+    buys = [row for row in buys if 0 < (row["shares"] or 0) < 10_000]
     planted = {}
     for number, row in enumerate(Random(0).sample(buys, 200)):
         column, factor, reason = [("purchase_price", 10, "odd_price"), ("shares", 1000, "odd_amount")][number % 2]
@@ -107,7 +108,8 @@ def test_planted_typing_mistakes_rise_to_the_top(spark, sample_dir, tmp_path):
 
 def test_every_entry_is_ranked_however_incomplete(spark, awkward_dir):
     scores = learning.trade_anomaly_scores(spark, awkward_dir).toPandas().sort_values("rank")
-    assert list(scores["rank"]) == sorted(scores.trade_id) == [row["trade_id"] for row in stored_rows(awkward_dir, "portfolio")]
+    assert sorted(scores.trade_id) == [row["trade_id"] for row in stored_rows(awkward_dir, "portfolio")]
+    assert list(scores["rank"]) == list(range(1, len(scores) + 1))
     assert np.isfinite(scores.score).all()
     assert scores.score.is_monotonic_decreasing
     assert scores.score.min() == pytest.approx(0, abs=1)

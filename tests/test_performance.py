@@ -1,7 +1,7 @@
 """Lot accounting on hand-computed cases, and the catalog view against the DataFrame operators."""
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from lotbook import Settings, crosscheck
 from lotbook.operators import rules
+from lotbook.operators.performance_view import performance_query
 from lotbook.plans import performance
 from tests.compare import assert_rows, database_of
-from tests.rows import INDEX, bar, buy, sell, write_tables
+from tests.rows import INDEX, bar, buy, frame, sell, write_tables
 
 BOUGHT, NO_BAR, ZERO_BAR, SOLD, LAST = "2020-02-03", "2020-02-08", "2020-02-10", "2021-02-03", "2022-01-31"
 
@@ -134,6 +135,13 @@ def test_view_takes_benchmark_and_valuation_date(spark, tmp_path):
     assert (row.tot_unr_sp_pl, row.avg_unr_yrs_held) == money("20", "10")
 
 
+def test_view_without_a_valuation_date_ages_lots_to_the_day_it_is_read(spark):
+    query = performance_query("{portfolio}", "{prices}", None, INDEX, None)
+    ledger = [buy("X", date.today() - timedelta(days=365), 1, 1)]
+    view = spark.sql(query, portfolio=frame(spark, "portfolio", ledger), prices=frame(spark, "prices", PRICES))
+    assert_rows(view.select("avg_unr_yrs_held"), [(1,)])
+
+
 def test_benchmark_has_no_present_level_when_another_symbol_has_a_later_bar(spark, tmp_path):
     folder = write_tables(tmp_path, portfolio=[LOT], prices=[*PRICES, bar(None, "2022-02-01", 1)])
     (row,) = performance.portfolio_metrics(spark, folder).collect()

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from lotbook import Settings
 from lotbook.operators.keyed import last_per_key, lookup
 from lotbook.operators.running import MAX_GROUP_ROWS_CONF, after, before, highest, lowest, numbered, swept, total
 from lotbook.plans.inputs import Books
@@ -69,7 +70,7 @@ def test_rows_are_numbered_densely_across_partitions(spark, set_conf, count):
 
 
 def test_filters_and_columns_reach_the_scan(spark, sample_dir, capsys):
-    Books(spark, sample_dir).trades.select("symbol").explain("formatted")
+    Books(spark, sample_dir, Settings()).trades.select("symbol").explain("formatted")
     plan = capsys.readouterr().out
     assert "GreaterThan(shares,0.0000)" in plan
     assert "trade_id" not in plan
