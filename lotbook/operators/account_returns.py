@@ -2,8 +2,6 @@
 
 from datetime import date
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +18,7 @@ MIN_CAPITAL = 100
 # miss the closing value at both ends for there to be one.
 GROWTH_BOUNDS = (0.01, 100.0)
 BRACKET_MARGIN = 0.01
-BISECTIONS = 56
+BISECTIONS = 50
 
 
 def time_weighted_returns(trades: DataFrame, prices: DataFrame, benchmark: str, through: date) -> DataFrame:
@@ -58,31 +56,19 @@ def time_weighted_returns(trades: DataFrame, prices: DataFrame, benchmark: str,
 
 
 def _annual_growth(flows: Column, closing_value: Column) -> Column:
-    """The factor at which an array of ``(years, amount)`` compounds to the closing value.
+    """The factor at which an array of ``(years, amount)`` compounds to the closing value, by bisection."""
 
-    All accounts of an Arrow batch are bisected together; SQL could only interpret the loop per flow.
-    """
+    def excess(growth: Column) -> Column:
+        return F.aggregate(flows, -closing_value, lambda total, flow: total + flow["amount"] * growth ** flow["years"])
+
+    def halve(low: Column, half_width: Column) -> Column:
+        middle = low + half_width
+        return F.when(excess(middle) < 0, middle).otherwise(low)
 
-    @F.arrow_udf("double")
-    def bisect(flow_lists: pa.Array, values: pa.Array) -> pa.Array:
-        years, amounts = (field.to_numpy() for field in flow_lists.flatten().flatten())
-        owner = np.repeat(np.arange(len(values)), flow_lists.value_lengths().to_numpy())
-        target = values.to_numpy()
-
-        def excess(growth: np.ndarray) -> np.ndarray:
-            grown = amounts * np.exp(years * np.log(growth)[owner])
-            return np.bincount(owner, grown, len(target)) - target
-
-        low, high = (np.full(len(target), bound) for bound in GROWTH_BOUNDS)
-        with np.errstate(over="ignore", invalid="ignore"):
-            has_root = (excess(low) < -BRACKET_MARGIN) & (excess(high) > BRACKET_MARGIN)
-            for _ in range(BISECTIONS):
-                middle = (low + high) / 2
-                too_slow = excess(middle) < 0
-                low, high = np.where(too_slow, middle, low), np.where(too_slow, high, middle)
-        return pa.array((low + high) / 2, mask=~has_root)
-
-    return bisect(flows, closing_value)
+    lowest, highest = map(F.lit, GROWTH_BOUNDS)
+    half_widths = F.transform(F.sequence(F.lit(1), F.lit(BISECTIONS)), lambda step: (highest - lowest) / 2**step)
+    has_root = (excess(lowest) < -BRACKET_MARGIN) & (excess(highest) > BRACKET_MARGIN)
+    return F.when(has_root, F.aggregate(half_widths, lowest, halve))
 
 
 def money_weighted_returns(trades: DataFrame, prices: DataFrame, through: date) -> DataFrame:

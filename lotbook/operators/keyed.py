@@ -35,8 +35,10 @@ def lookup(
     Spark broadcasts the table if it finds it small. Otherwise adaptive execution splits the hot
     partitions, but only in a join that has its two shuffles to itself: not if the table was just
     grouped by the keys, or the result is about to be. Joining on the keys' hash as well gives the
-    join a partitioning of its own in those cases too. Key types must agree on both sides.
+    join a partitioning of its own in those cases too.
     """
+    if unlike := [key for key in keys if rows.schema[key].dataType != table.schema[key].dataType]:
+        raise TypeError(f"equal values of different types hash differently; cast these keys alike: {unlike}")
     theirs = {key: f"_their_{key}" for key in keys}
     same_hash = F.xxhash64(*theirs) == F.xxhash64(*theirs.values())
     same_keys = [

@@ -1,4 +1,8 @@
-"""Finding ledger rows that load without error but would mislead the reports."""
+"""Finding ledger rows that load without error but would mislead the reports.
+
+Faults are rare. Their keys are found by aggregation and materialized, which shows Spark how few they
+are before it decides whether the ledger has to be shuffled to pick out their rows.
+"""
 
 from decimal import Decimal
 
@@ -8,7 +12,7 @@ from pyspark.sql import functions as F
 from lotbook.functions.flags import all_that_hold
 from lotbook.functions.numbers import or_zero
 from lotbook.operators.bars import daily_bars, symbol_history
-from lotbook.operators.keyed import lookup, present, top_per_key
+from lotbook.operators.keyed import having_keys, lookup, present, top_per_key
 from lotbook.operators.lots import lot_balances
 from lotbook.operators.running import after, before, highest, lowest, swept, total
 from lotbook.operators.trades import BUY, REINVESTMENT, SELL, TRADE_TYPES, is_type, share_movements
@@ -43,7 +47,7 @@ def rule_violations(ledger: DataFrame) -> DataFrame:
 def duplicate_trades(ledger: DataFrame) -> DataFrame:
     """Rows that repeat all values of an earlier row, with that row's id and the number of copies."""
     filled = ledger.dropna(how="all", subset=TRADE_VALUES)
-    repeated = (
+    repeated = materialize(
         filled.groupBy(*TRADE_VALUES)
         .agg(F.min("trade_id").alias("original_id"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
@@ -57,10 +61,10 @@ def duplicate_trades(ledger: DataFrame) -> DataFrame:
 
 def oversold_lots(trades: DataFrame) -> DataFrame:
     """Lots with more shares sold than bought, and the sale at which they first ran out."""
-    oversold = lot_balances(trades).where(F.col("current_shares") < 0)
     lot = [*ACCOUNT_LOT_KEY, "shares_purchased", "shares_sold"]
+    oversold = materialize(lot_balances(trades).where(F.col("current_shares") < 0).select(*lot))
     all_sales = trades.where("is_sale").select(*ACCOUNT_LOT_KEY, "sell_date", "trade_id", "shares")
-    sales = materialize(lookup(all_sales, oversold.select(*lot), ACCOUNT_LOT_KEY))
+    sales = materialize(lookup(all_sales, oversold, ACCOUNT_LOT_KEY))
 
     order = ["sell_date", "trade_id"]
     return (
@@ -78,14 +82,17 @@ def oversold_lots(trades: DataFrame) -> DataFrame:
 
 def orphan_sales(ledger: DataFrame) -> DataFrame:
     """Sales that match no lot, each with the nearest lot of the same account and symbol."""
-    movements = share_movements(ledger)
-    lots = movements.where(~F.col("is_sale") & present(*ACCOUNT_LOT_KEY)).select(*ACCOUNT_LOT_KEY)
-    sales = movements.where("is_sale").select("trade_id", *ACCOUNT_LOT_KEY, "shares")
-    orphans = materialize(lookup(sales, lots.distinct(), ACCOUNT_LOT_KEY, "left_anti"))
+    movements, has_key = share_movements(ledger), present(*ACCOUNT_LOT_KEY)
+    keys = movements.where(has_key).groupBy(*ACCOUNT_LOT_KEY).agg(F.bool_and("is_sale").alias("is_unmatched"))
+    unmatched = materialize(keys.where("is_unmatched"))
 
-    wanted = orphans.where(present(*ACCOUNT_LOT_KEY)).select(*ACCOUNT_LOT_KEY).distinct()
-    candidates = lookup(lots, wanted.select(*HOLDING_KEY).distinct(), HOLDING_KEY, "left_semi")
-    return lookup(orphans, _nearest_lots(wanted, materialize(candidates.distinct())), ACCOUNT_LOT_KEY, "left")
+    purchases = movements.where(has_key & ~F.col("is_sale")).select(*ACCOUNT_LOT_KEY)
+    lots = materialize(having_keys(purchases, unmatched.select(*HOLDING_KEY).distinct()).distinct())
+    suggestions = _nearest_lots(unmatched.select(*ACCOUNT_LOT_KEY), lots)
+
+    sales = movements.where("is_sale").select("trade_id", *ACCOUNT_LOT_KEY, "shares")
+    orphans = lookup(sales, unmatched, ACCOUNT_LOT_KEY, "left").where(~has_key | F.col("is_unmatched"))
+    return lookup(orphans.select(*sales.columns), suggestions, ACCOUNT_LOT_KEY, "left")
 
 
 def _nearest_lots(wanted: DataFrame, lots: DataFrame) -> DataFrame:

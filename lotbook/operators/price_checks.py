@@ -11,11 +11,13 @@ from lotbook.operators.keyed import lookup, present
 from lotbook.operators.lots import valued_holdings
 from lotbook.operators.trades import on_purchases, on_sales, share_movements
 from lotbook.schemas import BAR_KEY, BAR_VALUES, HOLDING_KEY, PRICE_COLUMNS
+from lotbook.sources.scratch import materialize
 
 
 def faulty_bars(prices: DataFrame) -> DataFrame:
     """One row for each loaded bar and ``fault`` found in it."""
-    final_loads = (
+    # Few days are loaded twice. Once they are materialized Spark knows it, and need not shuffle the bars again.
+    final_loads = materialize(
         prices.where(present(*BAR_KEY))
         .groupBy(*BAR_KEY)
         .agg(F.count("*").alias("loads"), F.max("prices_id").alias("final_id"), *last_loaded(*BAR_VALUES))

@@ -16,7 +16,6 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from lotbook.functions.numbers import TICKS_PER_UNIT, cents, or_zero, share_count
 from lotbook.operators.keyed import lookup
@@ -29,13 +28,9 @@ from lotbook.sources.scratch import materialize
 _BLOCK_KEY = [*HOLDING_KEY, "purchase_date"]
 _AMOUNTS = ["loss_disallowed", "loss_carried_in", "deferred_loss", "carried_days"]
 _ADJUSTMENTS = pa.schema(
-    {
-        "account": pa.string(),
-        "symbol": pa.string(),
-        "purchase_date": pa.date32(),
-        **dict.fromkeys(_AMOUNTS, pa.float64()),
-    }
+    {"account": "string", "symbol": "string", "purchase_date": "date32", **dict.fromkeys(_AMOUNTS, "double")}
 )
+_ADJUSTMENTS_DDL = "account string, symbol string, purchase_date date, " + ", ".join(f"{x} double" for x in _AMOUNTS)
 _BATCH_ROWS = 10_000
 
 
@@ -145,7 +140,7 @@ def _block_adjustments(blocks: DataFrame, sales: DataFrame) -> DataFrame:
         .select(*_Event._fields)
         .repartition(*HOLDING_KEY)
         .sortWithinPartitions(*HOLDING_KEY, "sold_on", "bought_on")
-        .mapInArrow(ship_with_tasks(_adjusted_blocks), from_arrow_schema(_ADJUSTMENTS))
+        .mapInArrow(ship_with_tasks(_adjusted_blocks), _ADJUSTMENTS_DDL)
     )
 
 

@@ -23,7 +23,7 @@ from lotbook.settings import DEFAULTS, Settings
 from lotbook.sources.edited_ledger import EditedLedger
 from lotbook.sources.files import child
 from lotbook.sources.layers import Layers
-from lotbook.sources.scratch import output_folder
+from lotbook.sources.scratch import materialize, output_folder
 from lotbook.sources.stored import StoredTable
 
 
@@ -67,7 +67,9 @@ def refresh_metrics_incrementally(
         return rows.withColumn("touched", F.lit(touched))
 
     stored.create_if_absent(metrics(books.ledger, touched=False))
-    ledger.apply(books.table("ledger_edits"), stored, ["account"], partial(metrics, touched=True))
+    arrived = books.table("ledger_edits")
+    # The metrics read their ledger three times, so the touched accounts' rows are picked out only once.
+    ledger.apply(arrived, stored, ["account"], lambda rows: metrics(materialize(rows), touched=True))
     return stored.read()
 
 

@@ -1,17 +1,52 @@
-"""Every job whose result SQL can state gives that result."""
+"""Every job whose result SQL can state gives that result, by a plan that can scale."""
+
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrame
 
-from lotbook import crosscheck
+from lotbook import Settings, crosscheck
 from lotbook.jobs import JOBS
+from lotbook.operators.running import MAX_GROUP_ROWS_CONF
 from tests.compare import assert_matches_sql
 
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
+# The awkward tables also get an awkward session, since no result may depend on these settings.
+SESSION_CONF = {
+    "sample": {},
+    "awkward": {
+        MAX_GROUP_ROWS_CONF: "3",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.session.timeZone": "Asia/Kathmandu",
+    },
+}
+
+
+@pytest.fixture(scope="module", params=SESSION_CONF)
+def runs(request, spark) -> Iterator[tuple[str, dict[str, Future]]]:
+    """A data folder and the selected jobs' results. Such small jobs leave most cores idle, so several run at once."""
+    data_dir, session = request.getfixturevalue(f"{request.param}_dir"), spark.newSession()
+    for key, value in SESSION_CONF[request.param].items():
+        session.conf.set(key, value)
+
+    def run(name: str) -> DataFrame:
+        result = JOBS[name](session, data_dir, Settings(database=name))
+        result.collect()
+        return result
+
+    cases = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
+    selected = [case["name"] for case in cases if case["runs"] == request.param]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield data_dir, {name: pool.submit(run, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name in crosscheck.statement_files()])
-def test_job_matches_its_sql(spark, name, data_dir, capsys):
-    result = JOBS[name](spark, data_dir)
+def test_job_matches_its_sql(runs, name, capsys):
+    data_dir, results = runs
+    result = results[name].result()
     assert_matches_sql(result, data_dir, name)
 
     result.explain()

@@ -57,6 +57,13 @@ def test_lookup_lets_spark_split_a_hot_key_between_two_aggregations(skewed, set_
     assert "skew=true" in capsys.readouterr().out
 
 
+def test_lookup_matches_null_keys_only_on_request_and_refuses_unlike_types(skewed):
+    days = skewed.select("day").distinct()
+    assert lookup(skewed, days, ["day"]).count() < lookup(skewed, days, ["day"], nulls_match=True).count() == ROWS
+    with pytest.raises(TypeError, match="day"):
+        lookup(skewed, days.select(F.col("day").cast("long")), ["day"])
+
+
 def test_last_row_per_key_is_picked_before_the_shuffle_too(skewed, capsys):
     last_per_key(skewed, ["key"], ["day", "id"]).explain()
     assert "1, Partial" in capsys.readouterr().out
