@@ -1,13 +1,16 @@
 """The calculated columns and measures of the performance report."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotbook.functions.numbers import cents, money_sum, or_zero
 from lotbook.operators.bars import latest_bars
-from lotbook.operators.cash import latest_balances
+from lotbook.operators.cash import latest_balances, monthly_balances
 from lotbook.operators.holdings_reports import with_overall_figures
 from lotbook.operators.trades import REINVESTMENT, is_type, trade_amount
+from lotbook.operators.valuation import month_end_values, shadow_portfolio
 
 # Amounts that add up from holdings to the total. Ratios are worked out from them on each line.
 ADDITIVE = [
@@ -84,3 +87,24 @@ def with_measures(amounts: DataFrame) -> DataFrame:
         years.alias("years_held"),
         yearly.alias("yearly_return"),
     )
+
+
+def value_history(trades: DataFrame, cash: DataFrame, prices: DataFrame, benchmark: str, through: date) -> DataFrame:
+    """The report's chart: holdings, cash and money put in per month end, beside the benchmark alternative."""
+    month = ["account", "month_end"]
+    holdings, cash_amount = cents(or_zero("market_value")), cents(or_zero("closing_balance"))
+    benchmark_value = cents(F.col("shadow_value"))
+    return (
+        month_end_values(trades, prices, through)
+        .join(shadow_portfolio(trades, prices, benchmark, through), month)
+        .join(monthly_balances(cash, through), month, "full")
+        .select(
+            "month_end",
+            holdings.alias("market_value"),
+            cash_amount.alias("cash_amount"),
+            cents(holdings + cash_amount).alias("total_value"),
+            cents(or_zero("net_invested")).alias("net_invested"),
+            benchmark_value.alias("benchmark_value"),
+            cents(holdings - benchmark_value).alias("lead_over_benchmark"),
+        )
+    )

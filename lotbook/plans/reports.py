@@ -72,18 +72,23 @@ def monthly_cash_balances(spark: SparkSession, data_dir: str, settings: Settings
 def dashboard_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Refresh one account's stored report from the three tables and the performance view.
 
-    It has a ``line`` for each holding, one for each ``section`` (open, closed, cash) and a total.
-    All give value, cost, profit, benchmark profit and dividends, and the ratios that follow from them.
+    The page ``holdings``, which is returned, has a ``line`` for each holding, one for each ``section``
+    (open, closed, cash) and a total. All give value, cost, profit, benchmark profit and dividends, and
+    the ratios that follow from them. The page ``history`` has the account's worth at each month end.
     """
-    books = Books(spark, data_dir, settings)
-    amounts = dashboard.report_amounts(
-        portfolio_metrics(spark, data_dir, settings),
-        in_account(books.trades, settings.account),
-        in_account(books.cash, settings.account),
-        books.prices,
-    )
-    report = dashboard.with_measures(materialize(amounts))
-    return overwrite(report, output_folder(spark, settings, "dashboard"))
+    books, folder = Books(spark, data_dir, settings), output_folder(spark, settings, "dashboard")
+    tables = in_account(books.trades, settings.account), in_account(books.cash, settings.account), books.prices
+
+    def holdings_page() -> DataFrame:
+        amounts = dashboard.report_amounts(portfolio_metrics(spark, data_dir, settings), *tables)
+        return overwrite(dashboard.with_measures(materialize(amounts)), child(folder, "holdings"))
+
+    def history_page() -> DataFrame:
+        months = dashboard.value_history(*tables, settings.benchmark, settings.period_end)
+        return overwrite(months, child(folder, "history"))
+
+    holdings, _ = run_together(spark, [holdings_page, history_page])
+    return holdings
 
 
 def build_star_schema(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

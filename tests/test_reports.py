@@ -1,6 +1,7 @@
 """The star schema and the dashboard."""
 
 from collections import Counter
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,14 +46,21 @@ def test_dashboard_adds_up_to_the_account_summary(spark, data_dir):
     assert sum(line.weight for line in parts) == pytest.approx(1)
 
 
-def test_dashboard_measures_of_a_single_holding(spark, tmp_path):
+def test_dashboard_measures_of_a_single_holding(spark, tmp_path, kept):
     folder = write_tables(
         tmp_path,
         portfolio=[buy("X", "2020-02-01", 9, 10), buy("X", "2020-02-01", 1, 10, kind="reinvestment")],
-        prices=[bar("X", "2022-01-31", 12.1), bar(INDEX, "2020-02-01", 100), bar(INDEX, "2022-01-31", 150)],
+        prices=[
+            *[bar("X", day, price) for day, price in (("2021-12-31", 11), ("2022-01-31", 12.1))],
+            *[bar(INDEX, day, level) for day, level in (("2020-02-01", 100), ("2021-12-31", 120), ("2022-01-31", 150))],
+        ],
         cash=[{"account": "roth ira", "cash_date": "2021-12-31", "cash_amount": 121}],
     )
-    (line,) = reports.dashboard_report(spark, folder).where("line = 'holding'").collect()
+    (line,) = reports.dashboard_report(spark, folder, kept).where("line = 'holding'").collect()
     assert line.dividends == 10
     measures = (line.weight, line.total_return, line.benchmark_return, line.years_held, line.yearly_return)
     assert measures == pytest.approx((0.5, 0.21, 0.5, 2, 0.1))
+
+    history = sorted(spark.read.parquet(f"{kept.output_dir}/dashboard/history").collect())
+    assert len(history) == 23
+    assert history[-1] == (date(2021, 12, 31), 110, 121, 231, 100, 108, 2)
