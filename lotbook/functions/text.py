@@ -20,6 +20,23 @@ def canonical_literal(name: str) -> Column:
     return canonical(F.lit(name))
 
 
+def canonical_sql(text: str) -> str:
+    """``canonical`` for a SQL expression."""
+    return f"upper(nullif(trim({text}), ''))"
+
+
+def is_named_sql(column: str, name: str) -> str:
+    """A SQL condition: stored text, which need not be tidy, is a spelling of ``name``.
+
+    Parquet cannot evaluate that, but it can skip row groups by the first character, which must be a
+    space, the name's own in either case, or one outside ASCII whose capital might be that.
+    """
+    initial = name.strip(" ").upper()[:1]
+    starts = [f"startswith({column}, {sql_string(start)})" for start in sorted({" ", initial, initial.lower()})]
+    possible = " OR ".join([*starts, f"{column} > '~'"])
+    return f"(({possible}) AND {canonical_sql(column)} = {canonical_sql(sql_string(name))})"
+
+
 def sql_string(text: str) -> str:
     """A Spark SQL literal, for statements that allow no parameter markers.
 

@@ -4,19 +4,16 @@ A series has at most one row per calendar day, whatever the size of the price ta
 rows for a century. It is therefore always broadcast.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotbook.functions.text import canonical_literal
+from lotbook.functions.text import is_named_sql
 from lotbook.operators.bars import daily_bars, positive_bars, symbol_history
-from lotbook.operators.keyed import present
 
 
 def is_benchmark(benchmark: str) -> Column:
-    """True on the benchmark's rows."""
-    return F.col("symbol") == canonical_literal(benchmark)
+    """True on the benchmark's rows of the price table."""
+    return F.expr(is_named_sql("stored_symbol", benchmark))
 
 
 def benchmark_series(prices: DataFrame, benchmark: str) -> DataFrame:
@@ -29,15 +26,13 @@ def usable_series(prices: DataFrame, benchmark: str) -> DataFrame:
     return positive_bars(prices.where(is_benchmark(benchmark)), "adj_close")
 
 
-def closing_level(prices: DataFrame, benchmark: str, scope: Sequence[str] = ()) -> DataFrame:
-    """The last date of all ``prices`` and ``benchmark_now``, the benchmark's level on that date.
+def closing_level(prices: DataFrame, benchmark: str) -> DataFrame:
+    """One row: the last date of all ``prices`` and ``benchmark_now``, the benchmark's level on that date.
 
-    The level is null if only other symbols have a bar that day. One row per value of ``scope``.
+    The level is null if only other symbols have a bar that day.
     """
-    bar = F.struct("bar_date", is_benchmark(benchmark).alias("is_benchmark"), "prices_id", "adj_close")
-    last = prices.where(present("bar_date")).groupBy(*scope).agg(F.max(bar).alias("last"))
-    level = F.when(F.col("last.is_benchmark"), F.col("last.adj_close"))
-    return last.select(*scope, "last.bar_date", level.alias("benchmark_now"))
+    last_day = prices.agg(F.max("bar_date").alias("bar_date"))
+    return with_level(last_day, benchmark_series(prices, benchmark), benchmark_now="bar_date")
 
 
 def with_level(rows: DataFrame, series: DataFrame, **days: str) -> DataFrame:

@@ -8,7 +8,7 @@ from lotbook.functions.numbers import finite, or_zero, share_count
 from lotbook.operators.bars import previous
 from lotbook.operators.edits import INSERT, tidy_edits
 from lotbook.operators.keyed import lookup, present
-from lotbook.operators.tidy import tidy_ledger, tidy_prices
+from lotbook.operators.tidy import tidy_feed, tidy_ledger
 from lotbook.operators.trades import share_movements, with_execution
 from lotbook.schemas import BAR_KEY, STORED_NUMBER
 
@@ -91,7 +91,7 @@ def entered_trades(edits: DataFrame) -> DataFrame:
 def middle_prices(feed: DataFrame) -> DataFrame:
     """The ``middle`` of each delivered bar that has a possible range."""
     low, high = finite(F.col("low_price")), finite(F.col("high_price"))
-    usable = tidy_prices(feed).where(present("symbol") & (low > 0) & (low <= high))
+    usable = tidy_feed(feed).where((low > 0) & (low <= high))
     return usable.select("delivery_id", *BAR_KEY, ((low + high) / 2).alias("middle"))
 
 

@@ -152,32 +152,31 @@ def _dates_from(day: str, dates: Sequence[date]) -> Column:
     return F.coalesce(*tails)
 
 
-def metrics_on_dates(
-    ledger: DataFrame, prices: DataFrame, benchmark: str, dates: Sequence[date]
-) -> DataFrame:
-    """The ledger's performance as one portfolio on each of ``dates``, from rows dated up to then.
-
-    All dates share one plan. Prices are cut down to each period's last bar before they are repeated
-    for the later dates.
-    """
-    series = benchmark_series(prices, benchmark)
-    movements = with_execution(share_movements(ledger)).withColumn("as_of", F.explode(_dates_from("trade_date", dates)))
-    lots = with_level(lot_balances(movements, "as_of"), series, **_LOT_LEVELS)
-
-    period = F.get(_dates_from("bar_date", dates), 0).alias("period")
+def _latest_bars_on_dates(prices: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """Each symbol's latest bar ``as_of`` each date. Only a period's last bar is repeated for later dates."""
+    period = F.coalesce(*[F.when(F.col("bar_date") <= day, day) for day in sorted(dates)]).alias("period")
     bars = prices.where(F.col("bar_date") <= max(dates)).select("symbol", *RECENCY, "adj_close", period)
-    known = last_per_key(bars, ["symbol", "period"], RECENCY).withColumn(
-        "as_of", F.explode(_dates_from("period", dates))
-    )
-    marks = _marks(last_per_key(known, ["as_of", "symbol"], RECENCY), "as_of")
-    one_level_per_date = closing_level(known, benchmark, ["as_of"])
+    closing = last_per_key(bars, ["symbol", "period"], RECENCY)
+    known = closing.withColumn("as_of", F.explode(_dates_from("period", dates)))
+    return last_per_key(known, ["as_of", "symbol"], RECENCY)
+
+
+def metrics_on_dates(ledger: DataFrame, prices: DataFrame, benchmark: str, dates: Sequence[date]) -> DataFrame:
+    """The ledger's performance as one portfolio on each of ``dates``, from rows dated up to then, in one plan."""
+    series, latest = benchmark_series(prices, benchmark), _latest_bars_on_dates(prices, dates)
+    last_days = latest.groupBy("as_of").agg(F.max("bar_date").alias("last_day"))
+    one_level_per_date = with_level(last_days, series, benchmark_now="last_day")
+
+    movements = with_execution(share_movements(ledger))
+    movements = movements.withColumn("as_of", F.explode(_dates_from("trade_date", dates)))
+    lots = with_level(lot_balances(movements, "as_of"), series, **_LOT_LEVELS)
+    lots = lookup(lots, _marks(latest, "as_of"), ["as_of", "symbol"], "left")
+    lots = lots.join(F.broadcast(one_level_per_date), "as_of", "left")
 
-    marked = lookup(lots, marks, ["as_of", "symbol"], "left")
-    marked = marked.join(F.broadcast(one_level_per_date), "as_of", "left")
     # A sale may name a purchase day that was still to come, and whose level was not yet known.
     level_known_then = F.when(F.col("purchase_date") <= F.col("as_of"), F.col("benchmark_bought"))
     sales = _valued_sales(movements, series).withColumn("benchmark_bought", level_known_then)
-    totals = _holding_totals(marked, sales, "as_of")
+    totals = _holding_totals(lots, sales, "as_of")
     return _reported(totals, movements, "as_of").select("as_of", *rules.METRIC_COLUMNS)
 
 

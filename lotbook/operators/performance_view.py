@@ -2,17 +2,13 @@
 
 from datetime import date
 
-from lotbook.functions.text import sql_string
+from lotbook.functions.text import canonical_sql, is_named_sql, sql_string
 from lotbook.operators import rules
 from lotbook.operators.rules import select_list
 from lotbook.operators.trades import SELL, TRADE_TYPES
 from lotbook.schemas import LOT_KEY
 
 
-def _canonical(text: str) -> str:
-    return f"upper(nullif(trim({text}), ''))"
-
-
 def performance_query(
     portfolio: str, prices: str, account: str | None, benchmark: str, as_of: date | None
 ) -> str:
@@ -22,37 +18,30 @@ def performance_query(
     Without ``as_of`` lots are aged to the day on which the view is read. Lots meet prices on
     the symbol's hash too, for the reason given at ``lotbook.operators.keyed.lookup``.
     """
-    is_benchmark = f"symbol = {_canonical(sql_string(benchmark))}"
-    in_scope = "TRUE" if account is None else f"{_canonical('account')} = {_canonical(sql_string(account))}"
+    in_scope = "TRUE" if account is None else is_named_sql("account", account)
     valuation_date = "current_date()" if as_of is None else f"DATE '{as_of.isoformat()}'"
     lot_key = ", ".join(LOT_KEY)
     return f"""
         WITH movements AS (
-            SELECT {_canonical("symbol")} AS symbol, purchase_date, purchase_price, shares,
+            SELECT {canonical_sql("symbol")} AS symbol, purchase_date, purchase_price, shares,
                 sell_date, sell_price, lower(trim(transaction_type)) = {sql_string(SELL)} AS is_sale
             FROM {portfolio}
             WHERE {in_scope}
                 AND lower(trim(transaction_type)) IN ({", ".join(map(sql_string, TRADE_TYPES))})
         ),
-        bars AS (
-            SELECT {_canonical("symbol")} AS symbol, bar_date, prices_id, adj_close FROM {prices}
-        ),
         levels AS (
             SELECT bar_date, max_by(adj_close, prices_id) AS level
-            FROM bars WHERE {is_benchmark} GROUP BY bar_date
-        ),
-        last_bar AS (
-            SELECT max(struct(bar_date, {is_benchmark} AS is_benchmark, prices_id, adj_close)) AS bar
-            FROM bars WHERE bar_date IS NOT NULL
+            FROM {prices} WHERE {is_named_sql("symbol", benchmark)} GROUP BY bar_date
         ),
+        last_day AS (SELECT max(bar_date) AS bar_date FROM {prices}),
         marks AS (
-            SELECT symbol AS marked, TRUE AS has_bars,
+            SELECT {canonical_sql("symbol")} AS marked, TRUE AS has_bars,
                 max_by(adj_close, struct(bar_date, prices_id)) AS recent_price
-            FROM bars GROUP BY symbol
+            FROM {prices} GROUP BY marked
         ),
         lots AS (
             SELECT *, {select_list(rules.LOT_BALANCES)}, {valuation_date} AS as_of,
-                (SELECT IF(bar.is_benchmark, bar.adj_close, NULL) FROM last_bar) AS benchmark_now
+                (SELECT max(level) FROM last_day JOIN levels USING (bar_date)) AS benchmark_now
             FROM (SELECT {lot_key}, {select_list(rules.LOT_SUMS)} FROM movements GROUP BY {lot_key})
         ),
         valued_lots AS (

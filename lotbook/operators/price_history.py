@@ -10,7 +10,7 @@ from lotbook.functions.numbers import finite
 from lotbook.functions.text import canonical, canonical_literal, trimmed
 from lotbook.operators.bars import positive_bars
 from lotbook.operators.keyed import last_per_key, lookup, present
-from lotbook.operators.tidy import tidy_prices
+from lotbook.operators.tidy import tidy_feed
 from lotbook.schemas import BAR_KEY, PRICE_COLUMNS
 
 # The vendor's column headers, under which the raw layer keeps bars.
@@ -56,7 +56,7 @@ def _in_span(start: Column, end: date | None) -> Column:
 
 def traded_history(price_feed: DataFrame, starts: DataFrame, end: date | None = None) -> DataFrame:
     """Delivered bars of the symbols in ``starts``, from their first purchase until before ``end``."""
-    bars = lookup(tidy_prices(price_feed), starts, ["symbol"])
+    bars = lookup(tidy_feed(price_feed), starts, ["symbol"])
     return bars.where(_in_span(F.col("first_purchase_date"), end)).select(*price_feed.columns)
 
 
@@ -72,7 +72,7 @@ def finite_prices(bars: DataFrame) -> DataFrame:
 
 def combined_feeds(price_feed: DataFrame, index_feed: DataFrame, benchmark: str) -> DataFrame:
     """All bars of both feeds that have a symbol; those of the index feed get the benchmark's."""
-    listed = tidy_prices(price_feed).where(present("symbol")).withColumn("from_index_feed", F.lit(False))
+    listed = tidy_feed(price_feed).withColumn("from_index_feed", F.lit(False))
     index = index_feed.withColumns({"symbol": canonical_literal(benchmark), "from_index_feed": F.lit(True)})
     return finite_prices(listed.unionByName(index, allowMissingColumns=True))
 
@@ -107,7 +107,7 @@ def fetch_plan(
 
 def restatements(prices: DataFrame, price_feed: DataFrame) -> DataFrame:
     """Symbols for which the vendor's latest adjusted closes disagree with the stored ones."""
-    delivered = tidy_prices(price_feed).withColumn("fetched", finite(F.col("adj_close")))
+    delivered = tidy_feed(price_feed).withColumn("fetched", finite(F.col("adj_close")))
     latest = last_per_key(delivered, BAR_KEY, ["fetched_at", "delivery_id"])
     fetched = latest.where(F.col("fetched") > 0).select(*BAR_KEY, "fetched")
 

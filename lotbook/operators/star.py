@@ -23,12 +23,13 @@ def natural_facts(ledger: DataFrame, cash: DataFrame, prices: DataFrame) -> dict
     """Each table's rows with ``source_id`` and the values of all three dimensions."""
     no_text = F.lit(None).cast("string")
     trades = with_execution(ledger.withColumn("is_sale", is_type(SELL))).drop("is_sale", "trade_price")
+    bars = prices.drop("stored_symbol")
     return {
         "trade": trades.withColumnsRenamed({"trade_id": "source_id", "trade_date": "fact_date"}),
         "cash": cash.withColumn("symbol", no_text).withColumnsRenamed(
             {"cash_id": "source_id", "cash_date": "fact_date"}
         ),
-        "price": prices.withColumn("account", no_text).withColumnsRenamed(
+        "price": bars.withColumn("account", no_text).withColumnsRenamed(
             {"prices_id": "source_id", "bar_date": "fact_date"}
         ),
     }

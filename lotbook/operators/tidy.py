@@ -21,8 +21,13 @@ def tidy_ledger(portfolio: DataFrame) -> DataFrame:
 
 
 def tidy_prices(prices: DataFrame) -> DataFrame:
-    """Stored or delivered bars with canonical symbols."""
-    return prices.withColumn("symbol", canonical("symbol"))
+    """Stored bars with canonical symbols. ``stored_symbol`` stays for filters that should reach the scan."""
+    return prices.withColumns({"stored_symbol": F.col("symbol"), "symbol": canonical("symbol")})
+
+
+def tidy_feed(price_feed: DataFrame) -> DataFrame:
+    """The delivered bars that have a symbol, in its canonical form."""
+    return price_feed.withColumn("symbol", canonical("symbol")).where(F.col("symbol").isNotNull())
 
 
 def tidy_cash(cash: DataFrame) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from lotbook.functions.dates import month_end, month_number, months_until_next
 from lotbook.functions.numbers import cents, money_sum, or_zero, share_count, without_noise
+from lotbook.functions.text import canonical_literal
 from lotbook.operators.bars import positive_bars
-from lotbook.operators.benchmark import is_benchmark, series_ends, usable_series, with_last_known_level
+from lotbook.operators.benchmark import series_ends, usable_series, with_last_known_level
 from lotbook.operators.cash import daily_balances
-from lotbook.operators.keyed import lookup
+from lotbook.operators.keyed import lookup, present
 from lotbook.operators.trades import daily_positions, external_flow, signed, trade_amount
 from lotbook.schemas import HOLDING_KEY, STORED_NUMBER
 
@@ -38,7 +39,7 @@ def daily_value(trades: DataFrame, cash: DataFrame, prices: DataFrame, benchmark
         .withColumns(parts)
         .select(
             "value_date",
-            (is_benchmark(benchmark) & F.col("close_price").isNotNull()).alias("is_trading_day"),
+            ((F.col("symbol") == canonical_literal(benchmark)) & present("close_price")).alias("is_trading_day"),
             *[(F.col(name) - or_zero(F.lag(name).over(by_day))).alias(name) for name in parts],
         )
     )

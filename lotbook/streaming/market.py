@@ -17,7 +17,7 @@ from lotbook.operators.monitoring import (
     price_alerts,
     usable_quotes,
 )
-from lotbook.operators.tidy import tidy_prices
+from lotbook.operators.tidy import tidy_feed
 from lotbook.plans.inputs import Books
 from lotbook.schemas import BAR_KEY, HOLDING_KEY
 from lotbook.session import run_together
@@ -57,7 +57,7 @@ def stream_market_value(spark: SparkSession, data_dir: str, settings: Settings =
         holders = having_keys(holdings.read(), symbols).select("account").distinct()
         values.merge(account_values(having_keys(holdings.read(), holders), quotes.read()))
 
-    feed = tidy_prices(stream_table(spark, data_dir, "price_feed"))
+    feed = tidy_feed(stream_table(spark, data_dir, "price_feed"))
     run_stream(for_each_batch(usable_quotes(feed, F.col("fetched_at"), "delivery_id"), revalue), folder, settings)
     return values.read()
 
@@ -69,7 +69,7 @@ def stream_price_alerts(spark: SparkSession, data_dir: str, settings: Settings =
     every symbol in a batch are worked out again from its stored closes and replaced together.
     """
     folder = output_folder(spark, settings, "price_alerts")
-    feed = tidy_prices(stream_table(spark, data_dir, "price_feed")).where(present("symbol"))
+    feed = tidy_feed(stream_table(spark, data_dir, "price_feed"))
     delivered = feed.select(*BAR_KEY, *DELIVERY_ORDER, "close_price")
     closes = StoredTable(spark, child(folder, "closes"), BAR_KEY, delivered.schema)
     alerts = StoredTable(spark, child(folder, "alerts"), BAR_KEY, price_alerts(closes.read()).schema)

@@ -1,14 +1,18 @@
-"""The building blocks that keep one hot key from ending up in one task."""
+"""The building blocks that keep one hot key from ending up in one task, and needless rows from being read."""
+
+from datetime import date
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lotbook import Settings
+from lotbook.operators.benchmark import benchmark_series
 from lotbook.operators.keyed import last_per_key, lookup
 from lotbook.operators.running import MAX_GROUP_ROWS_CONF, after, before, highest, lowest, numbered, swept, total
 from lotbook.plans.inputs import Books
 from tests.compare import assert_rows
+from tests.rows import bar, write_tables
 
 ROWS = 12_000
 
@@ -76,6 +80,15 @@ def test_rows_are_numbered_densely_across_partitions(spark, set_conf, count):
     assert_rows(rows, enumerate(reversed(range(0, 7 * count, 7)), 1))
 
 
+def test_benchmark_filter_reaches_the_scan_and_misses_no_spelling(spark, tmp_path, capsys):
+    spellings = ["SPX", "spx ", "  Spx", "ſpx"]
+    bars = [bar(symbol, date(2021, 1, day), 1) for day, symbol in enumerate([*spellings, "SPXL", "ASPX", None], 1)]
+    series = benchmark_series(Books(spark, write_tables(tmp_path, prices=bars), Settings()).prices, " spx")
+    assert series.count() == len(spellings)
+    series.explain("formatted")
+    assert "StringStartsWith(symbol,S)" in capsys.readouterr().out
+
+
 def test_filters_and_columns_reach_the_scan(spark, sample_dir, capsys):
     Books(spark, sample_dir, Settings()).trades.select("symbol").explain("formatted")
     plan = capsys.readouterr().out
