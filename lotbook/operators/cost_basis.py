@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lotbook.functions.numbers import cents, money_sum, or_zero, share_count
 from lotbook.operators.running import Step, after, before, highest, lowest, swept, total
-from lotbook.operators.trades import on_purchases, on_sales, signed, trade_amount
+from lotbook.operators.trades import complete_trades, on_purchases, on_sales, signed, trade_amount
 from lotbook.schemas import HOLDING_KEY
 
 # On one day, purchases come before sales.
@@ -39,16 +39,17 @@ def gains_by_year(trades: DataFrame) -> DataFrame:
     )
 
 
-def _cover_steps() -> list[Step]:
-    """Add the shares ``held`` before each trade and ``covered`` by a sale, and earlier purchases' sums.
+def _in_trade_order(ledger: DataFrame, *further_steps: Step) -> DataFrame:
+    """Complete trades with the shares ``held`` before each and ``covered`` by a sale, and earlier purchases' sums.
 
     A sale cannot take more than is held. The shares ignored for that reason so far equal the
     deepest that the plain net position has been below zero, so adding them back gives those held.
     """
     net = signed(F.col("shares"))
     held = share_count(or_zero("net_before") - F.least("deepest", F.lit(0)))
-    return [
-        lambda rows: rows.drop("transaction_type", "purchase_date", "sell_date"),
+    return swept(
+        complete_trades(ledger).drop("transaction_type", "purchase_date", "sell_date"),
+        HOLDING_KEY,
         before(
             TRADE_ORDER,
             net_before=total(net),
@@ -57,7 +58,9 @@ def _cover_steps() -> list[Step]:
         ),
         before(TRADE_ORDER, deepest=lowest(share_count(or_zero("net_before") + net))),
         lambda rows: rows.withColumns({"held": held, "covered": on_sales(F.least("shares", held))}),
-    ]
+        *further_steps,
+        sized_like=ledger,
+    )
 
 
 def _points_on_share_line(covered_trades: DataFrame) -> DataFrame:
@@ -95,7 +98,7 @@ def _sales_between_points(points: DataFrame) -> DataFrame:
     )
 
 
-def fifo_gains(trades: DataFrame) -> DataFrame:
+def fifo_gains(ledger: DataFrame) -> DataFrame:
     """Each sale's cost if it takes the oldest shares still held, beside that of the lot it names.
 
     Lay a holding's purchased shares end to end. A sale takes a stretch of that line, and its cost is
@@ -103,10 +106,10 @@ def fifo_gains(trades: DataFrame) -> DataFrame:
     sorted in among the purchases to find the one that it falls in, so sales and lots are never paired.
     """
     find_purchase = before(["point", "is_sale", "trade_id"], within=highest("purchase"))
-    return swept(trades, HOLDING_KEY, *_cover_steps(), _points_on_share_line, find_purchase, _sales_between_points)
+    return _in_trade_order(ledger, _points_on_share_line, find_purchase, _sales_between_points)
 
 
-def average_cost(trades: DataFrame) -> DataFrame:
+def average_cost(ledger: DataFrame) -> DataFrame:
     """Each holding's shares and cost when every sale removes its share of the pooled cost.
 
     A sale scales the pool by the part of the shares that it leaves, so what remains of a purchase's
@@ -115,7 +118,7 @@ def average_cost(trades: DataFrame) -> DataFrame:
     covered = F.col("covered")
     left = F.col("held") - covered
     log_part_left = F.when(left > 0, -F.log1p(covered.cast("double") / left)).when(left == 0, float("-inf"))
-    rows = swept(trades, HOLDING_KEY, *_cover_steps(), after(TRADE_ORDER, log_left=total(log_part_left)))
+    rows = _in_trade_order(ledger, after(TRADE_ORDER, log_left=total(log_part_left)))
 
     cost = on_purchases(trade_amount()).cast("double")
     shares = share_count(F.sum(F.coalesce(-covered, "shares")))

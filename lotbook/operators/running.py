@@ -20,7 +20,7 @@ MAX_GROUP_ROWS_CONF = "spark.lotbook.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
 
 # These bound all that is collected or broadcast: the large groups' keys, the cuts, and a row per piece.
-# A group that is not among the largest so many has at most that small a part of the rows.
+# A group that is not among the 8,192 largest has under 1/8,192 of the rows, and takes a plain window.
 MAX_LARGE_GROUPS = 2**13
 MAX_CUTS = 2**16 - 1
 _PROBES_PER_FULL_GROUP = 256
@@ -88,6 +88,10 @@ def swept(rows: DataFrame, keys: Sequence[str], *steps: Step, sized_like: DataFr
     A small job first estimates the group sizes, from ``sized_like`` if ``rows`` are costly to compute.
     Large groups are then cut into pieces, and all others take plain windows. Samples decide only
     whether and where to cut; both ways give the same exact result.
+
+    Example, the shares that each lot had lost before each of its sales::
+
+        swept(sales, ACCOUNT_LOT_KEY, before(["sell_date", "trade_id"], sold_before=total("shares")))
     """
 
     def apply_steps(part: DataFrame, sweep: Callable[..., DataFrame]) -> DataFrame:
@@ -110,7 +114,7 @@ def swept(rows: DataFrame, keys: Sequence[str], *steps: Step, sized_like: DataFr
 
 def _large_groups(rows: DataFrame, keys: Sequence[str], allowed: int) -> DataFrame:
     rate = min(1.0, _PROBES_PER_FULL_GROUP / allowed)
-    sizes = rows.select(*keys).sample(rate, seed=0).groupBy(*keys).agg((F.count("*") / rate).alias("_rows"))
+    sizes = rows.select(*keys).sample(rate, seed=0).dropna().groupBy(*keys).agg((F.count("*") / rate).alias("_rows"))
     return sizes.where(F.col("_rows") > allowed).orderBy(F.desc("_rows")).limit(MAX_LARGE_GROUPS)
 
 

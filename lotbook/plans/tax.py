@@ -15,12 +15,12 @@ def realized_gains_by_year(spark: SparkSession, data_dir: str, settings: Setting
 
 def fifo_realized_gains(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each sale's gain under first-in-first-out, to compare with the lot that the ledger chose."""
-    return cost_basis.fifo_gains(Books(spark, data_dir, settings).trades)
+    return cost_basis.fifo_gains(Books(spark, data_dir, settings).ledger)
 
 
 def average_cost_basis(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each holding's remaining and sold cost under the moving average rule that funds use."""
-    return cost_basis.average_cost(Books(spark, data_dir, settings).trades)
+    return cost_basis.average_cost(Books(spark, data_dir, settings).ledger)
 
 
 def wash_sales(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -18,6 +18,7 @@ CELLS = [
     '"',
     '""',
     '",',
+    '\0"\0',
     "back\\slash\\",
     '\\"',
     "two\nlines",
