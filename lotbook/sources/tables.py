@@ -1,9 +1,9 @@
-"""Input tables: ``<data_dir>/<name>.parquet``, each a single file or a folder of files."""
+"""Input tables: ``<data_dir>/<name>.parquet``, each a single file or a folder, which may be partitioned."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lotbook.schemas import SCHEMAS
-from lotbook.sources.files import child
+from lotbook.sources.files import child, is_file
 
 # A backlog is worked off in micro-batches of about this much input.
 BYTES_PER_TRIGGER = 64 * 2**30
@@ -16,12 +16,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with its declared schema, columns bound by name."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)).select(*SCHEMAS[name].names)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table's files as a stream with its declared schema."""
-    # The file source refuses the path of a single file, but takes a pattern that matches it.
-    pattern = child(data_dir, f"{{{name}.parquet}}")
+    path = table_path(data_dir, name)
+    if is_file(spark, path):
+        # The file source refuses the path of a single file, but takes a pattern that matches it.
+        path = table_path(data_dir, f"{{{name}}}")
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", BYTES_PER_TRIGGER)
-    return reader.parquet(pattern)
+    return reader.parquet(path).select(*SCHEMAS[name].names)

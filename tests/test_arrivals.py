@@ -9,6 +9,7 @@ from lotbook.jobs import JOBS
 from lotbook.plans import incremental
 from lotbook.sources.layers import CLEAN, QUARANTINE, Layers
 from lotbook.sources.stored import StoredTable
+from lotbook.sources.tables import table_path
 from lotbook.streaming.market import stream_price_alerts
 from tests.awkward import awkward_tables
 from tests.compare import assert_matches_sql, assert_rows
@@ -67,6 +68,15 @@ def test_stream_stopped_between_its_two_tables_catches_up(spark, awkward_dir, ke
     assert_matches_sql(JOBS[name](spark, awkward_dir, kept), awkward_dir, name)
 
 
+def test_tables_may_be_partitioned_by_when_they_arrived(spark, tmp_path, awkward_dir):
+    for table in ("portfolio", "prices", "ledger_edits"):
+        rows = spark.read.parquet(table_path(awkward_dir, table))
+        by_day = rows.withColumn("day", rows[0] % 3).write.partitionBy("day")
+        by_day.parquet(table_path(str(tmp_path), table))
+    for name in ("stream_holdings", "portfolio_metrics"):
+        assert_matches_sql(JOBS[name](spark, str(tmp_path)), awkward_dir, name)
+
+
 @pytest.mark.parametrize("dataset", ["prices", "cash"])
 def test_repeated_upsert_changes_nothing_and_rejects_are_quarantined(spark, awkward_dir, kept, dataset):
     name = f"upsert_{dataset}"
