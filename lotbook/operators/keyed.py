@@ -54,6 +54,14 @@ def having_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return lookup(rows, wanted, wanted.columns, "left_semi", nulls_match=True)
 
 
+def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition by the keys over all shuffle partitions, for work that is far larger than its input's bytes.
+
+    Adaptive execution goes by bytes, and would merge such partitions again unless their number is fixed.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def present(*columns: str) -> Column:
     """True where none of the columns is null. Unlike ``dropna``, this reaches the Parquet scan."""
     return F.expr(" AND ".join(f"{column} IS NOT NULL" for column in columns))

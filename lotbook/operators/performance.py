@@ -33,9 +33,9 @@ def _marks(latest: DataFrame, *scope: str) -> DataFrame:
     return latest.select(*scope, "symbol", price, F.lit(True).alias("has_bars"))
 
 
-def _valued_on(lots: DataFrame, prices: DataFrame, benchmark: str, as_of: date) -> DataFrame:
+def _valued_on(rows: DataFrame, prices: DataFrame, benchmark: str, as_of: date) -> DataFrame:
     now = closing_level(prices, benchmark).select("benchmark_now").scalar()
-    return lots.withColumns({"as_of": F.lit(as_of), "benchmark_now": now})
+    return rows.withColumns({"as_of": F.lit(as_of), "benchmark_now": now})
 
 
 def _valued_sales(movements: DataFrame, series: DataFrame) -> DataFrame:
@@ -90,9 +90,9 @@ def lot_positions(ledger: DataFrame, prices: DataFrame, benchmark: str, as_of: d
 def unrealized_lots(ledger: DataFrame, prices: DataFrame, benchmark: str, as_of: date) -> DataFrame:
     """All lots of open holdings with bars, sold-out lots too, valued at the latest price."""
     named = ledger.where(present("symbol"))
-    held = lookup(open_holdings(named).select(*HOLDING_KEY), _marks(latest_bars(prices)), ["symbol"])
-    lots = lookup(lots_with_benchmark(named, prices, benchmark), held, HOLDING_KEY)
-    return _valued_on(lots, prices, benchmark, as_of).select(
+    marks = _valued_on(_marks(latest_bars(prices)), prices, benchmark, as_of)
+    held = lookup(open_holdings(named).select(*HOLDING_KEY), marks, ["symbol"])
+    return lookup(lots_with_benchmark(named, prices, benchmark), held, HOLDING_KEY).select(
         *HOLDING_KEY,
         "purchase_date",
         F.col("purchase_price").alias("lot_price"),
@@ -123,11 +123,12 @@ def realized_totals(ledger: DataFrame, prices: DataFrame, benchmark: str) -> Dat
 
 
 def holding_totals(ledger: DataFrame, prices: DataFrame, benchmark: str, as_of: date) -> DataFrame:
-    """The sums and metrics of every account and named symbol with trades, reported or not."""
+    """The sums and metrics of every account and named symbol with trades; without bars, those of cost only."""
     named = ledger.where(present("symbol"))
-    lots = lookup(lots_with_benchmark(named, prices, benchmark), _marks(latest_bars(prices)), ["symbol"], "left")
+    marks = _valued_on(_marks(latest_bars(prices)), prices, benchmark, as_of)
+    lots = lookup(lots_with_benchmark(named, prices, benchmark), marks, ["symbol"], "left")
     sales = _valued_sales(account_movements(named), benchmark_series(prices, benchmark))
-    return _holding_totals(_valued_on(lots, prices, benchmark, as_of), sales, "account")
+    return _holding_totals(lots, sales, "account")
 
 
 def reported_holdings(ledger: DataFrame, prices: DataFrame, benchmark: str, as_of: date) -> DataFrame:

@@ -15,8 +15,10 @@ def performance_query(
     """One row of metrics per symbol over the two named tables, whose text need not be tidy.
 
     Without an ``account`` all rows form one portfolio, and equal lots of different accounts merge.
-    Without ``as_of`` lots are aged to the day on which the view is read. Lots meet prices on
-    the symbol's hash too, for the reason given at ``lotbook.operators.keyed.lookup``.
+    Without ``as_of`` lots are aged to the day on which the view is read.
+
+    Lots meet prices on the symbol's hash too, for the reason given at ``lotbook.operators.keyed.lookup``.
+    The two scalar subqueries sit in the shorter branches, where they run while lots are being summed.
     """
     in_scope = "TRUE" if account is None else is_named_sql("account", account)
     valuation_date = "current_date()" if as_of is None else f"DATE '{as_of.isoformat()}'"
@@ -36,12 +38,12 @@ def performance_query(
         last_day AS (SELECT max(bar_date) AS bar_date FROM {prices}),
         marks AS (
             SELECT {canonical_sql("symbol")} AS marked, TRUE AS has_bars,
-                max_by(adj_close, struct(bar_date, prices_id)) AS recent_price
+                max_by(adj_close, struct(bar_date, prices_id)) AS recent_price,
+                (SELECT max(level) FROM last_day JOIN levels USING (bar_date)) AS benchmark_now
             FROM {prices} GROUP BY marked
         ),
         lots AS (
-            SELECT *, {select_list(rules.LOT_BALANCES)}, {valuation_date} AS as_of,
-                (SELECT max(level) FROM last_day JOIN levels USING (bar_date)) AS benchmark_now
+            SELECT *, {select_list(rules.LOT_BALANCES)}, {valuation_date} AS as_of
             FROM (SELECT {lot_key}, {select_list(rules.LOT_SUMS)} FROM movements GROUP BY {lot_key})
         ),
         valued_lots AS (
@@ -51,17 +53,18 @@ def performance_query(
             LEFT JOIN marks ON xxhash64(symbol) = xxhash64(marked) AND symbol = marked
         ),
         valued_sales AS (
-            SELECT /*+ BROADCAST(bought, sold) */ *, {select_list(rules.SALE_VALUES)}
+            SELECT /*+ BROADCAST(bought, sold) */ *, {select_list(rules.SALE_VALUES)},
+                (SELECT sum(current_shares) FROM lots WHERE symbol IS NULL) AS unnamed_shares
             FROM movements
             LEFT JOIN levels AS bought (purchase_date, benchmark_bought) USING (purchase_date)
             LEFT JOIN levels AS sold (sell_date, benchmark_sold) USING (sell_date)
             WHERE is_sale
         ),
-        totals AS (
-            SELECT *, {select_list(rules.HOLDING_TOTALS)},
-                (SELECT sum(current_shares) FROM lots WHERE symbol IS NULL) AS unnamed_shares
-            FROM (SELECT symbol, {select_list(rules.HOLDING_SUMS)} FROM valued_lots GROUP BY symbol)
-            FULL JOIN (SELECT symbol, {select_list(rules.SALE_SUMS)} FROM valued_sales GROUP BY symbol) USING (symbol)
-        )
+        lot_sums AS (SELECT symbol, {select_list(rules.HOLDING_SUMS)} FROM valued_lots GROUP BY symbol),
+        sale_sums AS (
+            SELECT symbol, {select_list(rules.SALE_SUMS)}, max(unnamed_shares) AS unnamed_shares
+            FROM valued_sales GROUP BY symbol
+        ),
+        totals AS (SELECT *, {select_list(rules.HOLDING_TOTALS)} FROM lot_sums FULL JOIN sale_sums USING (symbol))
         SELECT {", ".join(rules.METRIC_COLUMNS)} FROM totals WHERE {rules.IS_REPORTED}
     """

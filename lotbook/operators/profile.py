@@ -3,16 +3,26 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotbook.functions.numbers import or_zero
+
 # A HyperLogLog sketch with 2^14 buckets has a standard error of about 0.8 percent.
 VALUE_SKETCH_BITS = 14
+# Every scan task makes a sketch per column. They are merged in this many groups before the last task gets them.
+_MERGE_GROUPS = 256
+
+
+def _tally(name: str) -> Column:
+    sketch = F.hll_sketch_agg(name, VALUE_SKETCH_BITS)
+    return F.struct(F.count("*").alias("rows"), F.count(name).alias("filled"), sketch.alias("sketch")).alias(name)
 
 
 def _statistics(name: str) -> Column:
+    tally = F.col(name)
     return F.struct(
         F.lit(name).alias("column_name"),
-        F.count("*").alias("row_count"),
-        (F.count("*") - F.count(name)).alias("null_count"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(name, VALUE_SKETCH_BITS)).alias("distinct_values"),
+        or_zero(F.sum(tally["rows"])).alias("row_count"),
+        or_zero(F.sum(tally["rows"] - tally["filled"])).alias("null_count"),
+        F.hll_sketch_estimate(F.hll_union_agg(tally["sketch"])).alias("distinct_values"),
     )
 
 
@@ -20,5 +30,6 @@ def column_profile(table: DataFrame) -> DataFrame:
     """Exact row and null counts and an estimate of the distinct values, one row per column."""
     # Hashing first lets the sketch take every type, and empty text, which it would skip.
     hashed = table.withColumns({name: F.when(F.col(name).isNotNull(), F.xxhash64(name)) for name in table.columns})
-    profile = hashed.agg(F.array(*map(_statistics, table.columns)).alias("columns"))
-    return profile.select(F.inline("columns"))
+    grouped = hashed.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("_group")
+    tallies = grouped.agg(*map(_tally, table.columns))
+    return tallies.agg(F.array(*map(_statistics, table.columns)).alias("columns")).select(F.inline("columns"))

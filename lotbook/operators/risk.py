@@ -65,37 +65,41 @@ def value_at_risk(long_holdings: DataFrame, prices: DataFrame, benchmark: str) -
     )
 
 
+def _holdings_in_best_mix(holdings: DataFrame) -> DataFrame:
+    """The holdings whose beta is under the limit that those with lower betas would set by themselves."""
+    beta, precision, market = F.col("oriented_beta"), F.col("precision"), F.col("market_variance")
+    # Variance is the same if all betas change sign. Choose the sign for which high betas are cut off.
+    exposures = holdings.groupBy("account").agg(F.sum(F.col("beta") * precision).alias("exposure"))
+    oriented = lookup(holdings, exposures, ["account"]).withColumn(
+        "oriented_beta", F.when(F.col("exposure") < 0, -F.col("beta")).otherwise(F.col("beta"))
+    )
+    lower = before(["oriented_beta", "symbol"], linear=total(beta * precision), square=total(beta * beta * precision))
+    under_limit = (beta <= 0) | (beta * market * or_zero("linear") < 1 + market * or_zero("square"))
+    return swept(oriented, ["account"], lower, sized_like=holdings).where(under_limit)
+
+
 def minimum_variance_weights(long_holdings: DataFrame, prices: DataFrame, benchmark: str) -> DataFrame:
     """The long-only weights of least variance for each account's holdings, under a one-factor model.
 
-    The problem has a closed form (Clarke, de Silva and Thorley, 2011): weights are proportional to
-    ``max(0, 1 - beta / limit) / own_variance`` for one limit per account. Taking the holdings by rising
-    beta, running sums tell which lie under the limit, so no account is solved inside a single task.
+    The problem has a closed form (Clarke, de Silva and Thorley, 2011). With ``m`` the benchmark's
+    variance and ``p`` one over a symbol's own, weights are proportional to ``p * max(0, 1 - beta / limit)``,
+    where ``limit = (1 + m * sum(p * beta^2)) / (m * sum(p * beta))`` over the holdings with a weight.
+    Running sums by rising beta tell which those are, so no account is solved inside a single task.
     """
-    fits = benchmark_fits(prices, benchmark).where(present("beta"))
-    precision = (1 / F.greatest("own_variance", F.lit(MIN_OWN_VARIANCE))).alias("precision")
-    market = benchmark_returns(prices, benchmark).agg(F.var_samp("benchmark_return")).scalar()
-    symbols = fits.select("symbol", "beta", precision, market.alias("market"))
-    holdings = materialize(lookup(long_holdings.select(*HOLDING_KEY), symbols, ["symbol"]))
-
-    beta, precision, market = F.col("beta"), F.col("precision"), F.col("market")
-    # Variance ignores the sign of all betas together; choose it so that high ones are cut off.
-    signs = holdings.groupBy("account").agg((F.sum(beta * precision) < 0).alias("is_mirrored"))
-    oriented = lookup(holdings, signs, ["account"]).withColumn(
-        "beta", F.when(F.col("is_mirrored"), -beta).otherwise(beta)
+    market_variance = benchmark_returns(prices, benchmark).agg(F.var_samp("benchmark_return")).scalar()
+    symbols = benchmark_fits(prices, benchmark).select(
+        "symbol",
+        "beta",
+        (1 / F.greatest("own_variance", F.lit(MIN_OWN_VARIANCE))).alias("precision"),
+        market_variance.alias("market_variance"),
     )
-    lower_betas = before(["beta", "symbol"], linear=total(beta * precision), square=total(beta * beta * precision))
-    summed = swept(oriented, ["account"], lower_betas, sized_like=holdings)
-    under_limit = (beta <= 0) | (market * beta * or_zero("linear") < 1 + market * or_zero("square"))
-
-    inverse_limit = F.max(market) * F.sum(beta * precision) / (1 + F.max(market) * F.sum(beta * beta * precision))
-    solved = (
-        summed.where(under_limit)
-        .groupBy("account", "is_mirrored")
-        .agg(
-            F.when(F.col("is_mirrored"), -inverse_limit).otherwise(inverse_limit).alias("inverse_limit"),
-            (1 / (F.sum(precision) - inverse_limit * F.sum(beta * precision))).alias("daily_variance"),
-        )
-    )
-    weight = F.greatest(1 - beta * F.col("inverse_limit"), F.lit(0.0)) * precision * F.col("daily_variance")
+    holdings = materialize(lookup(long_holdings.select(*HOLDING_KEY), symbols.where(present("beta")), ["symbol"]))
+
+    beta, precision, market = F.col("beta"), F.col("precision"), F.max("market_variance")
+    inverse_limit = market * F.sum(precision * beta) / (1 + market * F.sum(precision * beta * beta))
+    variance = 1 / (F.sum(precision) - inverse_limit * F.sum(precision * beta))
+    mixes = _holdings_in_best_mix(holdings).groupBy("account")
+    solved = mixes.agg(inverse_limit.alias("inverse_limit"), variance.alias("daily_variance"))
+
+    weight = precision * F.greatest(1 - beta * F.col("inverse_limit"), F.lit(0.0)) * F.col("daily_variance")
     return lookup(holdings, solved, ["account"]).select(*HOLDING_KEY, weight.alias("weight"), "daily_variance")

@@ -13,6 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from lotbook.operators.keyed import spread
 from lotbook.sources.scratch import materialize
 
 # Spark setting: groups with more rows than this are cut into pieces.
@@ -138,10 +139,8 @@ def _sweep_in_pieces(rows: DataFrame, keys: Sequence[str], sweep: Sweep, cut_rat
         for name, each in columns
     ]
     carries = materialize(totals.select(*piece_key, F.struct(*carry).alias("_carry")))
-    # A fixed count: rows of one group compress so well that Spark would merge their partitions again.
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        _sweep_whole(pieces.repartition(partitions, *piece_key), piece_key, sweep)
+        _sweep_whole(spread(pieces, piece_key), piece_key, sweep)
         .join(F.broadcast(carries), piece_key)
         .withColumns({name: each.combine(F.col("_carry")[name], F.col(name)) for name, each in columns})
         .select(*pieces.columns, *sweep.columns)

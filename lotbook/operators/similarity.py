@@ -11,14 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotbook.functions.numbers import or_zero
-from lotbook.operators.keyed import lookup, present
+from lotbook.operators.keyed import lookup, present, spread
 from lotbook.operators.running import before, swept, total
 from lotbook.operators.trades import account_movements
 from lotbook.schemas import HOLDING_KEY
 from lotbook.sources.scratch import materialize
 
 # A join key with more rows than this on its right side is spread over several tasks.
-TILE_ROWS = 2000
+TILE_ROWS = 500
 _BITMAP_WORDS = 2
 
 
@@ -31,7 +31,8 @@ def _tiled_join(left: DataFrame, right: DataFrame, key: str, right_id: str) -> D
     tiles = F.ceil(F.col("crowd") / TILE_ROWS)
     everywhere = left.withColumn("tile", F.explode(F.sequence(F.lit(0).cast("long"), tiles - 1)))
     once = right.withColumn("tile", F.pmod(F.xxhash64(right_id), tiles))
-    return everywhere.drop("crowd").join(once.drop("crowd"), [key, "tile"]).drop("tile")
+    tile_key = [key, "tile"]
+    return spread(everywhere, tile_key).join(spread(once, tile_key), tile_key).drop("tile", "crowd")
 
 
 def _fingerprints(bought: DataFrame) -> DataFrame:
@@ -57,6 +58,7 @@ def _candidates(members: DataFrame, threshold: Fraction) -> DataFrame:
     ranked = swept(lookup(members, crowds, ["symbol"]), ["set"], count_rarer, sized_like=members)
     # The overlap of a pair is at most the symbols left from the rarest one that it shares.
     ranked = ranked.withColumn("left", F.col("size") - or_zero("rarer")).drop("rarer")
+    # A pair qualifies if its overlap is this part of its two sizes added together.
     of_both = threshold / (1 + threshold)
     described = ["set", "size", "left", "bitmap"]
     larger = ranked.where(F.col("left") >= _least_overlap(F.col("size"), threshold))
@@ -65,6 +67,7 @@ def _candidates(members: DataFrame, threshold: Fraction) -> DataFrame:
 
     sizes = F.col("size_a") + F.col("size_b")
     needed = _least_overlap(sizes, of_both)
+    # Each symbol flips one bit, so bitmaps differ in no more bits than their sets do in symbols.
     differing = sum(
         F.bit_count(F.col("bitmap_a")[word].bitwiseXOR(F.col("bitmap_b")[word])) for word in range(_BITMAP_WORDS)
     )
@@ -100,9 +103,12 @@ def similar_accounts(ledger: DataFrame, threshold: Fraction, min_symbols: int) -
     )
     members = materialize(lookup(bought, sets.drop("crowd"), ["account"]).drop("account"))
 
-    same = sets.where(F.col("crowd") > 1).select("set", "set", "size", F.lit(1.0))
-    set_pairs = _similar_sets(members, threshold).union(same)
+    with_itself = sets.where(F.col("crowd") > 1).select("set", "set", "size", F.lit(1.0))
+    return _account_pairs(_similar_sets(members, threshold).union(with_itself), accounts, sets)
 
+
+def _account_pairs(set_pairs: DataFrame, accounts: DataFrame, sets: DataFrame) -> DataFrame:
+    """Unfold pairs of sets into the pairs of accounts that have them."""
     owners, crowds = accounts.select("account", "set"), sets.select("set", "crowd")
     left = lookup(set_pairs, _as_side(crowds, "b", "set"), ["set_b"])
     left = left.join(_as_side(owners, "a", "account", "set"), "set_a")

@@ -6,6 +6,7 @@ from math import ceil, floor
 from lotbook.plans import patterns, quality
 from lotbook.schemas import SCHEMAS
 from tests.compare import database_of, sql_rows
+from tests.rows import write_tables
 
 
 def test_profile_counts_exactly_and_estimates_closely(spark, data_dir):
@@ -19,6 +20,14 @@ def test_profile_counts_exactly_and_estimates_closely(spark, data_dir):
             assert abs(estimate - distinct) <= max(2, 0.05 * distinct)
 
 
+def test_profile_of_empty_tables_and_columns(spark, tmp_path):
+    profile = quality.warehouse_profile(spark, write_tables(tmp_path, cash=[{"account": ""}])).collect()
+    figures = {row[:2]: row[2:] for row in profile}
+    assert figures["prices", "symbol"] == (0, 0, 0)
+    assert figures["cash", "cash_date"] == (1, 1, 0)
+    assert figures["cash", "account"] == (1, 0, 1)
+
+
 def test_active_accounts_are_close_to_the_exact_counts(spark, data_dir):
     traders = defaultdict(list)
     for trade in sql_rows(data_dir, "complete_trades"):
