@@ -37,9 +37,7 @@ def ticks(price: Column) -> Column:
 
 def from_ticks(steps: Column) -> Column:
     """The stored price that ``ticks`` turned into a whole number."""
-    return (steps.cast("decimal(12,0)") * F.lit(1 / TICKS_PER_UNIT).cast(STORED_NUMBER)).cast(
-        STORED_NUMBER
-    )
+    return (steps.cast("decimal(12,0)") * F.lit(1 / TICKS_PER_UNIT).cast(STORED_NUMBER)).cast(STORED_NUMBER)
 
 
 def price_ratio(price: Column, base: Column) -> Column:

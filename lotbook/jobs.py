@@ -1,4 +1,4 @@
-"""All jobs by name."""
+"""All jobs by name: the public functions of the job modules."""
 
 import inspect
 from collections.abc import Callable

@@ -59,7 +59,5 @@ def faulty_cells(raw: DataFrame, layout: TabLayout) -> DataFrame:
     for name, cell_type in layout.items():
         text = trimmed(name)
         reason = F.when(text.isNotNull() & cell_type.parse(text).isNull(), cell_type.fault(text))
-        verdicts.append(
-            F.struct(F.lit(name).alias("column_name"), F.col(name).alias("cell"), reason.alias("reason"))
-        )
+        verdicts.append(F.struct(F.lit(name).alias("column_name"), F.col(name).alias("cell"), reason.alias("reason")))
     return raw.select("sheet_row", F.inline(F.array(*verdicts))).where(present("reason"))

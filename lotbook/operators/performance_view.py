@@ -9,9 +9,7 @@ from lotbook.operators.trades import SELL, TRADE_TYPES
 from lotbook.schemas import LOT_KEY
 
 
-def performance_query(
-    portfolio: str, prices: str, account: str | None, benchmark: str, as_of: date | None
-) -> str:
+def performance_query(portfolio: str, prices: str, account: str | None, benchmark: str, as_of: date | None) -> str:
     """One row of metrics per symbol over the two named tables, whose text need not be tidy.
 
     Without an ``account`` all rows form one portfolio, and equal lots of different accounts merge.

@@ -77,9 +77,7 @@ def combined_feeds(price_feed: DataFrame, index_feed: DataFrame, benchmark: str)
     return finite_prices(listed.unionByName(index, allowMissingColumns=True))
 
 
-def fetch_plan(
-    ledger: DataFrame, prices: DataFrame, benchmark: str, benchmark_start: date, through: date
-) -> DataFrame:
+def fetch_plan(ledger: DataFrame, prices: DataFrame, benchmark: str, benchmark_start: date, through: date) -> DataFrame:
     """The inclusive date ranges still to request: a ``full`` span, a ``backfill`` or an ``append``."""
     always = ledger.sparkSession.range(1, numPartitions=1)
     index = always.select(canonical_literal(benchmark), F.lit(benchmark_start))

@@ -130,9 +130,7 @@ HOLDING_TOTALS: Rules = {
     "is_open": "zeroifnull(held_shares) <> 0",
     **UNREALIZED_TOTALS,
     **REALIZED_TOTALS,
-    "tot_cost_basis": _cents(
-        "IF(is_open, tot_unr_cost_basis + zeroifnull(tot_real_cost_basis), tot_real_cost_basis)"
-    ),
+    "tot_cost_basis": _cents("IF(is_open, tot_unr_cost_basis + zeroifnull(tot_real_cost_basis), tot_real_cost_basis)"),
 }
 
 # An open holding needs bars to be reported. While shares without a symbol are held

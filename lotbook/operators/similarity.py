@@ -98,9 +98,7 @@ def similar_accounts(ledger: DataFrame, threshold: Fraction, min_symbols: int) -
     purchases = account_movements(ledger).where(~F.col("is_sale") & present("symbol"))
     bought = materialize(purchases.select(*HOLDING_KEY).distinct())
     accounts = materialize(_fingerprints(bought).where(F.col("size") >= min_symbols))
-    sets = accounts.groupBy("set", "size", "bitmap").agg(
-        F.min("account").alias("account"), F.count("*").alias("crowd")
-    )
+    sets = accounts.groupBy("set", "size", "bitmap").agg(F.min("account").alias("account"), F.count("*").alias("crowd"))
     members = materialize(lookup(bought, sets.drop("crowd"), ["account"]).drop("account"))
 
     with_itself = sets.where(F.col("crowd") > 1).select("set", "set", "size", F.lit(1.0))

@@ -76,9 +76,7 @@ def _month_end_closes(prices: DataFrame, through: date) -> DataFrame:
         .agg(F.max_by("close_price", "bar_date").alias("close_price"))
     )
     months = months_until_next("month", Window.partitionBy("symbol").orderBy("month"), through)
-    return closes.withColumn("months", months).select(
-        "symbol", F.explode("months").alias("month"), "close_price"
-    )
+    return closes.withColumn("months", months).select("symbol", F.explode("months").alias("month"), "close_price")
 
 
 def month_end_values(trades: DataFrame, prices: DataFrame, through: date) -> DataFrame:

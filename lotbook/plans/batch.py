@@ -139,39 +139,39 @@ def extract_cash_tab(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 def first_purchase(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The day from which each symbol of the trades tab needs prices, also as text for a request."""
-    starts = history.first_purchases(read_table(spark, data_dir, "raw_portfolio"))
+    starts = history.first_purchases(read_tab(spark, data_dir, "raw_portfolio"))
     return starts.withColumn("start_text", F.col("first_purchase_date").cast("string"))
 
 
 def price_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The feed's bars that the trades tab calls for, without the benchmark and without storing them."""
-    starts = history.first_purchases(read_table(spark, data_dir, "raw_portfolio"))
+    starts = history.first_purchases(read_tab(spark, data_dir, "raw_portfolio"))
     bars = history.traded_history(read_table(spark, data_dir, "price_feed"), starts, settings.feed_end)
     return history.finite_prices(bars)
 
 
 def extract_price_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep every delivery for the traded symbols and the benchmark in the raw layer."""
-    raw = DailyBatch(spark, data_dir, settings).extract_prices(read_table(spark, data_dir, "raw_portfolio"))
+    raw = DailyBatch(spark, data_dir, settings).extract_prices(read_tab(spark, data_dir, "raw_portfolio"))
     return history.from_vendor_headers(raw).select(*SCHEMAS["price_feed"].names)
 
 
 def clean_trades(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Type the trades tab into the clean layer, quarantining rows with a cell that cannot be loaded."""
-    raw = read_table(spark, data_dir, "raw_portfolio")
+    raw = read_tab(spark, data_dir, "raw_portfolio")
     return DailyBatch(spark, data_dir, settings).clean_dataset("portfolio", raw)
 
 
 def clean_cash(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Type the cash tab into the clean layer; its dates must be in ISO form."""
-    raw = read_table(spark, data_dir, "raw_cash")
+    raw = read_tab(spark, data_dir, "raw_cash")
     return DailyBatch(spark, data_dir, settings).clean_dataset("cash", raw)
 
 
 def clean_prices(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Reduce the collected deliveries to one typed bar per symbol and day in the clean layer."""
     batch = DailyBatch(spark, data_dir, settings)
-    return batch.clean_dataset("prices", batch.extract_prices(read_table(spark, data_dir, "raw_portfolio")))
+    return batch.clean_dataset("prices", batch.extract_prices(read_tab(spark, data_dir, "raw_portfolio")))
 
 
 def load_warehouse(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -21,6 +21,7 @@ from lotbook.schemas import BALANCE_KEY, BAR_KEY, BAR_VALUES, HOLDING_KEY
 from lotbook.session import run_together
 from lotbook.settings import DEFAULTS, Settings
 from lotbook.sources.edited_ledger import EditedLedger
+from lotbook.sources.exports import read_tab
 from lotbook.sources.files import child
 from lotbook.sources.layers import Layers
 from lotbook.sources.scratch import materialize, output_folder
@@ -51,9 +52,7 @@ def ledger_history(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return history.read()
 
 
-def refresh_metrics_incrementally(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def refresh_metrics_incrementally(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Recompute the stored per-account metrics for just the accounts that edits have ``touched``.
 
     An edit touches the account that it names and the one that its trade was in before.
@@ -95,7 +94,7 @@ def upsert_prices(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 def upsert_cash(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Merge the cash tab's balances into the stored ones; ``outcome`` is a balance's last change."""
     books, folder = Books(spark, data_dir, settings), output_folder(spark, settings, "merged_cash")
-    screened = cleaning.screen_tab(books.table("raw_cash"), CASH_TAB)
+    screened = cleaning.screen_tab(read_tab(spark, data_dir, "raw_cash"), CASH_TAB)
     return _upsert(
         StoredTable(spark, child(folder, "table"), BALANCE_KEY),
         daily_balances(books.cash),

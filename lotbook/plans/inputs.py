@@ -16,7 +16,7 @@ class Books:
     """Lazy readers of the input tables.
 
     ``portfolio``, ``cash`` and ``prices`` come from ``tables_dir``: the warehouse's last load if the
-    settings name a warehouse, and otherwise ``data_dir``, like the tabs, feeds and edits.
+    settings name a warehouse, and otherwise ``data_dir``, like the feeds and edits.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings):

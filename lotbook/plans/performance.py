@@ -16,9 +16,7 @@ from lotbook.sources.snapshots import store_snapshots
 BACKFILL_QUARTERS = 12
 
 
-def _publish_view(
-    spark: SparkSession, data_dir: str, settings: Settings, view: str, account: str | None
-) -> DataFrame:
+def _publish_view(spark: SparkSession, data_dir: str, settings: Settings, view: str, account: str | None) -> DataFrame:
     """Publish in a database of its own, so that the batch's tables and view are left alone."""
     tables_dir = Books(spark, data_dir, settings).tables_dir
     database = Database(spark, f"{settings.database}_books", output_folder(spark, settings, "books"))
@@ -31,9 +29,7 @@ def _publish_view(
 
 
 def _reported(books: Books, settings: Settings) -> DataFrame:
-    return performance.reported_holdings(
-        books.ledger, books.prices, settings.benchmark, settings.valuation_date
-    )
+    return performance.reported_holdings(books.ledger, books.prices, settings.benchmark, settings.valuation_date)
 
 
 def _open_totals(books: Books, settings: Settings) -> DataFrame:
@@ -46,21 +42,15 @@ def portfolio_metrics(spark: SparkSession, data_dir: str, settings: Settings = D
     return _publish_view(spark, data_dir, settings, "portfolio_metrics", settings.account)
 
 
-def portfolio_metrics_all_accounts(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def portfolio_metrics_all_accounts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the performance view with the whole ledger taken as a single portfolio."""
     return _publish_view(spark, data_dir, settings, "portfolio_metrics_all_accounts", None)
 
 
-def portfolio_metrics_by_account(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def portfolio_metrics_by_account(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The performance view of each account, all in one table."""
     books = Books(spark, data_dir, settings)
-    return performance.metrics_by_account(
-        books.ledger, books.prices, settings.benchmark, settings.valuation_date
-    )
+    return performance.metrics_by_account(books.ledger, books.prices, settings.benchmark, settings.valuation_date)
 
 
 def portfolio_metrics_by_quarter(
@@ -129,9 +119,7 @@ def open_holdings(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 def unrealized_lots(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The paper profit of each lot of an open holding, and the benchmark's on the same money."""
     books = Books(spark, data_dir, settings)
-    return performance.unrealized_lots(
-        books.ledger, books.prices, settings.benchmark, settings.valuation_date
-    )
+    return performance.unrealized_lots(books.ledger, books.prices, settings.benchmark, settings.valuation_date)
 
 
 def realized_sales(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -174,9 +162,7 @@ def benchmark_at_purchase(spark: SparkSession, data_dir: str, settings: Settings
     return levelled.select(*ACCOUNT_LOT_KEY, F.col("benchmark_bought").alias("sp500_cost_basis"))
 
 
-def benchmark_gain_nearest_day(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def benchmark_gain_nearest_day(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Benchmark profit per holding that also counts trades on days without a benchmark bar."""
     books = Books(spark, data_dir, settings)
     return performance.benchmark_gain_nearest_day(books.ledger, books.prices, settings.benchmark)

@@ -21,9 +21,7 @@ _LISTED_MEASURE = {"trade": "shares", "cash": "cash_amount", "price": "adj_close
 
 
 def _reported(books: Books, settings: Settings) -> DataFrame:
-    return performance.reported_holdings(
-        books.ledger, books.prices, settings.benchmark, settings.valuation_date
-    )
+    return performance.reported_holdings(books.ledger, books.prices, settings.benchmark, settings.valuation_date)
 
 
 def account_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

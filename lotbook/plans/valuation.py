@@ -21,9 +21,7 @@ def month_end_account_values(spark: SparkSession, data_dir: str, settings: Setti
     return valuation.month_end_values(books.trades, books.prices, settings.period_end)
 
 
-def benchmark_shadow_portfolio(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def benchmark_shadow_portfolio(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each account's month-end worth had it bought and sold the benchmark for the same money."""
     books = Books(spark, data_dir, settings)
     return valuation.shadow_portfolio(books.trades, books.prices, settings.benchmark, settings.period_end)
@@ -32,9 +30,7 @@ def benchmark_shadow_portfolio(
 def time_weighted_return(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each account's growth per year regardless of when money was added, beside the benchmark's."""
     books = Books(spark, data_dir, settings)
-    return account_returns.time_weighted_returns(
-        books.trades, books.prices, settings.benchmark, settings.period_end
-    )
+    return account_returns.time_weighted_returns(books.trades, books.prices, settings.benchmark, settings.period_end)
 
 
 def money_weighted_return(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

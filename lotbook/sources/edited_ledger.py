@@ -17,9 +17,7 @@ class EditedLedger:
 
     def __init__(self, opening: DataFrame, folder: str):
         self._opening = opening
-        self._in_force = StoredTable(
-            opening.sparkSession, folder, ["trade_id"], edits.opening_versions(opening).schema
-        )
+        self._in_force = StoredTable(opening.sparkSession, folder, ["trade_id"], edits.opening_versions(opening).schema)
 
     def apply(
         self,
