@@ -14,8 +14,8 @@ class Template:
 
 # The names by which one-line notices refer to a license, each with its key words.
 _NAMES = {
-    "MIT": {"the MIT License": "MIT"},
-    "ISC": {"the ISC License": "ISC"},
+    "MIT": {"the MIT License": "MIT License"},
+    "ISC": {"the ISC License": "ISC License"},
     "Apache-2.0": {"the Apache License, Version 2.0": "Apache 2"},
     "BSD-2-Clause": {"the BSD 2-Clause License": "BSD 2"},
     "BSD-3-Clause": {"the BSD 3-Clause License": "BSD 3"},
