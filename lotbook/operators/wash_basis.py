@@ -1,55 +1,107 @@
 """Carrying washed losses and holding periods into the lots that replace the shares sold.
 
-Whether a sale is a loss depends on the losses carried into its lot, so a holding's sales have to be
-taken in order. To bound that work, the shares that a holding bought on one day form one *block*,
-and the sales from a block on one day form one sale. However many trades a holding has, the calendar
-limits its blocks and sales; Spark does the reducing, and spreads the result back over the lots.
+Whether a sale is a loss depends on the losses carried into its lot, so sales that can affect each other
+have to be taken in order. A holding's days are first divided into *chains* between which no loss can pass.
+That looks at dates only, which the calendar bounds. Each chain is then followed on its own, lot by lot and
+sale by sale; lots and sales that no loss can reach belong to no chain.
 """
 
 from bisect import bisect, bisect_left
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby, islice
-from operator import attrgetter
+from operator import attrgetter, itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotbook.functions.numbers import TICKS_PER_UNIT, cents, or_zero, share_count
-from lotbook.operators.keyed import lookup
+from lotbook.functions.numbers import TICKS_PER_UNIT, cents, or_zero, share_count, ticks
+from lotbook.operators.keyed import lookup, spread
 from lotbook.operators.lots import lot_balances
+from lotbook.operators.trades import on_sales
 from lotbook.operators.wash_sales import WASH_WINDOW_DAYS
 from lotbook.schemas import ACCOUNT_LOT_KEY, HOLDING_KEY
 from lotbook.session import ship_with_tasks
 from lotbook.sources.scratch import materialize
 
-_BLOCK_KEY = [*HOLDING_KEY, "purchase_date"]
+# Days count from 1970; shares and prices are whole ten-thousandths.
+_DAY_KEY = [*HOLDING_KEY, "bought_on"]
+_LOT_KEY = [*_DAY_KEY, "paid"]
 _AMOUNTS = ["loss_disallowed", "loss_carried_in", "deferred_loss", "carried_days"]
-_ADJUSTMENTS = pa.schema(
-    {"account": "string", "symbol": "string", "purchase_date": "date32", **dict.fromkeys(_AMOUNTS, "double")}
-)
-_ADJUSTMENTS_DDL = "account string, symbol string, purchase_date date, " + ", ".join(f"{x} double" for x in _AMOUNTS)
+_DAY_FIELDS = "account string, symbol string, bought_on long"
 _BATCH_ROWS = 10_000
 
 
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        yield from zip(*batch.to_pydict().values(), strict=True)
+
+
+def _batches(rows: Iterator[tuple], names: list[str]) -> Iterator[pa.RecordBatch]:
+    while chunk := list(islice(rows, _BATCH_ROWS)):
+        yield pa.record_batch(list(zip(*chunk, strict=True)), names=names)
+
+
+def _window(days: Sequence[int], sold_on: int) -> slice:
+    return slice(bisect_left(days, sold_on - WASH_WINDOW_DAYS), bisect(days, sold_on + WASH_WINDOW_DAYS))
+
+
+def chains_of(sale_days: Mapping[int, Sequence[int]], loss_days: Mapping[int, Sequence[int]]) -> dict[int, int]:
+    """For each purchase day that a loss can leave or reach, a day that names its chain.
+
+    Both arguments give, for each purchase day, the days on which its lots were sold: at all, and below
+    their price. Once a loss can reach a day, any of its sales may turn into a loss.
+    """
+    days, parents, reached, hubs = sorted(sale_days), {}, set(), {}
+
+    def root(day: int) -> int:
+        while parents.setdefault(day, day) != day:
+            parents[day] = day = parents[parents[day]]
+        return day
+
+    pending = [(day, sold_on) for day in days for sold_on in loss_days[day]]
+    while pending:
+        day, sold_on = pending.pop()
+        # Sales of one day share their window, so a later one needs only one of its days.
+        nearby = hubs[sold_on] if sold_on in hubs else days[_window(days, sold_on)]
+        hubs[sold_on] = nearby[:1]
+        for other in nearby:
+            parents[root(other)] = root(day)
+            if other not in reached:
+                reached.add(other)
+                pending += [(other, later) for later in sale_days[other]]
+    return {day: root(day) for day in parents}
+
+
+def _chained_days(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def of_holding(days: Iterable[tuple]) -> dict[int, int]:
+        *_, bought, sold, lost = zip(*days, strict=True)
+        return chains_of(dict(zip(bought, sold, strict=True)), dict(zip(bought, lost, strict=True)))
+
+    holdings = groupby(_rows(batches), key=itemgetter(0, 1))
+    return _batches(((*key, *day) for key, days in holdings for day in of_holding(days).items()), [*_DAY_KEY, "chain"])
+
+
 class _Event(NamedTuple):
-    """A sale from a block or, without ``sold_on`` and ``gain``, the block's purchase. Days count from 1970."""
+    """A sale from a lot or, without ``sold_on`` and ``received``, the lot's purchase."""
 
     account: str
     symbol: str
+    chain: int
     sold_on: int | None
     bought_on: int
+    paid: int
+    trade_id: int | None
     shares: int
-    gain: float | None
+    received: int | None
 
 
 @dataclass(slots=True)
-class _Block:
-    """One day's purchases. Shares are whole ten-thousandths; ``spare`` ones have replaced nothing yet."""
+class _Lot:
+    """A lot while its chain is followed. Its ``spare`` shares are held and have replaced nothing yet."""
 
-    bought_on: int
     held: int
     spare: int
     loss_disallowed: float = 0.0
@@ -73,122 +125,122 @@ class _Block:
         self.carried_days += days_held * shares / self.held
 
 
-def _wash(source: _Block, shares: int, loss: float, sold_on: int, nearby: Iterable[_Block]) -> None:
-    """Move the loss on sold shares into the spare shares of other blocks, earliest first."""
-    days_held = sold_on - source.bought_on + source.carried_days
-    unreplaced = shares
-    for block in nearby:
-        if block is not source and (replaced := min(unreplaced, block.spare)):
-            washed = loss * (replaced / shares)
-            block.replace(replaced, washed, days_held)
-            source.loss_disallowed += washed
-            unreplaced -= replaced
-
-
-def _follow_holding(events: Iterable[_Event]) -> list[_Block]:
-    """Apply one holding's events, its blocks first and then its sales by day, and return the blocks."""
-    days = groupby(events, key=attrgetter("sold_on"))
-    _, purchases = next(days)
-    blocks = [_Block(each.bought_on, held=each.shares, spare=each.shares) for each in purchases]
-    bought_on = [block.bought_on for block in blocks]
-    for sold_on, sales in days:
-        # All of a day's sales leave first, so that shares sold together do not replace each other.
+class _Chain:
+    """The lots of one chain by day and price, and the sales from them."""
+
+    def __init__(self, purchases: Iterable[_Event]):
+        self.lots = {(each.bought_on, each.paid): _Lot(each.shares, each.shares) for each in purchases}
+        self._in_order = list(self.lots.values())
+        self._days = [day for day, _ in self.lots]
+        # Where to go on from a lot without spare shares. No lot regains any, so such runs are skipped for good.
+        self._onward = list(range(1, len(self.lots) + 1))
+
+    def _with_spare_shares(self, window: slice) -> Iterator[_Lot]:
+        place, passed = window.start, []
+        while True:
+            while place < len(self._in_order) and not self._in_order[place].spare:
+                passed.append(place)
+                place = self._onward[place]
+            while passed:
+                self._onward[passed.pop()] = place
+            if place >= window.stop:
+                return
+            yield self._in_order[place]
+            place += 1
+
+    def _wash(self, sale: _Event, shares: int, loss: float) -> None:
+        source, unreplaced = self.lots[sale.bought_on, sale.paid], shares
+        days_held = sale.sold_on - sale.bought_on + source.carried_days
+        for lot in self._with_spare_shares(_window(self._days, sale.sold_on)):
+            if lot is not source:
+                replaced = min(unreplaced, lot.spare)
+                washed = loss * (replaced / shares)
+                lot.replace(replaced, washed, days_held)
+                source.loss_disallowed += washed
+                unreplaced -= replaced
+            if not unreplaced:
+                return
+
+    def sell_together(self, sales: Iterable[_Event]) -> None:
+        """Apply one day's sales. All shares leave first, so that those sold together do not replace each other."""
         losses = []
         for sale in sales:
-            source = blocks[bisect_left(bought_on, sale.bought_on)]
-            sold = min(sale.shares, source.held)
-            if sold and (loss := source.sell(sold) - sale.gain * (sold / sale.shares)) > 0:
-                losses.append((source, sold, loss))
-        first, last = bisect_left(bought_on, sold_on - WASH_WINDOW_DAYS), bisect(bought_on, sold_on + WASH_WINDOW_DAYS)
-        for source, sold, loss in losses:
-            _wash(source, sold, loss, sold_on, blocks[first:last])
-    return blocks
-
-
-def _adjusted_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    events = (_Event(*row) for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
-    adjustments = attrgetter("bought_on", *_AMOUNTS)
-    rows = (
-        (*holding, *adjustments(block))
-        for holding, its_events in groupby(events, key=attrgetter(*HOLDING_KEY))
-        for block in _follow_holding(its_events)
-        if block.loss_disallowed or block.loss_carried_in
+            source = self.lots.get((sale.bought_on, sale.paid))
+            if source and (sold := min(sale.shares, source.held)):
+                gain = sold * (sale.received - sale.paid) / TICKS_PER_UNIT**2
+                if (loss := round(source.sell(sold) - gain, 8)) > 0:
+                    losses.append((sale, sold, loss))
+        for loss in losses:
+            self._wash(*loss)
+
+
+def _adjusted_lots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def of_chain(events: Iterable[_Event]) -> Iterator[tuple]:
+        days = groupby(events, key=attrgetter("sold_on"))
+        chain = _Chain(next(days)[1])
+        for _, sales in days:
+            chain.sell_together(sales)
+        amounts = attrgetter(*_AMOUNTS)
+        return ((*key, *amounts(lot)) for key, lot in chain.lots.items() if any(amounts(lot)))
+
+    chains = groupby(map(_Event._make, _rows(batches)), key=attrgetter(*HOLDING_KEY, "chain"))
+    return _batches(((*key[:2], *lot) for key, events in chains for lot in of_chain(events)), [*_LOT_KEY, *_AMOUNTS])
+
+
+def _with_lot_key(rows: DataFrame) -> DataFrame:
+    day = F.unix_date("purchase_date").cast("long")
+    return rows.withColumns({"bought_on": day, "paid": ticks(F.col("purchase_price"))})
+
+
+def _chains(trades: DataFrame) -> DataFrame:
+    """The ``chain`` of each holding's purchase days that have one."""
+    at_a_loss = F.when(F.col("sell_price") < F.col("purchase_price"), F.col("sold_on"))
+    days = trades.groupBy(*_DAY_KEY).agg(
+        F.collect_set("sold_on").alias("sale_days"),
+        F.collect_set(at_a_loss).alias("loss_days"),
+        F.bool_and("is_sale").alias("without_lots"),
     )
-    while chunk := list(islice(rows, _BATCH_ROWS)):
-        yield pa.record_batch(list(zip(*chunk, strict=True)), schema=_ADJUSTMENTS)
+    losing = trades.where(at_a_loss.isNotNull()).select(*HOLDING_KEY).distinct()
+    days = days.where("NOT without_lots").drop("without_lots").repartition(*HOLDING_KEY)
+    ordered = days.join(losing, HOLDING_KEY, "left_semi").sortWithinPartitions(*HOLDING_KEY)
+    return ordered.mapInArrow(ship_with_tasks(_chained_days), f"{_DAY_FIELDS}, chain long")
 
 
-def _whole_steps(shares: Column) -> Column:
-    return (shares * TICKS_PER_UNIT).cast("long")
+def _adjustments(lots: DataFrame, trades: DataFrame) -> DataFrame:
+    def whole_steps(shares: str) -> Column:
+        return (F.col(shares) * TICKS_PER_UNIT).cast("long").alias("shares")
 
-
-def _block_adjustments(blocks: DataFrame, sales: DataFrame) -> DataFrame:
-    """Follow the holdings that have a sale at a loss; no chain can start in the others."""
-    bought_on = F.unix_date("purchase_date").alias("bought_on")
-    sold = sales.select(
-        *HOLDING_KEY,
-        F.unix_date("sell_date").alias("sold_on"),
-        bought_on,
-        _whole_steps(F.col("shares")).alias("shares"),
-        F.col("gain").cast("double"),
-    )
-    bought = blocks.select(*HOLDING_KEY, bought_on, _whole_steps(F.col("block_purchased")).alias("shares"))
-    losing = sales.where(F.col("gain") < 0).select(*HOLDING_KEY).distinct()
-    return (
-        sold.unionByName(bought, allowMissingColumns=True)
-        .join(losing, HOLDING_KEY, "left_semi")
-        .select(*_Event._fields)
-        .repartition(*HOLDING_KEY)
-        .sortWithinPartitions(*HOLDING_KEY, "sold_on", "bought_on")
-        .mapInArrow(ship_with_tasks(_adjusted_blocks), _ADJUSTMENTS_DDL)
-    )
+    trades = _with_lot_key(trades).withColumn("sold_on", on_sales(F.unix_date("sell_date")))
+    received = ticks(F.col("sell_price")).alias("received")
+    sales = trades.where("is_sale").select(*_LOT_KEY, "sold_on", "trade_id", whole_steps("shares"), received)
+    events = sales.unionByName(lots.select(*_LOT_KEY, whole_steps("shares_purchased")), allowMissingColumns=True)
+    chained = lookup(events, _chains(trades), _DAY_KEY).select(*_Event._fields)
+    ordered = spread(chained, [*HOLDING_KEY, "chain"]).sortWithinPartitions(*_Event._fields)
+    fields = ", ".join([_DAY_FIELDS, "paid long", *(f"{name} double" for name in _AMOUNTS)])
+    return ordered.mapInArrow(ship_with_tasks(_adjusted_lots), fields)
 
 
 def adjusted_basis(trades: DataFrame) -> DataFrame:
     """Every lot's cost basis and start of holding period after all wash sales.
 
-    A loss moves to the earliest shares bought on another day within the window, that are still held
-    and have not replaced other shares. It raises their basis until they are sold, where it may be
-    washed again. Sales that match no lot, precede it or exceed it are ignored.
+    A loss moves to the shares of other lots bought within the window, the earliest and then the cheapest
+    first, that are still held and have not replaced other shares. It raises their basis until they are
+    sold, where it may be washed again. A day's sales are taken by lot in the same order, and then as
+    entered. Sales that match no lot or precede it are ignored, and so are shares sold beyond a lot's.
 
     Over a holding, ``loss_disallowed`` (on a lot's own sales) and ``loss_carried_in`` have the same
     sum, up to cents. ``deferred_loss`` is the part carried in that rests on the remaining shares.
     """
     timely = trades.where(F.col("trade_date") >= F.col("purchase_date"))
-    remaining = share_count(F.greatest("current_shares", F.lit(0)))
-    lots = materialize(
-        lot_balances(timely).select(
-            *ACCOUNT_LOT_KEY,
-            F.col("shares_purchased").alias("purchased"),
-            remaining.alias("remaining"),
-            share_count(F.col("shares_purchased") - remaining).alias("sold"),
-        )
-    )
-    blocks = lots.groupBy(*_BLOCK_KEY).agg(
-        *[F.sum(name).alias(f"block_{name}") for name in ("purchased", "remaining", "sold")]
-    )
-    gain = F.col("shares") * (F.col("sell_price") - F.col("purchase_price"))
-    sold_lots = lots.where(F.col("sold") > 0).select(*ACCOUNT_LOT_KEY)
-    sales = (
-        lookup(timely.where("is_sale"), sold_lots, ACCOUNT_LOT_KEY, "left_semi")
-        .groupBy(*_BLOCK_KEY, "sell_date")
-        .agg(F.sum("shares").alias("shares"), F.sum(gain).alias("gain"))
-    )
-    adjustments = _block_adjustments(blocks, materialize(sales)).join(blocks, _BLOCK_KEY)
-
-    def lot_part(amount: str, shares: str) -> Column:
-        return cents(or_zero(F.try_divide(F.col(amount) * F.col(shares), F.col(f"block_{shares}"))))
-
-    cost_basis = cents(F.col("remaining") * F.col("purchase_price"))
-    deferred_loss = lot_part("deferred_loss", "remaining")
-    return lookup(lots, adjustments, _BLOCK_KEY, "left").select(
+    remaining = share_count(F.greatest("current_shares", F.lit(0))).alias("current_shares")
+    lots = _with_lot_key(materialize(lot_balances(timely).select(*ACCOUNT_LOT_KEY, "shares_purchased", remaining)))
+    cost_basis = cents(F.col("current_shares") * F.col("purchase_price"))
+    return lookup(lots, _adjustments(lots, timely), _LOT_KEY, "left").select(
         *ACCOUNT_LOT_KEY,
-        F.col("purchased").alias("shares_purchased"),
-        F.col("remaining").alias("current_shares"),
+        "shares_purchased",
+        "current_shares",
         cost_basis.alias("cost_basis"),
-        lot_part("loss_disallowed", "sold").alias("loss_disallowed"),
-        lot_part("loss_carried_in", "purchased").alias("loss_carried_in"),
-        deferred_loss.alias("deferred_loss"),
-        cents(cost_basis + deferred_loss).alias("adjusted_basis"),
+        *[cents(or_zero(name)).alias(name) for name in ("loss_disallowed", "loss_carried_in", "deferred_loss")],
+        cents(cost_basis + cents(or_zero("deferred_loss"))).alias("adjusted_basis"),
         F.date_sub("purchase_date", F.round(or_zero("carried_days")).cast("int")).alias("holding_since"),
     )

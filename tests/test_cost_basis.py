@@ -3,9 +3,12 @@
 from collections import Counter, defaultdict, deque
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
+from itertools import groupby
+from operator import itemgetter
 
 import pytest
 
+from lotbook.operators.wash_basis import chains_of
 from lotbook.plans import tax
 from tests.compare import assert_rows, sql_rows
 from tests.rows import buy, sell, write_tables
@@ -63,6 +66,7 @@ def test_average_cost_equals_updating_a_pool(spark, data_dir):
 
 FIRST, SECOND, THIRD = buy("X", "2021-01-01", 10, 100), buy("X", "2021-03-11", 10, 80), buy("X", "2021-06-10", 4, 90)
 LOSS = sell(FIRST, "2021-03-02", 10, 70)
+DEAR, CHEAP, LATER = buy("X", "2021-01-04", 10, 100), buy("X", "2021-01-04", 10, 60), buy("X", "2021-03-10", 10, 80)
 
 # Each case is the whole ledger of one account.
 WASH_CASES = {
@@ -73,6 +77,10 @@ WASH_CASES = {
     "SOLD TOGETHER": [FIRST, SECOND, sell(SECOND, "2021-03-15", 10, 70), sell(FIRST, "2021-03-15", 10, 70)],
     "OWN LOT": [FIRST, sell(FIRST, "2021-01-05", 5, 70)],
     "PARTLY RELEASED": [FIRST, LOSS, SECOND, sell(SECOND, "2021-09-01", 4, 200)],
+    "BESIDE A GAIN": [DEAR, CHEAP, LATER, sell(DEAR, "2021-03-01", 10, 80), sell(CHEAP, "2021-03-01", 10, 80)],
+    "SAME DAY": [DEAR, buy("X", "2021-01-04", 10, 99), sell(DEAR, "2021-01-14", 10, 70)],
+    "LATER GAIN": [DEAR, CHEAP, LATER, sell(DEAR, "2021-03-01", 10, 80), sell(CHEAP, "2021-09-01", 10, 200)],
+    "OVERSOLD": [DEAR, CHEAP, {**LATER, "shares": 20}, sell(DEAR, "2021-03-01", 20, 80)],
 }
 
 
@@ -113,6 +121,59 @@ def test_loss_without_other_shares_that_stay_held_is_allowed(washed, case):
     assert not any(lot.loss_disallowed for lot in washed[case])
 
 
+@pytest.mark.parametrize(
+    ("case", "disallowed_and_basis"),
+    [
+        ("BESIDE A GAIN", [(0, 0), (200, 0), (0, 1000)]),
+        ("SAME DAY", [(0, 1290), (300, 0)]),
+        ("LATER GAIN", [(0, 0), (200, 0), (0, 1000)]),
+        ("OVERSOLD", [(0, 600), (200, 0), (0, 1800)]),
+    ],
+)
+def test_lots_of_one_day_are_followed_apart(washed, case, disallowed_and_basis):
+    assert [(lot.loss_disallowed, lot.adjusted_basis) for lot in washed[case]] == disallowed_and_basis
+
+
+def test_chains_leave_out_what_no_loss_reaches_and_keep_apart_what_none_connects():
+    sale_days = {0: [100], 110: [300], 320: [], 500: [510], 700: [900], 905: []}
+    chains = chains_of(sale_days, dict.fromkeys(sale_days, []) | {0: [100], 700: [900]})
+    assert chains[0] == chains[110] == chains[320] != chains[700] == chains[905] and 500 not in chains
+
+
+def washed_one_by_one(trades: list[dict]) -> dict[tuple, Counter]:
+    lots, lot_key = defaultdict(Counter), itemgetter("purchase_date", "purchase_price")
+    for trade in sorted((trade for trade in trades if not trade["is_sale"]), key=lot_key):
+        lots[lot_key(trade)].update(held=int(trade["shares"] * 10_000), spare=int(trade["shares"] * 10_000))
+    sales = [row for row in trades if row["is_sale"] and lot_key(row) in lots and row["sell_date"] >= lot_key(row)[0]]
+    sales.sort(key=lambda sale: (sale["sell_date"], lot_key(sale), sale["trade_id"]))
+    for day, together in groupby(sales, itemgetter("sell_date")):
+        losses = []
+        for sale in together:
+            lot = lots[lot_key(sale)]
+            if sold := min(int(sale["shares"] * 10_000), lot["held"]):
+                released = Decimal(lot["deferred"]) * sold / lot["held"]
+                lot.subtract(deferred=released, spare=lot["spare"] * sold // lot["held"], held=sold)
+                losses.append((sale, sold, released + sold * (sale["purchase_price"] - sale["sell_price"]) / 10_000))
+        for sale, sold, loss in losses:
+            source, left = lots[lot_key(sale)], sold if round(loss, 8) > 0 else 0
+            held_for = (day - sale["purchase_date"]).days + source["days"]
+            for (bought_on, _), lot in lots.items():
+                if lot is not source and abs((bought_on - day).days) <= 30 and (taken := min(left, lot["spare"])):
+                    moved, left = loss * taken / sold, left - taken
+                    lot.update(spare=-taken, carried=moved, deferred=moved, days=held_for * taken / lot["held"])
+                    source.update(disallowed=moved)
+    return lots
+
+
+def test_adjusted_basis_equals_following_every_lot_and_sale(spark, data_dir):
+    expected = {holding: washed_one_by_one(trades) for holding, trades in trades_by_holding(data_dir).items()}
+    for lot in tax.wash_sale_adjusted_basis(spark, data_dir).collect():
+        plain = expected[lot[:2]][lot[2:4]]
+        amounts = {"disallowed": lot.loss_disallowed, "carried": lot.loss_carried_in, "deferred": lot.deferred_loss}
+        assert all(abs(amount - plain[name]) <= Decimal("0.00501") for name, amount in amounts.items()), (lot, plain)
+        assert abs((lot.purchase_date - lot.holding_since).days - plain["days"]) <= 0.501
+
+
 def test_every_lot_is_listed_and_no_loss_is_made_or_lost(spark, data_dir):
     lots = tax.wash_sale_adjusted_basis(spark, data_dir).collect()
     purchases = [trade for trade in sql_rows(data_dir, "complete_trades") if not trade["is_sale"]]
