@@ -6,13 +6,12 @@ This is the heterogeneous autoregression of Corsi (2009), with one set of weight
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotbook.functions.dates import month_number, month_start
-from lotbook.functions.numbers import NEGLIGIBLE
+from lotbook.functions.numbers import NEGLIGIBLE, or_zero
 from lotbook.operators.bars import bar_returns
 from lotbook.operators.keyed import present
 
@@ -23,9 +22,8 @@ SPIKE = 0.5
 
 # The features, and the number of earlier months over which each is a mean.
 LOOKBACKS = {"move_1m": 1, "move_3m": 3, "move_12m": 12}
-_MIN_EXAMPLES = 100
 # The lookbacks overlap, so a little shrinkage keeps their weights steady.
-_RIDGE = 0.01
+_RIDGE = 0.002
 
 
 def monthly_moves(prices: DataFrame) -> DataFrame:
@@ -67,19 +65,14 @@ class VolatilityModel:
 
     @classmethod
     def fit(cls, months: DataFrame) -> "VolatilityModel":
-        """Learn from monthly moves. With too little to learn from, the lookbacks weigh the same."""
-        count, spread = months.agg(F.count("*"), F.stddev_pop("ordinary_move")).first()
-        if count < _MIN_EXAMPLES or spread < NEGLIGIBLE:
-            return cls([1 / len(LOOKBACKS)] * len(LOOKBACKS))
-        examples = months.select(
-            array_to_vector(F.array(*LOOKBACKS)).alias("features"),
-            F.col("ordinary_move").alias("label"),
-            # Errors grow with the level, so the liveliest symbols would otherwise decide the fit.
-            (1 / (F.col("move_12m") + 1e-3)).alias("weight"),
-        )
-        # Spark takes the penalty in the label's units.
-        regression = LinearRegression(fitIntercept=False, regParam=_RIDGE * spread, solver="normal", weightCol="weight")
-        return cls(regression.fit(examples).coefficients.toArray().tolist())
+        """Learn from monthly moves by ridge regression towards equal weights, which no months leave as they are."""
+        # Errors grow with the level, so the liveliest symbols would otherwise decide the fit.
+        weight, size = 1 / (F.col("move_12m") + 1e-3), len(LOOKBACKS)
+        products = [weight * F.col(one) * F.col(other) for one in LOOKBACKS for other in (*LOOKBACKS, "ordinary_move")]
+        sums = np.reshape(months.agg(*[or_zero(F.sum(each)) for each in products]).first(), (size, size + 1))
+        gram, moments = sums[:, :size], sums[:, size]
+        penalty = _RIDGE * gram.diagonal() + NEGLIGIBLE
+        return cls(np.linalg.solve(gram + np.diag(penalty), moments + penalty / size).tolist())
 
     def predicted_move(self) -> Column:
         """The forecast, over the feature columns."""

@@ -8,6 +8,7 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from lotbook.models.volatility import LOOKBACKS, VolatilityModel
 from lotbook.plans import learning
 from tests.compare import assert_matches_sql, assert_rows
 from tests.rows import INDEX, bar, buy, write_tables
@@ -79,6 +80,13 @@ def test_volatility_forecast_beats_last_month_without_seeing_the_future(spark, s
     assert_rows(*(rows.where("month_start = '2021-01-01'").drop("actual_move") for rows in (shaken, result)))
 
 
+@pytest.mark.parametrize("true_weights", [(1.0, 0.0, 0.0), (0.1, 0.2, 0.7)])
+def test_volatility_weights_follow_even_fifty_months(spark, true_weights):
+    months = pd.DataFrame(np.random.default_rng(0).uniform(0.005, 0.03, (50, 3)), columns=list(LOOKBACKS))
+    model = VolatilityModel.fit(spark.createDataFrame(months.assign(ordinary_move=months @ true_weights)))
+    assert model.weights == pytest.approx(true_weights, abs=0.02)
+
+
 def test_forecasts_cope_with_little_and_odd_history(spark, awkward_dir, tmp_path):
     lots = learning.sale_propensity(spark, awkward_dir)
     assert_matches_sql(lots.where("probability BETWEEN 0 AND 1").drop("probability"), awkward_dir, "scored_lots")
