@@ -21,9 +21,10 @@ MAX_GROUP_ROWS_CONF = "spark.lotbook.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
 
 # These bound all that is collected or broadcast: the large groups' keys, the cuts, and a row per piece.
-# A group that is not among the 8,192 largest has under 1/8,192 of the rows, and takes a plain window.
+# A large group has over 1/8,192 of the rows, so there are fewer than that many; cuts are drawn at a rate
+# that gives about MAX_CUTS at most.
 MAX_LARGE_GROUPS = 2**13
-MAX_CUTS = 2**16 - 1
+MAX_CUTS = 2**15
 _PROBES_PER_FULL_GROUP = 256
 _CUTS_PER_FULL_GROUP = 8
 _PIECE = "_piece"
@@ -108,7 +109,7 @@ def swept(rows: DataFrame, keys: Sequence[str], *steps: Step, sized_like: DataFr
         return apply_steps(rows, _sweep_whole)
 
     large = F.broadcast(spark.createDataFrame(sizes))
-    cut_rate = min(0.5, _CUTS_PER_FULL_GROUP / allowed, MAX_CUTS / 2 / sum(sizes["_rows"].to_pylist()))
+    cut_rate = min(0.5, _CUTS_PER_FULL_GROUP / allowed, MAX_CUTS / sum(sizes["_rows"].to_pylist()))
     in_pieces = apply_steps(rows.join(large, list(keys), "left_semi"), partial(_sweep_in_pieces, cut_rate=cut_rate))
     return apply_steps(rows.join(large, list(keys), "left_anti"), _sweep_whole).unionByName(in_pieces)
 
@@ -116,7 +117,8 @@ def swept(rows: DataFrame, keys: Sequence[str], *steps: Step, sized_like: DataFr
 def _large_groups(rows: DataFrame, keys: Sequence[str], allowed: int) -> DataFrame:
     rate = min(1.0, _PROBES_PER_FULL_GROUP / allowed)
     sizes = rows.select(*keys).sample(rate, seed=0).dropna().groupBy(*keys).agg((F.count("*") / rate).alias("_rows"))
-    return sizes.where(F.col("_rows") > allowed).orderBy(F.desc("_rows")).limit(MAX_LARGE_GROUPS)
+    least_share = sizes.agg(F.sum("_rows") / MAX_LARGE_GROUPS).scalar()
+    return sizes.where(F.col("_rows") > F.greatest(F.lit(allowed), least_share))
 
 
 def _sweep_whole(rows: DataFrame, keys: Sequence[str], sweep: Sweep) -> DataFrame:
@@ -153,7 +155,6 @@ def _with_piece(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cut_
     cuts = materialize(
         rows.select(*keys, position.alias("_cut"))
         .sample(cut_rate, seed=0)
-        .limit(MAX_CUTS)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
     )
