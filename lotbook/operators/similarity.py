@@ -1,10 +1,11 @@
-"""Accounts that bought nearly the same symbols: an exact set similarity join.
+"""Accounts that bought nearly the same symbols: a set similarity join.
 
-Accounts with the same symbols are first folded into one set. Sets are then compared only if they
-share one of their rarest symbols (the prefix and position filters of Xiao et al., 2008) and their
-bitmaps are close enough (Sandes et al., 2020). Neither filter can lose a qualifying pair.
+Accounts with the same symbols are first folded into one set. Two sets meet only if they agree in a
+band of MinHash values, which depends on how alike they are and not on how popular their symbols are.
+Those that also pass a test of size and bitmap (Sandes et al., 2020) are compared exactly.
 """
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -12,13 +13,17 @@ from pyspark.sql import functions as F
 
 from lotbook.functions.numbers import or_zero
 from lotbook.operators.keyed import lookup, present, spread
-from lotbook.operators.running import before, swept, total
 from lotbook.operators.trades import account_movements
 from lotbook.schemas import HOLDING_KEY
 from lotbook.sources.scratch import materialize
 
 # A join key with more rows than this on its right side is spread over several tasks.
 TILE_ROWS = 500
+# The chance of missing a pair that is exactly at the threshold; it falls steeply above it.
+MISS_RATE = 1e-4
+# A band is as long as leaves such a pair this chance of agreeing in it.
+_BAND_CHANCE = 0.1
+_MAX_BAND_ROWS = 16
 _BITMAP_WORDS = 2
 
 
@@ -51,31 +56,38 @@ def _least_overlap(size: Column, share: Fraction) -> Column:
     return F.ceil(size * share.numerator / share.denominator)
 
 
+def band_meetings(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """A row for each band in which two sets agree, from rows of ``set``, ``size``, ``bitmap`` and ``symbol``."""
+    rows = max(count for count in range(1, _MAX_BAND_ROWS + 1) if count == 1 or threshold**count >= _BAND_CHANCE)
+    bands = math.ceil(math.log(MISS_RATE) / math.log(max(1 - threshold**rows, MISS_RATE)))
+    minima = [F.min(F.xxhash64("hash", "band", F.lit(row))) for row in range(rows)]
+    words = {f"word_{word}": F.col("bitmap")[word] for word in range(_BITMAP_WORDS)}
+    buckets = materialize(
+        spread(members, ["set"])
+        .withColumns({"hash": F.xxhash64("symbol"), **words})
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .groupBy("set", "size", *words, "band")
+        .agg(F.xxhash64(*minima).alias("bucket"))
+        .select("bucket", "set", "size", F.array(*words).alias("bitmap"))
+    )
+    crowds = buckets.groupBy("bucket").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
+    shared = materialize(lookup(buckets, crowds, ["bucket"]))
+    one, other = (_as_side(shared, side, "set", "size", "bitmap") for side in "ab")
+    in_order = F.struct("size_b", "set_b") < F.struct("size_a", "set_a")
+    return _tiled_join(one, other, "bucket", "set_b").where(in_order)
+
+
 def _candidates(members: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs of different sets that may reach the threshold; ``set_b`` is never the larger one."""
-    crowds = members.groupBy("symbol").agg(F.count("*").alias("crowd"))
-    count_rarer = before(["crowd", "symbol"], rarer=total(F.lit(1)))
-    ranked = swept(lookup(members, crowds, ["symbol"]), ["set"], count_rarer, sized_like=members)
-    # The overlap of a pair is at most the symbols left from the rarest one that it shares.
-    ranked = ranked.withColumn("left", F.col("size") - or_zero("rarer")).drop("rarer")
-    # A pair qualifies if its overlap is this part of its two sizes added together.
-    of_both = threshold / (1 + threshold)
-    described = ["set", "size", "left", "bitmap"]
-    larger = ranked.where(F.col("left") >= _least_overlap(F.col("size"), threshold))
-    smaller = ranked.where(F.col("left") >= _least_overlap(F.col("size"), 2 * of_both))
-    met = _tiled_join(_as_side(larger, "a", *described), _as_side(smaller, "b", *described), "symbol", "set_b")
-
     sizes = F.col("size_a") + F.col("size_b")
-    needed = _least_overlap(sizes, of_both)
+    # A pair qualifies if its overlap is this part of its two sizes added together.
+    needed = _least_overlap(sizes, threshold / (1 + threshold))
     # Each symbol flips one bit, so bitmaps differ in no more bits than their sets do in symbols.
     differing = sum(
         F.bit_count(F.col("bitmap_a")[word].bitwiseXOR(F.col("bitmap_b")[word])) for word in range(_BITMAP_WORDS)
     )
-    in_order = (F.col("size_b") < F.col("size_a")) | (
-        (F.col("size_b") == F.col("size_a")) & (F.col("set_b") < F.col("set_a"))
-    )
-    possible = (F.least("left_a", "left_b") >= needed) & (differing <= sizes - 2 * needed)
-    return met.where(possible & in_order).select("set_a", "set_b", sizes.alias("sizes")).distinct()
+    possible = (F.col("size_b") >= needed) & (differing <= sizes - 2 * needed)
+    return band_meetings(members, threshold).where(possible).select("set_a", "set_b", sizes.alias("sizes")).distinct()
 
 
 def _similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
@@ -94,7 +106,10 @@ def _similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def similar_accounts(ledger: DataFrame, threshold: Fraction, min_symbols: int) -> DataFrame:
-    """All pairs of accounts whose purchased symbols have a Jaccard similarity of ``threshold`` or more."""
+    """The pairs of accounts whose purchased symbols have a Jaccard similarity of ``threshold`` or more.
+
+    Every pair is verified exactly, and at most about ``MISS_RATE`` of them are missed.
+    """
     purchases = account_movements(ledger).where(~F.col("is_sale") & present("symbol"))
     bought = materialize(purchases.select(*HOLDING_KEY).distinct())
     accounts = materialize(_fingerprints(bought).where(F.col("size") >= min_symbols))

@@ -117,3 +117,11 @@ def test_similar_accounts_with_many_copies_and_crowded_symbols(spark, tmp_path,
         for symbol in symbols
     ]
     assert_all_similar_pairs_found(spark, write_tables(tmp_path, portfolio=ledger))
+
+
+def test_thousands_of_accounts_over_few_symbols_meet_only_their_likes(spark):
+    random = Random(1)
+    sets = {frozenset(random.sample(range(40), random.randint(5, 12))) for _ in range(3000)}
+    rows = [(str(number), len(own), [0, 0], f"S{symbol}") for number, own in enumerate(sets) for symbol in own]
+    members = spark.createDataFrame(rows, "set string, size long, bitmap array<long>, symbol string")
+    assert similarity.band_meetings(members, patterns.MIN_SIMILARITY).count() < 0.02 * len(sets) ** 2 / 2
