@@ -13,6 +13,11 @@ from lotbook.session import build_session
 from lotbook.settings import DEFAULTS, Settings
 
 
+def _header(given: str) -> tuple[str, str]:
+    header, column = given.rsplit("=", 1)
+    return header, column
+
+
 def _add_settings(command: argparse.ArgumentParser, *, keeps_tables: bool) -> None:
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
     command.add_argument("data_dir", help="folder of the input tables")
@@ -25,6 +30,11 @@ def _add_settings(command: argparse.ArgumentParser, *, keeps_tables: bool) -> No
     command.add_argument("--valuation-date", default=date.today(), help="default: today", **day)
     command.add_argument("--database", default=DEFAULTS.database, help="database of tables and views")
     command.add_argument("--trigger-interval", help="keep a stream running, such as every '1 minute'")
+    command.add_argument("--live-views", action="store_true", help="age views to the day on which they are read")
+    header = {"dest": "headers", "type": _header, "action": "append", "default": [], "metavar": "HEADER=COLUMN"}
+    command.add_argument("--header", help="bind a header of exported tabs to a column; may be repeated", **header)
+    command.add_argument("--number-rows", action="store_true", help="number the rows of exports without sheet_row")
+    command.add_argument("--buckets", type=int, default=DEFAULTS.buckets, help="partitions of tables that take merges")
 
 
 def _parser() -> argparse.ArgumentParser:

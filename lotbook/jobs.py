@@ -13,6 +13,7 @@ from lotbook.plans import (
     patterns,
     performance,
     quality,
+    releases,
     reports,
     tax,
     valuation,
@@ -28,6 +29,7 @@ _MODULES = (
     performance,
     quality,
     incremental,
+    releases,
     reports,
     valuation,
     tax,

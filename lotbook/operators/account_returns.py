@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lotbook.functions.dates import DAYS_PER_YEAR
 from lotbook.functions.numbers import or_zero, price_ratio
-from lotbook.operators.benchmark import usable_series, with_last_known_level
+from lotbook.operators.benchmark import Timeline, usable_series, with_last_known_level
 from lotbook.operators.trades import external_flow
 from lotbook.operators.valuation import closing_values, month_end_values
 
@@ -42,7 +42,7 @@ def time_weighted_returns(trades: DataFrame, prices: DataFrame, benchmark: str,
     counted = months.where((opening >= MIN_CAPITAL) & (capital_days >= days * MIN_CAPITAL))
 
     gain = (F.col("market_value") - opening - or_zero("flow")).cast("double")
-    series = usable_series(prices, benchmark)
+    series = Timeline.of(usable_series(prices, benchmark))
     benchmark_factor = F.coalesce(price_ratio(F.col("level"), F.col("level_before")), F.lit(1.0))
     return (
         with_last_known_level(counted, series, level="month_end", level_before="month_before")

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lotbook.functions.numbers import or_zero, price_ratio
-from lotbook.operators.keyed import last_per_key, present
+from lotbook.functions.text import canonical_literal
+from lotbook.operators.keyed import last_per_key, lookup, present
 from lotbook.operators.running import after, swept, total
 from lotbook.schemas import BAR_KEY
 
@@ -31,6 +32,17 @@ def last_loaded(*columns: str) -> list[Column]:
     return [F.max_by(column, "prices_id").alias(column) for column in columns]
 
 
+def traded_bars(prices: DataFrame, ledger: DataFrame, benchmark: str) -> DataFrame:
+    """The rows of ``prices`` for the ledger's symbols and the benchmark."""
+    index = ledger.sparkSession.range(1, numPartitions=1).select(canonical_literal(benchmark))
+    return lookup(prices, ledger.select("symbol").union(index).distinct(), ["symbol"], "left_semi")
+
+
+def with_all_days(bars: DataFrame, prices: DataFrame) -> DataFrame:
+    """Some of the ``prices``, and a bar without a symbol on each day of theirs, so that "the last date" stays."""
+    return bars.unionByName(prices.select("bar_date").distinct(), allowMissingColumns=True)
+
+
 def daily_bars(prices: DataFrame, *columns: str) -> DataFrame:
     """The ``columns`` of the bar loaded last for each symbol and day."""
     return prices.where(present(*BAR_KEY)).groupBy(*BAR_KEY).agg(*last_loaded(*columns))

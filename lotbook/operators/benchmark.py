@@ -1,14 +1,18 @@
 """The benchmark index's level on a given day.
 
-A series has at most one row per calendar day, whatever the size of the price table: about 37,000
-rows for a century. It is therefore always broadcast.
+A series has one row per day with a bar, whatever the size of the price table: at most 37,000 rows
+for a century. It is therefore always broadcast.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotbook.functions.search import count_through
 from lotbook.functions.text import is_named_sql
-from lotbook.operators.bars import daily_bars, positive_bars, symbol_history
+from lotbook.operators.bars import daily_bars, positive_bars
+from lotbook.schemas import STORED_NUMBER
 
 
 def is_benchmark(benchmark: str) -> Column:
@@ -43,21 +47,35 @@ def with_level(rows: DataFrame, series: DataFrame, **days: str) -> DataFrame:
     return rows
 
 
-def series_ends(series: DataFrame) -> Column:
-    """A struct of the ``first`` and ``last`` bar of a series, as a scalar subquery."""
-    bar = F.struct("bar_date", "adj_close")
-    return series.agg(F.struct(F.min(bar).alias("first"), F.max(bar).alias("last"))).scalar()
+@dataclass(frozen=True)
+class Timeline:
+    """A series as constant arrays of ``days`` since 1970 and of ``levels``, which any plan can search."""
+
+    days: Column
+    levels: Column
+    length: int
+
+    @classmethod
+    def of(cls, series: DataFrame) -> "Timeline":
+        """Compute the series, once."""
+        bars = F.sort_array(F.collect_list(F.struct(F.unix_date("bar_date").alias("day"), "adj_close")))
+        days, levels, length = series.agg(F.to_json(bars["day"]), F.to_json(bars["adj_close"]), F.count("*")).first()
+        level_type = f"array<{STORED_NUMBER.simpleString()}>"
+        return cls(F.from_json(F.lit(days), "array<int>"), F.from_json(F.lit(levels), level_type), length)
+
+    def bars_through(self, day: Column | str) -> Column:
+        """The number of bars on or before the day."""
+        return count_through(self.days, F.unix_date(day), self.length)
+
+    def day(self, index: Column) -> Column:
+        """The date of a bar, counted from 0."""
+        return F.date_from_unix_date(F.get(self.days, index))
+
+    def level(self, index: Column | int) -> Column:
+        """The level of a bar, counted from 0; null if there is no such bar."""
+        return F.get(self.levels, index)
 
 
-def with_last_known_level(rows: DataFrame, series: DataFrame, **days: str) -> DataFrame:
+def with_last_known_level(rows: DataFrame, timeline: Timeline, **days: str) -> DataFrame:
     """For each ``name=day column``, add the last level through that day; null before the first."""
-    day_before_next = F.date_sub(F.lead("bar_date").over(symbol_history()), 1)
-    spans = series.withColumn("until", F.coalesce(day_before_next, "bar_date"))
-    every_day = spans.select(F.explode(F.sequence("bar_date", "until")).alias("bar_date"), "adj_close")
-    last = series_ends(series)["last"]
-    return with_level(rows, every_day, **days).withColumns(
-        {
-            name: F.when(F.col(day) > last["bar_date"], last["adj_close"]).otherwise(F.col(name))
-            for name, day in days.items()
-        }
-    )
+    return rows.withColumns({name: timeline.level(timeline.bars_through(day) - 1) for name, day in days.items()})

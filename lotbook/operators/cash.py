@@ -2,11 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotbook.functions.dates import month_end, month_number, month_start
+from lotbook.functions.numbers import cents, money_sum, or_zero
 from lotbook.operators.keyed import last_per_key, present
+from lotbook.operators.trades import BUY, SELL, is_type, on_purchases, on_sales, trade_amount
 from lotbook.schemas import BALANCE_KEY
 
 
@@ -51,3 +53,34 @@ def monthly_balances(cash: DataFrame, through: date) -> DataFrame:
         change.cast("decimal(18,4)").alias("balance_change"),
         (F.col("balance_days") / F.col("days")).alias("average_balance"),
     )
+
+
+def implied_deposits(cash: DataFrame, trades: DataFrame) -> DataFrame:
+    """For each balance after an account's first, the ``net_deposit`` that the trades since the last leave unexplained.
+
+    Reinvestments move no cash. Trades are summed per day first, so the windows have a row per day.
+    """
+    amount = cents(trade_amount())
+    traded = trades.where(is_type(BUY, SELL)).groupBy("account", F.col("trade_date").alias("cash_date"))
+    traded = traded.agg(
+        F.count("*").alias("trades"),
+        money_sum(on_purchases(amount)).alias("bought"),
+        money_sum(on_sales(amount)).alias("sold"),
+    )
+    by_day = Window.partitionBy("account").orderBy("cash_date")
+    days = daily_balances(cash).unionByName(traded, allowMissingColumns=True)
+    so_far = days.withColumns({name: or_zero(F.sum(name).over(by_day)) for name in ("trades", "bought", "sold")})
+
+    def since_previous(name: str) -> Column:
+        return F.col(name) - F.lag(name).over(by_day)
+
+    periods = so_far.where(present("cash_amount")).select(
+        *BALANCE_KEY,
+        F.lag("cash_date").over(by_day).alias("previous_date"),
+        since_previous("cash_amount").cast("decimal(18,4)").alias("balance_change"),
+        since_previous("trades").alias("trades"),
+        cents(since_previous("bought")).alias("bought"),
+        cents(since_previous("sold")).alias("sold"),
+    )
+    net_deposit = (F.col("balance_change") + F.col("bought") - F.col("sold")).cast("decimal(20,4)")
+    return periods.where(present("previous_date")).withColumn("net_deposit", net_deposit)

@@ -10,9 +10,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotbook.functions.cells import TabLayout
+from lotbook.functions.cells import ISO_DAY, TabLayout
 from lotbook.functions.numbers import finite
-from lotbook.functions.text import trimmed
+from lotbook.functions.text import canonical, trimmed
 from lotbook.operators.keyed import last_per_key, present
 from lotbook.schemas import BAR_KEY, BAR_VALUES, PRICE_COLUMNS, STORED_NUMBER
 
@@ -37,6 +37,28 @@ def screen_bars(delivered: DataFrame) -> DataFrame:
     return _screen(delivered, prices, {name: each.try_cast(STORED_NUMBER) for name, each in prices.items()})
 
 
+def screen_vendor_records(records: DataFrame) -> DataFrame:
+    """Type the text of vendor files as ``screen_bars`` does.
+
+    A record is also rejected if it lacks a symbol or a date, or has surplus or unreadable cells. Of a
+    date with a time, the day as written counts.
+    """
+    numbers = {name: F.col(name).try_cast("double") for name in PRICE_COLUMNS}
+    given = {
+        **dict.fromkeys([*BAR_KEY, "has_surplus"], F.lit(True)),
+        **{name: F.when(each.isNull() | finite(each).isNotNull(), trimmed(name)) for name, each in numbers.items()},
+        "volume": trimmed("volume"),
+    }
+    typed = {
+        "symbol": canonical("symbol"),
+        "bar_date": ISO_DAY.parse(F.regexp_replace(trimmed("bar_date"), "[ T].*", "")),
+        "has_surplus": F.nullif(F.col("has_surplus"), F.lit(True)),
+        **{name: finite(each).try_cast(STORED_NUMBER) for name, each in numbers.items()},
+        "volume": F.col("volume").try_cast("decimal(19,0)").try_cast("long"),
+    }
+    return _screen(records, given, typed)
+
+
 def accepted_rows(screened: DataFrame) -> DataFrame:
     """The typed rows that can be loaded."""
     return screened.where(F.col("rejected").isNull()).drop("rejected")
@@ -53,6 +75,14 @@ def latest_deliveries(bars: DataFrame) -> DataFrame:
     return latest.select(*BAR_KEY, *BAR_VALUES)
 
 
+def latest_records(bars: DataFrame) -> DataFrame:
+    """Of vendor files' bars, the last per symbol and day, with its folder's ``fetch_day`` and how many ``versions``."""
+    fetch_day = F.regexp_extract("file", r"(\d{4}-\d\d-\d\d)/[^/]*$", 1).try_cast("date")
+    last = F.max_by(F.struct(*BAR_VALUES, "fetch_day"), F.struct("fetch_day", "record_number"))
+    days = bars.withColumn("fetch_day", fetch_day).groupBy(*BAR_KEY)
+    return days.agg(last.alias("last"), F.count("*").alias("versions")).select(*BAR_KEY, "last.*", "versions")
+
+
 def faulty_cells(raw: DataFrame, layout: TabLayout) -> DataFrame:
     """One row for each cell that rejects its row, with the reason."""
     verdicts = []

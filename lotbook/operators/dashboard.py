@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotbook.functions.numbers import cents, money_sum, or_zero
-from lotbook.operators.bars import latest_bars
 from lotbook.operators.cash import latest_balances, monthly_balances
 from lotbook.operators.holdings_reports import with_overall_figures
 from lotbook.operators.trades import REINVESTMENT, is_type, trade_amount
@@ -25,11 +24,10 @@ ADDITIVE = [
 ]
 
 
-def _holding_lines(metrics: DataFrame, trades: DataFrame, prices: DataFrame) -> DataFrame:
-    latest = latest_bars(prices).select("symbol", F.col("adj_close").alias("recent_price"))
+def _holding_lines(metrics: DataFrame, trades: DataFrame) -> DataFrame:
     reinvested = trades.where(is_type(REINVESTMENT)).groupBy("symbol")
     dividends = reinvested.agg(money_sum(cents(trade_amount())).alias("dividends"))
-    holdings = with_overall_figures(metrics.join(latest, "symbol", "left").join(dividends, "symbol", "left"))
+    holdings = with_overall_figures(metrics.join(dividends, "symbol", "left"))
     held_years = or_zero(F.col("tot_unr_cost_basis") * F.col("avg_unr_yrs_held"))
     sold_years = or_zero(F.col("tot_real_cost_basis") * F.col("avg_real_yrs_held"))
     return holdings.withColumns(
@@ -47,10 +45,10 @@ def _per_cost(amount: str) -> Column:
     return F.when(F.col("cost_basis") > 0, F.col(amount).cast("double") / F.col("cost_basis"))
 
 
-def report_amounts(metrics: DataFrame, trades: DataFrame, cash: DataFrame, prices: DataFrame) -> DataFrame:
+def report_amounts(metrics: DataFrame, trades: DataFrame, cash: DataFrame) -> DataFrame:
     """The report's lines with their amounts: each holding, each section's subtotal, and the total.
 
-    ``metrics`` is the performance view of the accounts that ``trades`` and ``cash`` belong to.
+    ``metrics`` are the reported holdings of the account that ``trades`` and ``cash`` belong to.
     The sections are ``open``, ``closed`` and ``cash``.
     """
     balances = latest_balances(cash).select(
@@ -58,7 +56,7 @@ def report_amounts(metrics: DataFrame, trades: DataFrame, cash: DataFrame, price
     )
     line = F.element_at(F.lit(["holding", "section", "total"]), F.bit_count(F.grouping_id()) + 1)
     return (
-        _holding_lines(metrics, trades, prices)
+        _holding_lines(metrics, trades)
         .unionByName(balances, allowMissingColumns=True)
         .rollup("section", "symbol")
         .agg(

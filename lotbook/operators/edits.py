@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotbook.functions.numbers import or_zero
+from lotbook.functions.text import canonical
 from lotbook.operators.keyed import last_per_key, lookup
 from lotbook.operators.running import after, before, lowest, swept, total
 from lotbook.schemas import TRADE_VALUES
@@ -57,9 +58,19 @@ def of_edited_trades(rows: DataFrame, edits: DataFrame) -> DataFrame:
     return lookup(rows, edits.select("trade_id").distinct(), ["trade_id"], "left_semi")
 
 
-def overlay(portfolio: DataFrame, newest: DataFrame) -> DataFrame:
-    """The ledger with each edited trade replaced by its version in force."""
-    return portfolio.join(newest, "trade_id", "left_anti").unionByName(live_trades(newest))
+def differences(stored: DataFrame, exported: DataFrame) -> DataFrame:
+    """Each distinct trade of which the two ledgers have different numbers of copies, as ``added`` or ``removed``.
+
+    Trades are compared by their eight values, text in canonical form; rows without any value are ignored.
+    Both sides are counted in one aggregation, so no join is needed and copies are reduced before the shuffle.
+    """
+    both = stored.withColumn("is_new", F.lit(False)).unionByName(exported.withColumn("is_new", F.lit(True)))
+    both = both.withColumns({name: canonical(name) for name in ("transaction_type", "account", "symbol")})
+    trades = both.dropna(how="all", subset=TRADE_VALUES).groupBy(*TRADE_VALUES)
+    counts = F.count_if(~F.col("is_new")).alias("stored_copies"), F.count_if("is_new").alias("export_copies")
+    surplus = F.col("export_copies") - F.col("stored_copies")
+    kind = F.when(surplus > 0, "added").otherwise("removed")
+    return trades.agg(*counts).where(surplus != 0).withColumn("change_kind", kind)
 
 
 def _as_history(versions: DataFrame, number: Column, valid_to: Column) -> DataFrame:

@@ -1,11 +1,11 @@
 """What the streams compute: monitors of the edits, and checks and values from arriving bars."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotbook.functions.flags import first_that_holds
 from lotbook.functions.numbers import finite, or_zero, share_count
-from lotbook.operators.bars import previous
+from lotbook.operators.bars import previous, symbol_history
 from lotbook.operators.edits import INSERT, tidy_edits
 from lotbook.operators.keyed import lookup, present
 from lotbook.operators.tidy import tidy_feed, tidy_ledger
@@ -24,23 +24,23 @@ QUOTE_ORDER = ["bar_date", "fetched_at", "source_id"]
 DELIVERY_ORDER = ["fetched_at", "delivery_id"]
 
 
-def hourly_activity(edits: DataFrame) -> DataFrame:
-    """Distinct edits per hour in which they were made and kind, with how late they were received."""
-    # Subtracting and windowing keep timestamps without a zone clear of the session's clock changes.
+def edit_delays(edits: DataFrame) -> DataFrame:
+    """Each edit's kind and shares, the ``hour_start`` of its making, and its ``delay`` in whole seconds."""
+    # Subtracting and rebuilding keep timestamps without a zone clear of the session's clock changes.
     delay = F.floor((F.col("received_at") - F.col("edited_at")).cast("decimal(20,6)")).cast("long")
-    hourly = (
-        tidy_edits(edits)
-        .select("edit_id", "edit_kind", "edited_at", delay.alias("delay"), "shares")
-        .dropDuplicates(["edit_id"])
-        .groupBy(F.window("edited_at", "1 hour"), "edit_kind")
-        .agg(
-            F.count("*").alias("edits"),
-            F.count_if(F.col("delay") > LATE_AFTER_SECONDS).alias("late_edits"),
-            F.max("delay").alias("max_delay"),
-            share_count(or_zero(F.sum("shares"))).alias("shares"),
-        )
+    parts = [part("edited_at") for part in (F.year, F.month, F.day, F.hour)]
+    hour_start = F.make_timestamp_ntz(*parts, F.lit(0), F.lit(0)).alias("hour_start")
+    return tidy_edits(edits).select("edit_id", hour_start, "edit_kind", delay.alias("delay"), "shares")
+
+
+def hourly_activity(delays: DataFrame) -> DataFrame:
+    """Distinct ``edit_delays`` per hour and kind, with how late they were received."""
+    return delays.groupBy("hour_start", "edit_kind").agg(
+        F.count("*").alias("edits"),
+        F.count_if(F.col("delay") > LATE_AFTER_SECONDS).alias("late_edits"),
+        F.max("delay").alias("max_delay"),
+        share_count(or_zero(F.sum("shares"))).alias("shares"),
     )
-    return hourly.select(F.col("window.start").alias("hour_start"), "*").drop("window")
 
 
 def usable_quotes(bars: DataFrame, fetched_at: Column, source_id: str) -> DataFrame:
@@ -68,10 +68,37 @@ def account_values(holdings: DataFrame, quotes: DataFrame) -> DataFrame:
     )
 
 
+def has_close() -> Column:
+    """True on the delivered bars whose close can be compared with another."""
+    return F.coalesce(finite(F.col("close_price")) > 0, F.lit(False))
+
+
+def neighbouring_periods(changed: DataFrame, with_closes: DataFrame) -> DataFrame:
+    """The ``changed`` periods (symbol, bar_date), and the nearest before and after each of those ``with_closes``."""
+    periods = changed.withColumn("is_changed", F.lit(True)).union(with_closes.withColumn("is_changed", F.lit(False)))
+    filled = F.when(~F.col("is_changed"), F.col("bar_date"))
+
+    def nearest(order: Column) -> Column:
+        return F.last(filled, ignorenulls=True).over(Window.partitionBy("symbol").orderBy(order, F.desc("is_changed")))
+
+    around = periods.withColumn("around", F.array(nearest(F.asc("bar_date")), "bar_date", nearest(F.desc("bar_date"))))
+    return around.where("is_changed").select("symbol", F.explode("around").alias("bar_date")).dropna().distinct()
+
+
+def affected_bars(closes: DataFrame, changed: DataFrame) -> DataFrame:
+    """The keys of the ``changed`` bars and of the next bar with a close after each: those whose alerts may differ."""
+    marked = closes.join(changed.select(*BAR_KEY, F.col("bar_date").alias("changed_on")), BAR_KEY, "left")
+    earlier = symbol_history().rowsBetween(Window.unboundedPreceding, -1)
+    last_change = F.max("changed_on").over(symbol_history())
+    previous_close = F.max(F.when(has_close(), F.col("bar_date"))).over(earlier)
+    is_affected = last_change >= F.coalesce(previous_close, last_change)
+    return marked.withColumn("is_affected", is_affected).where("is_affected").select(*BAR_KEY)
+
+
 def price_alerts(closes: DataFrame) -> DataFrame:
     """The days on which a symbol's close moved sharply, from one delivered close per symbol and day."""
     close, ratio = F.col("close_price"), F.col("ratio")
-    moves = closes.where(finite(close) > 0).select(
+    moves = closes.where(has_close()).select(
         *BAR_KEY, previous("bar_date").alias("previous_date"), (close / previous(close)).alias("ratio")
     )
     direction = first_that_holds({"up": ratio > ALERT_ABOVE, "down": ratio < ALERT_BELOW})

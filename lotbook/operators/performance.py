@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from lotbook.functions.numbers import cents
 from lotbook.operators import rules
-from lotbook.operators.bars import RECENCY, latest_bars
+from lotbook.operators.bars import RECENCY, latest_bars, traded_bars
 from lotbook.operators.benchmark import (
+    Timeline,
     benchmark_series,
     closing_level,
-    series_ends,
     usable_series,
     with_last_known_level,
     with_level,
@@ -20,7 +20,8 @@ from lotbook.operators.benchmark import (
 from lotbook.operators.keyed import last_per_key, lookup, present
 from lotbook.operators.lots import account_lots, lot_balances, open_holdings
 from lotbook.operators.trades import account_movements, share_movements, with_execution
-from lotbook.schemas import HOLDING_KEY
+from lotbook.schemas import HOLDING_KEY, LOT_KEY
+from lotbook.sources.scratch import materialize
 
 # The benchmark levels that the rules read from a lot and from a sale, and the days they are taken on.
 _LOT_LEVELS = {"benchmark_bought": "purchase_date"}
@@ -43,25 +44,26 @@ def _valued_sales(movements: DataFrame, series: DataFrame) -> DataFrame:
     return sales.select("*", *rules.columns(rules.SALE_VALUES))
 
 
-def _sale_sums(valued_sales: DataFrame, scope: str) -> DataFrame:
-    return valued_sales.groupBy(scope, "symbol").agg(*rules.columns(rules.SALE_SUMS))
+def _sale_sums(valued_sales: DataFrame, *scope: Column | str) -> DataFrame:
+    return valued_sales.groupBy(*scope, "symbol").agg(*rules.columns(rules.SALE_SUMS))
 
 
-def _holding_totals(marked_lots: DataFrame, valued_sales: DataFrame, scope: str) -> DataFrame:
+def _holding_totals(marked_lots: DataFrame, sale_sums: DataFrame, scope: str) -> DataFrame:
     """Both sides are grouped by holding, so they join without another shuffle."""
     return (
         marked_lots.select("*", *rules.columns(rules.LOT_VALUES))
         .groupBy(scope, "symbol")
         .agg(*rules.columns(rules.HOLDING_SUMS))
-        .join(_sale_sums(valued_sales, scope), [scope, "symbol"], "full")
+        .join(sale_sums, [scope, "symbol"], "full")
         .select("*", *rules.columns(rules.HOLDING_TOTALS))
     )
 
 
-def _reported(holdings: DataFrame, movements: DataFrame, scope: str) -> DataFrame:
-    unnamed_lots = lot_balances(movements.where(F.col("symbol").isNull()), scope)
-    unnamed = unnamed_lots.groupBy(scope).agg(F.sum("current_shares").alias("unnamed_shares"))
-    return lookup(holdings, unnamed, [scope], "left").where(rules.IS_REPORTED)
+def _reported(holdings: DataFrame, scope: str) -> DataFrame:
+    """The holdings are stored, so that finding the shares without a symbol takes no further scan of the ledger."""
+    stored = materialize(holdings.select(scope, *rules.METRIC_COLUMNS, "is_open", "is_priced", "sales", "recent_price"))
+    unnamed = stored.where("symbol IS NULL AND is_open").select(scope, F.col("current_shares").alias("unnamed_shares"))
+    return lookup(stored, unnamed, [scope], "left").where(rules.IS_REPORTED)
 
 
 def lots_with_benchmark(ledger: DataFrame, prices: DataFrame, benchmark: str) -> DataFrame:
@@ -123,18 +125,19 @@ def realized_totals(ledger: DataFrame, prices: DataFrame, benchmark: str) -> Dat
 
 
 def holding_totals(ledger: DataFrame, prices: DataFrame, benchmark: str, as_of: date) -> DataFrame:
-    """The sums and metrics of every account and named symbol with trades; without bars, those of cost only."""
-    named = ledger.where(present("symbol"))
+    """The sums and metrics of every account and symbol with trades; without bars, those of cost only.
+
+    Lots and sales without a symbol match nothing, and so make up a row each.
+    """
     marks = _valued_on(_marks(latest_bars(prices)), prices, benchmark, as_of)
-    lots = lookup(lots_with_benchmark(named, prices, benchmark), marks, ["symbol"], "left")
-    sales = _valued_sales(account_movements(named), benchmark_series(prices, benchmark))
-    return _holding_totals(lots, sales, "account")
+    lots = lookup(lots_with_benchmark(ledger, prices, benchmark), marks, ["symbol"], "left")
+    sales = _valued_sales(account_movements(ledger), benchmark_series(prices, benchmark))
+    return _holding_totals(lots, _sale_sums(sales, "account"), "account")
 
 
 def reported_holdings(ledger: DataFrame, prices: DataFrame, benchmark: str, as_of: date) -> DataFrame:
-    """The ``holding_totals`` that the performance view shows: open with bars, or closed."""
-    totals = holding_totals(ledger, prices, benchmark, as_of)
-    return _reported(totals, account_movements(ledger), "account")
+    """The metrics, ``is_open`` and ``recent_price`` of the holdings that the view shows: open with bars, or closed."""
+    return _reported(holding_totals(ledger, prices, benchmark, as_of), "account")
 
 
 def metrics_by_account(ledger: DataFrame, prices: DataFrame, benchmark: str, as_of: date) -> DataFrame:
@@ -142,51 +145,65 @@ def metrics_by_account(ledger: DataFrame, prices: DataFrame, benchmark: str, as_
     return reported_holdings(ledger, prices, benchmark, as_of).select("account", *rules.METRIC_COLUMNS)
 
 
-def _dates_from(day: str, dates: Sequence[date]) -> Column:
-    """Those of ``dates`` that are on or after the day; null if there are none."""
-    ordered = sorted(set(dates))
-    all_dates = F.array(*map(F.lit, ordered))
-    tails = [
-        F.when(F.col(day) <= first, F.slice(all_dates, start, len(ordered)))
-        for start, first in enumerate(ordered, 1)
-    ]
-    return F.coalesce(*tails)
+def _period(day: str, dates: Sequence[date]) -> Column:
+    """The first of ``dates`` that is on or after the day; null if there is none."""
+    return F.coalesce(*[F.when(F.col(day) <= end, end) for end in sorted(dates)]).alias("period")
+
+
+def _carried(sums: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """Repeat each ``period``'s row ``as_of`` its own end and each later date."""
+    as_of = F.explode(F.lit(sorted(set(dates))))
+    return sums.withColumn("as_of", as_of).where(F.col("as_of") >= F.col("period"))
 
 
 def _latest_bars_on_dates(prices: DataFrame, dates: Sequence[date]) -> DataFrame:
     """Each symbol's latest bar ``as_of`` each date. Only a period's last bar is repeated for later dates."""
-    period = F.coalesce(*[F.when(F.col("bar_date") <= day, day) for day in sorted(dates)]).alias("period")
-    bars = prices.where(F.col("bar_date") <= max(dates)).select("symbol", *RECENCY, "adj_close", period)
+    bars = prices.select("symbol", *RECENCY, "adj_close", _period("bar_date", dates))
     closing = last_per_key(bars, ["symbol", "period"], RECENCY)
-    known = closing.withColumn("as_of", F.explode(_dates_from("period", dates)))
-    return last_per_key(known, ["as_of", "symbol"], RECENCY)
+    return last_per_key(_carried(closing, dates), ["as_of", "symbol"], RECENCY)
 
 
-def metrics_on_dates(ledger: DataFrame, prices: DataFrame, benchmark: str, dates: Sequence[date]) -> DataFrame:
-    """The ledger's performance as one portfolio on each of ``dates``, from rows dated up to then, in one plan."""
-    series, latest = benchmark_series(prices, benchmark), _latest_bars_on_dates(prices, dates)
-    last_days = latest.groupBy("as_of").agg(F.max("bar_date").alias("last_day"))
+def _sale_sums_on_dates(movements: DataFrame, series: DataFrame, dates: Sequence[date]) -> DataFrame:
+    bought_in = _period("purchase_date", dates).alias("bought_in")
+    sums = _carried(_sale_sums(_valued_sales(movements, series), "period", bought_in), dates)
+    # A sale may name a purchase day that was still to come, and whose level was not yet known.
+    known_gain = F.when(F.col("bought_in") <= F.col("as_of"), F.col("sale_benchmark_gain"))
+    holdings = sums.withColumn("sale_benchmark_gain", known_gain).groupBy("as_of", "symbol")
+    return holdings.agg(*[F.sum(name).alias(name) for name in rules.SALE_SUMS])
+
+
+def totals_on_dates(ledger: DataFrame, prices: DataFrame, benchmark: str, dates: Sequence[date]) -> DataFrame:
+    """The ``holding_totals`` of the ledger as one portfolio ``as_of`` each date, from rows dated up to then.
+
+    Trades and bars are reduced per period between two dates first; only those sums are carried to later dates.
+    """
+    prices = prices.where(F.col("bar_date") <= max(dates))
+    series = benchmark_series(prices, benchmark)
+    latest = _latest_bars_on_dates(traded_bars(prices, ledger, benchmark), dates)
+    period_ends = prices.groupBy(_period("bar_date", dates)).agg(F.max("bar_date").alias("last_day"))
+    last_days = _carried(period_ends, dates).groupBy("as_of").agg(F.max("last_day").alias("last_day"))
     one_level_per_date = with_level(last_days, series, benchmark_now="last_day")
 
-    movements = with_execution(share_movements(ledger))
-    movements = movements.withColumn("as_of", F.explode(_dates_from("trade_date", dates)))
-    lots = with_level(lot_balances(movements, "as_of"), series, **_LOT_LEVELS)
+    movements = with_execution(share_movements(ledger)).withColumn("period", _period("trade_date", dates))
+    moved = movements.groupBy(*LOT_KEY, "is_sale", "period").agg(F.sum("shares").alias("shares"))
+    lots = with_level(lot_balances(_carried(moved, dates), "as_of"), series, **_LOT_LEVELS)
     lots = lookup(lots, _marks(latest, "as_of"), ["as_of", "symbol"], "left")
     lots = lots.join(F.broadcast(one_level_per_date), "as_of", "left")
+    return _holding_totals(lots, _sale_sums_on_dates(movements, series, dates), "as_of")
 
-    # A sale may name a purchase day that was still to come, and whose level was not yet known.
-    level_known_then = F.when(F.col("purchase_date") <= F.col("as_of"), F.col("benchmark_bought"))
-    sales = _valued_sales(movements, series).withColumn("benchmark_bought", level_known_then)
-    totals = _holding_totals(lots, sales, "as_of")
-    return _reported(totals, movements, "as_of").select("as_of", *rules.METRIC_COLUMNS)
+
+def metrics_on_dates(ledger: DataFrame, prices: DataFrame, benchmark: str, dates: Sequence[date]) -> DataFrame:
+    """The ledger's performance view as one portfolio on each of ``dates``."""
+    totals = totals_on_dates(ledger, prices, benchmark, dates)
+    return _reported(totals, "as_of").select("as_of", *rules.METRIC_COLUMNS)
 
 
 def benchmark_gain_nearest_day(ledger: DataFrame, prices: DataFrame, benchmark: str) -> DataFrame:
     """Each holding's benchmark profit, taking the last known level for days without one."""
-    series = usable_series(prices, benchmark)
+    series = Timeline.of(usable_series(prices, benchmark))
     lots = (
         with_last_known_level(account_lots(ledger), series, **_LOT_LEVELS)
-        .withColumn("benchmark_now", series_ends(series)["last"]["adj_close"])
+        .withColumn("benchmark_now", series.level(series.length - 1))
         .select(*HOLDING_KEY, *rules.columns(rules.LOT_BENCHMARK_PROFIT))
     )
     sales = with_last_known_level(account_movements(ledger).where("is_sale"), series, **_SALE_LEVELS)

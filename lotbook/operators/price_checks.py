@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lotbook.functions.flags import all_that_hold, first_that_holds
 from lotbook.functions.numbers import or_zero
 from lotbook.operators.bars import last_loaded, previous
-from lotbook.operators.benchmark import benchmark_series
+from lotbook.operators.benchmark import Timeline, benchmark_series
 from lotbook.operators.keyed import lookup, present
 from lotbook.operators.lots import valued_holdings
 from lotbook.operators.trades import on_purchases, on_sales, share_movements
@@ -42,23 +42,23 @@ def faulty_bars(prices: DataFrame) -> DataFrame:
 
 def price_gaps(prices: DataFrame, benchmark: str) -> DataFrame:
     """Runs of days on which the benchmark has a bar and a symbol, between two of its own, has none."""
-    trading_days = benchmark_series(prices, benchmark).select(F.col("bar_date").alias("day"))
-    days_between = F.sequence(F.date_add("previous_date", 1), F.date_sub("bar_date", 1))
+    trading_days = Timeline.of(benchmark_series(prices, benchmark))
+    first, end = F.col("first"), F.col("end")
     return (
         prices.where(present(*BAR_KEY))
         .select(*BAR_KEY)
         .distinct()
         .withColumn("previous_date", previous("bar_date"))
         .where(F.datediff("bar_date", "previous_date") > 1)
-        .withColumn("day", F.explode(days_between))
-        .join(F.broadcast(trading_days), "day", "left_semi")
-        .groupBy(*BAR_KEY)
-        .agg(
-            F.min("day").alias("gap_start"),
-            F.max("day").alias("gap_end"),
-            F.count("*").alias("missing_days"),
+        .withColumn("first", trading_days.bars_through("previous_date"))
+        .withColumn("end", trading_days.bars_through(F.date_sub("bar_date", 1)))
+        .where(end > first)
+        .select(
+            "symbol",
+            trading_days.day(first).alias("gap_start"),
+            trading_days.day(end - 1).alias("gap_end"),
+            (end - first).cast("long").alias("missing_days"),
         )
-        .drop("bar_date")
     )
 
 

@@ -4,35 +4,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotbook.functions.numbers import cents, from_ticks, ticks
+from lotbook.functions.search import count_through
 from lotbook.operators.bars import positive_bars
 from lotbook.operators.keyed import lookup
 
 
 def _packed_closes(prices: DataFrame) -> DataFrame:
-    """One row per symbol: its ``days`` and ``closes`` in order, and the ``bars_through`` each day.
-
-    ``bars_through`` has an entry for every calendar day from the one before the first bar to the last.
-    """
+    """One row per symbol: the ``days`` and ``closes`` of its bars, in order."""
     bar = F.struct(F.col("bar_date").alias("day"), ticks(F.col("close_price")).alias("close"))
-    history = F.sort_array(F.collect_list(bar)).alias("history")
-
-    def count_since_previous(each: Column, index: Column) -> Column:
-        days = F.datediff(each["day"], F.get("history", index - 1)["day"])
-        return F.array_repeat(index, F.coalesce(days, F.lit(1)))
-
-    counts = F.array_append(F.flatten(F.transform("history", count_since_previous)), F.size("history"))
-    return (
-        positive_bars(prices, "close_price")
-        .groupBy("symbol")
-        .agg(history)
-        .withColumns({"days": F.col("history.day"), "closes": F.col("history.close"), "bars_through": counts})
-        .drop("history")
-    )
+    history = F.sort_array(F.collect_list(bar))
+    bars = positive_bars(prices, "close_price")
+    return bars.groupBy("symbol").agg(history["day"].alias("days"), history["close"].alias("closes"))
 
 
 def _bars_through(day: Column) -> Column:
-    offset = F.datediff(day, F.col("days")[0]) + 1
-    return F.col("bars_through")[F.greatest(F.lit(0), F.least(offset, F.size("bars_through") - 1))]
+    return count_through(F.col("days"), day)
 
 
 def sale_timing(trades: DataFrame, prices: DataFrame) -> DataFrame:

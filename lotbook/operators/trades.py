@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotbook.functions.numbers import share_count
-from lotbook.functions.text import canonical_literal
 from lotbook.operators.keyed import present
 from lotbook.schemas import ACCOUNT_LOT_KEY, HOLDING_KEY
 
@@ -18,11 +17,6 @@ def is_type(*types: str) -> Column:
     return F.col("transaction_type").isin(*types)
 
 
-def in_account(rows: DataFrame, account: str) -> DataFrame:
-    """The rows of one account, named in any case."""
-    return rows.where(F.col("account") == canonical_literal(account))
-
-
 def share_movements(ledger: DataFrame) -> DataFrame:
     """All purchases and sales, however incomplete, told apart by ``is_sale``."""
     return ledger.where(is_type(*TRADE_TYPES)).withColumn("is_sale", is_type(SELL))

@@ -9,7 +9,7 @@ from lotbook.functions.dates import month_end, month_number, months_until_next
 from lotbook.functions.numbers import cents, money_sum, or_zero, share_count, without_noise
 from lotbook.functions.text import canonical_literal
 from lotbook.operators.bars import positive_bars
-from lotbook.operators.benchmark import series_ends, usable_series, with_last_known_level
+from lotbook.operators.benchmark import Timeline, usable_series, with_last_known_level
 from lotbook.operators.cash import daily_balances
 from lotbook.operators.keyed import lookup, present
 from lotbook.operators.trades import daily_positions, external_flow, signed, trade_amount
@@ -125,8 +125,8 @@ def closing_values(trades: DataFrame, prices: DataFrame, on: date) -> DataFrame:
 
 def shadow_portfolio(trades: DataFrame, prices: DataFrame, benchmark: str, through: date) -> DataFrame:
     """The benchmark units, and their worth, that each account's flows would have made by month end."""
-    series = usable_series(prices, benchmark)
-    level = F.coalesce("level", series_ends(series)["first"]["adj_close"]).cast("double")
+    series = Timeline.of(usable_series(prices, benchmark))
+    level = F.coalesce("level", series.level(0)).cast("double")
     by_month = Window.partitionBy("account").orderBy("month")
     months = (
         with_last_known_level(trades.where(F.col("trade_date") <= through), series, level="trade_date")

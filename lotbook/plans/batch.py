@@ -1,6 +1,7 @@
 """The daily batch, whole and stage by stage: extract, clean, load, publish."""
 
 import logging
+from dataclasses import replace
 from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,15 +10,16 @@ from pyspark.sql import functions as F
 from lotbook.functions.cells import CASH_TAB, TRADE_TAB
 from lotbook.operators import cleaning
 from lotbook.operators import price_history as history
-from lotbook.operators.performance_view import performance_query
 from lotbook.operators.running import numbered
+from lotbook.plans.views import ALL_ACCOUNTS_VIEW, METRICS_VIEW, publish_view
 from lotbook.schemas import BAR_KEY, SCHEMAS, WAREHOUSE_TABLES
 from lotbook.session import run_together
 from lotbook.settings import DEFAULTS, Settings
 from lotbook.sources.catalog import Database
-from lotbook.sources.exports import read_tab
-from lotbook.sources.files import child
-from lotbook.sources.layers import CLEAN, RAW, Layers
+from lotbook.sources.exports import ROW_NUMBER, SurplusHandler, read_csv_tab, read_tab
+from lotbook.sources.files import child, exists
+from lotbook.sources.layers import CLEAN, QUARANTINE, RAW, Layers
+from lotbook.sources.records import read_records
 from lotbook.sources.scratch import output_folder
 from lotbook.sources.tables import read_table
 from lotbook.sources.warehouse import add_load, latest_load
@@ -25,14 +27,18 @@ from lotbook.sources.warehouse import add_load, latest_load
 log = logging.getLogger(__name__)
 
 STAGES = ("extract", "clean", "load", "publish")
-METRICS_VIEW = "portfolio_metrics"
+
+# The folder of the vendor's own price files, one subfolder per day of fetching. It stands in for the feeds.
+VENDOR_FILES = "price_files"
+# Where the spreadsheet's own headers differ from the names of the columns.
+SHEET_HEADERS = (("date", "cash_date"),)
 
 # The order in which each table's rows are numbered.
 LOAD_ORDER = {"portfolio": ["sheet_row"], "cash": ["sheet_row"], "prices": BAR_KEY}
 
 
 class DailyBatch:
-    """Takes the tabs and feeds in ``data_dir`` to three warehouse tables and the performance view.
+    """Takes the tabs and feeds in ``data_dir`` to three warehouse tables and the performance views.
 
     A stage reads only what the stage before it stored and replaces its own output whole. Running
     the batch again, from the start or from the stage that failed, neither loses nor doubles rows.
@@ -48,8 +54,7 @@ class DailyBatch:
     @cached_property
     def database(self) -> Database:
         """Where reporting tools find the tables and the view by name."""
-        # Dropping a database deletes its folder, so that must not be the one with the loads.
-        return Database(self._spark, self._settings.database, child(self.warehouse_dir, "database"))
+        return Database.of_warehouse(self._spark, self._settings.database, self.warehouse_dir)
 
     def run(self, first: str = STAGES[0], last: str = STAGES[-1]) -> None:
         """Run the stages from ``first`` through ``last``. A failure is raised and ends the run."""
@@ -80,22 +85,38 @@ class DailyBatch:
         def with_ids(table: str) -> DataFrame:
             return numbered(self.layers.read(CLEAN, table), LOAD_ORDER[table], SCHEMAS[table].names[0])
 
-        self._attach(add_load(self._spark, self.warehouse_dir, with_ids))
+        self.database.attach_load(add_load(self._spark, self.warehouse_dir, with_ids))
 
     def publish(self) -> None:
-        """Define the account's performance view over the tables."""
-        tables, settings = (self.database.name_of("portfolio"), self.database.name_of("prices")), self._settings
-        if not self._spark.catalog.tableExists(tables[0]):
-            # A run that resumes here may have a catalog that did not outlive the run that loaded.
-            self._attach(latest_load(self._spark, self.warehouse_dir))
-        query = performance_query(*tables, settings.account, settings.benchmark, settings.valuation_date)
-        self.database.publish(METRICS_VIEW, query)
+        """Point the tables at the last complete load, and define the account's and the all-accounts view."""
+        self.database.attach_load(latest_load(self._spark, self.warehouse_dir))
+        for view in (METRICS_VIEW, ALL_ACCOUNTS_VIEW):
+            publish_view(self.database, view, self._settings)
+
+    def quarantine_records(self, dataset: str) -> SurplusHandler:
+        """Stores those records of a tab's CSV files that have more cells than their header."""
+        return partial(self.layers.store, QUARANTINE, f"{dataset}_records")
+
+    def read_tab(self, dataset: str) -> DataFrame:
+        """The ``portfolio`` or ``cash`` tab as it was exported, without the records that go to the quarantine."""
+        return read_tab(self._spark, self._data_dir, f"raw_{dataset}", self._settings, self.quarantine_records(dataset))
 
     def extract_tab(self, dataset: str) -> DataFrame:
-        """Store the ``portfolio`` or ``cash`` tab, cell for cell, in the raw layer."""
-        return self.layers.store(RAW, dataset, read_tab(self._spark, self._data_dir, f"raw_{dataset}"))
+        """Store a tab, cell for cell, in the raw layer."""
+        return self.layers.store(RAW, dataset, self.read_tab(dataset))
+
+    def extract_vendor_files(self) -> DataFrame:
+        """Store every record of the vendor's files, with its origin, in the raw layer."""
+        headers = [*history.VENDOR_HEADERS.values(), "symbol"]
+        records = read_records(self._spark, child(self._data_dir, VENDOR_FILES), headers)
+        return self.layers.store(RAW, "prices", records.withColumn("cells", F.when(records.has_surplus, records.cells)))
 
     def extract_prices(self, raw_trades: DataFrame) -> DataFrame:
+        """Store the vendor's files in the raw layer if there are any, and else what the trades need of the feeds."""
+        has_files = exists(self._spark, child(self._data_dir, VENDOR_FILES))
+        return self.extract_vendor_files() if has_files else self.extract_feeds(raw_trades)
+
+    def extract_feeds(self, raw_trades: DataFrame) -> DataFrame:
         """Store the traded symbols' and the benchmark's bars in the raw layer, under vendor headers."""
         settings = self._settings
         price_feed = read_table(self._spark, self._data_dir, "price_feed")
@@ -110,15 +131,15 @@ class DailyBatch:
     def clean_dataset(self, dataset: str, raw: DataFrame) -> DataFrame:
         """Store the loadable rows of one raw dataset in the clean layer and quarantine the others."""
         if dataset == "prices":
-            screened = cleaning.screen_bars(history.from_vendor_headers(raw))
-            return self.layers.store_screened(dataset, screened, cleaning.latest_deliveries)
+            bars = history.from_vendor_headers(raw)
+            if "file" in bars.columns:
+                screened, latest = cleaning.screen_vendor_records(bars), cleaning.latest_records
+            else:
+                screened, latest = cleaning.screen_bars(bars), cleaning.latest_deliveries
+            return self.layers.store_screened(dataset, screened, latest)
         layout = {"portfolio": TRADE_TAB, "cash": CASH_TAB}[dataset]
         return self.layers.store_screened(dataset, cleaning.screen_tab(raw, layout))
 
-    def _attach(self, load: str) -> None:
-        for table in WAREHOUSE_TABLES:
-            self.database.attach(table, load)
-
 
 def daily_batch(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run all stages of the batch and read the performance view over the fresh tables."""
@@ -137,41 +158,68 @@ def extract_cash_tab(spark: SparkSession, data_dir: str, settings: Settings = DE
     return DailyBatch(spark, data_dir, settings).extract_tab("cash")
 
 
+def import_tab_exports(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Take both tabs' CSV files, with the spreadsheet's own headers and no row numbers, into the raw layer.
+
+    Lists every record: those ``accepted`` with their cells, and those quarantined for surplus cells without.
+    """
+    settings = replace(settings, number_rows=True, headers=settings.headers or SHEET_HEADERS)
+    batch = DailyBatch(spark, data_dir, settings)
+
+    def import_tab(dataset: str) -> DataFrame:
+        rows = read_csv_tab(spark, data_dir, f"raw_{dataset}", settings, batch.quarantine_records(dataset))
+        accepted = batch.layers.store(RAW, dataset, rows).withColumnRenamed(ROW_NUMBER, "record_number")
+        refused = batch.layers.read(QUARANTINE, f"{dataset}_records")
+        listed = refused.select("record_number", F.size("cells").alias("cell_count"), F.lit(False).alias("accepted"))
+        listed = listed.unionByName(accepted.withColumn("accepted", F.lit(True)), allowMissingColumns=True)
+        return listed.select(F.lit(f"raw_{dataset}").alias("tab"), "*")
+
+    trades, cash = run_together(spark, [partial(import_tab, dataset) for dataset in ("portfolio", "cash")])
+    return trades.unionByName(cash, allowMissingColumns=True)
+
+
+def import_vendor_files(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Reduce an archive of the vendor's own CSV files to each bar's last version, in the clean layer."""
+    batch = DailyBatch(spark, data_dir, settings)
+    return batch.clean_dataset("prices", batch.extract_vendor_files())
+
+
 def first_purchase(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The day from which each symbol of the trades tab needs prices, also as text for a request."""
-    starts = history.first_purchases(read_tab(spark, data_dir, "raw_portfolio"))
+    starts = history.first_purchases(read_tab(spark, data_dir, "raw_portfolio", settings))
     return starts.withColumn("start_text", F.col("first_purchase_date").cast("string"))
 
 
 def price_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The feed's bars that the trades tab calls for, without the benchmark and without storing them."""
-    starts = history.first_purchases(read_tab(spark, data_dir, "raw_portfolio"))
+    starts = history.first_purchases(read_tab(spark, data_dir, "raw_portfolio", settings))
     bars = history.traded_history(read_table(spark, data_dir, "price_feed"), starts, settings.feed_end)
     return history.finite_prices(bars)
 
 
 def extract_price_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep every delivery for the traded symbols and the benchmark in the raw layer."""
-    raw = DailyBatch(spark, data_dir, settings).extract_prices(read_tab(spark, data_dir, "raw_portfolio"))
+    batch = DailyBatch(spark, data_dir, settings)
+    raw = batch.extract_feeds(batch.read_tab("portfolio"))
     return history.from_vendor_headers(raw).select(*SCHEMAS["price_feed"].names)
 
 
 def clean_trades(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Type the trades tab into the clean layer, quarantining rows with a cell that cannot be loaded."""
-    raw = read_tab(spark, data_dir, "raw_portfolio")
-    return DailyBatch(spark, data_dir, settings).clean_dataset("portfolio", raw)
+    batch = DailyBatch(spark, data_dir, settings)
+    return batch.clean_dataset("portfolio", batch.read_tab("portfolio"))
 
 
 def clean_cash(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Type the cash tab into the clean layer; its dates must be in ISO form."""
-    raw = read_tab(spark, data_dir, "raw_cash")
-    return DailyBatch(spark, data_dir, settings).clean_dataset("cash", raw)
+    batch = DailyBatch(spark, data_dir, settings)
+    return batch.clean_dataset("cash", batch.read_tab("cash"))
 
 
 def clean_prices(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Reduce the collected deliveries to one typed bar per symbol and day in the clean layer."""
     batch = DailyBatch(spark, data_dir, settings)
-    return batch.clean_dataset("prices", batch.extract_prices(read_tab(spark, data_dir, "raw_portfolio")))
+    return batch.clean_dataset("prices", batch.extract_prices(batch.read_tab("portfolio")))
 
 
 def load_warehouse(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -188,3 +236,24 @@ def load_warehouse(spark: SparkSession, data_dir: str, settings: Settings = DEFA
         for table, columns in listed.items()
     ]
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
+def publish_live_views(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Move existing books to a warehouse with views that age by the day; show these before and after a batch.
+
+    The warehouse starts as a copy of the data folder's three tables. The views are published only once.
+    """
+    batch = DailyBatch(spark, data_dir, replace(settings, live_views=True))
+
+    def keep_reading(stage: str) -> DataFrame:
+        one, every = (
+            batch.database.read(view).select(F.lit(name).alias("view_name"), F.current_date().alias("read_on"), "*")
+            for name, view in (("one_account", METRICS_VIEW), ("all_accounts", ALL_ACCOUNTS_VIEW))
+        )
+        return batch.layers.store("readings", stage, one.union(every).select(F.lit(stage).alias("stage"), "*"))
+
+    add_load(spark, batch.warehouse_dir, partial(read_table, spark, data_dir))
+    batch.publish()
+    before = keep_reading("before")
+    batch.run(last="load")
+    return before.union(keep_reading("after"))

@@ -12,20 +12,21 @@ from pyspark.sql import functions as F
 
 from lotbook.functions.cells import CASH_TAB
 from lotbook.operators import cleaning, edits, price_history, upserts
-from lotbook.operators.bars import daily_bars
+from lotbook.operators.bars import daily_bars, traded_bars, with_all_days
 from lotbook.operators.cash import daily_balances
 from lotbook.operators.performance import metrics_by_account
 from lotbook.operators.tidy import tidy_cash
 from lotbook.plans.inputs import Books
-from lotbook.schemas import BALANCE_KEY, BAR_KEY, BAR_VALUES, HOLDING_KEY
+from lotbook.schemas import BALANCE_KEY, BAR_KEY, BAR_VALUES, TRADE_VALUES
 from lotbook.session import run_together
 from lotbook.settings import DEFAULTS, Settings
 from lotbook.sources.edited_ledger import EditedLedger
 from lotbook.sources.exports import read_tab
-from lotbook.sources.files import child
+from lotbook.sources.files import child, overwrite
 from lotbook.sources.layers import Layers
 from lotbook.sources.scratch import materialize, output_folder
 from lotbook.sources.stored import StoredTable
+from lotbook.sources.tables import table_path
 
 
 def merge_ledger_edits(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -58,18 +59,32 @@ def refresh_metrics_incrementally(spark: SparkSession, data_dir: str, settings:
     An edit touches the account that it names and the one that its trade was in before.
     """
     books, folder = Books(spark, data_dir, settings), output_folder(spark, settings, "account_metrics")
-    stored = StoredTable(spark, child(folder, "metrics"), HOLDING_KEY)
-    ledger = EditedLedger(books.table("portfolio"), child(folder, "edits"))
+    ledger = EditedLedger(spark, folder, ["account"], settings.buckets)
 
-    def metrics(trades: DataFrame, touched: bool) -> DataFrame:
-        rows = metrics_by_account(trades, books.prices, settings.benchmark, settings.valuation_date)
+    def metrics(trades: DataFrame, prices: DataFrame, touched: bool) -> DataFrame:
+        rows = metrics_by_account(trades, prices, settings.benchmark, settings.valuation_date)
         return rows.withColumn("touched", F.lit(touched))
 
-    stored.create_if_absent(metrics(books.ledger, touched=False))
-    arrived = books.table("ledger_edits")
-    # The metrics read their ledger three times, so the touched accounts' rows are picked out only once.
-    ledger.apply(arrived, stored, ["account"], lambda rows: metrics(materialize(rows), touched=True))
-    return stored.read()
+    def of_touched_accounts(trades: DataFrame) -> DataFrame:
+        trades = materialize(trades)
+        return metrics(trades, with_all_days(traded_bars(books.prices, trades, settings.benchmark), books.prices), True)
+
+    ledger.open_if_absent(books.table("portfolio"), partial(metrics, prices=books.prices, touched=False))
+    ledger.apply(books.table("ledger_edits"), of_touched_accounts)
+    return ledger.derived.read()
+
+
+def detect_ledger_changes(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, export: str | None = None
+) -> DataFrame:
+    """Store the trades to add and to remove that turn the ledger into a fresh full export without ids.
+
+    The ``export`` is Parquet with a trade's eight values, by default the data folder's ``ledger_export``.
+    """
+    stored = Books(spark, data_dir, settings).table("portfolio").select(*TRADE_VALUES)
+    exported = spark.read.parquet(export or table_path(data_dir, "ledger_export")).select(*TRADE_VALUES)
+    changes = edits.differences(stored, exported.to(stored.schema))
+    return overwrite(changes, output_folder(spark, settings, "ledger_changes"))
 
 
 def _upsert(table: StoredTable, opening: DataFrame, source: Callable[[], DataFrame]) -> DataFrame:
@@ -94,7 +109,7 @@ def upsert_prices(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 def upsert_cash(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Merge the cash tab's balances into the stored ones; ``outcome`` is a balance's last change."""
     books, folder = Books(spark, data_dir, settings), output_folder(spark, settings, "merged_cash")
-    screened = cleaning.screen_tab(read_tab(spark, data_dir, "raw_cash"), CASH_TAB)
+    screened = cleaning.screen_tab(read_tab(spark, data_dir, "raw_cash", settings), CASH_TAB)
     return _upsert(
         StoredTable(spark, child(folder, "table"), BALANCE_KEY),
         daily_balances(books.cash),

@@ -4,6 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotbook.functions.text import is_named_sql
 from lotbook.operators.tidy import tidy_cash, tidy_ledger, tidy_prices
 from lotbook.operators.trades import complete_trades
 from lotbook.schemas import WAREHOUSE_TABLES
@@ -16,17 +17,21 @@ class Books:
     """Lazy readers of the input tables.
 
     ``portfolio``, ``cash`` and ``prices`` come from ``tables_dir``: the warehouse's last load if the
-    settings name a warehouse, and otherwise ``data_dir``, like the feeds and edits.
+    settings name a warehouse, and otherwise ``data_dir``, like the feeds and edits. With an ``account``,
+    ``portfolio`` and ``cash`` have only its rows, picked by a filter that reaches the scan.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings):
+    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings, account: str | None = None):
         self._spark = spark
+        self._account = account
         self._data_dir = data_dir
         self.tables_dir = latest_load(spark, settings.warehouse_dir) if settings.warehouse_dir else data_dir
 
     def table(self, name: str) -> DataFrame:
         """Any input table, exactly as stored."""
-        return read_table(self._spark, self.tables_dir if name in WAREHOUSE_TABLES else self._data_dir, name)
+        rows = read_table(self._spark, self.tables_dir if name in WAREHOUSE_TABLES else self._data_dir, name)
+        is_narrowed = self._account is not None and name in ("portfolio", "cash")
+        return rows.where(is_named_sql("account", self._account)) if is_narrowed else rows
 
     @cached_property
     def ledger(self) -> DataFrame:

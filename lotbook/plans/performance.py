@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotbook.operators import bars, benchmark, lots, performance, rules
-from lotbook.operators.performance_view import performance_query
-from lotbook.operators.trades import account_movements, in_account
+from lotbook.operators.trades import account_movements
 from lotbook.plans.inputs import Books
+from lotbook.plans.views import ALL_ACCOUNTS_VIEW, METRICS_VIEW, publish_view
 from lotbook.schemas import ACCOUNT_LOT_KEY, HOLDING_KEY
 from lotbook.settings import DEFAULTS, Settings
 from lotbook.sources.catalog import Database
@@ -16,15 +16,17 @@ from lotbook.sources.snapshots import store_snapshots
 BACKFILL_QUARTERS = 12
 
 
-def _publish_view(spark: SparkSession, data_dir: str, settings: Settings, view: str, account: str | None) -> DataFrame:
-    """Publish in a database of its own, so that the batch's tables and view are left alone."""
+def _publish_view(spark: SparkSession, data_dir: str, settings: Settings, view: str) -> DataFrame:
+    """With a warehouse, publish over the tables that the batch refreshes; else over those of the data folder."""
     tables_dir = Books(spark, data_dir, settings).tables_dir
-    database = Database(spark, f"{settings.database}_books", output_folder(spark, settings, "books"))
-    for table in ("portfolio", "prices"):
-        database.attach(table, tables_dir)
-    tables = database.name_of("portfolio"), database.name_of("prices")
-    query = performance_query(*tables, account, settings.benchmark, settings.valuation_date)
-    database.publish(view, query)
+    if settings.warehouse_dir:
+        database = Database.of_warehouse(spark, settings.database, settings.warehouse_dir)
+        database.attach_load(tables_dir)
+    else:
+        database = Database(spark, f"{settings.database}_books", output_folder(spark, settings, "books"))
+        for table in ("portfolio", "prices"):
+            database.attach(table, tables_dir)
+    publish_view(database, view, settings)
     return database.read(view)
 
 
@@ -34,17 +36,17 @@ def _reported(books: Books, settings: Settings) -> DataFrame:
 
 def _open_totals(books: Books, settings: Settings) -> DataFrame:
     totals = performance.holding_totals(books.ledger, books.prices, settings.benchmark, settings.valuation_date)
-    return totals.where("is_open")
+    return totals.where("is_open AND symbol IS NOT NULL")
 
 
 def portfolio_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish one account's shares, cost, profit, benchmark profit and years held per symbol as a view."""
-    return _publish_view(spark, data_dir, settings, "portfolio_metrics", settings.account)
+    return _publish_view(spark, data_dir, settings, METRICS_VIEW)
 
 
 def portfolio_metrics_all_accounts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the performance view with the whole ledger taken as a single portfolio."""
-    return _publish_view(spark, data_dir, settings, "portfolio_metrics_all_accounts", None)
+    return _publish_view(spark, data_dir, settings, ALL_ACCOUNTS_VIEW)
 
 
 def portfolio_metrics_by_account(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -57,9 +59,8 @@ def portfolio_metrics_by_quarter(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, quarters: int = BACKFILL_QUARTERS
 ) -> DataFrame:
     """Store one account's performance as of each recent quarter end; other snapshots are kept."""
-    books, dates = Books(spark, data_dir, settings), settings.quarter_ends(quarters)
-    ledger = in_account(books.ledger, settings.account)
-    metrics = performance.metrics_on_dates(ledger, books.prices, settings.benchmark, dates)
+    books, dates = Books(spark, data_dir, settings, settings.account), settings.quarter_ends(quarters)
+    metrics = performance.metrics_on_dates(books.ledger, books.prices, settings.benchmark, dates)
     return store_snapshots(metrics, output_folder(spark, settings, "quarterly_metrics"), dates)
 
 

@@ -18,7 +18,7 @@ from lotbook.sources.exports import read_tab
 def rejected_cells(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The cells of both tabs that keep their rows from being loaded, and what is wrong with each."""
     per_tab = [
-        faulty_cells(read_tab(spark, data_dir, tab), layout).select(F.lit(tab).alias("tab"), "*")
+        faulty_cells(read_tab(spark, data_dir, tab, settings), layout).select(F.lit(tab).alias("tab"), "*")
         for tab, layout in {"raw_portfolio": TRADE_TAB, "raw_cash": CASH_TAB}.items()
     ]
     return reduce(DataFrame.unionByName, per_tab)

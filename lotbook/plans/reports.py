@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotbook.operators import activity, cash, dashboard, holdings_reports, lots, performance, star
-from lotbook.operators.trades import in_account
+from lotbook.operators.bars import traded_bars, with_all_days
+from lotbook.operators.trades import complete_trades
 from lotbook.plans.inputs import Books
-from lotbook.plans.performance import portfolio_metrics, unrealized_lots
+from lotbook.plans.performance import unrealized_lots
 from lotbook.session import run_together
 from lotbook.settings import DEFAULTS, Settings
 from lotbook.sources.files import child, overwrite
@@ -67,22 +68,33 @@ def monthly_cash_balances(spark: SparkSession, data_dir: str, settings: Settings
     return cash.monthly_balances(Books(spark, data_dir, settings).cash, settings.period_end)
 
 
+def cash_reconciliation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The deposits and withdrawals that each account's balances and the trades between them imply."""
+    books = Books(spark, data_dir, settings)
+    return cash.implied_deposits(books.cash, books.trades)
+
+
 def dashboard_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Refresh one account's stored report from the three tables and the performance view.
+    """Refresh one account's stored report from the three tables and the performance view's metrics.
 
     The page ``holdings``, which is returned, has a ``line`` for each holding, one for each ``section``
     (open, closed, cash) and a total. All give value, cost, profit, benchmark profit and dividends, and
     the ratios that follow from them. The page ``history`` has the account's worth at each month end.
+    Published views are left as they are.
     """
-    books, folder = Books(spark, data_dir, settings), output_folder(spark, settings, "dashboard")
-    tables = in_account(books.trades, settings.account), in_account(books.cash, settings.account), books.prices
+    books, folder = Books(spark, data_dir, settings, settings.account), output_folder(spark, settings, "dashboard")
+    ledger = materialize(books.ledger)
+    bars = books.prices.drop("open_price", "high_price", "low_price", "volume")
+    prices = materialize(with_all_days(traded_bars(bars, ledger, settings.benchmark), bars))
+    trades = complete_trades(ledger)
 
     def holdings_page() -> DataFrame:
-        amounts = dashboard.report_amounts(portfolio_metrics(spark, data_dir, settings), *tables)
+        metrics = performance.reported_holdings(ledger, prices, settings.benchmark, settings.valuation_date)
+        amounts = dashboard.report_amounts(metrics, trades, books.cash)
         return overwrite(dashboard.with_measures(materialize(amounts)), child(folder, "holdings"))
 
     def history_page() -> DataFrame:
-        months = dashboard.value_history(*tables, settings.benchmark, settings.period_end)
+        months = dashboard.value_history(trades, books.cash, prices, settings.benchmark, settings.period_end)
         return overwrite(months, child(folder, "history"))
 
     holdings, _ = run_together(spark, [holdings_page, history_page])

@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lotbook.operators import account_returns, valuation
-from lotbook.operators.trades import in_account
+from lotbook.operators.bars import traded_bars
 from lotbook.plans.inputs import Books
 from lotbook.settings import DEFAULTS, Settings
 
 
 def daily_portfolio_value(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One account's positions at the last known close, plus its cash, for each trading day."""
-    books = Books(spark, data_dir, settings)
-    trades, cash = in_account(books.trades, settings.account), in_account(books.cash, settings.account)
-    return valuation.daily_value(trades, cash, books.prices, settings.benchmark)
+    books = Books(spark, data_dir, settings, settings.account)
+    prices = traded_bars(books.prices, books.ledger, settings.benchmark)
+    return valuation.daily_value(books.trades, books.cash, prices, settings.benchmark)
 
 
 def month_end_account_values(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

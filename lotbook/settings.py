@@ -1,5 +1,6 @@
 """The parameters that all jobs share."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -12,7 +13,8 @@ def _quarter_end_before(day: date) -> date:
 class Settings:
     """What a run reports on and where it writes.
 
-    No job reads the clock: every period follows from ``valuation_date``, so a run can be repeated.
+    But for ``live_views``, no job reads the clock: every period follows from ``valuation_date``, so a
+    run can be repeated.
 
     Attributes:
         account: the account of single-account reports, in any case.
@@ -27,6 +29,11 @@ class Settings:
             carry on from each other; ``None`` gives each run a new one in ``spark.checkpoint.dir``.
         trigger_interval: how often streams look for new files, such as ``"1 minute"``; with
             ``None`` they work off the files that are there and stop.
+        live_views: whether published views age lots to the day on which they are read.
+        headers: pairs of a header in exported tabs and the column that it stands for.
+        number_rows: whether exported tabs lack ``sheet_row``, so that rows are numbered by their place.
+        buckets: the partitions of tables that are kept by trade, account or symbol. A batch reads the
+            buckets that it touches, so choose about one per 100 MB, and never change it for an ``output_dir``.
     """
 
     account: str = "Roth IRA"
@@ -38,6 +45,15 @@ class Settings:
     warehouse_dir: str | None = None
     output_dir: str | None = None
     trigger_interval: str | None = None
+    live_views: bool = False
+    headers: Sequence[tuple[str, str]] = ()
+    number_rows: bool = False
+    buckets: int = 16
+
+    @property
+    def view_date(self) -> date | None:
+        """The day to which published views age their lots; ``None`` for the day of reading."""
+        return None if self.live_views else self.valuation_date
 
     @property
     def last_closed_day(self) -> date:

@@ -3,7 +3,6 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from lotbook.sources import files
@@ -19,20 +18,12 @@ class BatchLog:
     folder: str
     schema: StructType
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those ``before`` one."""
-        if before == 0 or not files.exists(self.spark, self.folder):
+    def read(self) -> DataFrame:
+        """The rows of all batches."""
+        if not files.exists(self.spark, self.folder):
             return files.no_rows(self.spark, self.schema)
-        rows = self.spark.read.schema(StructType([*self.schema, _BATCH])).parquet(self.folder)
-        return (rows if before is None else rows.where(F.col(_BATCH.name) < before)).drop(_BATCH.name)
-
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch's rows and read them back."""
-        return files.overwrite(rows, files.child(self.folder, f"{_BATCH.name}={batch_id}"))
-
-    def append_unseen(self, rows: DataFrame, key: str, batch_id: int) -> DataFrame:
-        """Store those of a batch's rows that are no copies of each other or of rows with an earlier ``key``."""
-        distinct = rows.select(*self.schema.names).distinct()
-        # Looking up the batch's keys first lets Spark scan the table instead of shuffling it.
-        seen = self.read(before=batch_id).select(key).join(distinct, key, "left_semi")
-        return self.append(distinct.join(seen, key, "left_anti"), batch_id)
+        return self.spark.read.schema(StructType([*self.schema, _BATCH])).parquet(self.folder).drop(_BATCH.name)
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch's rows."""
+        files.overwrite(rows, files.child(self.folder, f"{_BATCH.name}={batch_id}"))

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lotbook.functions.text import sql_name, sql_string
-from lotbook.schemas import SCHEMAS
-from lotbook.sources.files import qualified
+from lotbook.schemas import SCHEMAS, WAREHOUSE_TABLES
+from lotbook.sources.files import child, qualified
 from lotbook.sources.tables import table_path
 
 
@@ -16,6 +16,11 @@ class Database:
         self._name = name
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(name)} LOCATION {sql_string(qualified(spark, folder))}")
 
+    @classmethod
+    def of_warehouse(cls, spark: SparkSession, name: str, warehouse_dir: str) -> "Database":
+        """The database over a warehouse's loads. Dropping it deletes its folder, which is not theirs."""
+        return cls(spark, name, child(warehouse_dir, "database"))
+
     def name_of(self, table: str) -> str:
         """The full, quoted name of one of the database's tables or views."""
         return sql_name(self._name, table)
@@ -32,6 +37,11 @@ class Database:
         self._spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
         self._spark.catalog.refreshTable(name)
 
+    def attach_load(self, load: str) -> None:
+        """Switch all three tables to a load. Doing so again completes a switch that was cut short."""
+        for table in WAREHOUSE_TABLES:
+            self.attach(table, load)
+
     def publish(self, view: str, query: str) -> None:
         """Store a query as a view, replacing an older one. It reads the tables anew each time."""
         self._spark.sql(f"CREATE OR REPLACE VIEW {self.name_of(view)} AS {query}")

@@ -1,47 +1,59 @@
 """A ledger under edit, and keeping a table derived from it up to date."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lotbook.operators import edits
-from lotbook.operators.keyed import having_keys
 from lotbook.operators.tidy import tidy_ledger
+from lotbook.schemas import HOLDING_KEY
 from lotbook.session import run_together
-from lotbook.sources.scratch import materialize
-from lotbook.sources.stored import StoredTable
+from lotbook.sources.files import child
+from lotbook.sources.scratch import materialize, temporary_steps
+from lotbook.sources.stored import StoredTable, by_hash
+
+Derive = Callable[[DataFrame], DataFrame]
 
 
 class EditedLedger:
-    """An opening ledger, which is never copied, and the stored edits in force on top of it."""
-
-    def __init__(self, opening: DataFrame, folder: str):
-        self._opening = opening
-        self._in_force = StoredTable(opening.sparkSession, folder, ["trade_id"], edits.opening_versions(opening).schema)
-
-    def apply(
-        self,
-        batch: DataFrame,
-        derived: StoredTable,
-        group: Sequence[str],
-        derive: Callable[[DataFrame], DataFrame],
-    ) -> None:
-        """Apply a batch of edits, and replace the ``derived`` rows of each ``group`` that it touches.
-
-        ``derive`` is given the tidy ledger rows of the touched groups. The edits are stored last: if
-        the step is stopped before that and repeated, it still sees which groups the trades left.
+    """A ``derived`` table of holdings, in which each ``group``'s rows follow from that group's tidy trades.
+
+    The ledger is stored twice: bucketed by trade, to find what an edit replaces, and by group, to find
+    the trades to derive from. A batch of edits reads and writes only the buckets that it touches.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, group: Sequence[str], buckets: int):
+        self._group = list(group)
+        by_trade, by_group = by_hash(["trade_id"], buckets), by_hash(group, buckets)
+        self._versions = StoredTable(spark, child(folder, "versions"), ["trade_id"], partitioning=by_trade)
+        self._trades = StoredTable(spark, child(folder, "trades"), [*group, "trade_id"], partitioning=by_group)
+        self.derived = StoredTable(spark, child(folder, "derived"), HOLDING_KEY, partitioning=by_group)
+
+    def open_if_absent(self, portfolio: DataFrame, derive: Derive) -> None:
+        """Start the tables from the opening ledger, unless an earlier run did."""
+        openings = {
+            self._versions: edits.opening_versions(portfolio),
+            self._trades: tidy_ledger(portfolio),
+            self.derived: lambda: derive(tidy_ledger(portfolio)),
+        }
+        spark = portfolio.sparkSession
+        with temporary_steps(spark):
+            run_together(spark, [partial(table.create_if_absent, rows) for table, rows in openings.items()])
+
+    def apply(self, batch: DataFrame, derive: Derive) -> None:
+        """Apply a batch of edits, and derive anew the groups that they name or that their trades were in.
+
+        The versions are stored last: if the step is stopped before that and repeated, it still sees
+        which groups the trades left.
         """
-        arrived = edits.edit_versions(batch)
-        earlier = self._in_force.read()
-        before = edits.of_edited_trades(edits.overlay(self._opening, earlier), arrived)
-        groups = tidy_ledger(before.unionByName(batch.select(*before.columns))).select(*group).distinct()
-        contested = edits.of_edited_trades(earlier, arrived).unionByName(arrived)
-        touched, winners = run_together(
-            batch.sparkSession,
-            [lambda: materialize(groups), lambda: materialize(edits.newest_versions(contested))],
-        )
-
-        in_force = earlier.join(winners, "trade_id", "left_anti").unionByName(winners)
-        after = tidy_ledger(edits.overlay(self._opening, in_force))
-        derived.merge(derive(having_keys(after, touched)), replacing=touched)
-        self._in_force.merge(winners)
+        with temporary_steps(batch.sparkSession):
+            batch = materialize(batch)
+            before = materialize(self._versions.matching(batch.select("trade_id").distinct()))
+            winners = edits.newest_versions(before.unionByName(edits.edit_versions(batch)))
+            left = tidy_ledger(edits.live_trades(before)).select(*self._trades.keys)
+            touched = left.select(*self._group).union(tidy_ledger(batch).select(*self._group)).distinct()
+
+            self._trades.merge(tidy_ledger(edits.live_trades(winners)), replacing=left)
+            self.derived.merge(derive(self._trades.matching(touched)), replacing=touched)
+            self._versions.merge(winners)

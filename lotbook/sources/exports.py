@@ -1,103 +1,55 @@
 """Ledger tabs as their keepers export them: CSV files with a header line, or a Parquet table."""
 
-import csv
-from collections import defaultdict
-from collections.abc import Sequence
-from functools import reduce
-from urllib.parse import unquote, urlsplit
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from lotbook.schemas import SCHEMAS
-from lotbook.sources.files import child, exists, literal_pattern
+from lotbook.settings import DEFAULTS, Settings
+from lotbook.sources.files import child, exists
+from lotbook.sources.records import ExportError, HeaderError, read_records
 from lotbook.sources.tables import table_path
 
 ROW_NUMBER = "sheet_row"
 
-# RFC 4180: quotes are doubled, a backslash is an ordinary character, and spaces belong to the cell.
-CSV_DIALECT = {
-    "header": True,
-    "multiLine": True,
-    "lineSep": "\n",
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+SurplusHandler = Callable[[DataFrame], object]
 
 
-class HeaderError(ValueError):
-    """An export does not name each required column exactly once."""
+def _refuse(surplus: DataFrame) -> None:
+    if record := surplus.first():
+        raise ExportError(f"{record.file} has a record with more cells than its header: {record.cells}")
 
 
-def _check_header(header: Sequence[str], required: Sequence[str], source: str) -> None:
-    unclear = [name for name in required if header.count(name) != 1]
-    if unclear:
-        raise HeaderError(f"{source} must name each of these columns once: {', '.join(unclear)}")
+def read_csv_tab(
+    spark: SparkSession, data_dir: str, tab: str, settings: Settings = DEFAULTS, on_surplus: SurplusHandler = _refuse
+) -> DataFrame:
+    """A tab's rows from ``<tab>.csv`` with their ``cell_count``, unchanged but for empty cells becoming null.
 
-
-def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """Group an export's files by their first line. Executors find it; one line per file comes back."""
-    lines = spark.read.text(path, lineSep=CSV_DIALECT["lineSep"])
-    first_lines = (
-        lines.where(F.col("_metadata.file_block_start") == 0)
-        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("position"))
-        .groupBy("file_path")
-        .agg(F.min_by("value", "position"))
-    )
-    header_lines = {urlsplit(uri).path: line for uri, line in first_lines.collect()}
-    files = defaultdict(list)
-    for uri in sorted(lines.inputFiles()):
-        files[header_lines.get(urlsplit(uri).path, "")].append(unquote(uri))
-    return files
-
-
-def _read_alike(spark: SparkSession, files: Sequence[str], header_line: str, wanted: Sequence[str]) -> DataFrame:
-    """The cells of files that share a header line, as text."""
-    header = next(csv.reader([header_line]))
-    _check_header(header, wanted, files[0])
-    names = [name if name in wanted else f"_unused_{place}" for place, name in enumerate(header)]
-    reader = spark.read.schema(StructType([StructField(name, StringType()) for name in names]))
-    cells = reader.options(**CSV_DIALECT).csv([literal_pattern(file) for file in files])
-    if not header_line.endswith("\r"):
-        return cells
-    # Told that lines end in CR LF, Spark would rewrite those inside cells too; so the CR is taken off here.
-    is_blank_line = F.col(names[0]).eqNullSafe("\r") & F.coalesce(*names[1:]).isNull()
-    return cells.where(~is_blank_line).withColumn(names[-1], F.regexp_replace(names[-1], r"\r\z", ""))
-
-
-def _as_tab(rows: DataFrame, schema: StructType) -> DataFrame:
-    cells = [F.nullif(F.col(name), F.lit("")).alias(name) for name in schema.names if name != ROW_NUMBER]
-    return rows.select(F.col(ROW_NUMBER).cast("long"), *cells)
-
-
-def read_csv_tab(spark: SparkSession, path: str, tab: str) -> DataFrame:
-    """A tab's cells from the CSV files at ``path``, unchanged but for empty cells becoming null.
-
-    Spark binds CSV columns by position, so files are read in groups that share a header: each file
-    may order its columns differently, and may have more than are needed.
+    Records with more cells than their header, as an unquoted ``1,234.50`` makes them, cannot be bound to
+    columns. They go to ``on_surplus`` whole, as ``file``, ``record_number`` and ``cells``.
 
     Raises:
         HeaderError: if a file lacks a column of the tab, or there are no files.
+        ExportError: if quotes are misplaced or, by default, if a record has surplus cells.
     """
-    schema = SCHEMAS[tab]
-    parts = [
-        _as_tab(_read_alike(spark, files, header_line, schema.names), schema)
-        for header_line, files in _files_by_header(spark, path).items()
-    ]
-    if not parts:
-        raise HeaderError(f"{path} holds no exported files")
-    return reduce(DataFrame.unionByName, parts)
+    cells = [name for name in SCHEMAS[tab].names if name != ROW_NUMBER]
+    required = cells if settings.number_rows else [ROW_NUMBER, *cells]
+    records = read_records(spark, child(data_dir, f"{tab}.csv"), required, dict(settings.headers))
+    on_surplus(records.where("has_surplus").select("file", "record_number", "cells"))
+    number = F.col("record_number" if settings.number_rows else ROW_NUMBER).cast("long").alias(ROW_NUMBER)
+    return records.where("NOT has_surplus").select(number, *cells, F.size("cells").alias("cell_count"))
 
 
-def read_tab(spark: SparkSession, data_dir: str, tab: str) -> DataFrame:
+def read_tab(
+    spark: SparkSession, data_dir: str, tab: str, settings: Settings = DEFAULTS, on_surplus: SurplusHandler = _refuse
+) -> DataFrame:
     """A tab by its column names, from ``<tab>.csv`` if that is there and else from ``<tab>.parquet``."""
-    csv_path = child(data_dir, f"{tab}.csv")
-    if exists(spark, csv_path):
-        return read_csv_tab(spark, csv_path, tab)
+    if exists(spark, child(data_dir, f"{tab}.csv")):
+        return read_csv_tab(spark, data_dir, tab, settings, on_surplus).drop("cell_count")
     path = table_path(data_dir, tab)
     rows = spark.read.parquet(path)
-    _check_header(rows.columns, SCHEMAS[tab].names, path)
-    return _as_tab(rows, SCHEMAS[tab])
+    if missing := [name for name in SCHEMAS[tab].names if name not in rows.columns]:
+        raise HeaderError(f"{path} lacks these columns: {', '.join(missing)}")
+    cells = [F.nullif(F.col(name), F.lit("")).alias(name) for name in SCHEMAS[tab].names if name != ROW_NUMBER]
+    return rows.select(F.col(ROW_NUMBER).cast("long"), *cells)

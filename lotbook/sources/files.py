@@ -1,6 +1,6 @@
 """The little that the jobs ask of a file system, for any that Spark can read."""
 
-import re
+from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -13,37 +13,33 @@ def child(folder: str, *names: str) -> str:
     return "/".join([folder.rstrip("/"), *names])
 
 
-def literal_pattern(path: str) -> str:
-    """The pattern that matches just this path; Spark's readers take paths as patterns."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
-
-
-def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for a path, and its form of the path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its file system's scheme."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path is that of a file and not of a folder."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.isFile(location)
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder is absent."""
-    file_system, location = _resolve(spark, folder)
+    file_system, location = resolve(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
@@ -54,9 +50,10 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*[F.lit(None).cast(each.dataType).alias(each.name) for each in schema]).limit(0)
 
 
-def write_new(rows: DataFrame, folder: str) -> DataFrame:
+def write_new(rows: DataFrame, folder: str, partition_by: Sequence[str] | None = None) -> DataFrame:
     """Write the rows to a Parquet folder that must not exist yet, and read them back."""
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer.parquet(folder, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

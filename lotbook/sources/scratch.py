@@ -3,15 +3,18 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lotbook.settings import Settings
-from lotbook.sources.files import child, write_new
+from lotbook.sources.files import child, resolve, write_new
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_temporary_steps: ContextVar[list[str]] = ContextVar("temporary_steps")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -41,7 +44,23 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The result outlives any executor, and later steps get column pruning and a true size.
     """
-    return write_new(rows, new_folder(rows.sparkSession, "step"))
+    folder = new_folder(rows.sparkSession, "step")
+    _temporary_steps.get([]).append(folder)
+    return write_new(rows, folder)
+
+
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the folders that ``materialize`` made meanwhile. Nothing may read them afterwards."""
+    made: list[str] = []
+    token = _temporary_steps.set(made)
+    try:
+        yield
+    finally:
+        _temporary_steps.reset(token)
+        for folder in made:
+            file_system, location = resolve(spark, folder)
+            file_system.delete(location, True)
 
 
 @contextmanager

@@ -1,6 +1,7 @@
 """A keyed Parquet table that takes merges, for clusters without a transactional table format."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,18 +11,41 @@ from pyspark.sql.types import StructType
 from lotbook.operators.keyed import having_keys, last_per_key, lookup
 from lotbook.sources import files
 
-_FULL, _CHANGES = "full", "changes"
+# A folded change set stands for all those between it and the full copy.
+_FULL, _CHANGES, _FOLDED = "full", "changes", "folded"
+
+
+@dataclass(frozen=True)
+class Partitioning:
+    """The ``name`` of a table's partition folders, and the SQL ``expression`` that numbers a row's partition.
+
+    A key must always fall in the same partition.
+    """
+
+    name: str
+    expression: str
+
+
+def by_hash(columns: Sequence[str], buckets: int) -> Partitioning:
+    """Partitions of even size, for changes that touch few values of the columns."""
+    return Partitioning(f"bucket_of_{buckets}", f"pmod(xxhash64({', '.join(columns)}), {buckets})")
+
+
+def by_period(column: str, days: int) -> Partitioning:
+    """Partitions of so many days each, for changes that keep to a few periods."""
+    return Partitioning(f"period_of_{days}", f"floor(unix_date(CAST({column} AS date)) / {days})")
 
 
 class StoredTable:
     """A full copy of the rows, followed by folders of changed and removed rows.
 
-    A merge writes only what changed, so its cost follows the change and not the table. Each write
-    goes to a new numbered folder that counts once Spark has marked it successful: a failed write
-    leaves the table as it was, and nothing that a reader may be using is overwritten or deleted.
-    After ``max_change_sets`` merges a new full copy is written. There must be one writer at a time.
+    A merge writes only what changed, and with a ``partitioning`` lookups read only the partitions
+    concerned, so their cost follows the change and not the table. Each write goes to a new numbered
+    folder that counts once Spark has marked it successful: a failed write leaves the table as it was, and
+    nothing that a reader may be using is overwritten or deleted. There must be one writer at a time.
 
-    A table with a declared ``schema`` reads as empty until something is stored in it.
+    ``max_change_sets`` merges are folded into one, or into a new full copy once they have a quarter as
+    many rows as the last. A table with a declared ``schema`` reads as empty until something is stored in it.
     """
 
     def __init__(
@@ -30,34 +54,39 @@ class StoredTable:
         folder: str,
         keys: Sequence[str],
         schema: StructType | None = None,
+        partitioning: Partitioning | None = None,
         max_change_sets: int = 32,
     ):
         self.keys = list(keys)
         self._spark = spark
         self._folder = folder
+        self._schema = schema
+        self._partitioning = partitioning
         self._max_change_sets = max_change_sets
-        self._schemas = {} if schema is None else {_FULL: schema}
 
-    def create_if_absent(self, opening_rows: DataFrame) -> None:
-        """Start the table from its opening rows, unless an earlier run did."""
+    def create_if_absent(self, opening_rows: DataFrame | Callable[[], DataFrame]) -> None:
+        """Start the table from its opening rows, or a function that computes them, unless an earlier run did."""
         if not self._live_folders():
-            self._write(opening_rows, 0, _FULL)
+            self._write(opening_rows() if callable(opening_rows) else opening_rows, 0, _FULL)
 
-    def read(self) -> DataFrame:
-        """The table's present rows. Later writes do not change the DataFrame returned."""
-        live = self._live_folders()
-        if not live and _FULL not in self._schemas:
-            raise FileNotFoundError(f"no table has been stored in {self._folder}")
-        if not live:
-            return files.no_rows(self._spark, self._schemas[_FULL])
-        full, change_sets = self._scan(_FULL, live[:1]), live[1:]
-        if not change_sets:
-            return full
-        changes = self._scan(_CHANGES, change_sets)
-        unchanged = lookup(full, changes.select(*self.keys), self.keys, "left_anti", nulls_match=True)
-        if len(change_sets) > 1:
-            changes = last_per_key(changes, self.keys, ["_write", "_present"])
-        return unchanged.unionByName(changes.where("_present").select(*full.columns))
+    def version(self) -> str:
+        """A name for the table's present state, by which ``read`` finds it again after later merges."""
+        return self._live_folders()[-1]
+
+    def read(self, version: str | None = None) -> DataFrame:
+        """The table's present rows, or those of a ``version``. Later writes do not change the DataFrame returned."""
+        return self._read(self._live_folders(version), None)
+
+    def read_near(self, wanted: DataFrame) -> DataFrame:
+        """The present rows of those partitions in which the rows of ``wanted`` would lie."""
+        if not self._partitioning:
+            return self.read()
+        numbers = wanted.selectExpr(self._partitioning.expression).distinct().collect()
+        return self._read(self._live_folders(), {f"{self._partitioning.name}={number}" for (number,) in numbers})
+
+    def matching(self, wanted: DataFrame) -> DataFrame:
+        """The present rows that agree with some row of ``wanted`` in all its columns."""
+        return having_keys(self.read_near(wanted), wanted)
 
     def merge(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
         """Insert or replace ``rows``, one per key, in a single atomic step; return them as stored.
@@ -67,39 +96,87 @@ class StoredTable:
         """
         live = self._live_folders()
         if not live:
-            return self._write(rows, 0, _FULL)
+            return self._scan([self._write(rows, 0, _FULL)])
         number = int(live[-1].partition("-")[0]) + 1
         changes = rows.withColumn("_present", F.lit(True))
         if replacing is not None:
-            removed = having_keys(self.read(), replacing).select(*self.keys, F.lit(False).alias("_present"))
-            changes = changes.unionByName(removed, allowMissingColumns=True)
-        stored = self._write(changes.withColumn("_write", F.lit(number)), number, _CHANGES)
-        if len(live) >= self._max_change_sets:
-            self._write(self.read(), number + 1, _FULL)
-        return stored.where("_present").select(*rows.columns)
+            changes = changes.unionByName(self.matching(replacing).withColumn("_present", F.lit(False)))
+        live.append(self._write(changes.withColumn("_write", F.lit(number)), number, _CHANGES))
+        if len(live) > self._max_change_sets:
+            full, changes = self._scan(live[:1]), self._scan(live[1:])
+            if 4 * changes.count() >= full.count():
+                self._write(self.read(), number + 1, _FULL)
+            else:
+                self._write(self._latest(changes), number + 1, _FOLDED)
+        return self._scan(live[-1:]).where("_present").select(*rows.columns)
 
     def superseded_folders(self) -> list[str]:
         """Folders that new readers no longer use, for a retention policy to clear."""
         live = self._live_folders()
         names = files.names_in(self._spark, self._folder)
-        return [files.child(self._folder, name) for name in names if live and name < live[0]]
+        return [files.child(self._folder, name) for name in names if live and name < live[-1] and name not in live]
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        return last_per_key(changes, self.keys, ["_write", "_present"])
 
-    def _live_folders(self) -> list[str]:
-        """The names of the last complete full copy and of the complete change sets after it."""
+    def _read(self, live: Sequence[str], partitions: set[str] | None) -> DataFrame:
+        if not live and self._schema is None:
+            raise FileNotFoundError(f"no table has been stored in {self._folder}")
+        if not live:
+            return files.no_rows(self._spark, self._schema)
+        full, change_sets = self._scan(live[:1], partitions), live[1:]
+        if not change_sets:
+            return full
+        changes = self._scan(change_sets, partitions)
+        unchanged = lookup(full, changes.select(*self.keys), self.keys, "left_anti", nulls_match=True)
+        if len(change_sets) > 1:
+            changes = self._latest(changes)
+        return unchanged.unionByName(changes.where("_present").select(*full.columns))
+
+    def _live_folders(self, version: str | None = None) -> list[str]:
+        """The names of the last complete full copy and of the complete change sets that count after it."""
         live = []
         for name in reversed(files.names_in(self._spark, self._folder)):
+            is_folded_in = live and live[0].endswith(_FOLDED) and not name.endswith(_FULL)
+            if is_folded_in or name > (version or name):
+                continue
             if files.is_complete(self._spark, files.child(self._folder, name)):
                 live.insert(0, name)
                 if name.endswith(_FULL):
                     return live
         return []
 
-    def _write(self, rows: DataFrame, number: int, kind: str) -> DataFrame:
-        self._schemas[kind] = rows.schema
-        return files.write_new(rows, files.child(self._folder, f"{number:010d}-{uuid4().hex}-{kind}"))
-
-    def _scan(self, kind: str, names: Sequence[str]) -> DataFrame:
-        reader = self._spark.read
-        if kind in self._schemas:
-            reader = reader.schema(self._schemas[kind])
-        return reader.parquet(*[files.child(self._folder, name) for name in names])
+    def _write(self, rows: DataFrame, number: int, kind: str) -> str:
+        name = f"{number:010d}-{uuid4().hex}-{kind}"
+        folder = files.child(self._folder, name)
+        self._schema = self._schema or rows.drop("_present", "_write").schema
+        if not self._partitioning:
+            files.write_new(rows, folder)
+            return name
+        column = self._partitioning.name
+        placed = rows.withColumn(column, F.expr(self._partitioning.expression))
+        if kind == _FULL:
+            # Without rows Spark would write no file, and the schema would be lost. No lookup reads this one.
+            blank = self._spark.range(1, numPartitions=1).select()
+            placed = placed.unionByName(blank, allowMissingColumns=True)
+        files.write_new(placed.hint("rebalance", column), folder, [column])
+        return name
+
+    def _scan(self, names: Sequence[str], partitions: set[str] | None = None) -> DataFrame:
+        """The rows of some folders of one kind: all, or those in the named partitions."""
+        paths = [files.child(self._folder, name) for name in names]
+        if self._schema is None:
+            stored = self._spark.read.parquet(paths[0], recursiveFileLookup=True)
+            self._schema = stored.drop("_present", "_write").schema
+        schema = StructType(list(self._schema))
+        if not names[0].endswith(_FULL):
+            schema = StructType([*schema, *StructType.fromDDL("_present boolean, _write int")])
+        if self._partitioning:
+            paths = [files.child(path, each) for path in paths for each in self._partitions_in(path, partitions)]
+        return self._spark.read.schema(schema).parquet(*paths) if paths else files.no_rows(self._spark, schema)
+
+    def _partitions_in(self, folder: str, wanted: set[str] | None) -> list[str]:
+        names = [name for name in files.names_in(self._spark, folder) if not name.startswith(("_", "."))]
+        if any(not name.startswith(f"{self._partitioning.name}=") for name in names):
+            raise ValueError(f"{folder} is not partitioned by {self._partitioning.name}; keep a table's settings")
+        return [name for name in names if name[-1].isdigit() and (wanted is None or name in wanted)]

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from lotbook.functions.cells import TRADE_TAB
 from lotbook.operators import cleaning
 from lotbook.operators.lots import open_holdings
-from lotbook.operators.monitoring import hourly_activity
-from lotbook.operators.tidy import tidy_ledger
+from lotbook.operators.monitoring import edit_delays, hourly_activity
 from lotbook.plans.inputs import Books
 from lotbook.schemas import HOLDING_KEY, TRADE_VALUES
 from lotbook.settings import DEFAULTS, Settings
@@ -16,7 +15,7 @@ from lotbook.sources.edited_ledger import EditedLedger
 from lotbook.sources.files import child
 from lotbook.sources.layers import CLEAN, QUARANTINE
 from lotbook.sources.scratch import output_folder, persisted
-from lotbook.sources.stored import StoredTable
+from lotbook.sources.stored import StoredTable, by_period
 from lotbook.sources.tables import stream_table
 from lotbook.streaming.runner import for_each_batch, run_stream
 
@@ -46,24 +45,27 @@ def stream_ledger_ingest(spark: SparkSession, data_dir: str, settings: Settings
 def stream_holdings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep a table of open holdings current, recomputing those that each batch of edits touches."""
     folder = output_folder(spark, settings, "live_holdings")
-    opening = Books(spark, data_dir, settings).table("portfolio")
-    holdings = StoredTable(spark, child(folder, "holdings"), HOLDING_KEY)
-    holdings.create_if_absent(open_holdings(tidy_ledger(opening)))
-    ledger = EditedLedger(opening, child(folder, "edits"))
-
+    ledger = EditedLedger(spark, folder, HOLDING_KEY, settings.buckets)
+    ledger.open_if_absent(Books(spark, data_dir, settings).table("portfolio"), open_holdings)
     edits = stream_table(spark, data_dir, "ledger_edits")
-    writer = for_each_batch(edits, lambda batch: ledger.apply(batch, holdings, HOLDING_KEY, open_holdings))
-    run_stream(writer, folder, settings)
-    return holdings.read()
+    run_stream(for_each_batch(edits, lambda batch: ledger.apply(batch, open_holdings)), folder, settings)
+    return ledger.derived.read()
 
 
 def stream_edit_activity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep a table of hourly edit counts and delays current, to watch the incremental load by.
 
-    An edit counts however late it is, so there is no watermark and the state keeps every edit's id.
+    An edit counts however late it is, so none can be forgotten. Edits are kept in a table by the day on
+    which they were made, which all copies of an edit share; a batch counts its hours again from those days.
     """
     folder = output_folder(spark, settings, "edit_activity")
-    hourly = hourly_activity(stream_table(spark, data_dir, "ledger_edits"))
-    totals = StoredTable(spark, child(folder, "hours"), ["hour_start", "edit_kind"], hourly.schema)
-    run_stream(for_each_batch(hourly, totals.merge).outputMode("update"), folder, settings)
+    edits = edit_delays(stream_table(spark, data_dir, "ledger_edits"))
+    seen = StoredTable(spark, child(folder, "edits"), ["edit_id"], edits.schema, by_period("hour_start", 1))
+    totals = StoredTable(spark, child(folder, "hours"), ["hour_start", "edit_kind"], hourly_activity(edits).schema)
+
+    def recount(batch: DataFrame) -> None:
+        hours = seen.merge(batch.distinct()).select(*totals.keys).distinct()
+        totals.merge(hourly_activity(seen.matching(hours)))
+
+    run_stream(for_each_batch(edits, recount), folder, settings)
     return totals.read()

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotbook.operators.keyed import having_keys, last_per_key, present
@@ -11,9 +11,12 @@ from lotbook.operators.monitoring import (
     DELIVERY_ORDER,
     QUOTE_ORDER,
     account_values,
+    affected_bars,
     checked_trades,
     entered_trades,
+    has_close,
     middle_prices,
+    neighbouring_periods,
     price_alerts,
     usable_quotes,
 )
@@ -22,18 +25,24 @@ from lotbook.plans.inputs import Books
 from lotbook.schemas import BAR_KEY, HOLDING_KEY
 from lotbook.session import run_together
 from lotbook.settings import DEFAULTS, Settings
-from lotbook.sources.batch_log import BatchLog
 from lotbook.sources.files import child
-from lotbook.sources.scratch import output_folder
-from lotbook.sources.stored import StoredTable
+from lotbook.sources.scratch import materialize, output_folder
+from lotbook.sources.stored import StoredTable, by_hash, by_period
 from lotbook.sources.tables import stream_table
 from lotbook.streaming.runner import for_each_batch, run_stream
 
+# Bars and trades are stored in periods of this many days.
+PERIOD_DAYS = 32
+
 
 def _keep_newest(table: StoredTable, batch: DataFrame, order: list[str]) -> DataFrame:
-    """Merge the batch's rows unless the table has newer ones, and return the symbols in the batch."""
-    contested = having_keys(table.read(), batch.select(*table.keys).distinct()).unionByName(batch)
-    return table.merge(last_per_key(contested, table.keys, order)).select("symbol").distinct()
+    """Merge the batch's rows unless the table has newer ones, and return the rows now stored for their keys."""
+    contested = table.matching(batch.select(*table.keys).distinct()).unionByName(batch)
+    return table.merge(last_per_key(contested, table.keys, order))
+
+
+def _period_start() -> Column:
+    return F.date_sub("bar_date", F.pmod(F.unix_date("bar_date"), F.lit(PERIOD_DAYS)))
 
 
 def stream_market_value(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -53,7 +62,7 @@ def stream_market_value(spark: SparkSession, data_dir: str, settings: Settings =
     values.create_if_absent(account_values(holdings.read(), quotes.read()))
 
     def revalue(batch: DataFrame) -> None:
-        symbols = _keep_newest(quotes, batch, QUOTE_ORDER)
+        symbols = _keep_newest(quotes, batch, QUOTE_ORDER).select("symbol").distinct()
         holders = having_keys(holdings.read(), symbols).select("account").distinct()
         values.merge(account_values(having_keys(holdings.read(), holders), quotes.read()))
 
@@ -65,18 +74,32 @@ def stream_market_value(spark: SparkSession, data_dir: str, settings: Settings =
 def stream_price_alerts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep a table of moves over five percent current.
 
-    A late or corrected bar can make or unmake an alert on the following bar too, so the alerts of
-    every symbol in a batch are worked out again from its stored closes and replaced together.
+    A late or corrected bar can make or unmake its own alert and that of the next bar; only those are
+    replaced. Closes are stored by period, and a small table of the periods in which each symbol has
+    any tells where a bar's neighbours lie, so a batch reads no other periods.
     """
-    folder = output_folder(spark, settings, "price_alerts")
+    folder, by_date = output_folder(spark, settings, "price_alerts"), by_period("bar_date", PERIOD_DAYS)
     feed = tidy_feed(stream_table(spark, data_dir, "price_feed"))
-    delivered = feed.select(*BAR_KEY, *DELIVERY_ORDER, "close_price")
-    closes = StoredTable(spark, child(folder, "closes"), BAR_KEY, delivered.schema)
-    alerts = StoredTable(spark, child(folder, "alerts"), BAR_KEY, price_alerts(closes.read()).schema)
+    delivered, by_symbol = feed.select(*BAR_KEY, *DELIVERY_ORDER, "close_price"), by_hash(["symbol"], settings.buckets)
+    closes = StoredTable(spark, child(folder, "closes"), BAR_KEY, delivered.schema, by_date)
+    periods = StoredTable(spark, child(folder, "periods"), BAR_KEY, delivered.select(*BAR_KEY).schema, by_symbol)
+    alerts = StoredTable(spark, child(folder, "alerts"), BAR_KEY, price_alerts(delivered).schema, by_date)
+
+    def periods_of(bars: DataFrame) -> DataFrame:
+        return bars.select("symbol", _period_start().alias("bar_date")).distinct()
+
+    def closes_in(wanted: DataFrame) -> DataFrame:
+        stored = closes.read_near(wanted).withColumn("start", _period_start())
+        return having_keys(stored, wanted.toDF("symbol", "start"))
 
     def revise(batch: DataFrame) -> None:
-        symbols = _keep_newest(closes, batch, DELIVERY_ORDER)
-        alerts.merge(price_alerts(having_keys(closes.read(), symbols)), replacing=symbols)
+        changed = _keep_newest(closes, batch, DELIVERY_ORDER)
+        touched = materialize(periods_of(changed))
+        periods.merge(periods_of(closes_in(touched).where(has_close())), replacing=touched)
+        with_closes = periods.matching(touched.select("symbol").distinct())
+        nearby = closes_in(materialize(neighbouring_periods(touched, with_closes)))
+        affected = materialize(affected_bars(nearby, changed))
+        alerts.merge(having_keys(price_alerts(nearby), affected), replacing=affected)
 
     run_stream(for_each_batch(delivered, revise), folder, settings)
     return alerts.read()
@@ -87,22 +110,29 @@ def stream_trade_price_check(spark: SparkSession, data_dir: str, settings: Setti
 
     Either side may be any amount late, so neither can ever be forgotten. They are therefore kept in
     tables and not in the state of a stream join, which could only grow and cannot split a hot key.
+    The tables are partitioned by date, and a batch reads only the periods of its own rows.
     """
-    folder = output_folder(spark, settings, "trade_price_checks")
+    folder, by_date = output_folder(spark, settings, "trade_price_checks"), by_period("bar_date", PERIOD_DAYS)
     trade_stream = entered_trades(stream_table(spark, data_dir, "ledger_edits"))
     bar_stream = middle_prices(stream_table(spark, data_dir, "price_feed"))
-    trades = BatchLog(spark, child(folder, "trades"), trade_stream.schema)
-    bars = BatchLog(spark, child(folder, "bars"), bar_stream.schema)
-    checks = BatchLog(spark, child(folder, "checks"), checked_trades(trade_stream, bar_stream).schema)
-
-    def check(batch: DataFrame, batch_id: int) -> None:
-        sides = {"edit_id": trades, "delivery_id": bars}
-        new_trades, new_bars = run_together(
-            spark, [partial(log.append_unseen, batch.where(present(key)), key, batch_id) for key, log in sides.items()]
-        )
-        of_earlier_trades = checked_trades(trades.read(before=batch_id), new_bars)
-        checks.append(checked_trades(new_trades, bars.read()).unionByName(of_earlier_trades), batch_id)
+    trades = StoredTable(spark, child(folder, "trades"), ["edit_id"], trade_stream.schema, by_date)
+    bars = StoredTable(spark, child(folder, "bars"), ["delivery_id"], bar_stream.schema, by_date)
+    pair_schema = checked_trades(trade_stream, bar_stream).schema
+    checks = StoredTable(spark, child(folder, "checks"), [*trades.keys, *bars.keys], pair_schema)
+
+    def unseen(table: StoredTable, rows: DataFrame) -> DataFrame:
+        arrived = rows.where(present(*table.keys)).distinct()
+        seen = table.matching(arrived.select(*table.keys, "bar_date"))
+        return materialize(arrived.join(seen, table.keys, "left_anti"))
+
+    def check(batch: DataFrame) -> None:
+        sides = [(trades, batch.select(*trade_stream.columns)), (bars, batch.select(*bar_stream.columns))]
+        new_trades, new_bars = run_together(spark, [partial(unseen, *side) for side in sides])
+        of_new_trades = checked_trades(new_trades, bars.read_near(new_trades).unionByName(new_bars))
+        # The pairs are stored first: until both sides are too, a repeated batch still finds its rows new.
+        checks.merge(of_new_trades.unionByName(checked_trades(trades.read_near(new_bars), new_bars)))
+        run_together(spark, [partial(trades.merge, new_trades), partial(bars.merge, new_bars)])
 
     both = trade_stream.unionByName(bar_stream, allowMissingColumns=True)
-    run_stream(both.writeStream.foreachBatch(check), folder, settings)
+    run_stream(for_each_batch(both, check), folder, settings)
     return checks.read()

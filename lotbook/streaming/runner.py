@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from lotbook.settings import Settings
 from lotbook.sources.files import child
+from lotbook.sources.scratch import temporary_steps
 
 
 def run_stream(writer: DataStreamWriter, folder: str, settings: Settings) -> None:
@@ -26,9 +27,11 @@ def for_each_batch(stream: DataFrame, apply: Callable[[DataFrame], object]) -> D
     """A writer that hands each micro-batch to ``apply``.
 
     After a stop Spark delivers the last batch again, so applying one twice must change nothing.
+    Steps that ``apply`` materializes are removed when it returns.
     """
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
-        apply(batch)
+        with temporary_steps(batch.sparkSession):
+            apply(batch)
 
     return stream.writeStream.foreachBatch(handle)

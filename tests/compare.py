@@ -10,6 +10,13 @@ from pyspark.sql import DataFrame
 from lotbook import crosscheck
 from lotbook.schemas import SCHEMAS
 
+# The kinds of value that both engines' type names stand for. Widths are left to each engine.
+KINDS = {
+    "text": {"string", "varchar"},
+    "whole number": {"tinyint", "smallint", "int", "integer", "bigint", "hugeint"},
+    "local time": {"timestamp_ntz", "timestamp"},
+}
+
 
 def database_of(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB connection with the folder's tables as views."""
@@ -48,9 +55,18 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | It
     assert len(got) == len(wanted), f"{len(got)} rows are not {len(wanted)}"
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, name: str) -> None:
-    """The result has the columns and rows of the cross-check query."""
+def _kind(data_type: object) -> str:
+    name = str(data_type).lower().partition("(")[0]
+    return next((kind for kind, names in KINDS.items() if name in names), name)
+
+
+def assert_matches_sql(result: DataFrame, data_dir: str, name: str, may_be_empty: bool = False) -> None:
+    """The result has the columns, kinds of type and rows of the cross-check query, and there are some."""
     with database_of(data_dir) as connection:
         expected = connection.sql(crosscheck.statement(name))
-        assert result.columns == expected.columns, f"{result.columns} are not {expected.columns}"
-        assert_rows(result, expected.fetchall())
+        wanted = list(zip(expected.columns, map(_kind, expected.types), strict=True))
+        got = [(column, _kind(data_type)) for column, data_type in result.dtypes]
+        assert got == wanted, f"{got} are not {wanted}"
+        rows = expected.fetchall()
+        assert rows or may_be_empty, f"{name} has no rows to compare"
+        assert_rows(result, rows)

@@ -48,6 +48,8 @@ def set_conf(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Tables of some hundred accounts, with ordinary faults."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

@@ -44,10 +44,10 @@ def runs(request, spark) -> Iterator[tuple[str, dict[str, Future]]]:
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name in crosscheck.statement_files()])
-def test_job_matches_its_sql(runs, name, capsys):
+def test_job_matches_its_sql(runs, name, awkward_dir, capsys):
     data_dir, results = runs
     result = results[name].result()
-    assert_matches_sql(result, data_dir, name)
+    assert_matches_sql(result, data_dir, name, may_be_empty=data_dir == awkward_dir)
 
     result.explain()
     plan = capsys.readouterr().out

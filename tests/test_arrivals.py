@@ -1,13 +1,17 @@
 """Incremental loads and streams reach the same result however their input is split and repeated."""
 
+from collections import defaultdict
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 
 from lotbook.jobs import JOBS
 from lotbook.plans import incremental
 from lotbook.sources.layers import CLEAN, QUARANTINE, Layers
+from lotbook.sources.scratch import shared_root
 from lotbook.sources.stored import StoredTable
 from lotbook.sources.tables import table_path
 from lotbook.streaming.market import stream_price_alerts
@@ -59,7 +63,7 @@ def test_stream_resumes_and_takes_a_batch_twice_without_harm(spark, tmp_path, ke
     assert_matches_sql(JOBS[name](spark, folder, kept), awkward_dir, name)
 
 
-@pytest.mark.parametrize("name", ["stream_holdings", "stream_market_value", "stream_price_alerts"])
+@pytest.mark.parametrize("name", [name for name in STREAMS if name != "stream_ledger_ingest"])
 def test_stream_stopped_between_its_two_tables_catches_up(spark, awkward_dir, kept, monkeypatch, name):
     merges = iter([StoredTable.merge])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
@@ -68,6 +72,49 @@ def test_stream_stopped_between_its_two_tables_catches_up(spark, awkward_dir, ke
     assert_matches_sql(JOBS[name](spark, awkward_dir, kept), awkward_dir, name)
 
 
+@pytest.mark.parametrize(
+    ("name", "most"),
+    [
+        ("stream_holdings", 1),
+        ("refresh_metrics_incrementally", 1),
+        ("stream_edit_activity", 1),
+        ("stream_trade_price_check", 1),
+        ("stream_price_alerts", 3),
+    ],
+)
+def test_one_row_touches_its_own_partitions_and_leaves_no_steps(spark, tmp_path, kept, monkeypatch, name, most):
+    days = [(date(2021, 1, 1) + timedelta(40 * number)).isoformat() for number in range(8)]
+    trades = [buy("X", day, 1, 1, account=day) for day in days]
+
+    def arrive(folder: Path, numbers: range, first_id: int, **others: list) -> None:
+        edits = [edit(first_id + at, at + 1, "insert", days[at], trades[at]) for at in numbers]
+        bars = [bar("X", days[at], 2.0**at, delivery_id=first_id + at, fetched_at=days[at]) for at in numbers]
+        JOBS[name](spark, write_tables(folder, ledger_edits=edits, price_feed=bars, **others), kept)
+
+    def partitions() -> set[Path]:
+        return set(Path(kept.output_dir).glob("*/*/*/*_of_*=*"))
+
+    def steps() -> set[Path]:
+        return set(Path(shared_root(spark).removeprefix("file:")).glob("*/step-*"))
+
+    arrive(tmp_path / "input", range(8), 0, portfolio=trades)
+    earlier, earlier_steps, read, plain_read = partitions(), steps(), set(), DataFrameReader.parquet
+
+    def noted_read(reader: DataFrameReader, *paths: str, **options: object):
+        read.update(map(Path, paths))
+        return plain_read(reader, *paths, **options)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", noted_read)
+    # Only the job's result reads a table whole.
+    monkeypatch.setattr(StoredTable, "read", lambda _: None)
+    arrive(tmp_path / ("input" if name in STREAMS else "later"), range(4, 5), 100)
+    touched = defaultdict(set)
+    for partition in read & earlier | partitions() - earlier:
+        touched[partition.parents[1]].add(partition.name)
+    assert max(map(len, touched.values())) == most < len({partition.name for partition in earlier})
+    assert steps() == earlier_steps
+
+
 def test_tables_may_be_partitioned_by_when_they_arrived(spark, tmp_path, awkward_dir):
     for table in ("portfolio", "prices", "ledger_edits"):
         rows = spark.read.parquet(table_path(awkward_dir, table))
@@ -95,6 +142,15 @@ def test_late_bar_withdraws_the_alert_on_the_following_one(spark, tmp_path, kept
     assert_rows(deliver((4, 104.0)), [])
 
 
+def test_neighbours_are_found_across_empty_and_emptied_periods(spark, tmp_path, kept):
+    def deliver(first_id, *bars):
+        rows = [bar("X", *each, delivery_id=at, fetched_at="2022-01-10") for at, each in enumerate(bars, first_id)]
+        return stream_price_alerts(spark, write_tables(tmp_path / "input", price_feed=rows), kept)
+
+    deliver(1, ("2018-01-01", 1.0), ("2019-01-01", 2.0), ("2020-01-01", 6.0), ("2021-01-01", 24.0))
+    assert_rows(deliver(5, ("2020-01-01", None)).select("ratio"), [(2.0,), (12.0,)])
+
+
 def test_older_edit_in_a_later_run_does_not_undo_a_deletion(spark, tmp_path, kept):
     trade = buy("X", "2021-01-04", 1, 1)
     runs = [

@@ -8,11 +8,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from lotbook.plans import batch as batch_jobs
-from lotbook.plans.batch import METRICS_VIEW, STAGES, DailyBatch
-from lotbook.plans.performance import open_holdings
+from lotbook.plans.batch import STAGES, DailyBatch
+from lotbook.plans.performance import open_holdings, portfolio_metrics, portfolio_metrics_all_accounts
+from lotbook.plans.reports import dashboard_report
+from lotbook.plans.views import ALL_ACCOUNTS_VIEW, METRICS_VIEW
 from lotbook.schemas import SCHEMAS, WAREHOUSE_TABLES
+from lotbook.sources.catalog import Database
 from lotbook.sources.layers import CLEAN, QUARANTINE, RAW
-from tests.compare import assert_rows
+from tests.compare import assert_rows, sql_rows
 from tests.rows import INDEX, bar, buy, write_tables
 
 FETCHED = {"fetched_at": "2022-01-31"}
@@ -55,11 +58,45 @@ def test_run_stopped_after_every_stage_gives_the_same_tables(spark, tmp_path, ke
     assert tables(loaded) == unbroken
 
 
-def test_view_shows_a_later_load_without_being_published_again(spark, tmp_path, kept, loaded):
-    query = f"SELECT current_shares FROM lotbook.{METRICS_VIEW}"
-    assert_rows(spark.sql(query), [(10,)])
+def shares_in_views(spark) -> list:
+    return [spark.table(f"lotbook.{view}").first().current_shares for view in (METRICS_VIEW, ALL_ACCOUNTS_VIEW)]
+
+
+def test_views_show_a_later_load_whichever_job_published_them(spark, tmp_path, kept, loaded):
+    assert shares_in_views(spark) == [10, 10]
+    for publish in (portfolio_metrics, portfolio_metrics_all_accounts):
+        spark.sql(f"DROP VIEW lotbook.{publish.__name__}")
+        publish(spark, str(tmp_path / "monday"), replace(kept, warehouse_dir=loaded.warehouse_dir))
     DailyBatch(spark, inputs(tmp_path / "tuesday", shares="25"), kept).run(last="load")
-    assert_rows(spark.sql(query), [(25,)])
+    assert shares_in_views(spark) == [25, 25]
+
+
+def test_another_accounts_dashboard_leaves_the_views_alone(spark, tmp_path, kept, loaded):
+    other_account = replace(kept, warehouse_dir=loaded.warehouse_dir, account="Joint")
+    dashboard_report(spark, str(tmp_path / "monday"), other_account)
+    assert shares_in_views(spark) == [10, 10]
+
+
+def test_publishing_completes_a_switch_that_was_cut_short(spark, tmp_path, kept, loaded, monkeypatch):
+    batch, attaches = DailyBatch(spark, inputs(tmp_path / "tuesday", shares="25"), kept), iter([Database.attach])
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(Database, "attach", lambda *args: next(attaches)(*args))
+        batch.run()
+    batch.run(first="publish")
+    assert tables(loaded)["cash"][0].cash_amount == 25
+
+
+def test_live_views_age_to_the_day_of_reading_and_follow_the_batch(spark, awkward_dir, kept):
+    readings = batch_jobs.publish_live_views(spark, awkward_dir, kept)
+    (today,) = readings.select("read_on").distinct().first()
+
+    def reading(stage: str, view_name: str):
+        return readings.where(f"stage = '{stage}' AND view_name = '{view_name}'").select(readings.columns[3:])
+
+    for view_name, job in (("one_account", portfolio_metrics), ("all_accounts", portfolio_metrics_all_accounts)):
+        assert_rows(reading("before", view_name), job(spark, awkward_dir, replace(kept, valuation_date=today)))
+    ageless = reading("after", "one_account").drop("avg_unr_yrs_held")
+    assert_rows(ageless, [[row[name] for name in ageless.columns] for row in sql_rows(awkward_dir, "daily_batch")])
 
 
 def test_load_that_fails_on_one_table_leaves_all_three_as_they_were(spark, tmp_path, kept, loaded, monkeypatch):

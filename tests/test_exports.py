@@ -1,13 +1,19 @@
 """Reading exported tabs. The troublesome cells are made up for the tests."""
 
 import csv
+from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 import pytest
 
-from lotbook.plans.batch import extract_cash_tab
-from lotbook.sources.exports import HeaderError, read_tab
+from lotbook.operators.running import MAX_GROUP_ROWS_CONF
+from lotbook.plans.batch import VENDOR_FILES, DailyBatch, clean_cash, clean_prices, extract_cash_tab
+from lotbook.sources.exports import read_tab
+from lotbook.sources.layers import QUARANTINE
+from lotbook.sources.records import ExportError, HeaderError
 from tests.compare import assert_rows
+from tests.rows import write_tables
 
 HEADER = ["sheet_row", "cash_date", "account", "cash_amount"]
 CELLS = [
@@ -24,7 +30,9 @@ CELLS = [
     "two\nlines",
     "two\r\nlines",
     "lone\rreturn",
+    "5\r",
     "\n",
+    "\r\n\r\n",
     "#REF!",
     "null",
     "\\N",
@@ -53,7 +61,7 @@ def test_cells_come_through_unchanged(spark, tmp_path, quoting, line_end):
 
 def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
     export(tmp_path, "plain.csv", HEADER, [(1, "a", "b", "c"), (2, "", "", ""), (), (3, *HEADER[1:])])
-    export(tmp_path, "Cash [2] 100%.csv", HEADER[::-1], [("f", "e", "d", 4)], encoding="utf-8-sig")
+    export(tmp_path, "Cash [2]+ 100%.csv", HEADER[::-1], [("f", "e", "d", 4)], encoding="utf-8-sig")
     export(tmp_path, "with notes.csv", ["note", *HEADER, "note"], [("x", 5, "g", "h", "i", "y")])
     folder = export(tmp_path, "no rows.csv", HEADER, [])
     expected = [(1, "a", "b", "c"), (2, None, None, None), (3, *HEADER[1:]), (4, "d", "e", "f"), (5, "g", "h", "i")]
@@ -78,3 +86,48 @@ def test_second_extract_replaces_the_layer_even_with_no_rows(spark, tmp_path, ke
     assert extract_cash_tab(spark, export(tmp_path / "one", "tab.csv", HEADER, [(1, "a", "b", "c")]), kept).count() == 1
     emptied = extract_cash_tab(spark, export(tmp_path / "two", "tab.csv", HEADER, []), kept)
     assert (emptied.columns, emptied.count()) == (HEADER, 0)
+
+
+def test_a_file_may_be_split_anywhere(spark, tmp_path, kept, set_conf):
+    set_conf("spark.sql.files.maxPartitionBytes", 700)
+    set_conf(MAX_GROUP_ROWS_CONF, 100)
+    rows = [(cell, cell, cell) for cell in CELLS[:-1] * 10]
+    export(tmp_path, "b.csv", HEADER[1:], rows[5:])
+    folder = export(tmp_path, "a.csv", HEADER[1:], rows[:5])
+    numbered = read_tab(spark, folder, "raw_cash", replace(kept, number_rows=True))
+    assert_rows(numbered, [(number, *row) for number, row in enumerate(rows, 1)])
+
+
+def test_surplus_cells_are_quarantined_or_refused_but_never_cut_off(spark, tmp_path, kept):
+    (tmp_path / "raw_cash.csv").write_text("date,account,cash_amount\n2020-01-31,A,$1,234.50\n2020-02-29,A,5\n")
+    with pytest.raises(HeaderError, match="sheet_row, cash_date"):
+        clean_cash(spark, str(tmp_path), kept)
+
+    settings = replace(kept, headers=[("date", "cash_date")], number_rows=True)
+    assert_rows(clean_cash(spark, str(tmp_path), settings), [(2, date(2020, 2, 29), "A", 5)])
+    quarantined = DailyBatch(spark, str(tmp_path), settings).layers.read(QUARANTINE, "cash_records")
+    assert_rows(quarantined.drop("file"), [(1, ["2020-01-31", "A", "$1", "234.50"])])
+    with pytest.raises(ExportError, match="more cells"):
+        read_tab(spark, str(tmp_path), "raw_cash", settings)
+
+
+def test_a_stray_quote_is_refused(spark, tmp_path):
+    (tmp_path / "raw_cash.csv").write_text(f'{",".join(HEADER)}\n1,a,5" disk,c\n2,a,b,c\n')
+    with pytest.raises(ExportError, match="stray quote in record 1"):
+        read_tab(spark, str(tmp_path), "raw_cash")
+
+
+def test_price_files_in_the_vendors_shape_stand_in_for_the_feeds(spark, tmp_path, kept):
+    fetched = {
+        "2022-01-04": ["2022-01-03,1,1,1,1,1,10,x", "2022-01-03,1,1,1,1,1e9,10,X", "2022-01-03,1,1,1,1,1,10, "],
+        "2022-01-05": ["2022-01-03,2,2,2,2,2,20,X", "2022-01-03 00:00:00-05:00,3,NaN,,3,3,30,X", "x,1,1,1,1,1,1,X"],
+        "2022-01-06": [],
+    }
+    for day, records in fetched.items():
+        path = tmp_path / VENDOR_FILES / day / "bars.csv"
+        path.parent.mkdir(parents=True)
+        path.write_text("\n".join(["Date,Open,High,Low,Close,Adj Close,Volume,symbol", *records]))
+    bars = clean_prices(spark, write_tables(tmp_path), kept)
+    assert_rows(bars, [("X", date(2022, 1, 3), 3, None, None, 3, 3, 30, date(2022, 1, 5), 3)])
+    rejected = DailyBatch(spark, str(tmp_path), kept).layers.read(QUARANTINE, "prices").collect()
+    assert sorted(Path(row.file).parent.name for row in rejected) == ["2022-01-04", "2022-01-04", "2022-01-05"]

@@ -1,12 +1,16 @@
 """The building blocks that keep one hot key from ending up in one task, and needless rows from being read."""
 
+import re
 from datetime import date
+from itertools import takewhile
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lotbook import Settings
+from lotbook.jobs import JOBS
+from lotbook.operators import performance
 from lotbook.operators.benchmark import benchmark_series
 from lotbook.operators.keyed import last_per_key, lookup
 from lotbook.operators.running import MAX_GROUP_ROWS_CONF, after, before, highest, lowest, numbered, swept, total
@@ -94,3 +98,49 @@ def test_filters_and_columns_reach_the_scan(spark, sample_dir, capsys):
     plan = capsys.readouterr().out
     assert "GreaterThan(shares,0.0000)" in plan
     assert "trade_id" not in plan
+
+
+@pytest.fixture
+def plan_of(capsys, set_conf):
+    set_conf("spark.sql.maxMetadataStringLength", 1000)
+
+    def explained(rows) -> str:
+        rows.explain()
+        return capsys.readouterr().out
+
+    return explained
+
+
+def scans(plan: str, table: str) -> list[str]:
+    return [line for line in plan.splitlines() if "FileScan" in line and f"/{table}.parquet" in line]
+
+
+def below(plan: str, step: str) -> list[str]:
+    """For each step of that name, the text of the steps that feed it."""
+    lines = [(re.match(r"[ :+-]*", line).end(), line) for line in plan.splitlines()]
+    starts = [at for at, (depth, line) in enumerate(lines) if line[depth:].startswith(step)]
+    return ["\n".join(line for _, line in takewhile(lambda x: x[0] > lines[at][0], lines[at + 1 :])) for at in starts]
+
+
+def test_single_account_jobs_narrow_both_tables_first(spark, awkward_dir, plan_of):
+    settings = Settings()
+    books = Books(spark, awkward_dir, settings, settings.account)
+    quarters = plan_of(performance.totals_on_dates(books.ledger, books.prices, "^GSPC", settings.quarter_ends(12)))
+    for plan in (quarters, plan_of(JOBS["daily_portfolio_value"](spark, awkward_dir))):
+        assert {"StringStartsWith(account,R)" in scan for scan in scans(plan, "portfolio")} == {True}
+        assert {"LeftSemi" in steps for steps in below(plan, "Window")} == {True}
+    assert {"Aggregate" in steps or "Window" in steps for steps in below(quarters, "Generate")} == {True}
+
+
+def test_lots_and_sales_take_one_scan_each_and_the_benchmark_none_of_its_own(spark, awkward_dir, plan_of):
+    books = Books(spark, awkward_dir, Settings())
+    totals = performance.holding_totals(books.ledger, books.prices, "^GSPC", date(2022, 2, 1))
+    assert len(scans(plan_of(totals), "portfolio")) == 2
+    assert not scans(plan_of(JOBS["portfolio_metrics_by_account"](spark, awkward_dir)), "portfolio")
+    for name, most in {"benchmark_gain_nearest_day": 0, "time_weighted_return": 1, "price_gaps": 1}.items():
+        assert len(scans(plan_of(JOBS[name](spark, awkward_dir)), "prices")) == most
+
+
+@pytest.mark.parametrize("name", ["benchmark_gain_nearest_day", "price_gaps", "sale_timing"])
+def test_no_span_of_the_calendar_is_spelled_out(spark, awkward_dir, plan_of, name):
+    assert not re.search("sequence|array_repeat", plan_of(JOBS[name](spark, awkward_dir)))

@@ -6,8 +6,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from lotbook.sources.scratch import CHECKPOINT_DIR, materialize, shared_root
-from lotbook.sources.stored import StoredTable
+from lotbook.sources.scratch import CHECKPOINT_DIR, materialize, shared_root, temporary_steps
+from lotbook.sources.stored import StoredTable, by_hash
 from tests.compare import assert_rows
 from tests.rows import buy, frame
 
@@ -67,6 +67,29 @@ def test_failed_or_half_written_merge_is_not_seen(tmp_path, table, holdings):
     assert_rows(table.read(), [*OPENING, ("c", "x", 4)])
 
 
+def test_few_changes_are_folded_without_rewriting_a_partitioned_table(spark, tmp_path, holdings):
+    def opened(buckets: int) -> StoredTable:
+        return StoredTable(spark, str(tmp_path), ["account"], None, by_hash(["account"], buckets), max_change_sets=2)
+
+    rows, table = [(f"a{number}", "x", 0) for number in range(40)], opened(4)
+    table.create_if_absent(holdings(*rows))
+    opening = table.version()
+    table.merge(holdings(), replacing=holdings(rows[0]).select("account"))
+    table.merge(holdings(("a1", "x", 1)))
+    assert [Path(folder).name.rpartition("-")[2] for folder in table.superseded_folders()] == ["changes"] * 2
+    assert_rows(opened(4).read(), [("a1", "x", 1), *rows[2:]])
+    assert_rows(table.read(opening), rows)
+    with pytest.raises(ValueError, match="bucket_of_8"):
+        opened(8).read()
+
+
+def test_only_temporary_steps_are_removed(spark):
+    lasting = materialize(spark.range(3))
+    with temporary_steps(spark):
+        passing = materialize(spark.range(3)).inputFiles()
+    assert lasting.count() == 3 and not any(Path(file.removeprefix("file://")).exists() for file in passing)
+
+
 def test_absent_table_is_empty_only_if_its_schema_is_declared(spark, tmp_path, holdings):
     assert StoredTable(spark, str(tmp_path), ["account"], holdings().schema).read().count() == 0
     with pytest.raises(FileNotFoundError):
