@@ -50,8 +50,8 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
 
 
 def portions(weights: np.ndarray, limit: int) -> Iterator[slice]:
-    """Consecutive slices, each of which weighs under ``limit`` without its first element."""
-    for start, end in pairwise(run_offsets(np.cumsum(weights, dtype=np.int64) // limit).tolist()):
+    """Consecutive slices, each of which weighs under ``limit`` without its last element."""
+    for start, end in pairwise(run_offsets(offsets_of(weights)[:-1] // limit).tolist()):
         yield slice(start, end)
 
 

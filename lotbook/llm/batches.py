@@ -1,5 +1,6 @@
 """Handing rows to NumPy code in Arrow batches of bounded size."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
@@ -16,7 +17,7 @@ from lotbook.llm.rows import unused_name
 Columns = Mapping[str, pa.Array | np.ndarray | Sequence]
 
 BATCH_BYTES_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 2**24
+BATCH_BYTES = 2**23
 # Working arrays are many times as large as their text, so a batch is worked off in slices.
 SLICE_BYTES = 2**20
 
@@ -38,6 +39,12 @@ def _limit_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_CONF, str(BATCH_BYTES))
 
 
+def _release_memory() -> None:
+    """Workers outlive their tasks. Give back what earlier ones left: their broadcasts, and Arrow's free pages."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+
+
 def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     def typed(values: pa.Array | np.ndarray | Sequence, kind: pa.DataType) -> pa.Array:
         return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
@@ -58,6 +65,7 @@ def annotate(
     schema = to_arrow_schema(struct)
 
     def annotate_batch(*columns: pa.Array) -> pa.Array:
+        _release_memory()
         parts = (compute(*[column[part] for column in columns]) for part in slices(columns[0], limit))
         return pa.concat_arrays([_as_batch(part, schema).to_struct_array() for part in parts])
 
