@@ -24,14 +24,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotbook.llm.arrays import as_binaries, as_lists, from_binaries, offsets_of, run_offsets, sums
-from lotbook.llm.batches import Columns, annotate
+from lotbook.llm.batches import BATCH_BYTES, Columns, annotate, slices
 
 # How texts are cut into pieces for the 50k vocabularies; no merge crosses a cut.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
-# A replay has a cost per rank, so it pays to run it over much text.
-_REPLAY_BYTES = 2**24
 _NONE = -1
 
 
@@ -167,13 +165,23 @@ def _decode(tokens: pa.Array, ids: pa.Array) -> Columns:
     return {"decoded": as_binaries(data, offsets[offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy())])}
 
 
+def _round_trip(vocabulary: Vocabulary, packed: bool, texts: pa.Array) -> Columns:
+    encoded = _encode(vocabulary, texts)
+    ids = encoded["ids"]
+    decoded = pa.concat_arrays([_decode(vocabulary.tokens, ids[part])["decoded"] for part in slices(ids)])
+    if packed:
+        ids = as_binaries(ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy())
+    return encoded | {"ids": ids, "decoded": decoded}
+
+
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``ids``, the tokens of each whole text, and their number ``n_tokens``. No token is special.
 
     A null or empty text has no ids. Of equal merges in a piece, the leftmost comes first. Every row stays,
     repeated or not, and columns with the new names are replaced.
     """
-    return annotate(docs, "ids array<int>, n_tokens long", partial(_encode, vocabulary), limit=_REPLAY_BYTES)
+    # A replay has a cost per rank, so it pays to run it over a whole batch.
+    return annotate(docs, "ids array<int>, n_tokens long", partial(_encode, vocabulary), limit=BATCH_BYTES)
 
 
 def decode_ids(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -182,3 +190,12 @@ def decode_ids(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null list or id spells nothing. An id outside the vocabulary is an error.
     """
     return annotate(rows, "decoded binary", partial(_decode, vocabulary.tokens), F.col("ids"))
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> DataFrame:
+    """``encode_texts`` and then ``decode_ids`` in one step, which takes one Python worker per task and not two.
+
+    With ``packed``, ``ids`` is a binary of little-endian 32-bit integers, as training loaders map them.
+    """
+    fields = f"ids {'binary' if packed else 'array<int>'}, n_tokens long, decoded binary"
+    return annotate(docs, fields, partial(_round_trip, vocabulary, packed), limit=BATCH_BYTES)

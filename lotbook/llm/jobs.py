@@ -1,13 +1,9 @@
 """Each corpus operator applied to the whole ``documents`` table of a data folder."""
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotbook.llm.batches import Columns, annotate
-from lotbook.llm.bpe import decode_ids, encode_texts, read_vocabulary
+from lotbook.llm.bpe import encode_and_decode, read_vocabulary
 from lotbook.llm.copies import find_copies
 from lotbook.llm.jaccard import jaccard_join
 from lotbook.llm.language import fit_language_code, identify_languages
@@ -76,17 +72,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeats.select("doc_id", "size", "source_size", "target", taken, "repeats", "source")
 
 
-def _hash_ids(ids: pa.Array) -> Columns:
-    lists = ids.to_numpy(zero_copy_only=False)
-    return {"ids_sha256": [hashlib.sha256(own.astype("<u4")).hexdigest() for own in lists]}
-
-
 def token_round_trip(spark: SparkSession, data_dir: str, ranks_file: str | None = None) -> DataFrame:
     """Each document's number of tokens, and digests of its ids (little-endian, 32 bits) and of their decoding."""
-    vocabulary = read_vocabulary(ranks_file)
-    encoded = encode_texts(_texts(spark, data_dir), vocabulary)
-    decoded = decode_ids(annotate(encoded, "ids_sha256 string", _hash_ids, F.col("ids")), vocabulary)
-    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    rows = encode_and_decode(_texts(spark, data_dir), read_vocabulary(ranks_file), packed=True)
+    digests = [F.sha2(name, 256).alias(f"{name}_sha256") for name in ("ids", "decoded")]
+    return rows.select("doc_id", "n_tokens", *digests)
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:

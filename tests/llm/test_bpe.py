@@ -11,7 +11,7 @@ import tiktoken
 from lotbook.llm import jobs
 from lotbook.llm.bpe import SPLIT_PATTERN, build_vocabulary, decode_ids, encode_texts, read_vocabulary
 from tests.compare import assert_rows
-from tests.llm.corpus import ODD_DOCS, documents
+from tests.llm.corpus import ODD_DOCS, documents, stored
 
 BYTES = [bytes([byte]) for byte in range(256)]
 
@@ -48,13 +48,15 @@ def test_ids_are_the_librarys_and_decode_to_the_text(spark, vocabulary):
     assert all(row.decoded == (row.text or "").encode() for row in rows)
 
 
-def test_job_gives_the_digests_of_the_sample(spark, sample_dir, vocabulary):
+@pytest.mark.parametrize("odd", [False, True])
+def test_job_gives_the_digests_of_ids_and_text(spark, sample_dir, tmp_path, vocabulary, odd):
+    folder = stored(spark, tmp_path, ODD_DOCS) if odd else sample_dir
     encode, expected = library_encoder(vocabulary), []
-    for doc in jobs.read_documents(spark, sample_dir).collect():
+    for doc in jobs.read_documents(spark, folder).fillna("").collect():
         ids = encode(doc.text)
         digests = (sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), doc.text.encode()))
         expected.append((doc.doc_id, len(ids), *digests))
-    assert_rows(jobs.token_round_trip(spark, sample_dir), expected)
+    assert_rows(jobs.token_round_trip(spark, folder), expected)
 
 
 def test_a_piece_that_is_a_token_needs_no_merges(spark):
