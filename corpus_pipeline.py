@@ -7,13 +7,14 @@ the last return rows of ``docs`` unchanged, whatever other columns these have. A
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotbook.llm.bpe import decode_ids, encode_texts, read_vocabulary
+from lotbook.llm.bpe import encode_and_decode, read_vocabulary
 from lotbook.llm.copies import drop_copies
 from lotbook.llm.jaccard import drop_near_duplicates
 from lotbook.llm.jobs import SOURCE_WEIGHTS, read_documents
 from lotbook.llm.language import drop_unidentified, fit_language_code
 from lotbook.llm.mixing import cyclic_weights, plan_mix
-from lotbook.sources.scratch import materialize
+from lotbook.sources.files import write_new
+from lotbook.sources.scratch import new_folder, temporary_steps
 
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,8 +51,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     ``lossless`` tells whether decoding the ids gave back the text.
     """
-    vocabulary = read_vocabulary()
-    decoded = decode_ids(encode_texts(docs.select("doc_id", "lang", "source", "text"), vocabulary), vocabulary)
+    decoded = encode_and_decode(docs.select("doc_id", "lang", "source", "text"), read_vocabulary())
     lossless = F.col("decoded") == F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     return decoded.withColumn("lossless", lossless).drop("text", "decoded")
 
@@ -66,8 +66,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, storing each result as Parquet in the checkpoint folder."""
+    """Apply the stages to the folder's ``documents``.
+
+    Each result is stored as Parquet in the checkpoint folder; a stage's other tables are removed once it is.
+    """
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        with temporary_steps(spark):
+            docs = write_new(stage(spark, docs, sf_dir), new_folder(spark, name))
     return docs
