@@ -111,7 +111,7 @@ def fit_ngram_model(docs: DataFrame, order: int = 2) -> NgramModel:
     fields = "shard long, blocks binary, n_blocks long, n_tokens long, n_distinct long"
     shards = materialize(counted.groupBy("shard").applyInArrow(_fill_shard, fields))
     n_blocks, n_tokens, n_distinct = shards.groupBy().sum("n_blocks", "n_tokens", "n_distinct").fillna(0).first()
-    return NgramModel(order, shards, n_shards, 8 * n_blocks, n_tokens, n_distinct)
+    return NgramModel(order, shards, n_shards, 8 * (n_blocks + n_shards), n_tokens, n_distinct)
 
 
 @dataclass(frozen=True)
