@@ -138,7 +138,7 @@ class _Replay:
             if len(positions):
                 self._merge(rank, np.sort(positions))
             if self.ranks and self.ranks[0] < rank:
-                raise ValueError(f"token {self.ranks[0]} is made of the later token {rank}; ranks must be a merge order")
+                raise ValueError(f"the ranks are no merge order: token {self.ranks[0]} is made of token {rank}")
         return self.tokens
 
 

@@ -52,7 +52,7 @@ class JaccardJoin:
     verified: DataFrame
 
     def links(self) -> DataFrame:
-        """Each linked pair of different sets once: their first documents ``doc_id`` and ``other_id``, and ``jaccard``."""
+        """Each linked pair of different sets once, by their first documents: ``doc_id``, ``other_id``, ``jaccard``."""
         pairs = self.verified.select("set_id", F.inline("links"))
         names = self.sets.select("set_id", "first.doc_key.doc_id")
         named = lookup(lookup(pairs, names, ["set_id"]), names.toDF("partner", "other_id"), ["partner"])
@@ -139,7 +139,8 @@ def _prune(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterato
         for part in portions(n_partners, _PAIRS_AT_ONCE):
             left = np.repeat(rows[part], n_partners[part])
             right = ranges(tile_end[part] - n_partners[part], n_partners[part])
-            alike = np.minimum(sizes[left], sizes[right]) / np.maximum(sizes[left], sizes[right]) >= similarity.threshold
+            smaller, larger = np.minimum(sizes[left], sizes[right]), np.maximum(sizes[left], sizes[right])
+            alike = smaller / larger >= similarity.threshold
             left, right = left[alike], right[alike]
             survivors = surviving_pairs(similarity, signatures, left, right, bands[left])
             left, right = left[survivors], right[survivors]

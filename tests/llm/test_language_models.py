@@ -38,7 +38,8 @@ def ngram_scores(docs: list[Doc], training: list[Doc], order: int, prior_weight:
     exact = Counter()
     for doc in training:
         tokens = (END, *tokens_of(doc.text))
-        exact.update(tokens[start:end] for end in range(2, len(tokens) + 1) for start in range(max(end - order, 0), end))
+        for end in range(2, len(tokens) + 1):
+            exact.update(tokens[start:end] for start in range(max(end - order, 0), end))
     counts = Counter({gram: 0.75 * 2 ** count.bit_length() - 0.5 for gram, count in exact.items()})
     mass = sum(count + 1 for gram, count in exact.items() if len(gram) == 1) + 1
 

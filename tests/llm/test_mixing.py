@@ -4,8 +4,6 @@ from collections import Counter, defaultdict
 from itertools import cycle
 from random import Random
 
-import pytest
-
 from lotbook.llm import jobs
 from lotbook.llm.mixing import plan_mix
 from lotbook.llm.rows import MAX_BROADCAST_ROWS_CONF
@@ -22,7 +20,8 @@ def corpus() -> list[Doc]:
 def water_filled(sizes: dict, weights: dict) -> dict:
     targets, budget = {}, sum(sizes.values())
     while weights:
-        due = {source: (budget - sum(targets.values())) * own / sum(weights.values()) for source, own in weights.items()}
+        level = (budget - sum(targets.values())) / sum(weights.values())
+        due = {source: level * own for source, own in weights.items()}
         above = {source: 3 * sizes[source] for source in due if due[source] > 3 * sizes[source]}
         targets |= above or due
         weights = {source: own for source, own in weights.items() if source not in targets}

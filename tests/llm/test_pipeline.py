@@ -1,8 +1,9 @@
-"""The pipeline's stages, each on what the one before it kept."""
+"""The pipeline's stages, each on what the one before it kept, and the command line."""
 
 from collections import Counter
 
 import corpus_pipeline
+from lotbook.llm.__main__ import JOBS, main
 from lotbook.llm.jobs import read_documents
 from lotbook.sources.scratch import materialize
 from tests.compare import assert_rows
@@ -19,7 +20,7 @@ def test_each_stage_takes_effect_and_clean_documents_reach_the_mix(spark, tmp_pa
     for _, stage in corpus_pipeline.STAGES:
         tables.append(materialize(stage(spark, tables[-1], folder)))
     assert all(table.schema == tables[0].schema for table in tables[:-1])
-    given, identified, distinct, dissimilar, mixed = (Counter(row[:4] for row in rows.collect()) for rows in tables[:-1])
+    given, identified, distinct, dissimilar, mixed = (Counter(row[:4] for row in own.collect()) for own in tables[:-1])
 
     assert identified <= given and set(ODD_DOCS[:4]) <= set(given - identified) <= set(ODD_DOCS)
     assert identified - distinct == Counter([COPY, ODD_DOCS[7], ODD_DOCS[10]])
@@ -34,3 +35,8 @@ def test_each_stage_takes_effect_and_clean_documents_reach_the_mix(spark, tmp_pa
 def test_empty_corpus(spark, tmp_path):
     tokens = corpus_pipeline.run(spark, stored(spark, tmp_path, []))
     assert tokens.columns == ["doc_id", "lang", "source", "ids", "n_tokens", "lossless"] and tokens.isEmpty()
+
+
+def test_command_line_saves_a_jobs_result(spark, tmp_path):
+    main(["license_scan", stored(spark, tmp_path, CLEAN), "--save", str(tmp_path / "result")])
+    assert len(JOBS) == 10 and spark.read.parquet(str(tmp_path / "result")).count() == len(CLEAN)
