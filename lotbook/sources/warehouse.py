@@ -27,7 +27,11 @@ def add_load(spark: SparkSession, folder: str, rows_of: Callable[[str], DataFram
     load = files.child(folder, f"{_LOAD}{last + 1:06d}")
 
     def write(table: str) -> None:
-        files.write_new(rows_of(table).select(*SCHEMAS[table].names).to(SCHEMAS[table]), table_path(load, table))
+        rows = rows_of(table).select(*SCHEMAS[table].names).to(SCHEMAS[table])
+        if "account" in rows.columns:
+            # Parquet can then skip most of each file when one account is wanted.
+            rows = rows.sortWithinPartitions("account")
+        files.write_new(rows, table_path(load, table))
 
     run_together(spark, [partial(write, table) for table in WAREHOUSE_TABLES])
     return load
