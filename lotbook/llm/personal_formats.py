@@ -1,6 +1,5 @@
 """The formats of personal data: how each is found, validated, and permuted into another of its kind."""
 
-import string
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
@@ -28,6 +27,12 @@ DATE_LAYOUTS = {
     "MMMM d, yyyy": rf"{_LONG_MONTH} \d\d?, \d{{4}}",
 }
 
+# A character of an e-mail name stays within its range: digits, and each case of Latin, accented, Greek and Cyrillic.
+_ALPHABETS = [
+    "".join(filter(str.isalnum, map(chr, range(ord(first), ord(last) + 1))))
+    for first, last in ("09", "az", "AZ", "ßÿ", "ÀÞ", "αω", "ΑΩ", "ая", "АЯ")
+]
+
 
 @dataclass(frozen=True)
 class Format:
@@ -154,11 +159,10 @@ def _date(cipher: Feistel, text: Column) -> Column:
 
 
 def _email(cipher: Feistel, text: Column) -> Column:
-    """In the name before the @, digits become digits and A to Z other letters of the same case. All else stays."""
+    """Each character of the name before the @ becomes another of its alphabet. The domain and all else stay."""
 
     def alphabet(character: Column) -> Column:
-        known = (F.lit(each) for each in (string.digits, string.ascii_lowercase, string.ascii_uppercase))
-        return F.coalesce(*[F.when(F.contains(each, character), each) for each in known], character)
+        return F.coalesce(*[F.when(F.contains(F.lit(each), character), each) for each in _ALPHABETS], character)
 
     def replace(name: Column) -> Column:
         alphabets = F.transform(name, alphabet)

@@ -21,7 +21,7 @@ VALUES = {
     "phone": ["+1 (202) 555-0143", "202-555-0143", "(202) 555-0143", "+12025550143", "+44 20 7946 0958"],
     "ipv4": ["192.0.2.17", "203.0.113.255", "10.20.30.40"],
     "date": ["2020-02-29", "02/29/2020", "29.02.2020", "2020/02/29", "1900-01-01", "2099-12-31"],
-    "email": ["Jo.Doe+news42@mail.example.org", "4111111111111111@example.com", "aimée.07@example.com"],
+    "email": ["Jo.Doe+news42@mail.example.org", "4111111111111111@example.com", "aimée.07@example.com", "Ян@x.test"],
 }
 NOT_PERSONAL = [
     "4111111111111112",
@@ -41,8 +41,8 @@ def passes_luhn(text: str) -> bool:
     return (sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])) % 10 == 0
 
 
-def shape(text: str) -> str:
-    return re.sub("[A-Z]", "A", re.sub("[a-z]", "a", re.sub(r"\d", "9", text)))
+def shape(text: str) -> list:
+    return [(each.isascii(), each.isdigit(), each.isupper()) if each.isalnum() else each for each in text]
 
 
 @pytest.fixture(scope="module")
