@@ -26,20 +26,21 @@ from lotbook.sources.stored import StoredTable, by_hash, by_period
 # By default the month before the valuation date is loaded in two runs, the first up to this day.
 MID_MONTH = 16
 
+# How far a source is loaded: a time of arrival or a row number, as text; ``None`` before its first row.
+Mark = str | None
 
-def _newly_arrived(rows: DataFrame, position: str, loaded: str | None, cutoff: datetime | None) -> DataFrame:
-    """The rows before the cutoff whose ``position`` is at or beyond the last one ``loaded``.
-
-    Rows at that position come again, since more may have arrived in the same instant; merging them twice is harmless.
-    """
-    column, kind = F.col(position), rows.schema[position].dataType
-    if loaded is not None:
-        rows = rows.where(column >= F.lit(loaded).cast(kind))
-    return materialize(rows if cutoff is None else rows.where(column < F.lit(cutoff.isoformat()).cast(kind)))
 
+def _take_new(rows: DataFrame, position: str, loaded: Mark, cutoff: datetime | None) -> tuple[DataFrame, Mark]:
+    """The rows whose ``position`` lies from the mark ``loaded`` until before the cutoff, and the next mark.
 
-def _reached(rows: DataFrame, position: str, loaded: str | None) -> str | None:
-    return rows.agg(F.max(position).cast("string")).first()[0] or loaded
+    Without a cutoff that is the last position seen, since more rows may arrive in the same instant.
+    Those already taken then come once more, and merging them again changes nothing.
+    """
+    kind = rows.schema[position].dataType
+    start, end = F.lit(loaded).cast(kind), F.lit(cutoff and cutoff.isoformat()).cast(kind)
+    new = rows.where((start.isNull() | (F.col(position) >= start)) & (end.isNull() | (F.col(position) < end)))
+    new = materialize(new)
+    return new, new.agg(F.greatest(F.max(position), start, end).cast("string")).first()[0]
 
 
 class IncrementalBatch:
@@ -111,37 +112,37 @@ class IncrementalBatch:
         release = self._spark.range(1, numPartitions=1).select(F.lit(number).alias("run_number"), *columns)
         files.write_new(release, files.child(self._folder, "releases", f"{number:06d}-{uuid4().hex}"))
 
-    def _merge_edits(self, loaded: str | None, cutoff: datetime | None) -> str | None:
+    def _merge_edits(self, loaded: Mark, cutoff: datetime | None) -> Mark:
         ledger = self._tables["portfolio"]
         ledger.create_if_absent(edits.opening_versions(self._books.table("portfolio")))
-        arrived = _newly_arrived(self._books.table("ledger_edits"), "received_at", loaded, cutoff)
+        arrived, reached = _take_new(self._books.table("ledger_edits"), "received_at", loaded, cutoff)
         contested = ledger.matching(arrived.select("trade_id").distinct())
         ledger.merge(edits.newest_versions(contested.unionByName(edits.edit_versions(arrived))))
-        return _reached(arrived, "received_at", loaded)
+        return reached
 
     def _upsert(self, name: str, rows: DataFrame) -> None:
         table = self._tables[name]
         table.merge(upserts.changed_rows(rows, table.read_near(rows), table.keys).drop("outcome"))
 
-    def _merge_bars(self, loaded: str | None, cutoff: datetime | None, layers: Layers) -> str | None:
+    def _merge_bars(self, loaded: Mark, cutoff: datetime | None, layers: Layers) -> Mark:
         self._tables["prices"].create_if_absent(daily_bars(self._books.prices, *BAR_VALUES))
         feeds = self._books.table("price_feed"), self._books.table("index_feed")
         bars = price_history.combined_feeds(*feeds, self._settings.benchmark)
-        arrived = _newly_arrived(bars, "fetched_at", loaded, cutoff)
+        arrived, reached = _take_new(bars, "fetched_at", loaded, cutoff)
         clean = layers.store_screened("prices", cleaning.screen_bars(arrived), cleaning.latest_deliveries)
         self._upsert("prices", clean)
-        return _reached(arrived, "fetched_at", loaded)
+        return reached
 
-    def _merge_cash(self, loaded: str | None, with_cash: bool, layers: Layers) -> str | None:
+    def _merge_cash(self, loaded: Mark, with_cash: bool, layers: Layers) -> Mark:
         self._tables["cash"].create_if_absent(daily_balances(self._books.cash))
         if not with_cash:
             return loaded
         quarantine = partial(layers.store, QUARANTINE, "cash_records")
         tab = read_tab(self._spark, self._data_dir, "raw_cash", self._settings, quarantine)
-        arrived = _newly_arrived(tab, "sheet_row", loaded, None)
+        arrived, reached = _take_new(tab, "sheet_row", loaded, None)
         clean = layers.store_screened("cash", cleaning.screen_tab(arrived, CASH_TAB))
         self._upsert("cash", daily_balances(tidy_cash(clean), "sheet_row"))
-        return _reached(arrived, "sheet_row", loaded)
+        return reached
 
     def _summaries(self, tables: dict[str, DataFrame]) -> DataFrame:
         # The stored tables have one row per key, so there is no order of loading to break ties by.

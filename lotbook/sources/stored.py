@@ -19,7 +19,7 @@ _FULL, _CHANGES, _FOLDED = "full", "changes", "folded"
 class Partitioning:
     """The ``name`` of a table's partition folders, and the SQL ``expression`` that numbers a row's partition.
 
-    A key must always fall in the same partition.
+    A key must always fall in the same partition, and the number must never be null.
     """
 
     name: str
@@ -33,7 +33,7 @@ def by_hash(columns: Sequence[str], buckets: int) -> Partitioning:
 
 def by_period(column: str, days: int) -> Partitioning:
     """Partitions of so many days each, for changes that keep to a few periods."""
-    return Partitioning(f"period_of_{days}", f"floor(unix_date(CAST({column} AS date)) / {days})")
+    return Partitioning(f"period_of_{days}", f"floor(zeroifnull(unix_date(CAST({column} AS date))) / {days})")
 
 
 class StoredTable:
