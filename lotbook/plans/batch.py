@@ -20,7 +20,7 @@ from lotbook.sources.exports import ROW_NUMBER, SurplusHandler, read_csv_tab, re
 from lotbook.sources.files import child, exists
 from lotbook.sources.layers import CLEAN, QUARANTINE, RAW, Layers
 from lotbook.sources.records import read_records
-from lotbook.sources.scratch import output_folder
+from lotbook.sources.scratch import output_folder, temporary_steps
 from lotbook.sources.tables import read_table
 from lotbook.sources.warehouse import add_load, latest_load
 
@@ -61,7 +61,8 @@ class DailyBatch:
         stages = dict(zip(STAGES, (self.extract, self.clean, self.load, self.publish), strict=True))
         for name in STAGES[STAGES.index(first) : STAGES.index(last) + 1]:
             log.info("stage %s starts in %s", name, self.layers.root)
-            stages[name]()
+            with temporary_steps(self._spark):
+                stages[name]()
 
     def extract(self) -> None:
         """Store both tabs, and the bars that the trades call for, in the raw layer."""

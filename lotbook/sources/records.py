@@ -42,7 +42,7 @@ def _numbered_lines(files: DataFrame) -> DataFrame:
         return rows.where((F.col("begins") == 0) | ~F.col("line").isin("", "\r"))
 
     counted = swept(
-        materialize(lines),
+        lines,
         ["file"],
         before(order, quotes_before=total(quotes)),
         without_empty_records,
