@@ -25,9 +25,12 @@ from lotbook.sources.exports import read_tab
 from lotbook.sources.files import child, overwrite
 from lotbook.sources.layers import Layers
 from lotbook.sources.scratch import materialize, output_folder
-from lotbook.sources.stored import StoredTable
+from lotbook.sources.stored import StoredTable, by_hash, by_period
 from lotbook.sources.tables import table_path
 
+# New bars and balances keep to the last few days, so their tables are partitioned by date.
+BARS_BY_QUARTER, BALANCES_BY_QUARTER = by_period("bar_date", 91), by_period("cash_date", 91)
+
 
 def merge_ledger_edits(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Merge inserts, corrections and deletions into the stored ledger and read it back.
@@ -35,21 +38,22 @@ def merge_ledger_edits(spark: SparkSession, data_dir: str, settings: Settings =
     The table remembers which edit made each row, and keeps deleted trades as markers, so an older
     edit that arrives in a later run changes nothing.
     """
-    books = Books(spark, data_dir, settings)
-    ledger = StoredTable(spark, output_folder(spark, settings, "merged_ledger"), ["trade_id"])
+    books, folder = Books(spark, data_dir, settings), output_folder(spark, settings, "merged_ledger")
+    ledger = StoredTable(spark, folder, ["trade_id"], partitioning=by_hash(["trade_id"], settings.buckets))
     ledger.create_if_absent(edits.opening_versions(books.table("portfolio")))
     arrived = edits.edit_versions(books.table("ledger_edits"))
-    contested = edits.of_edited_trades(ledger.read(), arrived)
+    contested = ledger.matching(arrived.select("trade_id").distinct())
     ledger.merge(edits.newest_versions(contested.unionByName(arrived)))
     return edits.live_trades(ledger.read())
 
 
 def ledger_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store all versions of all trades with the time each was valid; late edits go in between."""
-    books = Books(spark, data_dir, settings)
-    history = StoredTable(spark, output_folder(spark, settings, "ledger_history"), ["trade_id", "version"])
+    books, folder = Books(spark, data_dir, settings), output_folder(spark, settings, "ledger_history")
+    history = StoredTable(spark, folder, ["trade_id", "version"], partitioning=by_hash(["trade_id"], settings.buckets))
     history.create_if_absent(edits.opening_history(books.table("portfolio")))
-    history.merge(edits.revised_history(history.read(), books.table("ledger_edits")))
+    arrived = books.table("ledger_edits")
+    history.merge(edits.revised_history(history.read_near(arrived), arrived))
     return history.read()
 
 
@@ -90,7 +94,7 @@ def detect_ledger_changes(
 def _upsert(table: StoredTable, opening: DataFrame, source: Callable[[], DataFrame]) -> DataFrame:
     start = partial(table.create_if_absent, upserts.as_unchanged(opening))
     _, rows = run_together(opening.sparkSession, [start, source])
-    table.merge(upserts.changed_rows(rows, table.read(), table.keys))
+    table.merge(upserts.changed_rows(rows, table.read_near(rows), table.keys))
     return table.read()
 
 
@@ -100,7 +104,7 @@ def upsert_prices(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     feeds = books.table("price_feed"), books.table("index_feed")
     screened = cleaning.screen_bars(price_history.combined_feeds(*feeds, settings.benchmark))
     return _upsert(
-        StoredTable(spark, child(folder, "table"), BAR_KEY),
+        StoredTable(spark, child(folder, "table"), BAR_KEY, partitioning=BARS_BY_QUARTER),
         daily_bars(books.prices, *BAR_VALUES),
         lambda: Layers(spark, folder).store_screened("prices", screened, cleaning.latest_deliveries),
     )
@@ -111,7 +115,7 @@ def upsert_cash(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     books, folder = Books(spark, data_dir, settings), output_folder(spark, settings, "merged_cash")
     screened = cleaning.screen_tab(read_tab(spark, data_dir, "raw_cash", settings), CASH_TAB)
     return _upsert(
-        StoredTable(spark, child(folder, "table"), BALANCE_KEY),
+        StoredTable(spark, child(folder, "table"), BALANCE_KEY, partitioning=BALANCES_BY_QUARTER),
         daily_balances(books.cash),
         lambda: daily_balances(tidy_cash(Layers(spark, folder).store_screened("cash", screened)), "sheet_row"),
     )

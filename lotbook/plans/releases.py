@@ -13,6 +13,7 @@ from lotbook.operators import cleaning, edits, holdings_reports, performance, pr
 from lotbook.operators.bars import daily_bars
 from lotbook.operators.cash import daily_balances
 from lotbook.operators.tidy import tidy_cash, tidy_ledger, tidy_prices
+from lotbook.plans.incremental import BALANCES_BY_QUARTER, BARS_BY_QUARTER
 from lotbook.plans.inputs import Books
 from lotbook.schemas import BALANCE_KEY, BAR_KEY, BAR_VALUES
 from lotbook.session import run_together
@@ -21,7 +22,7 @@ from lotbook.sources import files
 from lotbook.sources.exports import read_tab
 from lotbook.sources.layers import QUARANTINE, Layers
 from lotbook.sources.scratch import materialize, output_folder, temporary_steps
-from lotbook.sources.stored import StoredTable, by_hash, by_period
+from lotbook.sources.stored import StoredTable, by_hash
 
 # By default the month before the valuation date is loaded in two runs, the first up to this day.
 MID_MONTH = 16
@@ -59,8 +60,8 @@ class IncrementalBatch:
         self._folder = output_folder(spark, settings, "incremental_batch")
         layouts = {
             "portfolio": (["trade_id"], by_hash(["trade_id"], settings.buckets)),
-            "prices": (BAR_KEY, by_period("bar_date", 91)),
-            "cash": (BALANCE_KEY, by_period("cash_date", 91)),
+            "prices": (BAR_KEY, BARS_BY_QUARTER),
+            "cash": (BALANCE_KEY, BALANCES_BY_QUARTER),
         }
         self._tables = {
             name: StoredTable(spark, files.child(self._folder, name), keys, partitioning=partitioning)
