@@ -51,14 +51,16 @@ def build_shard(fingerprints: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LogFrequencyFilter:
-    """The blocks of consecutive shards, end to end, and the shards' offsets. A shard may have no blocks."""
+    """Consecutive shards from ``first_shard`` on: their blocks end to end, and their offsets. One may be empty."""
 
     blocks: np.ndarray
     offsets: np.ndarray
+    n_shards: int = 1
+    first_shard: int = 0
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
-        """For each key, the number of probes that hit before one misses."""
-        shards = shards_of(keys, len(self.offsets) - 1)
+        """For each key of these shards, the number of probes that hit before one misses."""
+        shards = shards_of(keys, self.n_shards) - self.first_shard
         first, n_blocks = self.offsets[shards], np.diff(self.offsets).astype(np.uint64)[shards]
         fingerprints, levels = keys.astype(np.uint32), np.zeros(len(keys), np.int8)
         climbing = np.flatnonzero(n_blocks)

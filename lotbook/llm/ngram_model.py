@@ -8,6 +8,8 @@ enough. A larger one stays in its shards and the n-grams travel to it; the score
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -25,16 +27,16 @@ from lotbook.llm.arrays import (
     scramble,
     sums,
 )
-from lotbook.llm.batches import Columns, annotate, map_batches, slices, valid_text
+from lotbook.llm.batches import BATCH_BYTES, Columns, annotate, map_batches, slices, valid_text
 from lotbook.llm.bloom import LogFrequencyFilter, build_shard, expected_counts, shards_of
 from lotbook.llm.rows import unused_name, with_row_ids
 from lotbook.llm.unigram_model import lower_words
-from lotbook.operators.keyed import lookup
+from lotbook.operators.keyed import spread
 from lotbook.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 2**27
+TEXT_BYTES_PER_SHARD = 2**21
 
-_TEXT_BYTES_PER_SHARD = 2**21
 _END_MARK = HASH_BASE
 _FIELDS = "n_tokens long, score double"
 
@@ -74,11 +76,16 @@ def _grams(texts: pa.Array, order: int) -> _Grams:
     return _Grams(np.array(keys), position + 1 >= np.arange(order)[:, None], offsets)
 
 
+def _distinct_keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted keys of the texts' n-grams, and their counts."""
+    parts = (_grams(texts[part], order) for part in slices(texts))
+    return np.unique(np.concatenate([grams.keys[grams.whole] for grams in parts]), return_counts=True)
+
+
 def _count_grams(order: int, n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Count each batch's n-grams, and pack those of one shard into one row."""
     for batch in batches:
-        parts = (_grams(batch["text"][part], order) for part in slices(batch["text"]))
-        keys, counts = np.unique(np.concatenate([grams.keys[grams.whole] for grams in parts]), return_counts=True)
+        keys, counts = _distinct_keys(batch["text"], order)
         shards = shards_of(keys, n_shards)
         offsets = run_offsets(shards)
         yield {
@@ -105,7 +112,7 @@ def fit_ngram_model(docs: DataFrame, order: int = 2) -> NgramModel:
     if order < 1:
         raise ValueError("order must be at least 1")
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_shards = text_bytes * order // _TEXT_BYTES_PER_SHARD + 1
+    n_shards = text_bytes * order // TEXT_BYTES_PER_SHARD + 1
     count = partial(_count_grams, order, n_shards)
     counted = map_batches(docs.select(valid_text()), "shard long, fingerprints binary, counts binary", count)
     fields = "shard long, blocks binary, n_blocks long, n_tokens long, n_distinct long"
@@ -148,55 +155,87 @@ def score_texts(
     """
     scorer = _Scorer(model.order, model.n_tokens, model.n_distinct_tokens, prior_weight)
     if model.n_bytes > max_broadcast_bytes:
-        return _score_at_shards(docs, model, scorer)
+        return _score_at_shards(docs, model, scorer, max_broadcast_bytes)
     shared = docs.sparkSession.sparkContext.broadcast(_assemble(model))
     return annotate(docs, _FIELDS, lambda texts: scorer(texts, LogFrequencyFilter(*shared.value).levels))
 
 
-def _assemble(model: NgramModel) -> tuple[np.ndarray, np.ndarray]:
-    """The blocks and offsets of the whole filter, fetched one partition at a time."""
+def _assemble(model: NgramModel) -> tuple[np.ndarray, np.ndarray, int]:
+    """The fields of the whole filter, fetched one partition at a time."""
     sizes = dict(model.shards.select("shard", "n_blocks").collect())
     offsets = offsets_of(np.array([sizes.get(shard, 0) for shard in range(model.n_shards)]))
     blocks = np.empty(offsets[-1], np.uint64)
     for shard, own in model.shards.select("shard", "blocks").toLocalIterator():
         blocks[offsets[shard] : offsets[shard + 1]] = np.frombuffer(own, np.uint64)
-    return blocks, offsets
-
-
-def _list_grams(order: int, n_shards: int, texts: pa.Array) -> Columns:
-    """Each text's distinct n-grams, with their shards."""
-    grams = _grams(texts, order)
-    keys, owners = grams.keys[grams.whole], np.broadcast_to(owners_of(grams.offsets), grams.keys.shape)[grams.whole]
-    by_text = np.lexsort((keys, owners))
-    distinct = by_text[run_offsets(keys[by_text], owners[by_text])[:-1]]
-    keys, offsets = keys[distinct], np.searchsorted(owners[distinct], np.arange(len(texts) + 1))
-    asked = pa.StructArray.from_arrays([shards_of(keys, n_shards), keys.view(np.int64)], ["shard", "key"])
-    return {"grams": as_lists(asked, offsets)}
-
-
-def _probe_shard(asked: pa.Table, shard: pa.Table) -> pa.Table:
-    blocks = np.frombuffer(b"".join(shard["blocks"].to_pylist()), np.uint64)
-    keys = asked["key"].to_numpy()
-    levels = LogFrequencyFilter(blocks, np.array([0, len(blocks)])).levels(keys.view(np.uint64))
-    return pa.table({"key": keys, "level": levels})
-
-
-def _score_answered(scorer: _Scorer, texts: pa.Array, answers: pa.Array) -> Columns:
-    keys, levels = (column.to_numpy() for column in answers.flatten().flatten())
-    keys, first = np.unique(keys.view(np.uint64), return_index=True)
-    return scorer(texts, lambda asked: levels[first[np.searchsorted(keys, asked)]])
-
-
-def _score_at_shards(docs: DataFrame, model: NgramModel, scorer: _Scorer) -> DataFrame:
-    """Probe each distinct n-gram once, in the task that has its shard, and send the levels back to the texts."""
-    row, answers = unused_name(docs, "_row"), unused_name(docs, "_answers")
-    rows = with_row_ids(docs, row)
-    list_grams = partial(_list_grams, model.order, model.n_shards)
-    listed = annotate(rows.select(row, "text"), "grams array<struct<shard: long, key: long>>", list_grams)
-    asked = listed.select(row, F.inline_outer("grams"))
-    by_shard = asked.select("shard", "key").distinct().groupBy("shard")
-    levels = by_shard.cogroup(model.shards.groupBy("shard")).applyInArrow(_probe_shard, "key long, level byte")
-    answered = lookup(asked.drop("shard"), levels, ["key"])
-    by_row = answered.groupBy(row).agg(F.collect_list(F.struct("key", "level")).alias(answers))
-    scored = annotate(rows.join(by_row, row), _FIELDS, partial(_score_answered, scorer), valid_text(), F.col(answers))
-    return scored.drop(row, answers)
+    return blocks, offsets, model.n_shards
+
+
+@dataclass(frozen=True)
+class _Sections:
+    """A filter in sections of ``width`` shards, each small enough for one task."""
+
+    order: int
+    n_shards: int
+    width: int
+
+    def ask(self, texts: pa.Array) -> pa.Array:
+        """Each text's ``place`` in its batch. The first also has the batch's distinct keys, packed by section."""
+        keys, _ = _distinct_keys(texts, self.order)
+        sections = shards_of(keys, self.n_shards) // self.width
+        offsets = run_offsets(sections)
+        packed = pa.StructArray.from_arrays([sections[offsets[:-1]], as_binaries(keys, offsets)], ["section", "data"])
+        questions = as_lists(packed, np.array([0, *[len(packed)] * len(texts)]))
+        return pa.StructArray.from_arrays([np.arange(len(texts)), questions], ["place", "questions"])
+
+    def _filter(self, section: int, blocks: dict[int, bytes]) -> LogFrequencyFilter:
+        first = section * self.width
+        own = [blocks.pop(shard, b"") for shard in range(first, first + self.width)]
+        return LogFrequencyFilter(*from_binaries(pa.array(own, pa.large_binary()), np.uint64), self.n_shards, first)
+
+    def answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        """Stream the questions past their sections. In each section's rows, its shards come first."""
+
+        def runs() -> Iterator[tuple[int, pa.RecordBatch]]:
+            for rows in batches:
+                sections, is_shard = rows["section"].to_numpy(), np.asarray(rows["shard"].is_valid())
+                for start, end in pairwise(run_offsets(sections, is_shard).tolist()):
+                    yield int(sections[start]), rows[start:end]
+
+        for section, own_runs in groupby(runs(), itemgetter(0)):
+            blocks, held = {}, None
+            for _, rows in own_runs:
+                if not rows["shard"].null_count:
+                    blocks.update(zip(rows["shard"].to_pylist(), rows["data"].to_pylist(), strict=True))
+                    continue
+                held = held or self._filter(section, blocks)
+                keys, offsets = from_binaries(rows["data"], np.uint64)
+                levels = as_binaries(held.levels(keys), offsets)
+                yield {"batch": rows["batch"], "section": rows["section"], "levels": levels}
+
+
+def _score_at_shards(docs: DataFrame, model: NgramModel, scorer: _Scorer, section_bytes: int) -> DataFrame:
+    """Send each batch's distinct keys to the sections of the filter, and a byte for each back to the batch."""
+    n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    width = min(model.n_shards * section_bytes // model.n_bytes, model.n_shards // (4 * n_tasks))
+    sections = _Sections(model.order, model.n_shards, max(width, 1))
+
+    row, asked, scored = (unused_name(docs, name) for name in ("_row", "_asked", "_scored"))
+    fields = f"{asked} struct<place: long, questions: array<struct<section: long, data: binary>>>"
+    rows = with_row_ids(annotate(docs, fields, lambda texts: {asked: sections.ask(texts)}, limit=BATCH_BYTES), row)
+    batch = (F.col(row) - F.col(asked)["place"]).alias("batch")
+    shards = model.shards.selectExpr(f"shard DIV {sections.width} AS section", "shard", "blocks AS data")
+    both = shards.unionByName(rows.select(batch, F.inline(f"{asked}.questions")), allowMissingColumns=True)
+    ordered = spread(both, ["section"]).sortWithinPartitions("section", "batch")
+    answers = map_batches(ordered, "batch long, section long, levels binary", sections.answer)
+
+    def score_batch(own: pa.Table, replies: pa.Table) -> pa.Table:
+        texts = own["text"].combine_chunks()
+        keys, _ = _distinct_keys(texts, scorer.order)
+        levels, _ = from_binaries(replies.sort_by("section")["levels"].combine_chunks(), np.int8)
+        parts = [scorer(texts[part], lambda wanted: levels[np.searchsorted(keys, wanted)]) for part in slices(texts)]
+        return pa.concat_tables(map(pa.table, parts)).append_column(row, own[row])
+
+    batches = rows.select(batch, row, valid_text()).groupBy("batch").cogroup(answers.groupBy("batch"))
+    scores = batches.applyInArrow(score_batch, f"{_FIELDS}, {row} long")
+    joined = rows.drop(asked).join(scores.select(row, F.struct("n_tokens", "score").alias(scored)), row)
+    return joined.withColumns({name: F.col(scored)[name] for name in ("n_tokens", "score")}).drop(row, scored)

@@ -61,7 +61,7 @@ ODD_DOCS = [
 # Names that the operators give their results, or use on the way.
 CLASHING_NAMES = """
     Score kept size digest row row_id doc_key group shard slot place first label ids n_tokens license replaced
-    source_key epochs cut token count _result _row _key _place _head _answers _source _rule _copy
+    source_key epochs cut token count _result _row _key _place _head _asked _source _rule _copy
 """.split()
 
 

@@ -7,7 +7,7 @@ from zlib import crc32
 import numpy as np
 import pytest
 
-from lotbook.llm import jobs
+from lotbook.llm import jobs, ngram_model
 from lotbook.llm.bloom import LogFrequencyFilter, build_shard
 from lotbook.llm.ngram_model import fit_ngram_model, score_texts
 from lotbook.llm.unigram_model import count_tokens, score_unigrams
@@ -70,13 +70,17 @@ def test_scores_are_those_of_quantised_counts_but_for_false_positives(spark, ord
     assert order == 1 or scores[:50].min() > scores[50:].max()
 
 
-def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark):
+def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark, set_conf, monkeypatch):
+    monkeypatch.setattr(ngram_model, "TEXT_BYTES_PER_SHARD", 5000)
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     docs = documents(spark, DOCS)
     model = fit_ngram_model(docs.where("doc_id % 2 = 0"), order=3)
-    assert model.n_shards > 1
-    broadcast, routed = score_texts(docs, model), score_texts(docs, model, max_broadcast_bytes=0)
-    assert broadcast.dtypes == routed.dtypes
-    assert_rows(routed, broadcast)
+    broadcast = score_texts(docs, model)
+    for limit in (0, model.n_bytes // 50):
+        routed = score_texts(docs, model, max_broadcast_bytes=limit)
+        assert broadcast.dtypes == routed.dtypes
+        assert_rows(routed, broadcast)
+    assert score_texts(documents(spark, []), model, max_broadcast_bytes=0).collect() == []
 
 
 def test_unigram_scores_do_not_depend_on_how_many_words_are_broadcast(spark):
