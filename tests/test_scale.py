@@ -14,7 +14,9 @@ from lotbook.operators import performance
 from lotbook.operators.benchmark import benchmark_series
 from lotbook.operators.keyed import last_per_key, lookup
 from lotbook.operators.running import MAX_GROUP_ROWS_CONF, after, before, highest, lowest, numbered, swept, total
+from lotbook.plans import reports
 from lotbook.plans.inputs import Books
+from lotbook.sources.scratch import materialize
 from tests.compare import assert_rows
 from tests.rows import bar, write_tables
 
@@ -132,6 +134,15 @@ def test_single_account_jobs_narrow_both_tables_first(spark, awkward_dir, plan_o
     assert {"Aggregate" in steps or "Window" in steps for steps in below(quarters, "Generate")} == {True}
 
 
+def test_dashboard_picks_its_account_and_symbols_once(spark, awkward_dir, plan_of, monkeypatch):
+    stored = []
+    monkeypatch.setattr(reports, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+    reports.dashboard_report(spark, awkward_dir)
+    ledger, bars, amounts = map(plan_of, stored)
+    assert "StringStartsWith(account,R)" in ledger and "LeftSemi" in bars
+    assert not scans(bars + amounts, "portfolio") and not scans(amounts, "prices")
+
+
 def test_lots_and_sales_take_one_scan_each_and_the_benchmark_none_of_its_own(spark, awkward_dir, plan_of):
     books = Books(spark, awkward_dir, Settings())
     totals = performance.holding_totals(books.ledger, books.prices, "^GSPC", date(2022, 2, 1))
