@@ -5,8 +5,8 @@ broadcast; every other word finds its count by a join.
 """
 
 import math
-from collections.abc import Iterator, Mapping
-from itertools import accumulate, repeat
+from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -49,13 +49,14 @@ def count_tokens(docs: DataFrame) -> DataFrame:
     return materialize(counted.groupBy("token").agg(F.sum("count").alias("count")))
 
 
-def _look_up_frequent(frequent: Mapping[bytes, int], texts: pa.Array) -> pa.Array:
+def _look_up_frequent(frequent: pa.Table, texts: pa.Array) -> pa.Array:
     """For each text, the sums over its frequent tokens, and its other tokens."""
     words = lower_words(texts)
     tokens = pa.concat_arrays([words.vocabulary, pa.array([_END_MARK], pa.large_binary())])
     codes = np.insert(words.codes, words.offsets[1:], len(tokens) - 1)
     offsets = words.offsets + np.arange(len(words.offsets))
-    counts = np.fromiter(map(frequent.get, tokens.to_numpy(zero_copy_only=False), repeat(0)), np.int64)
+    places, counts = pc.index_in(frequent["token"], tokens), np.zeros(len(tokens), np.int64)
+    counts[places.drop_null().to_numpy()] = frequent["count"].filter(places.is_valid()).to_numpy()
     is_rare = (counts == 0)[codes]
     rare = as_lists(tokens.take(codes[is_rare]), offsets_of(sums(is_rare, offsets)))
     columns = [np.diff(offsets), sums(~is_rare, offsets), sums(np.log10(counts + 1)[codes], offsets), rare]
@@ -75,8 +76,8 @@ def score_unigrams(docs: DataFrame, counts: DataFrame, max_broadcast_words: int
     n_tokens, n_distinct = sum(each.tokens for each in levels), sum(each.words for each in levels)
     words_from_top = zip(levels, accumulate(each.words for each in levels), strict=True)
     is_frequent = level > max((each.level for each, words in words_from_top if words > max_broadcast_words), default=-1)
-    frequent = counts.where(is_frequent).toArrow().to_pydict()
-    shared = docs.sparkSession.sparkContext.broadcast(dict(zip(frequent["token"], frequent["count"], strict=True)))
+    frequent = counts.where(is_frequent).toArrow().cast(pa.schema({"token": pa.large_binary(), "count": pa.int64()}))
+    shared = docs.sparkSession.sparkContext.broadcast(frequent.combine_chunks())
 
     row, head, tail = (unused_name(docs, name) for name in ("_row", "_head", "_tail"))
     fields = f"{head} struct<tokens: long, known: long, logs: double, rare: array<binary>>"
