@@ -56,7 +56,9 @@ def _apply(docs: DataFrame, cipher: Feistel, kinds: Sequence[str]) -> DataFrame:
     if not kinds or set(kinds) - set(FORMATS):
         raise ValueError(f"kinds must be some of {list(FORMATS)}")
     result = unused_name(docs, "_result")
-    rewritten = docs.withColumn(result, _rewrite(F.col("text").cast("string"), cipher, kinds))
+    # As a generator of one row, the expression is not copied into later steps. In a filter it would be
+    # computed twice, and Spark cannot plan it as the argument of a Python function.
+    rewritten = docs.withColumn(result, F.explode(F.array(_rewrite(F.col("text").cast("string"), cipher, kinds))))
     return rewritten.withColumns({name: F.col(result)[name] for name in ("text", "replaced")}).drop(result)
 
 

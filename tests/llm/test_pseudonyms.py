@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lotbook.llm import jobs
 from lotbook.llm.feistel import Feistel
 from lotbook.llm.pseudonyms import pseudonymize, restore
+from lotbook.llm.repetition import judge_repetition
 from tests.compare import assert_rows
 from tests.llm.corpus import ODD_DOCS, documents, prose
 
@@ -91,6 +92,11 @@ def test_invalid_values_odd_rows_and_other_kinds_are_left_alone(spark):
     assert pseudonymize(documents(spark, []), KEY).collect() == []
 
 
+def test_another_operator_can_follow_in_the_same_plan(spark):
+    hidden = pseudonymize(documents(spark, [(1, "from 192.0.2.17")]), KEY)
+    assert_rows(judge_repetition(hidden).select("n_words", "word_chars"), [(2, 14)])
+
+
 def test_job_leaves_no_personal_value_of_the_sample_and_runs_no_python(spark, sample_dir, capsys):
     docs, hidden = jobs.read_documents(spark, sample_dir), jobs.pseudonymized_texts(spark, sample_dir)
     before, after = (dict(rows.select("doc_id", "text").collect()) for rows in (docs, hidden))
