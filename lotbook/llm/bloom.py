@@ -51,18 +51,19 @@ def build_shard(fingerprints: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LogFrequencyFilter:
-    """Consecutive shards from ``first_shard`` on: their blocks end to end, and their offsets. One may be empty."""
+    """Consecutive shards: their blocks end to end, and their offsets. A shard may be empty."""
 
     blocks: np.ndarray
     offsets: np.ndarray
-    n_shards: int = 1
-    first_shard: int = 0
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
-        """For each key of these shards, the number of probes that hit before one misses."""
-        shards = shards_of(keys, self.n_shards) - self.first_shard
+        """Each key's level, if these are all the shards of the filter."""
+        return self.levels_in(shards_of(keys, len(self.offsets) - 1), keys.astype(np.uint32))
+
+    def levels_in(self, shards: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
+        """For each fingerprint, how many probes of its shard hit before one misses. Shards count from 0 here."""
         first, n_blocks = self.offsets[shards], np.diff(self.offsets).astype(np.uint64)[shards]
-        fingerprints, levels = keys.astype(np.uint32), np.zeros(len(keys), np.int8)
+        levels = np.zeros(len(fingerprints), np.int8)
         climbing = np.flatnonzero(n_blocks)
         for level in range(1, _HIGHEST_LEVEL + 1):
             block, bits = _probe(fingerprints[climbing], level, n_blocks[climbing])

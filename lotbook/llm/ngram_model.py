@@ -15,6 +15,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from lotbook.llm.arrays import (
     HASH_BASE,
@@ -160,14 +162,14 @@ def score_texts(
     return annotate(docs, _FIELDS, lambda texts: scorer(texts, LogFrequencyFilter(*shared.value).levels))
 
 
-def _assemble(model: NgramModel) -> tuple[np.ndarray, np.ndarray, int]:
+def _assemble(model: NgramModel) -> tuple[np.ndarray, np.ndarray]:
     """The fields of the whole filter, fetched one partition at a time."""
     sizes = dict(model.shards.select("shard", "n_blocks").collect())
     offsets = offsets_of(np.array([sizes.get(shard, 0) for shard in range(model.n_shards)]))
     blocks = np.empty(offsets[-1], np.uint64)
     for shard, own in model.shards.select("shard", "blocks").toLocalIterator():
         blocks[offsets[shard] : offsets[shard + 1]] = np.frombuffer(own, np.uint64)
-    return blocks, offsets, model.n_shards
+    return blocks, offsets
 
 
 @dataclass(frozen=True)
@@ -179,18 +181,22 @@ class _Sections:
     width: int
 
     def ask(self, texts: pa.Array) -> pa.Array:
-        """Each text's ``place`` in its batch. The first also has the batch's distinct keys, packed by section."""
+        """Each text's ``place`` in its batch. The first also has the batch's distinct keys, packed by section.
+
+        A key travels as its fingerprint and its shard within the section. The shards are sorted, and so compress.
+        """
         keys, _ = _distinct_keys(texts, self.order)
-        sections = shards_of(keys, self.n_shards) // self.width
+        sections, shards = np.divmod(shards_of(keys, self.n_shards), self.width)
         offsets = run_offsets(sections)
-        packed = pa.StructArray.from_arrays([sections[offsets[:-1]], as_binaries(keys, offsets)], ["section", "data"])
+        halves = [as_binaries(half.astype(np.uint32), offsets) for half in (shards, keys)]
+        packed = pa.StructArray.from_arrays([sections[offsets[:-1]], *halves], ["section", "shards", "fingerprints"])
         questions = as_lists(packed, np.array([0, *[len(packed)] * len(texts)]))
         return pa.StructArray.from_arrays([np.arange(len(texts)), questions], ["place", "questions"])
 
     def _filter(self, section: int, blocks: dict[int, bytes]) -> LogFrequencyFilter:
         first = section * self.width
         own = [blocks.pop(shard, b"") for shard in range(first, first + self.width)]
-        return LogFrequencyFilter(*from_binaries(pa.array(own, pa.large_binary()), np.uint64), self.n_shards, first)
+        return LogFrequencyFilter(*from_binaries(pa.array(own, pa.large_binary()), np.uint64))
 
     def answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         """Stream the questions past their sections. In each section's rows, its shards come first."""
@@ -205,37 +211,46 @@ class _Sections:
             blocks, held = {}, None
             for _, rows in own_runs:
                 if not rows["shard"].null_count:
-                    blocks.update(zip(rows["shard"].to_pylist(), rows["data"].to_pylist(), strict=True))
+                    blocks.update(zip(rows["shard"].to_pylist(), rows["blocks"].to_pylist(), strict=True))
                     continue
                 held = held or self._filter(section, blocks)
-                keys, offsets = from_binaries(rows["data"], np.uint64)
-                levels = as_binaries(held.levels(keys), offsets)
+                shards, offsets = from_binaries(rows["shards"], np.uint32)
+                fingerprints, _ = from_binaries(rows["fingerprints"], np.uint32)
+                levels = as_binaries(held.levels_in(shards, fingerprints), offsets)
                 yield {"batch": rows["batch"], "section": rows["section"], "levels": levels}
 
 
 def _score_at_shards(docs: DataFrame, model: NgramModel, scorer: _Scorer, section_bytes: int) -> DataFrame:
-    """Send each batch's distinct keys to the sections of the filter, and a byte for each back to the batch."""
+    """Send each batch's distinct keys to the sections of the filter, and a byte for each back to the batch.
+
+    The rows meet those answers whole, so that their texts are shuffled only once.
+    """
     n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     width = min(model.n_shards * section_bytes // model.n_bytes, model.n_shards // (4 * n_tasks))
     sections = _Sections(model.order, model.n_shards, max(width, 1))
 
-    row, asked, scored = (unused_name(docs, name) for name in ("_row", "_asked", "_scored"))
-    fields = f"{asked} struct<place: long, questions: array<struct<section: long, data: binary>>>"
-    rows = with_row_ids(annotate(docs, fields, lambda texts: {asked: sections.ask(texts)}, limit=BATCH_BYTES), row)
-    batch = (F.col(row) - F.col(asked)["place"]).alias("batch")
-    shards = model.shards.selectExpr(f"shard DIV {sections.width} AS section", "shard", "blocks AS data")
+    row_id, asked = (unused_name(docs, name) for name in ("_row", "_asked"))
+    question = "struct<section: long, shards: binary, fingerprints: binary>"
+    fields = f"{asked} struct<place: long, questions: array<{question}>>"
+    rows = with_row_ids(annotate(docs, fields, lambda texts: {asked: sections.ask(texts)}, limit=BATCH_BYTES), row_id)
+    batch = (F.col(row_id) - F.col(asked)["place"]).alias("batch")
+    shards = model.shards.selectExpr(f"shard DIV {sections.width} AS section", "shard", "blocks")
     both = shards.unionByName(rows.select(batch, F.inline(f"{asked}.questions")), allowMissingColumns=True)
     ordered = spread(both, ["section"]).sortWithinPartitions("section", "batch")
     answers = map_batches(ordered, "batch long, section long, levels binary", sections.answer)
 
+    batches = spread(rows.select(batch, F.struct("*").dropFields(row_id, asked).alias("row")), ["batch"])
+    batches = batches.withColumn("text", F.col("row.text")).withColumn("text", valid_text())
+    scored_type = StructType.fromDDL(_FIELDS).add("row", batches.schema["row"].dataType)
+    scored_schema = to_arrow_schema(scored_type)
+
     def score_batch(own: pa.Table, replies: pa.Table) -> pa.Table:
         texts = own["text"].combine_chunks()
         keys, _ = _distinct_keys(texts, scorer.order)
         levels, _ = from_binaries(replies.sort_by("section")["levels"].combine_chunks(), np.int8)
         parts = [scorer(texts[part], lambda wanted: levels[np.searchsorted(keys, wanted)]) for part in slices(texts)]
-        return pa.concat_tables(map(pa.table, parts)).append_column(row, own[row])
+        return pa.concat_tables(map(pa.table, parts)).append_column("row", own["row"]).cast(scored_schema)
 
-    batches = rows.select(batch, row, valid_text()).groupBy("batch").cogroup(answers.groupBy("batch"))
-    scores = batches.applyInArrow(score_batch, f"{_FIELDS}, {row} long")
-    joined = rows.drop(asked).join(scores.select(row, F.struct("n_tokens", "score").alias(scored)), row)
-    return joined.withColumns({name: F.col(scored)[name] for name in ("n_tokens", "score")}).drop(row, scored)
+    scored = batches.groupBy("batch").cogroup(answers.groupBy("batch")).applyInArrow(score_batch, scored_type)
+    row = F.col("row").withField("n_tokens", F.col("n_tokens")).withField("score", F.col("score"))
+    return scored.select(row.alias("row")).select("row.*")

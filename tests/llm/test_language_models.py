@@ -83,6 +83,21 @@ def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark, set_conf,
     assert score_texts(documents(spark, []), model, max_broadcast_bytes=0).collect() == []
 
 
+def test_rows_that_travel_to_a_large_filter_keep_columns_of_any_type(spark, set_conf):
+    set_conf("spark.sql.session.timeZone", "Asia/Kathmandu")
+    docs = documents(spark, TRAINING[:5]).selectExpr(
+        "doc_id",
+        "concat(text, CAST(X'FF' AS string)) AS text",
+        "timestamp_seconds(doc_id) AS `fetched.at`",
+        "map(doc_id, array(1.50, NULL)) AS prices",
+        "named_struct('day', DATE '2020-02-29', 'seen', timestamp_seconds(doc_id)) AS batch",
+    )
+    model = fit_ngram_model(docs)
+    broadcast, routed = score_texts(docs, model), score_texts(docs, model, max_broadcast_bytes=0)
+    assert broadcast.dtypes == routed.dtypes
+    assert_rows(routed.selectExpr("*", "hex(text)"), broadcast.selectExpr("*", "hex(text)"))
+
+
 def test_unigram_scores_do_not_depend_on_how_many_words_are_broadcast(spark):
     counts = count_tokens(documents(spark, DOCS[::2]))
     for most in (0, 40):
