@@ -3,10 +3,11 @@
 1. Texts with the same shingle set are collapsed into one set, so copies cost nothing further.
 2. Sets that agree in a band of their MinHash signatures share a bucket. A crowded bucket is cut into
    blocks, and each pair of blocks is a tile of its own, so no task gets more than two blocks of it.
-3. In each tile, Bayesian pruning drops candidates by their signatures alone.
+3. In each tile, Bayesian pruning drops candidates by their signatures alone. A set's surviving partners
+   are a bitmap over the tile.
 4. Only the sets that still have a partner fetch their text, and their pairs are verified exactly.
 5. Each tile reports every set's number of links and the root of its local cluster. The classes are the
-   connected components of those roots, so no step has a row per pair.
+   connected components of those roots, so no step stores or shuffles a list of pairs.
 """
 
 from collections.abc import Iterator
@@ -38,24 +39,25 @@ _TILE = ["band", "bucket", "low_block", "high_block"]
 
 @dataclass(frozen=True)
 class JaccardJoin:
-    """The result of a join, as three stored tables.
+    """The result of a join: three stored tables, and the pairs, which are verified anew whenever they are read.
 
     Attributes:
         members: for each input row, its ``row_id``, its ``doc_key`` and the ``digest`` of its shingle set.
         sets: for each ``digest``, its number of ``copies`` and its ``first`` row, whose row id is the ``set_id``.
-        verified: for each set in each tile, the ``links`` that it owns there, the number of documents that it
-            is linked to there (``n_linked``), and the ``root`` of its cluster there.
+        verified: for each set in each tile, the number of documents that it is linked to there (``n_linked``),
+            and the ``root`` of its cluster there.
+        pairs: each link between two sets once: ``set_id``, ``partner`` and ``jaccard``.
     """
 
     members: DataFrame
     sets: DataFrame
     verified: DataFrame
+    pairs: DataFrame
 
     def links(self) -> DataFrame:
         """Each linked pair of different sets once, by their first documents: ``doc_id``, ``other_id``, ``jaccard``."""
-        pairs = self.verified.select("set_id", F.inline("links"))
         names = self.sets.select("set_id", "first.doc_key.doc_id")
-        named = lookup(lookup(pairs, names, ["set_id"]), names.toDF("partner", "other_id"), ["partner"])
+        named = lookup(lookup(self.pairs, names, ["set_id"]), names.toDF("partner", "other_id"), ["partner"])
         ids = F.array_sort(F.array("doc_id", "other_id"))
         return named.select(ids[0].alias("doc_id"), ids[1].alias("other_id"), "jaccard")
 
@@ -125,17 +127,21 @@ def _tiles(sets: DataFrame, similarity: Similarity, block_sets: int) -> DataFram
 
 
 def _prune(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """The sets of each tile that are in a surviving pair; one of the two lists the other among its ``partners``."""
+    """The sets of each tile that are in a surviving pair, each with its ``place`` in the tile.
+
+    One of the two has the bit of the other's place set in its ``partners``.
+    """
     for batch, tiles in whole_groups(batches, _TILE):
-        ids, sizes, bands = (batch[name].to_numpy() for name in ("set_id", "size", "band"))
+        sizes, bands = (batch[name].to_numpy() for name in ("size", "band"))
         waits, visits = (batch[name].to_numpy(zero_copy_only=False) for name in ("waits", "visits"))
         signatures = from_binaries(batch["signature"], np.uint16)[0].reshape(len(batch), -1)
         # A tile of one block pairs each row with the later ones. In a tile of two, those who wait meet the visitors.
         rows, tile = np.arange(len(batch)), owners_of(tiles)
-        tile_end = tiles[1:][tile]
+        places, tile_end = rows - tiles[tile], tiles[1:][tile]
         n_partners = np.select([visits, waits], [0, sums(visits, tiles)[tile]], tile_end - rows - 1)
 
-        owned, partners, involved = np.zeros(len(batch), np.int64), [], np.zeros(len(batch), bool)
+        offsets = offsets_of((np.diff(tiles)[tile] + 7) // 8)
+        bitmaps, involved = np.zeros(offsets[-1], np.uint8), np.zeros(len(batch), bool)
         for part in portions(n_partners, _PAIRS_AT_ONCE):
             left = np.repeat(rows[part], n_partners[part])
             right = ranges(tile_end[part] - n_partners[part], n_partners[part])
@@ -145,10 +151,14 @@ def _prune(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterato
             survivors = surviving_pairs(similarity, signatures, left, right, bands[left])
             left, right = left[survivors], right[survivors]
             involved[left] = involved[right] = True
-            owned += np.bincount(left, minlength=len(batch))
-            partners.append(ids[right])
+            byte, bit = np.divmod(places[right], 8)
+            np.bitwise_or.at(bitmaps, offsets[left] + byte, (0x80 >> bit).astype(np.uint8))
         kept = {name: batch[name].filter(involved) for name in [*_TILE, "set_id"]}
-        yield kept | {"partners": as_lists(np.concatenate(partners), offsets_of(owned[involved]))}
+        yield kept | {"place": places[involved], "partners": as_binaries(bitmaps, offsets).filter(involved)}
+
+
+def _set_bits(bitmap: bytes) -> np.ndarray:
+    return np.flatnonzero(np.unpackbits(np.frombuffer(bitmap, np.uint8)))
 
 
 def _exact_similarities(sets: list[np.ndarray], partners: list[np.ndarray]) -> Iterator[np.ndarray]:
@@ -165,17 +175,17 @@ def _exact_similarities(sets: list[np.ndarray], partners: list[np.ndarray]) -> I
 
 
 def _verify(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """The rows of ``JaccardJoin.verified``, from tiles sorted by ``set_id``."""
+    """The rows of ``JaccardJoin.verified`` with the ``links`` that each owns, from tiles sorted by ``place``."""
     for batch, tiles in whole_groups(batches, _TILE):
         texts, ids, copies = batch["text"], batch["set_id"].to_numpy(), batch["copies"].to_numpy()
         sets = [own for part in slices(texts) for own in shingle_sets(texts[part], similarity.shingle_words)]
-        candidates = batch["partners"].to_numpy(zero_copy_only=False)
+        places, bitmaps = batch["place"].to_numpy(), batch["partners"].to_pylist()
         roots, n_linked, partners, scores = ids.copy(), np.zeros(len(batch), np.int64), [], []
         for start, end in pairwise(tiles.tolist()):
-            places = [np.searchsorted(ids[start:end], others) for others in candidates[start:end]]
-            for row, jaccard in enumerate(_exact_similarities(sets[start:end], places), start):
+            candidates = [np.searchsorted(places[start:end], _set_bits(bitmap)) for bitmap in bitmaps[start:end]]
+            for row, jaccard in enumerate(_exact_similarities(sets[start:end], candidates), start):
                 reached = jaccard >= similarity.threshold
-                linked = start + places[row - start][reached]
+                linked = start + candidates[row - start][reached]
                 partners.append(ids[linked])
                 scores.append(jaccard[reached])
                 n_linked[row] += copies[linked].sum()
@@ -209,18 +219,19 @@ def jaccard_join(docs: DataFrame, similarity: Similarity | None = None, block_se
     sets = materialize(sets.withColumn("set_id", F.col("first.row_id")))
 
     tiles = spread(_tiles(sets, similarity, block_sets), _TILE).sortWithinPartitions(*_TILE, "visits")
-    fields = "band int, bucket long, low_block long, high_block long, set_id long, partners array<long>"
+    fields = "band int, bucket long, low_block long, high_block long, set_id long, place long, partners binary"
     candidates = materialize(map_batches(tiles, fields, partial(_prune, similarity)))
 
     wanted = materialize(sets.join(candidates, "set_id", "left_semi").select("set_id", "copies", "first.doc_key"))
     texts = lookup(keyed, broadcast_if_small(wanted), ["doc_key"]).select("set_id", "copies", valid_text())
     tiles = spread(lookup(candidates, texts.dropDuplicates(["set_id"]), ["set_id"]), _TILE)
     fields = "set_id long, root long, n_linked long, links array<struct<partner: long, jaccard: double>>"
-    verified = map_batches(tiles.sortWithinPartitions(*_TILE, "set_id"), fields, partial(_verify, similarity))
+    verified = map_batches(tiles.sortWithinPartitions(*_TILE, "place"), fields, partial(_verify, similarity))
     return JaccardJoin(
         members.select("row_id", "doc_key", "digest"),
         sets.select("digest", "set_id", "first", "copies"),
-        materialize(verified.where(F.col("n_linked") > 0)),
+        materialize(verified.where(F.col("n_linked") > 0).drop("links")),
+        verified.select("set_id", F.inline("links")),
     )
 
 
