@@ -15,6 +15,8 @@ from lotbook.operators.keyed import lookup
 from lotbook.operators.running import numbered
 from lotbook.sources.scratch import materialize
 
+ROWS_PER_FILE = 500_000
+
 # Groups find their run among those of the same size and the same stretch of this many ranks.
 _STRETCH = 1024
 
@@ -66,6 +68,11 @@ def assign_shards(
     return lookup(ordered, firsts, ["shard"]).select(row.alias("row")).select("row.*")
 
 
-def write_shards(assigned: DataFrame, folder: str) -> None:
-    """Write the result of ``assign_shards`` to a new folder, one Parquet file per shard, in order of slot."""
-    assigned.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+def write_shards(assigned: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Write the result of ``assign_shards`` to a new folder as Parquet, with a subfolder per shard.
+
+    A file holds up to ``rows_per_file`` consecutive slots in order, so many tasks share a large shard.
+    """
+    pieces = assigned.repartition("shard", F.floor(F.col("slot") / rows_per_file))
+    writer = pieces.sortWithinPartitions("shard", "slot").write.option("maxRecordsPerFile", rows_per_file)
+    writer.partitionBy("shard").parquet(folder)

@@ -72,6 +72,15 @@ def test_fixed_capacity_gives_the_sequential_packing_and_its_files(spark, tmp_pa
     assert pq.read_table(file)["doc_id"].to_pylist() == [row.doc_id for row in shards[3]]
 
 
+def test_a_large_shard_is_written_by_several_tasks_in_runs_of_slots(spark, set_conf, tmp_path):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
+    write_shards(spark.range(2050).selectExpr("0 AS shard", "id AS slot"), str(tmp_path / "shards"), rows_per_file=100)
+    files = list((tmp_path / "shards" / "shard=0").glob("*.parquet"))
+    runs = [list(range(2050)[start : start + 100]) for start in range(0, 2050, 100)]
+    assert sorted(pq.read_table(file)["slot"].to_pylist() for file in files) == runs
+    assert len({file.name.split("-")[1] for file in files}) > 4
+
+
 def test_job_balances_the_shards_beside_groups_that_fill_one_alone(spark, tmp_path):
     docs = [*(Doc(n, prose(n % 3 and n % 900, n % 3 and n % 900 % 400 or 300)) for n in range(1500)), *ODD_DOCS]
     rows = jobs.balanced_shards(spark, stored(spark, tmp_path, docs)).collect()
