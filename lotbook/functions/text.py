@@ -37,6 +37,11 @@ def is_named_sql(column: str, name: str) -> str:
     return f"(({possible}) AND {canonical_sql(column)} = {canonical_sql(sql_string(name))})"
 
 
+def is_blank_sql(column: str) -> str:
+    """A SQL condition: stored text is null or only spaces. Parquet can skip row groups by its first half."""
+    return f"(({column} IS NULL OR {column} < '!') AND {canonical_sql(column)} IS NULL)"
+
+
 def sql_string(text: str) -> str:
     """A Spark SQL literal, for statements that allow no parameter markers.
 

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from lotbook.functions.text import canonical_sql, is_named_sql, sql_string
+from lotbook.functions.text import canonical_sql, is_blank_sql, is_named_sql, sql_string
 from lotbook.operators import rules
 from lotbook.operators.rules import select_list
 from lotbook.operators.trades import SELL, TRADE_TYPES
@@ -15,6 +15,9 @@ def performance_query(portfolio: str, prices: str, account: str | None, benchmar
     Without an ``account`` all rows form one portfolio, and equal lots of different accounts merge.
     Without ``as_of`` lots are aged to the day on which the view is read.
 
+    Lots and sales take a scan each, which costs less than carrying the sales' sums through the lots' shuffle.
+    No sale matches a lot without a symbol, so such shares are just summed, behind a filter that reaches Parquet.
+
     Lots meet prices on the symbol's hash too, for the reason given at ``lotbook.operators.keyed.lookup``.
     The two scalar subqueries sit in the shorter branches, where they run while lots are being summed.
     """
@@ -24,7 +27,8 @@ def performance_query(portfolio: str, prices: str, account: str | None, benchmar
     return f"""
         WITH movements AS (
             SELECT {canonical_sql("symbol")} AS symbol, purchase_date, purchase_price, shares,
-                sell_date, sell_price, lower(trim(transaction_type)) = {sql_string(SELL)} AS is_sale
+                sell_date, sell_price, lower(trim(transaction_type)) = {sql_string(SELL)} AS is_sale,
+                {is_blank_sql("symbol")} AS is_unnamed
             FROM {portfolio}
             WHERE {in_scope}
                 AND lower(trim(transaction_type)) IN ({", ".join(map(sql_string, TRADE_TYPES))})
@@ -52,7 +56,7 @@ def performance_query(portfolio: str, prices: str, account: str | None, benchmar
         ),
         valued_sales AS (
             SELECT /*+ BROADCAST(bought, sold) */ *, {select_list(rules.SALE_VALUES)},
-                (SELECT sum(current_shares) FROM lots WHERE symbol IS NULL) AS unnamed_shares
+                (SELECT sum(shares) FROM movements WHERE is_unnamed AND NOT is_sale) AS unnamed_shares
             FROM movements
             LEFT JOIN levels AS bought (purchase_date, benchmark_bought) USING (purchase_date)
             LEFT JOIN levels AS sold (sell_date, benchmark_sold) USING (sell_date)

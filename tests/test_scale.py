@@ -152,6 +152,12 @@ def test_lots_and_sales_take_one_scan_each_and_the_benchmark_none_of_its_own(spa
         assert len(scans(plan_of(JOBS[name](spark, awkward_dir)), "prices")) == most
 
 
+@pytest.mark.parametrize("name", ["portfolio_metrics", "portfolio_metrics_all_accounts"])
+def test_views_let_parquet_find_the_rows_without_a_symbol(spark, awkward_dir, plan_of, name):
+    ledger_scans = scans(plan_of(JOBS[name](spark, awkward_dir)), "portfolio")
+    assert sorted("Or(IsNull(symbol),LessThan(symbol,!))" in scan for scan in ledger_scans) == [False, False, True]
+
+
 @pytest.mark.parametrize("name", ["benchmark_gain_nearest_day", "price_gaps", "sale_timing"])
 def test_no_span_of_the_calendar_is_spelled_out(spark, awkward_dir, plan_of, name):
     assert not re.search("sequence|array_repeat", plan_of(JOBS[name](spark, awkward_dir)))
