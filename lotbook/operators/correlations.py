@@ -17,15 +17,16 @@ from lotbook.sources.scratch import materialize
 
 PAIR = ["symbol_a", "symbol_b"]
 
-# A tile holds the histories of two groups of about this many symbols.
-SYMBOLS_PER_GROUP = 1000
+# A tile holds the histories of two groups of symbols, each of about this many symbols times days.
+CELLS_PER_GROUP = 6_000_000
+_HISTORY = ["day", "span", "daily_return"]
 _PAIRS_AT_ONCE = 128
 
 
 def _correlate_tile(pairs: pa.Table, histories: pa.Table) -> pa.Table:
     """Pearson's correlation of each pair, over the returns that span the same two days in both."""
-    lists = histories["returns"].combine_chunks()
-    day, span, value = (field.to_numpy() for field in lists.flatten().flatten())
+    lists = histories["day"].combine_chunks()
+    day, span, value = (histories[name].combine_chunks().flatten().to_numpy() for name in _HISTORY)
     days, column = np.unique(day, return_inverse=True)
     # One row per history, and a last, empty one for symbols that have none.
     shape = (len(lists) + 1, len(days) + 1)
@@ -62,18 +63,24 @@ def pair_correlations(pairs: DataFrame, prices: DataFrame) -> DataFrame:
 
     Symbols are hashed into groups, and a pair belongs to the tile of its two groups. A history is
     sent once to each tile that needs it, not once per pair, and a tile's size is bounded.
+
+    Spark takes exploded rows to be as small as those they came from, so joins with them name their strategy.
     """
     both = F.explode(F.array(*PAIR)).alias("symbol")
     symbols = pairs.select(both).agg(F.approx_count_distinct("symbol")).first()[0]
     cores = pairs.sparkSession.sparkContext.defaultParallelism
-    groups = max(ceil(symbols / SYMBOLS_PER_GROUP), ceil(sqrt(2 * cores)))
+    days = prices.agg(F.approx_count_distinct("bar_date")).first()[0]
+    groups = max(ceil(symbols * days / CELLS_PER_GROUP), ceil(sqrt(2 * cores)))
     group_a, group_b = (F.pmod(F.xxhash64(side), F.lit(groups)) for side in PAIR)
     tile = (F.least(group_a, group_b) * groups + F.greatest(group_a, group_b)).alias("tile")
 
-    entry = F.struct(F.unix_date("bar_date"), F.datediff("bar_date", "previous_date"), "daily_return")
-    returns = bar_returns(prices).where(present("previous_date"))
-    histories = returns.groupBy("symbol").agg(F.collect_list(entry).alias("returns"))
-    needed = lookup(pairs.select(tile, both).distinct(), histories, ["symbol"])
+    spans = {"day": F.unix_date("bar_date"), "span": F.datediff("bar_date", "previous_date")}
+    returns = bar_returns(prices).where(present("previous_date")).withColumns(spans)
+    entries = returns.groupBy("symbol").agg(F.collect_list(F.struct(*_HISTORY)).alias("returns"))
+    histories = entries.select("symbol", *[f"returns.{name}" for name in _HISTORY])
+    # A history is repeated only after the join, so that nothing is sorted twice at its full size.
+    wanted = pairs.select(tile, both).distinct().groupBy("symbol").agg(F.collect_list("tile").alias("tiles"))
+    needed = histories.join(wanted.hint("merge"), "symbol").select(F.explode("tiles").alias("tile"), *histories.columns)
 
     tiles = pairs.select(tile, *PAIR).distinct().groupBy("tile").cogroup(needed.groupBy("tile"))
     measured = tiles.applyInArrow(
@@ -89,4 +96,4 @@ def top_holding_correlations(long_holdings: DataFrame, prices: DataFrame, top: i
     pairs = lists.select("account", "symbols", F.posexplode("symbols").alias("index", "symbol_a")).select(
         "account", "symbol_a", F.explode(F.slice("symbols", F.col("index") + 2, top)).alias("symbol_b")
     )
-    return lookup(pairs, pair_correlations(pairs, prices), PAIR)
+    return lookup(pairs, pair_correlations(pairs, prices).hint("merge"), PAIR)
