@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from lotbook.functions.search import count_through
 from lotbook.functions.text import is_named_sql
-from lotbook.operators.bars import daily_bars, positive_bars
+from lotbook.operators.bars import RECENCY, daily_bars, positive_bars
+from lotbook.operators.keyed import last_per_key
 from lotbook.schemas import STORED_NUMBER
 
 
@@ -30,6 +31,13 @@ def usable_series(prices: DataFrame, benchmark: str) -> DataFrame:
     return positive_bars(prices.where(is_benchmark(benchmark)), "adj_close")
 
 
+def valuation_bars(prices: DataFrame, benchmark: str) -> DataFrame:
+    """All that valuing a ledger reads of the prices: each symbol's latest bar, and the benchmark's of every day."""
+    day = F.when(is_benchmark(benchmark), F.col("bar_date")).alias("_day")
+    closes = prices.select("symbol", "stored_symbol", *RECENCY, "adj_close", day)
+    return last_per_key(closes, ["symbol", "_day"], RECENCY).drop("_day")
+
+
 def closing_level(prices: DataFrame, benchmark: str) -> DataFrame:
     """One row: the last date of all ``prices`` and ``benchmark_now``, the benchmark's level on that date.
 

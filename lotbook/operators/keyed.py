@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A sieve has at most 2^20 words of 64 bits, however many keys it is made from.
+SIEVE_WORD_BITS = 20
+
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """For each key, the whole row that comes last in ``order``; nulls come first."""
@@ -54,6 +57,20 @@ def having_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return lookup(rows, wanted, wanted.columns, "left_semi", nulls_match=True)
 
 
+def sift(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Part the rows, without shuffling them, into those that may agree with a row of ``wanted`` and those that cannot.
+
+    The sieve is a Bloom filter in a broadcast table: each key sets three bits of one word. By calculation,
+    a million keys let one other row in 2,000 pass, and fifteen million one in seven.
+    """
+    key = f"xxhash64({', '.join(wanted.columns)})"
+    word = F.expr(f"shiftrightunsigned({key}, {64 - SIEVE_WORD_BITS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, CAST(shiftright({key}, {at}) & 63 AS int))" for at in (0, 6, 12)))
+    sieve = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return rows.join(sieve, passes, "left_semi"), rows.join(sieve, passes, "left_anti")
+
+
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Partition by the keys over all shuffle partitions, for work that is far larger than its input's bytes.
 

@@ -6,18 +6,22 @@ from pyspark.sql import functions as F
 from lotbook.functions.numbers import cents, share_count
 from lotbook.operators import rules
 from lotbook.operators.bars import latest_bars
-from lotbook.operators.keyed import lookup, present
+from lotbook.operators.keyed import lookup, present, spread
 from lotbook.operators.trades import account_movements
 from lotbook.schemas import ACCOUNT_LOT_KEY, HOLDING_KEY, LOT_KEY
 
+# The lots of one symbol are dealt out in this many slices.
+SLICES = 32
+SLICE_KEY = ["symbol", "slice"]
 
-def lot_balances(movements: DataFrame, scope: str = "account") -> DataFrame:
+
+def lot_balances(movements: DataFrame, scope: str = "account", *carried: str) -> DataFrame:
     """The lots within each value of ``scope``, with the shares and cost that are left of them.
 
     Purchases and sales meet in one aggregation and not in a join, so a lot with very many rows is
-    reduced before the shuffle.
+    reduced before the shuffle. ``carried`` columns, which all rows of a lot share, are kept.
     """
-    lots = movements.groupBy(scope, *LOT_KEY).agg(*rules.columns(rules.LOT_SUMS))
+    lots = movements.groupBy(scope, *LOT_KEY, *carried).agg(*rules.columns(rules.LOT_SUMS))
     return lots.where("is_lot").drop("is_lot").select("*", *rules.columns(rules.LOT_BALANCES))
 
 
@@ -26,6 +30,18 @@ def account_lots(ledger: DataFrame) -> DataFrame:
     return lot_balances(account_movements(ledger))
 
 
+def lots_beside(ledger: DataFrame, per_symbol: DataFrame) -> DataFrame:
+    """The ``account_lots``, each with its symbol's row of ``per_symbol`` if there is one, by one shuffle of the ledger.
+
+    A holding's lots of one year share a slice, so sums per holding are mostly made where the lots lie,
+    while a large symbol, account or holding still goes to several tasks.
+    """
+    which = F.pmod(F.hash("account", F.year("purchase_date")), F.lit(SLICES))
+    lots = lot_balances(spread(account_movements(ledger).withColumn("slice", which), SLICE_KEY), "account", "slice")
+    per_slice = per_symbol.withColumn("slice", F.explode(F.lit(list(range(SLICES)))))
+    return lots.join(per_slice.hint("shuffle_hash"), SLICE_KEY, "left").drop("slice")
+
+
 def shares_per_lot(movements: DataFrame, name: str) -> DataFrame:
     """The shares of these rows, summed per account and lot key into the column ``name``."""
     return movements.groupBy(*ACCOUNT_LOT_KEY).agg(share_count(F.sum("shares")).alias(name))

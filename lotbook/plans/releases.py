@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from lotbook.functions.cells import CASH_TAB
 from lotbook.operators import cleaning, edits, holdings_reports, performance, price_history, upserts
 from lotbook.operators.bars import daily_bars
+from lotbook.operators.benchmark import valuation_bars
 from lotbook.operators.cash import daily_balances
+from lotbook.operators.keyed import spread
 from lotbook.operators.tidy import tidy_cash, tidy_ledger, tidy_prices
 from lotbook.plans.incremental import BALANCES_BY_QUARTER, BARS_BY_QUARTER
 from lotbook.plans.inputs import Books
@@ -123,10 +125,12 @@ class IncrementalBatch:
 
     def _upsert(self, name: str, rows: DataFrame) -> None:
         table = self._tables[name]
-        table.merge(upserts.changed_rows(rows, table.read_near(rows), table.keys).drop("outcome"))
+        stored = table.candidates(rows.select(*table.keys))
+        table.merge(upserts.changed_rows(rows, stored, table.keys).drop("outcome"))
 
     def _merge_bars(self, loaded: Mark, cutoff: datetime | None, layers: Layers) -> Mark:
-        self._tables["prices"].create_if_absent(daily_bars(self._books.prices, *BAR_VALUES))
+        # A symbol's bars are alike, and take far less room if they stay together.
+        self._tables["prices"].create_if_absent(daily_bars(spread(self._books.prices, ["symbol"]), *BAR_VALUES))
         feeds = self._books.table("price_feed"), self._books.table("index_feed")
         bars = price_history.combined_feeds(*feeds, self._settings.benchmark)
         arrived, reached = _take_new(bars, "fetched_at", loaded, cutoff)
@@ -149,7 +153,7 @@ class IncrementalBatch:
         # The stored tables have one row per key, so there is no order of loading to break ties by.
         prices = tidy_prices(tables["prices"].withColumn("prices_id", F.lit(0)))
         cash, settings = tables["cash"].withColumn("cash_id", F.lit(0)), self._settings
-        ledger = tidy_ledger(tables["portfolio"])
+        ledger, prices = tidy_ledger(tables["portfolio"]), materialize(valuation_bars(prices, settings.benchmark))
         reported = performance.reported_holdings(ledger, prices, settings.benchmark, settings.valuation_date)
         return holdings_reports.account_summary(reported, cash)
 

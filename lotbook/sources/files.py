@@ -45,6 +45,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def bytes_in(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
+    file_system, location = resolve(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     return spark.range(0).select(*[F.lit(None).cast(each.dataType).alias(each.name) for each in schema]).limit(0)

@@ -8,32 +8,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lotbook.operators.keyed import having_keys, last_per_key, lookup
+from lotbook.operators.keyed import having_keys, last_per_key, lookup, sift
 from lotbook.sources import files
 
 # A folded change set stands for all those between it and the full copy.
 _FULL, _CHANGES, _FOLDED = "full", "changes", "folded"
 
+# A table of this size is sifted before a join, so that only the rows that may match are shuffled.
+SIFT_FROM_BYTES = 8 * 2**20
+# Up to this many buckets, and from periods this long, a table has few partitions.
+_FEW_BUCKETS, _LONG_PERIOD_DAYS = 64, 90
+
 
 @dataclass(frozen=True)
 class Partitioning:
     """The ``name`` of a table's partition folders, and the SQL ``expression`` that numbers a row's partition.
 
-    A key must always fall in the same partition, and the number must never be null.
+    A key must always fall in the same partition, and the number must never be null. If the partitions
+    are ``few``, each task writes its own rows to them, and nothing is shuffled.
     """
 
     name: str
     expression: str
+    few: bool = False
 
 
 def by_hash(columns: Sequence[str], buckets: int) -> Partitioning:
     """Partitions of even size, for changes that touch few values of the columns."""
-    return Partitioning(f"bucket_of_{buckets}", f"pmod(xxhash64({', '.join(columns)}), {buckets})")
+    bucket = f"pmod(xxhash64({', '.join(columns)}), {buckets})"
+    return Partitioning(f"bucket_of_{buckets}", bucket, buckets <= _FEW_BUCKETS)
 
 
 def by_period(column: str, days: int) -> Partitioning:
     """Partitions of so many days each, for changes that keep to a few periods."""
-    return Partitioning(f"period_of_{days}", f"floor(zeroifnull(unix_date(CAST({column} AS date))) / {days})")
+    period = f"floor(zeroifnull(unix_date(CAST({column} AS date))) / {days})"
+    return Partitioning(f"period_of_{days}", period, days >= _LONG_PERIOD_DAYS)
 
 
 class StoredTable:
@@ -63,6 +72,7 @@ class StoredTable:
         self._schema = schema
         self._partitioning = partitioning
         self._max_change_sets = max_change_sets
+        self._folder_bytes: dict[str, int] = {}
 
     def create_if_absent(self, opening_rows: DataFrame | Callable[[], DataFrame]) -> None:
         """Start the table from its opening rows, or a function that computes them, unless an earlier run did."""
@@ -84,9 +94,15 @@ class StoredTable:
         numbers = wanted.selectExpr(self._partitioning.expression).distinct().collect()
         return self._read(self._live_folders(), {f"{self._partitioning.name}={number}" for (number,) in numbers})
 
+    def candidates(self, wanted: DataFrame) -> DataFrame:
+        """The ``matching`` rows and some others, found without shuffling the table."""
+        near = self.read_near(wanted)
+        return sift(near, wanted)[0] if self._is_large(self._live_folders()) else near
+
     def matching(self, wanted: DataFrame) -> DataFrame:
         """The present rows that agree with some row of ``wanted`` in all its columns."""
-        return having_keys(self.read_near(wanted), wanted)
+        # Keys compress so well that Spark would broadcast millions of them.
+        return having_keys(self.candidates(wanted), wanted.hint("merge"))
 
     def merge(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
         """Insert or replace ``rows``, one per key, in a single atomic step; return them as stored.
@@ -128,11 +144,18 @@ class StoredTable:
         if not change_sets:
             return full
         changes = self._scan(change_sets, partitions)
-        unchanged = lookup(full, changes.select(*self.keys), self.keys, "left_anti", nulls_match=True)
+        changed = changes.select(*self.keys)
+        doubtful, untouched = sift(full, changed) if self._is_large(live[:1]) else (full, full.limit(0))
+        unchanged = untouched.union(lookup(doubtful, changed.hint("merge"), self.keys, "left_anti", nulls_match=True))
         if len(change_sets) > 1:
             changes = self._latest(changes)
         return unchanged.unionByName(changes.where("_present").select(*full.columns))
 
+    def _is_large(self, names: Sequence[str]) -> bool:
+        for name in set(names) - set(self._folder_bytes):
+            self._folder_bytes[name] = files.bytes_in(self._spark, files.child(self._folder, name))
+        return sum(self._folder_bytes[name] for name in names) >= SIFT_FROM_BYTES
+
     def _live_folders(self, version: str | None = None) -> list[str]:
         """The names of the last complete full copy and of the complete change sets that count after it."""
         live = []
@@ -159,7 +182,9 @@ class StoredTable:
             # Without rows Spark would write no file, and the schema would be lost. No lookup reads this one.
             blank = self._spark.range(1, numPartitions=1).select()
             placed = placed.unionByName(blank, allowMissingColumns=True)
-        files.write_new(placed.hint("rebalance", column), folder, [column])
+        if not self._partitioning.few:
+            placed = placed.hint("rebalance", column)
+        files.write_new(placed, folder, [column])
         return name
 
     def _scan(self, names: Sequence[str], partitions: set[str] | None = None) -> DataFrame:

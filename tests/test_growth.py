@@ -29,3 +29,39 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
 
 def test_pairs_of_holdings_and_their_histories_are_never_broadcast(spark, awkward_dir):
     assert not below(plan_of(JOBS["holding_correlations"](spark, awkward_dir)), "BroadcastExchange")
+
+
+def most_rows_shuffled(collected: DataFrame) -> float:
+    return max(map(float, re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", plan_of(collected, "formatted"))))
+
+
+@pytest.fixture
+def large_table(spark, tmp_path, set_conf, monkeypatch) -> StoredTable:
+    """A table of 5,000 rows that counts as large. One key is null."""
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(stored, "SIFT_FROM_BYTES", 0)
+    table = StoredTable(spark, str(tmp_path), ["key"], partitioning=by_hash(["key"], 2))
+    table.create_if_absent(spark.range(5000).selectExpr("nullif(id, 0) AS key", "id AS value"))
+    return table
+
+
+def test_reading_a_merged_table_shuffles_only_the_changed_rows(spark, large_table):
+    large_table.merge(spark.range(10).selectExpr("nullif(id, 0) AS key", "-1L AS value"))
+    rows = large_table.read()
+    assert_rows(rows, [(key or None, -1 if key < 10 else key) for key in range(5000)])
+    assert most_rows_shuffled(rows) == 10
+
+
+def test_crowded_sieve_loses_and_doubles_no_row(spark, large_table, monkeypatch):
+    monkeypatch.setattr(keyed, "SIEVE_WORD_BITS", 1)
+    large_table.merge(spark.range(50).selectExpr("nullif(id, 0) AS key", "-1L AS value"))
+    assert_rows(large_table.read(), [(key or None, -1 if key < 50 else key) for key in range(5000)])
+
+
+def test_lots_are_matched_and_priced_by_one_shuffle_of_the_ledger(spark, awkward_dir, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    books = Books(spark, awkward_dir, Settings())
+    bars = books.prices.groupBy("symbol").agg(F.count("*").alias("bars"))
+    lots, plain = lots_beside(books.ledger, bars), account_lots(books.ledger).join(bars, "symbol", "left")
+    assert sum("purchase_price" in steps for steps in below(plan_of(lots), "Exchange")) == 1
+    assert_rows(lots.select(*plain.columns), plain)
