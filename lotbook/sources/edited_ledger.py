@@ -50,9 +50,9 @@ class EditedLedger:
         with temporary_steps(batch.sparkSession):
             batch = materialize(batch)
             before = materialize(self._versions.matching(batch.select("trade_id").distinct()))
-            winners = edits.newest_versions(before.unionByName(edits.edit_versions(batch)))
+            winners = materialize(edits.newest_versions(before.unionByName(edits.edit_versions(batch))))
             left = tidy_ledger(edits.live_trades(before)).select(*self._trades.keys)
-            touched = left.select(*self._group).union(tidy_ledger(batch).select(*self._group)).distinct()
+            touched = materialize(left.select(*self._group).union(tidy_ledger(batch).select(*self._group)).distinct())
 
             self._trades.merge(tidy_ledger(edits.live_trades(winners)), replacing=left)
             self.derived.merge(derive(self._trades.matching(touched)), replacing=touched)

@@ -65,3 +65,15 @@ def test_lots_are_matched_and_priced_by_one_shuffle_of_the_ledger(spark, awkward
     lots, plain = lots_beside(books.ledger, bars), account_lots(books.ledger).join(bars, "symbol", "left")
     assert sum("purchase_price" in steps for steps in below(plan_of(lots), "Exchange")) == 1
     assert_rows(lots.select(*plain.columns), plain)
+
+
+def test_looking_up_keys_shuffles_only_their_rows(spark, large_table):
+    rows = large_table.matching(spark.range(10).selectExpr("nullif(id, 0) AS key"))
+    assert_rows(rows, [(key or None, key) for key in range(10)])
+    assert most_rows_shuffled(rows) == 10
+
+
+def test_metrics_are_refreshed_alike_when_tables_are_sifted(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(stored, "SIFT_FROM_BYTES", 0)
+    name = "refresh_metrics_incrementally"
+    assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, name)
