@@ -1,12 +1,14 @@
 """Summaries of trading over time. The estimates use sketches, which merge in bounded memory."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotbook.functions.dates import month_number, month_start
 from lotbook.functions.flags import first_that_holds
 from lotbook.functions.numbers import cents, money_sum, price_ratio, share_count
-from lotbook.operators.keyed import present
+from lotbook.operators.keyed import lookup, present, spread
 from lotbook.operators.trades import BUY, REINVESTMENT, SELL, is_type, trade_amount
 from lotbook.schemas import HOLDING_KEY
 
@@ -16,30 +18,47 @@ ACCOUNT_SKETCH_BITS = 13
 QUANTILE_ACCURACY = 1000
 RETURN_QUANTILES = {"return_p05": 0.05, "return_p50": 0.5, "return_p95": 0.95}
 
+_PERIODS = ["account", "trade_year", "trade_month"]
+
+
+def _symbol_counts(dated: DataFrame) -> DataFrame:
+    """The exact number of ``symbols`` at each level of the rollup, from one row per holding and year."""
+    years = dated.groupBy(*HOLDING_KEY, "trade_year").agg(F.expr("bit_or(shiftleft(1, trade_month)) AS months"))
+    per_month = [F.sum(F.getbit("months", F.lit(month))) for month in range(1, 13)]
+    # The count of the whole year stands before January's.
+    per_year = spread(years, _PERIODS[:2]).groupBy(*_PERIODS[:2]).agg(F.array(F.count("*"), *per_month).alias("counts"))
+    counts = per_year.select(*_PERIODS[:2], F.posexplode("counts").alias("trade_month", "symbols"))
+    symbols = F.count_distinct("symbol").alias("symbols")
+    levels = [
+        counts.where("symbols > 0").withColumn("trade_month", F.nullifzero("trade_month")),
+        dated.groupBy("account").agg(symbols),
+        dated.agg(symbols),
+    ]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), levels)
+
 
 def activity_rollup(trades: DataFrame) -> DataFrame:
-    """Trades, symbols and amounts per account and month, with subtotals up to the whole ledger."""
-    periods = ["account", "trade_year", "trade_month"]
+    """Trades, symbols and amounts per account and month, with subtotals up to the whole ledger.
+
+    Symbols are counted apart: within the rollup, a task would hold all sums for every level and symbol.
+    """
     amounts = {"bought": BUY, "reinvested": REINVESTMENT, "sold": SELL}
-    # A rollup repeats each of its input rows per level, so they are reduced first.
-    totals = (
-        trades.withColumns({"trade_year": F.year("trade_date"), "trade_month": F.month("trade_date")})
-        .groupBy(*periods, "symbol", "transaction_type")
-        .agg(F.count("*").alias("trades"), money_sum(cents(trade_amount())).alias("amount"))
-        .rollup(*periods)
-        .agg(
-            F.sum("trades").alias("trades"),
-            F.count_distinct("symbol").alias("symbols"),
-            *[money_sum(F.when(is_type(kind), F.col("amount"))).alias(name) for name, kind in amounts.items()],
-        )
+    dated = trades.withColumns({"trade_year": F.year("trade_date"), "trade_month": F.month("trade_date")})
+    months = dated.groupBy(*_PERIODS).agg(
+        F.count("*").alias("trades"),
+        *[money_sum(F.when(is_type(kind), cents(trade_amount()))).alias(name) for name, kind in amounts.items()],
     )
+    # A rollup repeats each of its input rows per level, so they are reduced first.
+    levelled = spread(months, ["account"]).rollup(*_PERIODS)
+    sums = levelled.agg(F.sum("trades").alias("trades"), *[money_sum(name).alias(name) for name in amounts])
+    totals = lookup(sums, _symbol_counts(dated).hint("merge"), _PERIODS, nulls_match=True)
     levels = {
         "month": present("trade_month"),
         "year": present("trade_year"),
         "account": present("account"),
         "all": F.lit(True),
     }
-    return totals.select(first_that_holds(levels).alias("level"), "*")
+    return totals.select(first_that_holds(levels).alias("level"), *_PERIODS, "trades", "symbols", *amounts)
 
 
 def reinvested_dividends(trades: DataFrame) -> DataFrame:

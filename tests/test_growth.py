@@ -77,3 +77,8 @@ def test_metrics_are_refreshed_alike_when_tables_are_sifted(spark, awkward_dir,
     monkeypatch.setattr(stored, "SIFT_FROM_BYTES", 0)
     name = "refresh_metrics_incrementally"
     assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, name)
+
+
+def test_rollup_repeats_no_row_per_symbol(spark, awkward_dir):
+    plan = plan_of(JOBS["trading_activity_rollup"](spark, awkward_dir))
+    assert {"symbol" in line for line in plan.splitlines() if "Expand" in line} == {False}
