@@ -82,3 +82,27 @@ def test_metrics_are_refreshed_alike_when_tables_are_sifted(spark, awkward_dir,
 def test_rollup_repeats_no_row_per_symbol(spark, awkward_dir):
     plan = plan_of(JOBS["trading_activity_rollup"](spark, awkward_dir))
     assert {"symbol" in line for line in plan.splitlines() if "Expand" in line} == {False}
+
+
+@pytest.fixture
+def plans_written(spark, awkward_dir, monkeypatch) -> Callable[[str], dict[str, str]]:
+    """Runs a job, and gives the plan of what it wrote to each new folder."""
+    written, write_new = {}, files.write_new
+
+    def noted_write(rows: DataFrame, folder: str, *partition_by: list[str]) -> DataFrame:
+        written[folder] = rows
+        return write_new(rows, folder, *partition_by)
+
+    def run(name: str) -> dict[str, str]:
+        JOBS[name](spark, awkward_dir)
+        return {folder: plan_of(rows) for folder, rows in written.items()}
+
+    for module in (files, scratch):
+        monkeypatch.setattr(module, "write_new", noted_write)
+    return run
+
+
+def test_opening_ledger_is_stored_without_a_shuffle(plans_written):
+    plans = plans_written("stream_holdings")
+    copies = [plan for folder, plan in plans.items() if re.search(r"/(versions|trades)/[^/]*-full$", folder)]
+    assert ["Exchange" in plan for plan in copies] == [False, False]
