@@ -14,7 +14,7 @@ from lotbook.functions.dates import month_number
 from lotbook.functions.flags import first_that_holds
 from lotbook.functions.numbers import or_zero
 from lotbook.operators.bars import positive_bars
-from lotbook.operators.keyed import lookup, present
+from lotbook.operators.keyed import lookup, present, spread
 from lotbook.operators.ledger_checks import broken_rules
 from lotbook.operators.running import numbered
 from lotbook.operators.trades import SELL, TRADE_TYPES, is_type, with_execution
@@ -38,6 +38,13 @@ _QUANTILE_ACCURACY = 1000
 _ODDITIES = ["odd_fields", "odd_date"]
 
 
+def _monthly_closes(prices: DataFrame) -> DataFrame:
+    """For each symbol and month, ``log_closes``: a map from each day with a bar to the logarithm of its close."""
+    bars = positive_bars(spread(prices, ["symbol"]), "close_price")
+    closes = F.map_from_entries(F.collect_list(F.struct("bar_date", F.log("close_price"))))
+    return bars.groupBy("symbol", month_number("bar_date").alias("month")).agg(closes.alias("log_closes"))
+
+
 def _entries(ledger: DataFrame, prices: DataFrame) -> DataFrame:
     """Every ledger row with the measurements in which a slip of the hand shows."""
     rows = with_execution(ledger.withColumn("is_sale", is_type(SELL))).select(
@@ -57,11 +64,12 @@ def _entries(ledger: DataFrame, prices: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("peers"), F.percentile_approx("log_price", 0.5, _QUANTILE_ACCURACY).alias("usual"))
         .where(F.col("peers") >= MIN_PEER_TRADES)
     )
-    rows = lookup(rows, positive_bars(prices, "close_price"), ["symbol", "bar_date"], "left")
-    rows = lookup(rows, peers, ["symbol", "month"], "left")
+    # A month's closes travel in one row with its peers' median, so the ledger is shuffled once for both.
+    months = _monthly_closes(prices).join(peers, ["symbol", "month"], "full")
+    rows = lookup(rows, months.hint("shuffle_hash"), ["symbol", "month"], "left")
     # A bar can be wrong too, so a price is only as odd as it is by the nearer of the two.
     price_deviation = F.least(
-        F.abs(F.col("log_price") - F.log("close_price")) / CLOSE_SPREAD,
+        F.abs(F.col("log_price") - F.try_element_at("log_closes", "bar_date")) / CLOSE_SPREAD,
         F.abs(F.col("log_price") - F.col("usual")) / PEER_SPREAD,
     )
     return rows.select(
@@ -109,7 +117,7 @@ def anomaly_scores(ledger: DataFrame, prices: DataFrame) -> DataFrame:
     entries = materialize(_entries(ledger, prices))
     one_row_per_kind = _habits(entries, ["kind"], "common")
     own_habits = _habits(entries, ["account", "kind"], "own")
-    rows = lookup(entries, own_habits, ["account", "kind"], nulls_match=True)
+    rows = lookup(entries, own_habits.hint("shuffle_hash"), ["account", "kind"], nulls_match=True)
     rows = rows.join(F.broadcast(one_row_per_kind), "kind")
 
     rates = entries.agg(F.struct(*[F.avg(F.col(name).cast("int")).alias(name) for name in _ODDITIES])).scalar()
@@ -126,4 +134,5 @@ def anomaly_scores(ledger: DataFrame, prices: DataFrame) -> DataFrame:
         sum(map(F.col, surprises)).alias("score"),
         first_that_holds({name: F.col(name) == largest for name in surprises}).alias("reason"),
     )
-    return numbered(scored, [F.desc("score"), "trade_id"], "rank").select(*scored.columns, "rank")
+    # Sorting into ranges reads its input twice.
+    return numbered(materialize(scored), [F.desc("score"), "trade_id"], "rank").select(*scored.columns, "rank")

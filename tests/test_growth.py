@@ -106,3 +106,9 @@ def test_opening_ledger_is_stored_without_a_shuffle(plans_written):
     plans = plans_written("stream_holdings")
     copies = [plan for folder, plan in plans.items() if re.search(r"/(versions|trades)/[^/]*-full$", folder)]
     assert ["Exchange" in plan for plan in copies] == [False, False]
+
+
+def test_entries_meet_all_prices_in_one_join_and_are_scored_once(plans_written):
+    entries, *_, ranked = plans_written("trade_anomaly_scores").values()
+    assert entries.count("LeftOuter") == 1
+    assert "rangepartitioning" in ranked and "Join" not in ranked
