@@ -87,7 +87,8 @@ def neighbouring_periods(changed: DataFrame, with_closes: DataFrame) -> DataFram
 
 def affected_bars(closes: DataFrame, changed: DataFrame) -> DataFrame:
     """The keys of the ``changed`` bars and of the next bar with a close after each: those whose alerts may differ."""
-    marked = closes.join(changed.select(*BAR_KEY, F.col("bar_date").alias("changed_on")), BAR_KEY, "left")
+    changes = changed.select(*BAR_KEY, F.col("bar_date").alias("changed_on"))
+    marked = closes.join(changes.hint("merge"), BAR_KEY, "left")
     earlier = symbol_history().rowsBetween(Window.unboundedPreceding, -1)
     last_change = F.max("changed_on").over(symbol_history())
     previous_close = F.max(F.when(has_close(), F.col("bar_date"))).over(earlier)

@@ -77,6 +77,8 @@ def stream_price_alerts(spark: SparkSession, data_dir: str, settings: Settings =
     A late or corrected bar can make or unmake its own alert and that of the next bar; only those are
     replaced. Closes are stored by period, and a small table of the periods in which each symbol has
     any tells where a bar's neighbours lie, so a batch reads no other periods.
+
+    Stored keys of bars take a tiny part of the room that they need in memory, so they are never broadcast.
     """
     folder, by_date = output_folder(spark, settings, "price_alerts"), by_period("bar_date", PERIOD_DAYS)
     feed = tidy_feed(stream_table(spark, data_dir, "price_feed"))
@@ -90,7 +92,7 @@ def stream_price_alerts(spark: SparkSession, data_dir: str, settings: Settings =
 
     def closes_in(wanted: DataFrame) -> DataFrame:
         stored = closes.read_near(wanted).withColumn("start", _period_start())
-        return having_keys(stored, wanted.toDF("symbol", "start"))
+        return having_keys(stored, wanted.toDF("symbol", "start").hint("merge"))
 
     def revise(batch: DataFrame) -> None:
         changed = _keep_newest(closes, batch, DELIVERY_ORDER)
@@ -99,7 +101,7 @@ def stream_price_alerts(spark: SparkSession, data_dir: str, settings: Settings =
         with_closes = periods.matching(touched.select("symbol").distinct())
         nearby = closes_in(materialize(neighbouring_periods(touched, with_closes)))
         affected = materialize(affected_bars(nearby, changed))
-        alerts.merge(having_keys(price_alerts(nearby), affected), replacing=affected)
+        alerts.merge(having_keys(price_alerts(nearby), affected.hint("merge")), replacing=affected)
 
     run_stream(for_each_batch(delivered, revise), folder, settings)
     return alerts.read()

@@ -112,3 +112,7 @@ def test_entries_meet_all_prices_in_one_join_and_are_scored_once(plans_written):
     entries, *_, ranked = plans_written("trade_anomaly_scores").values()
     assert entries.count("LeftOuter") == 1
     assert "rangepartitioning" in ranked and "Join" not in ranked
+
+
+def test_price_alerts_broadcast_no_keys_of_bars(plans_written):
+    assert {"BroadcastExchange" in plan for plan in plans_written("stream_price_alerts").values()} == {False}
