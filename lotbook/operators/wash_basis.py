@@ -10,7 +10,7 @@ from bisect import bisect, bisect_left
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby, islice
-from operator import attrgetter, itemgetter
+from operator import attrgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -76,12 +76,17 @@ def chains_of(sale_days: Mapping[int, Sequence[int]], loss_days: Mapping[int, Se
 
 
 def _chained_days(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def of_holding(days: Iterable[tuple]) -> dict[int, int]:
-        *_, bought, sold, lost = zip(*days, strict=True)
-        return chains_of(dict(zip(bought, sold, strict=True)), dict(zip(bought, lost, strict=True)))
+    def of_holding(days: list[int], bought: list[int], sold: list[int], lost: list[bool]) -> dict[int, int]:
+        sale_days, loss_days = {day: [] for day in days}, {day: [] for day in days}
+        for bought_on, sold_on, at_a_loss in zip(bought, sold, lost, strict=True):
+            if bought_on in sale_days:
+                sale_days[bought_on].append(sold_on)
+                if at_a_loss:
+                    loss_days[bought_on].append(sold_on)
+        return chains_of(sale_days, loss_days)
 
-    holdings = groupby(_rows(batches), key=itemgetter(0, 1))
-    return _batches(((*key, *day) for key, days in holdings for day in of_holding(days).items()), [*_DAY_KEY, "chain"])
+    chained = ((*row[:2], *day) for row in _rows(batches) for day in of_holding(*row[2:]).items())
+    return _batches(chained, [*_DAY_KEY, "chain"])
 
 
 class _Event(NamedTuple):
@@ -192,18 +197,21 @@ def _with_lot_key(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"bought_on": day, "paid": ticks(F.col("purchase_price"))})
 
 
-def _chains(trades: DataFrame) -> DataFrame:
+def _at_a_loss() -> Column:
+    return F.col("received") < F.col("paid")
+
+
+def _chains(events: DataFrame) -> DataFrame:
     """The ``chain`` of each holding's purchase days that have one."""
-    at_a_loss = F.when(F.col("sell_price") < F.col("purchase_price"), F.col("sold_on"))
-    days = trades.groupBy(*_DAY_KEY).agg(
-        F.collect_set("sold_on").alias("sale_days"),
-        F.collect_set(at_a_loss).alias("loss_days"),
-        F.bool_and("is_sale").alias("without_lots"),
+    is_sale = F.col("sold_on").isNotNull()
+    holdings = events.groupBy(*HOLDING_KEY).agg(
+        F.collect_set(F.when(~is_sale, F.col("bought_on"))).alias("days"),
+        F.collect_set(F.when(is_sale, F.struct("bought_on", "sold_on", _at_a_loss().alias("lost")))).alias("sales"),
     )
-    losing = trades.where(at_a_loss.isNotNull()).select(*HOLDING_KEY).distinct()
-    days = days.where("NOT without_lots").drop("without_lots").repartition(*HOLDING_KEY)
-    ordered = days.join(losing, HOLDING_KEY, "left_semi").sortWithinPartitions(*HOLDING_KEY)
-    return ordered.mapInArrow(ship_with_tasks(_chained_days), f"{_DAY_FIELDS}, chain long")
+    # In a fixed order, so that a task that is run again gives a chain the same name.
+    holdings = holdings.withColumn("sales", F.sort_array("sales"))
+    days = holdings.select(*HOLDING_KEY, "days", "sales.bought_on", "sales.sold_on", "sales.lost")
+    return days.mapInArrow(ship_with_tasks(_chained_days), f"{_DAY_FIELDS}, chain long")
 
 
 def _adjustments(lots: DataFrame, trades: DataFrame) -> DataFrame:
@@ -213,8 +221,12 @@ def _adjustments(lots: DataFrame, trades: DataFrame) -> DataFrame:
     trades = _with_lot_key(trades).withColumn("sold_on", on_sales(F.unix_date("sell_date")))
     received = ticks(F.col("sell_price")).alias("received")
     sales = trades.where("is_sale").select(*_LOT_KEY, "sold_on", "trade_id", whole_steps("shares"), received)
+    sales = materialize(sales)
     events = sales.unionByName(lots.select(*_LOT_KEY, whole_steps("shares_purchased")), allowMissingColumns=True)
-    chained = lookup(events, _chains(trades), _DAY_KEY).select(*_Event._fields)
+    # Holdings without a sale below its lot's price have no chain, and are left out before any other work.
+    losing = sales.where(_at_a_loss()).select(*HOLDING_KEY).distinct()
+    events = materialize(lookup(events, losing.hint("shuffle_hash"), HOLDING_KEY))
+    chained = lookup(events, _chains(events).hint("shuffle_hash"), _DAY_KEY).select(*_Event._fields)
     ordered = spread(chained, [*HOLDING_KEY, "chain"]).sortWithinPartitions(*_Event._fields)
     fields = ", ".join([_DAY_FIELDS, "paid long", *(f"{name} double" for name in _AMOUNTS)])
     return ordered.mapInArrow(ship_with_tasks(_adjusted_lots), fields)
@@ -235,7 +247,7 @@ def adjusted_basis(trades: DataFrame) -> DataFrame:
     remaining = share_count(F.greatest("current_shares", F.lit(0))).alias("current_shares")
     lots = _with_lot_key(materialize(lot_balances(timely).select(*ACCOUNT_LOT_KEY, "shares_purchased", remaining)))
     cost_basis = cents(F.col("current_shares") * F.col("purchase_price"))
-    return lookup(lots, _adjustments(lots, timely), _LOT_KEY, "left").select(
+    return lookup(lots, _adjustments(lots, timely).hint("shuffle_hash"), _LOT_KEY, "left").select(
         *ACCOUNT_LOT_KEY,
         "shares_purchased",
         "current_shares",

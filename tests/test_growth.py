@@ -116,3 +116,14 @@ def test_entries_meet_all_prices_in_one_join_and_are_scored_once(plans_written):
 
 def test_price_alerts_broadcast_no_keys_of_bars(plans_written):
     assert {"BroadcastExchange" in plan for plan in plans_written("stream_price_alerts").values()} == {False}
+
+
+def test_chains_are_sought_only_in_holdings_with_a_loss(spark, tmp_path, monkeypatch):
+    gaining, losing = buy("UP", "2021-01-04", 1, 10), buy("DOWN", "2021-01-04", 1, 10)
+    sales = [sell(gaining, "2021-02-01", 1, 12), sell(losing, "2021-02-01", 1, 8)]
+    folder = write_tables(tmp_path, portfolio=[gaining, losing, *sales, buy("DOWN", "2021-02-02", 1, 8)])
+    searched, chains = [], wash_basis._chains
+    monkeypatch.setattr(wash_basis, "_chains", lambda rows: searched.append(rows) or chains(rows))
+    lots = JOBS["wash_sale_adjusted_basis"](spark, folder)
+    assert_rows(lots.select("symbol", "deferred_loss"), [("UP", 0), ("DOWN", 0), ("DOWN", 2)])
+    assert_rows(searched[0].select("symbol").distinct(), [("DOWN",)])
