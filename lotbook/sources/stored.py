@@ -101,6 +101,8 @@ class StoredTable:
 
     def matching(self, wanted: DataFrame) -> DataFrame:
         """The present rows that agree with some row of ``wanted`` in all its columns."""
+        if not self._live_folders():
+            return self._read([], None)
         # Keys compress so well that Spark would broadcast millions of them.
         return having_keys(self.candidates(wanted), wanted.hint("merge"))
 
