@@ -48,8 +48,13 @@ def shares_per_lot(movements: DataFrame, name: str) -> DataFrame:
 
 
 def open_holdings(ledger: DataFrame) -> DataFrame:
-    """Net ``shares`` per account and symbol where they are not 0, and the lots with shares left."""
-    holdings = account_lots(ledger).groupBy(*HOLDING_KEY)
+    """Net ``shares`` per account and symbol where they are not 0, and the lots with shares left.
+
+    A part of the ledger has nearly as many lots as rows, so summing them before the shuffle only spills.
+    Instead the rows are shuffled by holding and year of purchase, and only each year's sums travel on.
+    """
+    movements = account_movements(ledger).withColumn("year", F.year("purchase_date"))
+    holdings = lot_balances(spread(movements, [*HOLDING_KEY, "year"]), "account", "year").groupBy(*HOLDING_KEY)
     return holdings.agg(
         share_count(F.sum("current_shares")).alias("shares"),
         F.count_if(F.col("current_shares") > 0).alias("open_lots"),

@@ -1,12 +1,18 @@
 """The little that the jobs ask of a file system, for any that Spark can read."""
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# A task fills the files of this many partitions side by side. Only if it meets more does it sort its other rows.
+MAX_OPEN_FILES = 32
+# Each open file holds a row group and its dictionaries in memory, so both are small. The codec makes up for that.
+_OPEN_FILE_OPTIONS = {"parquet.block.size": 8 * 2**20, "parquet.dictionary.page.size": 2**18, "compression": "zstd"}
+
 
 def child(folder: str, *names: str) -> str:
     """A path below ``folder``, which may be a URI."""
@@ -56,10 +62,25 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*[F.lit(None).cast(each.dataType).alias(each.name) for each in schema]).limit(0)
 
 
+def _unsorted_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that deals rows out to their partitions' files, where Spark would first sort and spill them.
+
+    Only a session can be set to do so. A copy of the session is used, since other threads may be writing.
+    """
+    spark, view = rows.sparkSession, f"rows_{uuid4().hex}"
+    rows.createTempView(view)
+    try:
+        copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+        copy.conf.set("spark.sql.maxConcurrentOutputFileWriters", MAX_OPEN_FILES + 1)
+        return copy.table(view).write.options(**_OPEN_FILE_OPTIONS)
+    finally:
+        spark.catalog.dropTempView(view)
+
+
 def write_new(rows: DataFrame, folder: str, partition_by: Sequence[str] | None = None) -> DataFrame:
     """Write the rows to a Parquet folder that must not exist yet, and read them back."""
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    writer.parquet(folder, partitionBy=partition_by)
+    writer = _unsorted_writer(rows).partitionBy(*partition_by) if partition_by else rows.write
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

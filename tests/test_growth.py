@@ -6,13 +6,13 @@ from contextlib import redirect_stdout
 from io import StringIO
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from lotbook import Settings
 from lotbook.jobs import JOBS
 from lotbook.operators import keyed, wash_basis
-from lotbook.operators.lots import account_lots, lots_beside
+from lotbook.operators.lots import account_lots, lots_beside, open_holdings
 from lotbook.plans.inputs import Books
 from lotbook.sources import files, scratch, stored
 from lotbook.sources.stored import StoredTable, by_hash
@@ -108,6 +108,48 @@ def test_opening_ledger_is_stored_without_a_shuffle(plans_written):
     assert ["Exchange" in plan for plan in copies] == [False, False]
 
 
+def sorts_to_write(session: SparkSession, folder: str) -> bool:
+    """Whether the session's plan for adding rows to a partitioned folder has a sort."""
+    table = session.read.parquet(folder)
+    (plan,) = session.sql("EXPLAIN INSERT INTO {table} SELECT * FROM {table}", table=table).first()
+    assert "WriteFiles" in plan
+    return "Sort [" in plan
+
+
+def test_partitions_are_written_without_a_sort_and_the_session_stays_as_it_was(spark, tmp_path, monkeypatch):
+    writes, write = [], DataFrameWriter.parquet
+
+    def noted_write(writer: DataFrameWriter, folder: str, **options: object) -> None:
+        write(writer, folder, **options)
+        writes.append((sorts_to_write(writer._spark, folder), sorts_to_write(spark, folder)))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted_write)
+    table, views = StoredTable(spark, str(tmp_path), ["id"], None, by_hash(["id"], 16)), spark.sql("SHOW VIEWS")
+    table.create_if_absent(spark.range(100))
+    table.merge(spark.range(90, 110))
+    assert writes == [(False, True)] * 2
+    assert_rows(spark.sql("SHOW VIEWS"), views)
+
+
+@pytest.mark.parametrize("buckets", [16, 40, 80])
+def test_rows_reach_their_partitions_however_many_files_that_takes(spark, tmp_path, buckets):
+    rows = spark.range(2000, numPartitions=1)
+    table = StoredTable(spark, str(tmp_path), ["id"], partitioning=by_hash(["id"], buckets))
+    table.create_if_absent(rows)
+    placed = spark.read.parquet(str(tmp_path / table.version())).where("id IS NOT NULL")
+    assert_rows(placed, rows.selectExpr("id", f"CAST(pmod(xxhash64(id), {buckets}) AS int) AS bucket_of_{buckets}"))
+
+
+def test_lots_are_summed_after_the_shuffle_and_not_shuffled_again(spark, tmp_path):
+    lots = [buy("X", f"{year}-01-04", 2, price) for year in (2020, 2021) for price in range(100)]
+    sales = [sell(lots[0], "2022-01-03", 2, 1), sell(lots[1], "2022-01-03", 1, 1)]
+    folder = write_tables(tmp_path, portfolio=[*lots, *sales, buy("X", None, 5, 1)])
+    holdings = open_holdings(Books(spark, folder, Settings()).ledger)
+    assert sorted("Aggregate" in steps for steps in below(plan_of(holdings), "Exchange")) == [False, True]
+    assert_rows(holdings, [("ROTH IRA", "X", 402, 200)])
+    assert re.findall(r"ShuffleQueryStage.*rowCount=(\d+)", plan_of(holdings, "formatted")) == ["3", "203"]
+
+
 def test_entries_meet_all_prices_in_one_join_and_are_scored_once(plans_written):
     entries, *_, ranked = plans_written("trade_anomaly_scores").values()
     assert entries.count("LeftOuter") == 1
